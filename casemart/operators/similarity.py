@@ -1,0 +1,167 @@
+"""Exact similarity self-joins that never compare all the texts of a block with each other.
+
+Each text gets a few signatures such that any two similar texts share one. An equi-join on the signatures
+yields candidates, and each candidate is then verified on the whole texts.
+"""
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casemart.functions.similarity import deletion_variants, trigrams
+from casemart.operators.skew import lookup_join, spread
+from casemart.sources.scratch import materialize
+
+# These sizes choose between equally exact signature schemes; they never change a result.
+_CROWDED_TRIGRAM_BLOCK = 20_000
+_CROWDED_SPELLING_BLOCK = 64
+_SHORT_TEXT_TRIGRAMS = 64
+_RANKED_TRIGRAMS = 100_000
+_MAX_DELETION_VARIANTS = 1_000
+
+
+def trigram_similar_pairs(
+    texts: DataFrame, block: Sequence[str], threshold: float, crowded: int = _CROWDED_TRIGRAM_BLOCK
+) -> DataFrame:
+    """All pairs of different word forms in one ``block`` whose trigram ``similarity`` reaches ``threshold``.
+
+    ``texts`` has the block columns, if any, and ``text``. The result has the block columns, ``text`` below
+    ``matched_text``, and ``similarity``: the shared trigrams divided by the trigrams in either.
+
+    Similar texts must share one of their rarest trigrams, and two of a few more (Bayardo et al., WWW 2007;
+    Wang et al., SIGMOD 2012). Single trigrams serve as signatures until a block has more than ``crowded``
+    texts; from there on, pairs of trigrams split its buckets further.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    distinct = texts.where("text <> ''").select(*block, "text").distinct()
+    sized = spread(_with_block_size(distinct, block), "text")
+    items = materialize(sized.withColumn("id", F.monotonically_increasing_id()))
+    candidates = _trigram_candidates(_ranked_trigrams(items, block, crowded), Fraction(str(threshold)))
+
+    first = items.select(F.col("id").alias("a"), F.struct(*block, "text").alias("x"))
+    second = items.select(F.col("id").alias("b"), F.struct(*block, "text").alias("y"))
+    pairs = candidates.join(first, "a").join(second, "b")
+    for column in block:
+        pairs = pairs.where(F.col("x")[column].eqNullSafe(F.col("y")[column]))
+    x, y = trigrams("x.text"), trigrams("y.text")
+    similarity = F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
+    # The generator makes the similarity a plain column, so the filter does not compute it a second time.
+    return pairs.select(
+        *[F.col("x")[column].alias(column) for column in block],
+        F.least("x.text", "y.text").alias("text"),
+        F.greatest("x.text", "y.text").alias("matched_text"),
+        F.explode(F.array(similarity)).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
+
+
+def close_spelling_pairs(
+    texts: DataFrame, block: Sequence[str], max_distance: int, crowded: int = _CROWDED_SPELLING_BLOCK
+) -> DataFrame:
+    """All pairs of different texts in one ``block`` within an edit ``distance`` of ``max_distance``.
+
+    ``texts`` has distinct rows of the block columns and ``text``. The result has the block columns, ``text``
+    below ``matched_text``, and ``distance``. A block of at most ``crowded`` texts is one bucket. A larger one
+    is split by deletion variants (Bocek et al., 2007), with one more bucket for texts too long for those.
+    """
+    longest = max(n for n in range(256) if _variant_count(n, max_distance) <= _MAX_DELETION_VARIANTS)
+    length, split = F.length("text"), F.col("block_size") > crowded
+    variants = F.transform(deletion_variants(F.col("text"), max_distance), lambda variant: F.xxhash64(variant))
+    nothing = F.array().cast("array<bigint>")
+    signatures = F.concat(
+        F.when(split & (length <= longest), variants).otherwise(nothing),
+        F.when(~split | (length > longest - max_distance), F.array(F.lit(0))).otherwise(nothing),
+    )
+    signed = _with_block_size(texts, block).select(*block, "text", F.explode(signatures).alias("signature"))
+    return (
+        signed.join(signed.withColumnRenamed("text", "matched_text").hint("merge"), [*block, "signature"])
+        .where("text < matched_text")
+        .select(*block, "text", "matched_text", F.levenshtein("text", "matched_text", max_distance).alias("distance"))
+        .where("distance >= 0")
+        .distinct()
+    )
+
+
+def _with_block_size(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The texts that are not alone in their block, with its ``block_size``."""
+    if not block:
+        return texts.withColumn("block_size", texts.agg(F.count("*")).scalar())
+    sizes = texts.groupBy(*block).agg(F.count("text").alias("block_size"))
+    return lookup_join(texts, sizes.where("block_size > 1"), block)
+
+
+def _variant_count(length: int, deletions: int) -> int:
+    return sum(math.comb(length, deleted) for deleted in range(min(length, deletions) + 1))
+
+
+def _ranked_trigrams(items: DataFrame, block: Sequence[str], crowded: int) -> DataFrame:
+    """Per text, its trigrams as numbers from rarest to commonest, and a 128-bit parity map of them.
+
+    Any order that all texts share is correct, so only the commonest trigrams are ranked and broadcast.
+    """
+    grams = items.select(
+        "id",
+        F.xxhash64(*block, F.lit(0)).alias("block"),
+        (F.col("block_size") > crowded).alias("crowded"),
+        F.explode(trigrams("text")).alias("trigram"),
+    ).withColumn("gram", F.xxhash64("trigram"))
+    commonest = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(_RANKED_TRIGRAMS)
+    token = "shiftleft(bigint(1000 * ln(coalesce(count, 1))), 40) | shiftrightunsigned(gram, 24)"
+    return materialize(
+        grams.join(F.broadcast(commonest), "gram", "left")
+        .groupBy("id", "block", "crowded")
+        .agg(
+            F.expr(f"sort_array(collect_list({token})) AS tokens"),
+            F.expr("int(count(*)) AS size"),
+            F.expr("bit_xor(shiftleft(gram & 1, int(shiftright(gram, 1) & 63))) AS low"),
+            F.expr("bit_xor(shiftleft(~gram & 1, int(shiftright(gram, 1) & 63))) AS high"),
+        )
+    )
+
+
+def _trigram_candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Distinct id pairs ``a`` (the text with fewer trigrams) and ``b`` that include every similar pair.
+
+    With a threshold p/q, sizes m <= n need an overlap of p(m + n)/(p + q): at least 2p/(p + q) of the smaller
+    text and p/q of the larger. The join also bounds the overlap by the trigrams left after the signature
+    (Xiao et al., WWW 2008) and by the bits in which the parity maps differ (Sandes et al., 2020).
+    """
+    p, q = threshold.numerator, threshold.denominator
+    short = _SHORT_TEXT_TRIGRAMS
+    # The smaller text of a pair decides on singles or pairs; the larger offers what any partner may use.
+    a = _signatures(ranked, Fraction(2 * p, p + q), paired=f"size <= {short}").alias("a")
+    b = _signatures(ranked, threshold, paired=f"{p}L * size <= {q}L * {short}").alias("b")
+    needed = f"{p}L * (a.size + b.size)"
+    possible = f"""
+        a.signature = b.signature
+        AND {p + q}L * (a.size + b.size - bit_count(a.low ^ b.low) - bit_count(a.high ^ b.high)) >= 2 * {needed}
+        AND {p + q}L * least(a.reach, b.reach) >= {needed}
+        AND (a.size < b.size OR a.size = b.size AND a.id < b.id)"""
+    return a.hint("merge").join(b, F.expr(possible)).selectExpr("a.id AS a", "b.id AS b").distinct()
+
+
+def _signatures(ranked: DataFrame, share: Fraction, paired: str) -> DataFrame:
+    """Signatures for partners that have at least ``share`` of a text's trigrams.
+
+    ``reach`` is the largest overlap possible if the signature holds the rarest trigrams that both have.
+    """
+    p, q = share.numerator, share.denominator
+    spare = f"int(size - ({p}L * size + {q - 1}) div {q})"
+    # All texts end in the same extra token, so that even one shared trigram makes a shared pair.
+    firsts = ranked.selectExpr("*", f"slice(array_append(tokens, -1L), 1, {spare} + 2) AS rare").selectExpr(
+        "*", "posexplode(slice(rare, 1, size(rare) - 1)) AS (i, first)"
+    )
+    # Position j = i stands for the single trigram, and the later positions for its pairs.
+    lowest = f"if(crowded AND size <= {_SHORT_TEXT_TRIGRAMS}, i + 1, i)"
+    highest = f"if(crowded AND {paired}, size(rare) - 1, i)"
+    return firsts.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS j").selectExpr(
+        "xxhash64(block, first, rare[j]) AS signature",
+        "id",
+        "size",
+        "low",
+        "high",
+        "size - j + int(j > i) AS reach",
+    )
