@@ -16,7 +16,7 @@ from casemart.operators.rules import ACTIVE_CONFIG, read_settings
 from casemart.schemas import RULE_CONFIG
 from casemart.session import run_together
 from casemart.sources.scratch import materialize
-from casemart.sources.store import TableStore
+from casemart.sources.store import Snapshot, TableStore
 
 
 def calibrate_weights(
@@ -41,12 +41,16 @@ def calibrate_weights(
         .select("rule_id", F.lit(new_name), "new_points", "threshold")
     )
     with store.change() as change:
-        stored = change.read("rule_config", RULE_CONFIG).join(config, "config_name", "left_anti")
-        earlier = config.select(*RULE_CONFIG.names).unionByName(stored).where(name != new_name)
-        change.replace("rule_config", earlier.union(proposed))
+        change.replace("rule_config", known_configs(change, config).where(name != new_name).union(proposed))
     return weights
 
 
+def known_configs(snapshot: Snapshot, config: DataFrame) -> DataFrame:
+    """The configs in ``config``, and the stored ones that have other names."""
+    stored = snapshot.read("rule_config", RULE_CONFIG).join(config, "config_name", "left_anti")
+    return config.select(*RULE_CONFIG.names).unionByName(stored)
+
+
 def train_risk_model(
     store: TableStore, flags: DataFrame, outcomes: DataFrame, kind: str, test_from: date | None
 ) -> DataFrame:

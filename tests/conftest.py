@@ -4,6 +4,7 @@ import pytest
 
 from casemart.session import start_session
 from casemart.sources.store import TableStore
+from tests.messy_tables import messy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,14 @@ def data_dir():
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+
+
+@pytest.fixture(params=["data_dir", "messy_dir"])
+def tables(request):
+    """The sample data, and then the awkward tables."""
+    return request.getfixturevalue(request.param)

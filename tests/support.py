@@ -68,6 +68,11 @@ def assert_matches_sql(rows, sql, data_dir):
     return len(expected)
 
 
+def executed_plan(rows):
+    """The physical plan as text; the final one if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, values):
     """Session settings that last for a block."""
