@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casemart.operators.skew import lookup_join, salted_join
 from casemart.sources.scratch import materialize
 
+_ASKER = ["group", "owner", "item"]
 _BUCKET_DAYS = 128
 
 
@@ -36,72 +37,103 @@ def assign_spans(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def count_overlaps_with_others(intervals: DataFrame) -> DataFrame:
     """Per ``group``, ``owner`` and ``item``, the distinct items of the group's other owners that overlap it.
 
-    Only pairs with some ``overlapping`` item are returned. Nearly all items have a single interval, and these
-    are counted by running totals, never pair by pair. An item with several intervals could be counted twice
-    that way, so only those are matched through a join.
+    Only those with some ``overlapping`` item are returned. Items are counted, not paired: an unbroken stretch
+    of days touches an item exactly if the item's stretches that it overlaps outnumber, by one, the item's gaps
+    that it spans, and both numbers are running totals. That fails only if both sides have gaps, so only such
+    items are matched through a join.
     """
-    intervals = materialize(intervals.select("group", "owner", "item", "start", "end").distinct())
-    sole_owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("sole_owner")
-    single = F.count("*").over(Window.partitionBy("group", "item")) == 1
-    others = materialize(
-        intervals.groupBy("group", "item", "start", "end").agg(sole_owner).withColumn("single", single)
+    # From here on days are numbers, and `end` is the first day after an interval.
+    days = intervals.selectExpr(*_ASKER, "unix_date(start) AS start", "unix_date(end) + 1 AS end")
+    held = materialize(_stretches(days, _ASKER))
+    own = held.selectExpr("*", "explode(array(array(group), array(group, owner))) AS scope")
+    others = materialize(_stretches(_weighted_views(held), ["scope", "item", "weight"]))
+    first, last, any_gaps = others.agg(F.min("start"), F.max("start"), F.bool_or("has_gaps")).first()
+    counts = _count_by_totals(own, others, first or 0, last or 0)
+    if any_gaps:
+        counts = counts.union(_count_by_join(own.where("has_gaps"), others.where("has_gaps")))
+    return counts.groupBy(*_ASKER).agg(F.sum("overlapping").alias("overlapping")).where("overlapping > 0")
+
+
+def _stretches(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's days as disjoint stretches, with the ``previous_end`` and whether the key ``has_gaps``."""
+    merged = assign_spans(intervals, keys).where("start = span_start").selectExpr(*keys, "start", "span_end AS end")
+    whole = Window.partitionBy(*keys)
+    return merged.withColumns(
+        {"previous_end": F.lag("end").over(whole.orderBy("start")), "has_gaps": F.count("*").over(whole) > 1}
     )
-    if others.where("NOT single").isEmpty():
-        counts = _count_by_totals(intervals, others)
-    else:
-        own = lookup_join(intervals, others.drop("sole_owner"), ["group", "item", "start", "end"])
-        counts = (
-            _count_by_totals(own.where("single"), others.where("single"))
-            .union(_count_by_join(own.where("single"), others.where("NOT single")))
-            .union(_count_by_join(_merged(own.where("NOT single")), others))
-        )
-    totals = counts.groupBy("group", "owner", "item").agg(F.sum("overlapping").alias("overlapping"))
-    return totals.where("overlapping > 0")
-
-
-def _count_by_totals(own: DataFrame, others: DataFrame) -> DataFrame:
-    """Signed terms of each count: the items started by its end, less those that ended before its start.
-
-    The group's totals, under a null ``scope``, count positive. The totals of the items that only the owner
-    has, under that owner, count negative.
+
+
+def _weighted_views(held: DataFrame) -> DataFrame:
+    """The days of each item as they count for a ``scope``, which is a whole group or one of its owners.
+
+    For the group, the item counts once with all its days. An owner who alone holds it on some days must not
+    see those: in that owner's scope it is taken off again, and put back without them.
     """
-    alone = others.where("sole_owner IS NOT NULL").withColumn("scope", F.col("sole_owner"))
-    changes = others.unionByName(alone, allowMissingColumns=True).selectExpr(
-        "group", "scope", "stack(2, start, 1, 0, end, 0, 1) AS (day, starts, ends)"
-    )
-    asked = own.selectExpr("*", "explode(array(NULL, owner)) AS scope").selectExpr(
-        "group", "owner", "item", "scope", "stack(2, end, true, start, false) AS (day, at_end)"
+    item = ["group", "item"]
+    changes = held.selectExpr(*item, "stack(2, start, 1, struct(end, owner), end, -1, NULL) AS (start, step, taken)")
+    in_order = Window.partitionBy(*item).orderBy("start")
+    holders = F.sum("step").over(in_order)
+    # A lone holder is the one whose interval, of those begun so far, ends last.
+    alone = F.when(holders == 1, F.max("taken").over(in_order)["owner"])
+    segments = (
+        changes.groupBy(*item, "start")
+        .agg(F.sum("step").alias("step"), F.max("taken").alias("taken"))
+        .withColumns({"end": F.lead("start").over(in_order), "holders": holders, "alone": alone})
+        .where("holders > 0")
+        .withColumn("loners", F.collect_set("alone").over(Window.partitionBy(*item)))
     )
-    day = ["group", "scope", "day"]
-    so_far = Window.partitionBy("group", "scope").orderBy("day")
-    totals = (
-        changes.union(asked.selectExpr(*day, "0", "0"))
-        .groupBy(*day)
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-        .select(
-            *day,
-            F.sum("starts").over(so_far).alias("started"),
-            (F.sum("ends").over(so_far) - F.col("ends")).alias("ended_before"),
-        )
+    seen = segments.withColumn("owner", F.explode(F.array_append("loners", F.lit(None))))
+    weights = "CASE WHEN owner IS NULL THEN array(1) WHEN owner = alone THEN array(-1) ELSE array(-1, 1) END"
+    scope = "if(owner IS NULL, array(group), array(group, owner)) AS scope"
+    return seen.selectExpr(scope, "item", f"explode({weights}) AS weight", "start", "end")
+
+
+def _count_by_totals(own: DataFrame, others: DataFrame, first: int, last: int) -> DataFrame:
+    """Signed terms of each count, over the pairs in which at most one side has gaps.
+
+    A gap is written backwards, from its end to its start, so that spanning it is the same test as overlapping.
+    """
+
+    def pieces(stretches: DataFrame) -> DataFrame:
+        signed = stretches.selectExpr("*", "start AS low", "stack(2, end, 1, previous_end, -1) AS (high, sign)")
+        return signed.where("high IS NOT NULL")
+
+    piece = ["scope", "low", "high"]
+    weighted = pieces(others).selectExpr(*piece, "sign * weight AS every", "if(has_gaps, 0, sign * weight) AS gapless")
+    distinct = (
+        weighted.union(pieces(own).selectExpr(*piece, "0", "0"))
+        .groupBy(*piece)
+        .agg(F.sum("every").alias("every"), F.sum("gapless").alias("gapless"))
     )
-    term = "if(scope IS NULL, 1, -1) * if(at_end, started, -ended_before) AS overlapping"
-    return lookup_join(asked, totals, day).selectExpr("group", "owner", "item", term)
+    totals = _sum_over_overlapping(distinct, ["every", "gapless"], first, last)
+    term = "sign * if(has_gaps, gapless, every) AS overlapping"
+    return lookup_join(pieces(own), totals, piece).selectExpr(*_ASKER, term)
 
 
-def _count_by_join(own: DataFrame, others: DataFrame) -> DataFrame:
-    """Two intervals meet only in the stretches of the calendar that both touch."""
-    bucket = f"explode(sequence(unix_date(start) div {_BUCKET_DAYS}, unix_date(end) div {_BUCKET_DAYS})) AS bucket"
-    left = own.selectExpr("group", "owner", "item", "start", "end", bucket)
-    right = others.selectExpr("group", "sole_owner", "item AS other", "start AS first", "end AS last", bucket)
-    return (
-        salted_join(left, right, ["group", "bucket"])
-        .where("first <= end AND last >= start AND sole_owner IS DISTINCT FROM owner")
-        .groupBy("group", "owner", "item")
-        .agg(F.count_distinct("other").alias("overlapping"))
+def _sum_over_overlapping(pieces: DataFrame, weights: Sequence[str], first: int, last: int) -> DataFrame:
+    """For each piece, the sums of ``weights`` over its scope's pieces with low < its high and high > its low.
+
+    Weighted pieces have a ``low`` from ``first`` to ``last``. Of two numbers the smaller is the one with a 0
+    at the highest bit where they differ. Meeting per bit and the bits above it therefore settles the first
+    comparison by equality, and leaves the second to a running total.
+    """
+    width = last - first + 1
+    roles = f"stack(2, false, low - ({first}), high, true, least(high - ({first}), {width}), low) AS (asks, x, y)"
+    by_bit = (
+        pieces.selectExpr("*", roles)
+        .selectExpr("*", f"explode(sequence(0, {width.bit_length() - 1})) AS bit")
+        .where("x >= 0 AND getbit(x, bit) = int(asks)")
     )
+    so_far = Window.partitionBy("scope", "bit", F.expr("shiftright(x, bit + 1)")).orderBy(F.desc("y"), F.desc("asks"))
+    running = {name: F.sum(F.expr(f"if(asks, 0, {name})")).over(so_far) for name in weights}
+    answers = by_bit.withColumns(running).where("asks")
+    return answers.groupBy("scope", "low", "high").agg(*[F.sum(name).alias(name) for name in weights])
 
 
-def _merged(own: DataFrame) -> DataFrame:
-    keys = ["group", "owner", "item"]
-    spans = assign_spans(own, keys).where("start = span_start")
-    return spans.select(*keys, "start", F.col("span_end").alias("end"))
+def _count_by_join(own: DataFrame, others: DataFrame) -> DataFrame:
+    """Signed terms of each count. Two stretches meet only in the parts of the calendar that both touch."""
+    bucket = f"explode(sequence(start div {_BUCKET_DAYS}, end div {_BUCKET_DAYS})) AS bucket"
+    left = own.selectExpr("scope", *_ASKER, "start", "end", bucket)
+    right = others.selectExpr("scope", "item AS other", "weight", "start AS low", "end AS high", bucket)
+    overlaps = salted_join(left, right, ["scope", "bucket"]).where("low < end AND start < high")
+    return overlaps.select(*_ASKER, "scope", "other", "weight").distinct().select(*_ASKER, "weight")
