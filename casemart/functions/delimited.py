@@ -23,26 +23,35 @@ _WRITTEN_FORMS = {
     T.BooleanType: "(?i)(t|true|y|yes|1|f|false|n|no|0)",
 }
 
+_CHARSETS = {
+    "UTF-8": ["UTF8"],
+    "ISO-8859-1": ["ISO88591", "LATIN1"],
+    "US-ASCII": ["USASCII", "ASCII"],
+    "Windows-1252": ["WINDOWS1252", "CP1252"],
+}
+
 # Windows-1252 is ISO-8859-1 with printable characters on most of the control codes 0x80 to 0x9F.
 _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") for code in range(0x80, 0xA0)}
 
 
-def decode(raw: str, encoding: str) -> Column:
-    """The bytes of column ``raw`` as text; null if column ``encoding`` is unknown or they are invalid in it.
+def charset(encoding: str) -> Column:
+    """The standard name of an encoding given in any letter case and punctuation; null if it is unknown."""
+    known = ", ".join(f"'{alias}', '{name}'" for name, aliases in _CHARSETS.items() for alias in aliases)
+    return F.expr(f"try_element_at(map({known}), upper(translate({encoding}, '-_ ', '')))")
 
-    Known are UTF-8, ISO-8859-1, US-ASCII and Windows-1252, in any letter case and punctuation.
-    """
+
+def decode(raw: str, charset: str) -> Column:
+    """The bytes of column ``raw`` as text; null if they are invalid in the ``charset``, or that is null."""
     latin = f"decode({raw}, 'ISO-8859-1')"
     assigned = "".join(code for code, character in _WINDOWS_1252.items() if character)
     unassigned = "".join(code for code, character in _WINDOWS_1252.items() if not character)
     windows = f"translate({latin}, '{assigned}', '{''.join(_WINDOWS_1252.values())}')"
-    name = f"upper(translate({encoding}, '-_ ', ''))"
     return F.expr(
-        rf"""CASE
-        WHEN {name} = 'UTF8' THEN try_validate_utf8(cast({raw} AS string))
-        WHEN {name} IN ('ISO88591', 'LATIN1') THEN {latin}
-        WHEN {name} IN ('USASCII', 'ASCII') AND {latin} NOT RLIKE r'\P{{ASCII}}' THEN {latin}
-        WHEN {name} IN ('WINDOWS1252', 'CP1252') AND {latin} NOT RLIKE '[{unassigned}]' THEN {windows}
+        rf"""CASE {charset}
+        WHEN 'UTF-8' THEN try_validate_utf8(cast({raw} AS string))
+        WHEN 'ISO-8859-1' THEN {latin}
+        WHEN 'US-ASCII' THEN if({latin} RLIKE r'\P{{ASCII}}', NULL, {latin})
+        WHEN 'Windows-1252' THEN if({latin} RLIKE '[{unassigned}]', NULL, {windows})
         END"""
     )
 
@@ -78,13 +87,16 @@ def has_bare_line_feed(line: str) -> Column:
     return F.expr(rf"""contains({line}, '\n') AND {line} RLIKE r'\A(?:[^"\n]++|"[^"]*+")*+\n'""")
 
 
-def unquote(field: str) -> Column:
-    """A field's text. An empty field is null, a quoted one is empty text; a doubled quote is a quote."""
-    return F.expr(
-        f"""CASE WHEN contains({field}, '"')
-        THEN replace(regexp_replace({field}, '"((?:[^"]++|"{{2}})*+)"', '$1'), repeat('"', 2), '"')
-        WHEN {field} <> '' THEN {field} END"""
-    )
+def field_texts(fields: str, places: str) -> Column:
+    """The texts of the ``fields`` at the given ``places``, counted from 0.
+
+    An empty or missing field is null, and a quoted empty one is empty text. A doubled quote is a quote.
+    """
+    unquoted = """CASE WHEN contains(field, '"')
+        THEN replace(regexp_replace(field, '"((?:[^"]++|"{2})*+)"', '$1'), repeat('"', 2), '"')
+        WHEN field <> '' THEN field END"""
+    # One loop, not an expression per column, which would make the generated method too long for the JIT.
+    return F.expr(f"transform(transform({places}, place -> get({fields}, place)), field -> {unquoted})")
 
 
 def parse_value(text: str, kind: T.DataType) -> Column:

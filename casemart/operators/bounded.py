@@ -1,4 +1,4 @@
-"""Small control tables, such as settings and lists of loads. Each use checks that the table is small."""
+"""Small tables, such as settings, lists of loads and lookups. Each use checks that the table really is small."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casemart.sources.scratch import materialize
+
 MAX_CONTROL_ROWS = 200_000
+MAX_BROADCAST_BYTES = 48 << 20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
@@ -26,9 +29,12 @@ def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_CONTROL_ROWS)
     return found
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataFrame:
-    """``rows``, computed now and marked for broadcast if they are few; otherwise left to a shuffle join."""
-    found = rows.limit(max_rows + 1).toArrow()
-    if found.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``rows``, computed and measured now, and marked for a broadcast join if small or a shuffle join if not.
+
+    Spark's own estimate of a derived table can be far off, and by the time adaptive execution knows better it
+    has already shuffled the other side.
+    """
+    computed = materialize(rows)
+    (size,) = computed.selectExpr(f"sum(octet_length(string(struct(*))) + {8 * len(rows.columns)}L)").collect()[0]
+    return computed.hint("broadcast" if (size or 0) <= max_bytes else "merge")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators.bounded import broadcast_if_small
 from casemart.operators.skew import lookup_join
 from casemart.sources.scratch import materialize, materialize_as_table
 
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
 def link_members(memberships: DataFrame, group: list[str]) -> DataFrame:
     """Edges that connect the ``node``s of each ``group``: one from each to the lowest, never all pairs."""
     hubs = memberships.groupBy(*group).agg(F.min("node").alias("b"), F.max("node").alias("highest"))
-    linked = lookup_join(memberships, hubs.where("b < highest"), group)
+    linked = lookup_join(memberships, broadcast_if_small(hubs.where("b < highest").drop("highest")), group)
     return linked.where("node <> b").select(F.col("node").alias("a"), "b")
 
 

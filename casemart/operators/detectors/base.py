@@ -6,8 +6,8 @@ many descriptions into one scan and one aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import ClassVar
 
@@ -78,16 +78,19 @@ class Identifier:
     VALUE_FIELDS: ClassVar[list[str]] = ["identifier", "key", "subkey"]
 
     def value(self) -> Column:
-        """A row's value as a struct of ``VALUE_FIELDS``, a form that all identifiers share; null if absent."""
-        return F.when(self.present, self._as_value(list(self.keys.values())))
+        """A row's value as a struct of ``VALUE_FIELDS``, a form that all identifiers share.
+
+        Its ``identifier`` is null on rows that have no value.
+        """
+        return self._as_value(F.when(self.present, self.name), list(self.keys.values()))
 
     def hit_value(self) -> Column:
         """The same struct for a row of hits, which has the keys as columns."""
-        return self._as_value([F.col(name).cast("string") for name in self.keys])
+        return self._as_value(F.lit(self.name), [F.col(name).cast("string") for name in self.keys])
 
-    def _as_value(self, keys: list[Column]) -> Column:
-        fields = [F.lit(self.name), *keys, *[F.lit("")] * (2 - len(keys))]
-        return F.struct(*[field.alias(name) for name, field in zip(self.VALUE_FIELDS, fields, strict=True)])
+    def _as_value(self, name: Column, keys: list[Column]) -> Column:
+        fields = zip(self.VALUE_FIELDS, [name, *keys, F.lit("")], strict=False)
+        return F.struct(*[value.alias(field) for field, value in fields])
 
     def count(self, active: DataFrame, measures: Sequence[str]) -> DataFrame:
         """One row per value, with exact distinct counts.
@@ -99,6 +102,28 @@ class Identifier:
         return active.where(self.present).groupBy(*keys).agg(*counts)
 
 
+def identifier_values(rows: DataFrame, identifiers: Iterable[Identifier], holder: Column | str) -> DataFrame:
+    """One row per input row and identifier present on it: the ``holder`` and the ``Identifier.VALUE_FIELDS``.
+
+    Identifiers of the same name have the same keys, and give one row if any of them is present.
+    """
+    merged: dict[str, Identifier] = {}
+    for identifier in identifiers:
+        known = merged.get(identifier.name)
+        merged[identifier.name] = replace(known, present=known.present | identifier.present) if known else identifier
+    return fan_out(rows, [each.value() for each in merged.values()], holder).where("identifier IS NOT NULL")
+
+
+def fan_out(rows: DataFrame, structs: Sequence[Column], *kept: Column | str) -> DataFrame:
+    """One row per input row and struct, with the ``kept`` columns and the struct's fields.
+
+    The structs are built in a projection, where Spark evaluates a shared normalizer only once. The generator
+    is an outer one, or Spark would repeat them all in a filter for empty arrays.
+    """
+    built = rows.select(*kept, F.array(*structs).alias("structs"))
+    return built.select(*built.columns[:-1], F.inline_outer("structs"))
+
+
 @dataclass(frozen=True, eq=False)
 class GroupDetector:
     """Hits each value of an ``identifier`` on which the first of its ``measures`` is ``at_least`` a limit."""

@@ -25,9 +25,7 @@ def home_address(keep_blank: bool = False) -> Identifier:
     """The normalized address with its ZIP. A null ZIP is a value of its own."""
     address = normalize_address("addr1")
     keys = {"addr_norm": address, "addr_zip": F.col("addr_zip")}
-    if keep_blank:
-        return Identifier("home_address_or_blank", keys, F.isnotnull("addr1"))
-    return Identifier("home_address", keys, address != "")
+    return Identifier("home_address", keys, F.isnotnull("addr1") if keep_blank else address != "")
 
 
 def phone() -> Identifier:

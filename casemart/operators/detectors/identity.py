@@ -6,14 +6,16 @@ functions that must list pairs of patients ever form them.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.normalize import is_placeholder_phone, normalize_email, normalize_name, normalize_phone
 from casemart.functions.similarity import word_form
+from casemart.operators.bounded import broadcast_if_small
 from casemart.operators.components import connected_components, link_members
-from casemart.operators.detectors.base import Identifier, Threshold
+from casemart.operators.detectors.base import Identifier, Threshold, identifier_values
 from casemart.operators.detectors.contacts import email, home_address, phone
 from casemart.operators.detectors.geography import SHIP_TO
 from casemart.operators.detectors.timelines import eligibility_windows
@@ -42,14 +44,12 @@ def lookalike_names(active: DataFrame, max_distance: Threshold = 2) -> DataFrame
         .groupBy(*_NAME)
         .agg(F.min("patient_id").alias("hub"), F.expr("min(patient_id) < max(patient_id) AS shared"))
     )
-    spellings = names.select("dob", F.soundex("lname").alias("sound"), F.col("lname").alias("text"))
-    close = close_spelling_pairs(spellings, ["dob", "sound"], max(math.floor(max_distance), 0))
+    spellings = names.withColumn("sound", F.soundex("lname")).withColumnRenamed("lname", "text")
     different = (
-        close.selectExpr("dob", "stack(2, text, matched_text, matched_text, text) AS (lname, matched_lname)", "distance")
-        .join(names, _NAME)
-        .join(names.toDF("dob", "matched_lname", "matched_hub", "matched_shared"), ["dob", "matched_lname"])
+        close_spelling_pairs(spellings, ["dob", "sound"], max(math.floor(max_distance), 0))
         .where("shared OR matched_shared OR hub <> matched_hub")
-        .selectExpr(*_NAME, "matched_lname", "distance AS lname_dist", "hub", "matched_hub")
+        .select("dob", "text", "matched_text", "distance", "hub", "matched_hub")
+        .toDF(*_NAME, "matched_lname", "lname_dist", "hub", "matched_hub")
     )
     same = names.where("shared").selectExpr(*_NAME, "lname", "0", "hub", "hub")
     return different.union(same).where(F.col("lname_dist") <= F.lit(max_distance))
@@ -61,7 +61,7 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     Patients are paired before their rows are, so the work follows the size of the result: the many rows of
     one patient are never compared with each other.
     """
-    links = materialize(lookalike_names(active, max_distance).drop("hub", "matched_hub"))
+    links = broadcast_if_small(lookalike_names(active, max_distance).drop("hub", "matched_hub"))
     contacts = [normalize_phone("phone_preferred").alias("phone"), normalize_email("email_addr").alias("email")]
     linked = lookup_join(_named_rows(active, "case_id", *contacts), links.select(*_NAME), _NAME, "left_semi")
     rows = materialize(linked.groupBy(*linked.columns).agg(F.count("*").alias("copies")))
@@ -88,7 +88,7 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
 
 def identity_clusters(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     """Each patient on a chain of look-alikes, with the chain's lowest id and its number of patients."""
-    links = materialize(lookalike_names(active, max_distance))
+    links = broadcast_if_small(lookalike_names(active, max_distance))
     members = lookup_join(_named_rows(active), links.select(*_NAME, "hub").distinct(), _NAME)
     edges = members.select("patient_id", "hub").union(links.select("hub", "matched_hub")).toDF("a", "b")
     return connected_components(edges.where("a > b")).toDF("patient_id", "cluster_id", "cluster_size")
@@ -96,8 +96,9 @@ def identity_clusters(active: DataFrame, max_distance: Threshold = 2) -> DataFra
 
 def stitched_double_enrollment(active: DataFrame, clusters: DataFrame) -> DataFrame:
     """Cases whose eligibility overlaps that of another patient id in the same one of ``identity_clusters``."""
-    windows = lookup_join(eligibility_windows(active).where("case_id IS NOT NULL"), clusters, ["patient_id"])
-    intervals = windows.withColumnsRenamed({"cluster_id": "group", "patient_id": "owner", "case_id": "item"})
+    windows = eligibility_windows(active).where("case_id IS NOT NULL")
+    stitched = lookup_join(windows, broadcast_if_small(clusters), ["patient_id"])
+    intervals = stitched.withColumnsRenamed({"cluster_id": "group", "patient_id": "owner", "case_id": "item"})
     return count_overlaps_with_others(intervals).toDF("cluster_id", "patient_id", "case_id", "overlapping_cases")
 
 
@@ -107,15 +108,15 @@ def enrollment_rings(active: DataFrame, min_surnames: Threshold = 4) -> DataFram
     An address needs its ZIP, and placeholder phones connect nobody.
     """
     rows = active.where("patient_id IS NOT NULL")
-    connecting = {
-        home_address(): F.isnotnull("addr_zip"),
-        phone(): ~is_placeholder_phone(normalize_phone("phone_preferred")),
-        email(): F.lit(True),
-    }
-    shared = F.array(*[F.when(usable, identifier.value()) for identifier, usable in connecting.items()])
-    memberships = rows.select(F.col("patient_id").alias("node"), F.inline(shared)).where("identifier IS NOT NULL")
+    home, number = home_address(), phone()
+    connecting = [
+        replace(home, present=home.present & F.isnotnull("addr_zip")),
+        replace(number, present=number.present & ~is_placeholder_phone(number.keys["phone_norm"])),
+        email(),
+    ]
+    memberships = identifier_values(rows, connecting, F.col("patient_id").alias("node"))
     edges = link_members(memberships, Identifier.VALUE_FIELDS)
-    members = materialize(connected_components(edges).toDF("patient_id", "ring_id", "ring_patients"))
+    members = broadcast_if_small(connected_components(edges).toDF("patient_id", "ring_id", "ring_patients"))
     surnames = rows.select("patient_id", normalize_name("lname").alias("surname"))
     rings = (
         lookup_join(surnames, members, ["patient_id"])

@@ -1,5 +1,7 @@
 """Detectors over prescribers and their offices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ def office_contact() -> Identifier:
     return Identifier("office_contact", {"oc_first": first, "oc_last": last}, present)
 
 
-def prescriber_outliers(active: DataFrame, min_cases: Threshold = 50, min_rank: float = 0.99) -> DataFrame:
+def prescriber_outliers(
+    active: DataFrame, min_cases: Threshold = 50, min_rank: float = 0.99, also_count: Sequence[str] = ("patients",)
+) -> DataFrame:
     """Prescribers with at least ``min_cases``, or a percent rank ``pctl`` of at least ``min_rank``."""
-    volumes = materialize(prescriber().count(active, ["cases", "patients"]))
-    ranked = with_percent_rank(volumes, "cases", "pctl")
+    volumes = materialize(prescriber().count(active, ["cases", *also_count]))
     outlying = (F.col("cases") >= F.lit(min_cases)) | (F.col("pctl") >= min_rank)
-    return ranked.where(outlying).select("md_npi", "cases", "patients", "pctl")
+    return with_percent_rank(volumes, "cases", "pctl").where(outlying).select(*volumes.columns, "pctl")
 
 
 def with_percent_rank(groups: DataFrame, count: str, rank: str) -> DataFrame:

@@ -1,10 +1,7 @@
-"""Turning detectors' hits into flags: ``(case_id, rule_id, points, evidence, scored_at)``.
+"""Which detectors make up each rule, and their flags: ``(case_id, rule_id, points, evidence, scored_at)``."""
 
-Detectors stay independent in meaning, but not in cost. All row detectors share one scan, and all group
-detectors share one aggregation and one join back to the cases.
-"""
-
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -12,12 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.detectors import contacts, geography, identity, income, insurance, prescribers, timelines
-from casemart.operators.detectors.base import GroupDetector, Identifier, RowDetector, counted_value
+from casemart.operators.detectors.base import RowDetector, fan_out
+from casemart.operators.findings import (
+    GroupRules,
+    GroupSearch,
+    RowRules,
+    as_json,
+    case_findings,
+    group_findings,
+    row_findings,
+)
 from casemart.operators.rules import RuleSetting, Settings
-from casemart.operators.skew import lookup_join
-
-RowRules = Sequence[tuple[str, RowDetector]]
-GroupRules = Sequence[tuple[str, GroupDetector]]
+from casemart.session import run_together
+from casemart.sources.scratch import materialize
 
 TUNABLE_ROW_RULES = {
     "R-120": income.income_divergence,
@@ -78,21 +82,24 @@ def group_rules(settings: Settings) -> GroupRules:
 
 def detect_all(active: DataFrame, zip_states: DataFrame, settings: Settings, scored_at: datetime) -> DataFrame:
     """One flag per case and rule that fires. Of a rule's findings on a case, one is kept as the evidence."""
-    lookalikes = identity.lookalike_names(active, *_limit("R-100", settings))
-    alike = lookalikes.groupBy("dob", "lname").agg(F.count("*").alias("matching_surnames"))
-    by_name = _group_hits(alike, "R-100", "identity_pairs", identity.birth_name(), "matching_surnames")
-    by_group = _group_findings(active, group_rules(settings), settings, {identity.birth_name(): by_name})
-
-    bunched = income.fpl_bunching_cases(active, *_limit("R-121", settings))
-    findings = [
-        row_findings(active, row_rules(settings)),
-        by_group.drop("group_size"),
-        _case_findings(bunched, "R-121", "fpl_bunching_cases"),
-        _case_findings(geography.zip_state_mismatch(active, zip_states), "R-300", "zip_state_mismatch"),
-        _case_findings(timelines.counted_overlaps(active).drop("copies"), "R-410", "eligibility_overlaps"),
-    ]
+
+    def by_group() -> DataFrame:
+        searches = [_prescriber_volume(settings), _lookalike_names(settings)]
+        return group_findings(active, group_rules(settings), searches).drop("group_size")
+
+    def by_row() -> DataFrame:
+        return materialize(row_findings(active, row_rules(settings)))
+
+    def by_context() -> DataFrame:
+        hits = [
+            ("R-121", "fpl_bunching_cases", income.fpl_bunching_cases(active, *_limit("R-121", settings))),
+            ("R-300", "zip_state_mismatch", geography.zip_state_mismatch(active, zip_states)),
+            ("R-410", "eligibility_overlaps", timelines.counted_overlaps(active).drop("copies")),
+        ]
+        return materialize(reduce(DataFrame.union, [case_findings(*each) for each in hits]))
+
     fired = (
-        reduce(DataFrame.unionByName, findings)
+        reduce(DataFrame.unionByName, run_together(active.sparkSession, by_group, by_row, by_context))
         .where("case_id IS NOT NULL")
         .groupBy("case_id", "rule_id")
         .agg(F.min("evidence").alias("evidence"))
@@ -101,41 +108,26 @@ def detect_all(active: DataFrame, zip_states: DataFrame, settings: Settings, sco
 
 
 def as_flags(findings: DataFrame, settings: Settings, scored_at: Column) -> DataFrame:
-    """Findings (``case_id``, ``rule_id``, ``evidence``) as flags. A rule without settings gets no points."""
-    by_rule = F.create_map(*[F.lit(part) for rule, setting in settings.items() for part in (rule, setting.points)])
-    points = F.zeroifnull(F.try_element_at(by_rule.cast("map<string,int>"), F.col("rule_id")))
+    """Findings as flags, with their rule's points. A rule without settings gets none."""
+    by_rule = F.from_json(F.lit(json.dumps({rule: each.points for rule, each in settings.items()})), "map<string,int>")
+    points = F.zeroifnull(F.try_element_at(by_rule, F.col("rule_id")))
     return findings.select("case_id", "rule_id", points.alias("points"), "evidence", scored_at.alias("scored_at"))
 
 
 def emit_flags(active: DataFrame, detector: RowDetector, rule_id: str, points: int, scored_at: datetime) -> DataFrame:
     """One flag per row that a single ``detector`` hits, repeats included."""
     findings = active.where(detector.condition).select(
-        "case_id", F.lit(rule_id).alias("rule_id"), _as_json(detector.evidence).alias("evidence")
+        "case_id", F.lit(rule_id).alias("rule_id"), as_json(detector.evidence).alias("evidence")
     )
     return as_flags(findings, {rule_id: RuleSetting(points)}, F.lit(scored_at))
 
 
-def row_findings(active: DataFrame, rules: RowRules) -> DataFrame:
-    """One finding per row and detector that hits it, from one scan without a shuffle. Works on streams."""
-    findings = [
-        F.when(
-            detector.condition,
-            F.struct(
-                F.lit(rule_id).alias("rule_id"),
-                _as_json({"detector": F.lit(detector.name), **detector.evidence}).alias("evidence"),
-            ),
-        )
-        for rule_id, detector in rules
-    ]
-    return active.select("case_id", F.inline(F.array(*findings))).where("rule_id IS NOT NULL")
-
-
 def hits_to_cases(active: DataFrame, settings: Settings) -> DataFrame:
     """The cases behind every flagged address, prescriber, office contact and ship-to address.
 
     ``group_size`` is the size of the largest of a rule's groups that holds the case.
     """
-    findings = _group_findings(active, network_rules(settings), settings, {})
+    findings = group_findings(active, network_rules(settings), [_prescriber_volume(settings)])
     return findings.groupBy("case_id", "rule_id").agg(F.max("group_size").alias("group_size"))
 
 
@@ -151,72 +143,25 @@ def compare_configs(active: DataFrame, configs: Mapping[str, Settings]) -> DataF
         for rule_id, make in TUNABLE_ROW_RULES.items()
         if rule_id in settings
     ]
-    hits = active.where("case_id IS NOT NULL").select("case_id", F.inline(F.array(*trials).cast(f"array<{fields}>")))
+    hits = fan_out(active.where("case_id IS NOT NULL"), trials or [F.lit(None).cast(fields)], "case_id")
     return hits.where("rule_id IS NOT NULL").select("config_name", "rule_id", "case_id", "points").distinct()
 
 
-def _group_findings(
-    active: DataFrame, rules: GroupRules, settings: Settings, further: Mapping[Identifier, DataFrame]
-) -> DataFrame:
-    """A finding for every member case of the groups that ``rules``, prescriber volume or ``further`` hit."""
-    outliers = prescribers.prescriber_outliers(active, *_limit("R-200", settings))
-    by_volume = _group_hits(outliers, "R-200", "prescriber_outliers", prescribers.prescriber(), "cases")
-    hits = reduce(DataFrame.unionByName, [_threshold_hits(active, rules), by_volume, *further.values()])
-    evidence = F.to_json(F.struct("detector", "key", F.nullif("subkey", F.lit("")).alias("subkey"), "measure", "size"))
-    explained = hits.select(*Identifier.VALUE_FIELDS, "rule_id", "size", evidence.alias("evidence"))
-
-    identifiers = [prescribers.prescriber(), *further, *[detector.identifier for _, detector in rules]]
-    members = lookup_join(_memberships(active, identifiers), explained, Identifier.VALUE_FIELDS)
-    return members.select("case_id", "rule_id", "evidence", F.col("size").alias("group_size"))
-
-
-def _memberships(active: DataFrame, identifiers: Iterable[Identifier]) -> DataFrame:
-    values = [identifier.value() for identifier in {each.name: each for each in identifiers}.values()]
-    cases = active.where("case_id IS NOT NULL")
-    return cases.select("case_id", F.inline(F.array(*values))).where("identifier IS NOT NULL")
-
-
-def _threshold_hits(active: DataFrame, rules: GroupRules) -> DataFrame:
-    """The hits of all group ``rules``, from a single distinct count over (rule, identifier value)."""
-    observed = [
-        F.struct(detector.identifier.value().alias("value"), counted_value(detector.measures[0]).alias("counted"))
-        for _, detector in rules
-    ]
-    described = [
-        F.expr(
-            f"named_struct('rule_id', '{rule_id}', 'detector', '{detector.name}', "
-            f"'measure', '{detector.measures[0]}', 'at_least', double({detector.at_least}))"
-        )
-        for rule_id, detector in rules
-    ]
-    return (
-        active.select(F.posexplode(F.array(*observed)).alias("number", "seen"))
-        .select("number", "seen.value.*", "seen.counted")
-        .where("identifier IS NOT NULL")
-        .groupBy("number", *Identifier.VALUE_FIELDS)
-        .agg(F.count_distinct("counted").alias("size"))
-        .withColumn("rule", F.get(F.array(*described), "number"))
-        .where("size >= rule.at_least")
-        .select(*Identifier.VALUE_FIELDS, "rule.rule_id", "rule.detector", "rule.measure", "size")
-    )
-
+def _prescriber_volume(settings: Settings) -> GroupSearch:
+    def find(active: DataFrame) -> DataFrame:
+        return prescribers.prescriber_outliers(active, *_limit("R-200", settings), also_count=[])
 
-def _group_hits(groups: DataFrame, rule_id: str, detector: str, identifier: Identifier, measure: str) -> DataFrame:
-    """Groups found some other way, in the columns of ``_threshold_hits``."""
-    hits = groups.select(identifier.hit_value().alias("value"), F.col(measure).alias("size"))
-    labels = {"rule_id": F.lit(rule_id), "detector": F.lit(detector), "measure": F.lit(measure)}
-    return hits.select("value.*", "size").withColumns(labels)
+    return GroupSearch("R-200", "prescriber_outliers", prescribers.prescriber(), "cases", find)
 
 
-def _case_findings(hits: DataFrame, rule_id: str, detector: str) -> DataFrame:
-    """Hits that name their case as findings, with all their other columns as the evidence."""
-    evidence = {"detector": F.lit(detector), **{name: name for name in hits.columns if name != "case_id"}}
-    return hits.select("case_id", F.lit(rule_id).alias("rule_id"), _as_json(evidence).alias("evidence"))
+def _lookalike_names(settings: Settings) -> GroupSearch:
+    """Every row under a linked birth date and surname is in some pair, so the pairs need not be formed."""
 
+    def find(active: DataFrame) -> DataFrame:
+        links = identity.lookalike_names(active, *_limit("R-100", settings))
+        return links.groupBy("dob", "lname").agg(F.count("*").alias("matching_surnames"))
 
-def _as_json(fields: Mapping[str, Column | str]) -> Column:
-    named = F.named_struct(*[part for key, value in fields.items() for part in (F.lit(key), value)])
-    return F.to_json(named, {"ignoreNullFields": "false"})
+    return GroupSearch("R-100", "identity_pairs", identity.birth_name(), "matching_surnames", find)
 
 
 def _limit(rule_id: str, settings: Settings) -> tuple:

@@ -45,8 +45,12 @@ def labelled_cases(flags: DataFrame, outcomes: DataFrame, test_from: date | None
     return cases.select("case_id", "rules", "label", split.alias("split"))
 
 
-def fit_risk_model(cases: DataFrame, kind: str) -> PipelineModel | None:
-    """A model of one of the ``MODEL_KINDS``, fitted on the train split; None if that lacks either label."""
+def fit_risk_model(cases: DataFrame, kind: str, folder: str) -> PipelineModel | None:
+    """Fit one of the ``MODEL_KINDS`` on the train split and save it in a new ``folder``.
+
+    Returns None if the split lacks either label, and otherwise the saved copy. A freshly fitted model drags
+    its training summary, and with it the session, into every task that scores with it.
+    """
     patterns = materialize(
         cases.where("split = 'train'")
         .groupBy("rules", F.col("label").cast("double").alias("target"))
@@ -57,7 +61,8 @@ def fit_risk_model(cases: DataFrame, kind: str) -> PipelineModel | None:
     if len(targets) < 2:
         return None
     encoder = CountVectorizerModel.from_vocabulary(sorted(rules), "rules", "features", binary=True)
-    return PipelineModel([encoder, _LEARNERS[kind]().fit(encoder.transform(patterns))])
+    PipelineModel([encoder, _LEARNERS[kind]().fit(encoder.transform(patterns))]).save(folder)
+    return PipelineModel.load(folder)
 
 
 def with_probability(cases: DataFrame, model: PipelineModel | None) -> DataFrame:

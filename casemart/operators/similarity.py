@@ -42,20 +42,23 @@ def trigram_similar_pairs(
     items = materialize(sized.withColumn("id", F.monotonically_increasing_id()))
     candidates = _trigram_candidates(_ranked_trigrams(items, block, crowded), Fraction(str(threshold)))
 
-    first = items.select(F.col("id").alias("a"), F.struct(*block, "text").alias("x"))
-    second = items.select(F.col("id").alias("b"), F.struct(*block, "text").alias("y"))
-    pairs = candidates.join(first, "a").join(second, "b")
-    for column in block:
-        pairs = pairs.where(F.col("x")[column].eqNullSafe(F.col("y")[column]))
-    x, y = trigrams("x.text"), trigrams("y.text")
-    similarity = F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
-    # The generator makes the similarity a plain column, so the filter does not compute it a second time.
-    return pairs.select(
-        *[F.col("x")[column].alias(column) for column in block],
-        F.least("x.text", "y.text").alias("text"),
-        F.greatest("x.text", "y.text").alias("matched_text"),
-        F.explode(F.array(similarity)).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    matched = items.selectExpr("id AS b", *[f"{name} AS matched_{name}" for name in [*block, "text"]])
+    same_block = " AND ".join(["true", *[f"{name} <=> matched_{name}" for name in block]])
+    # Through the generator the overlap becomes a plain column, which the filter does not compute again.
+    return (
+        candidates.join(items.withColumnRenamed("id", "a"), "a")
+        .join(matched, "b")
+        .where(same_block)
+        .withColumns({"x": trigrams("text"), "y": trigrams("matched_text")})
+        .withColumn("shared", F.expr("explode(array(size(array_intersect(x, y))))"))
+        .selectExpr(
+            *block,
+            "least(text, matched_text) AS text",
+            "greatest(text, matched_text) AS matched_text",
+            "shared / (size(x) + size(y) - shared) AS similarity",
+        )
+        .where(F.col("similarity") >= threshold)
+    )
 
 
 def close_spelling_pairs(
@@ -63,9 +66,11 @@ def close_spelling_pairs(
 ) -> DataFrame:
     """All pairs of different texts in one ``block`` within an edit ``distance`` of ``max_distance``.
 
-    ``texts`` has distinct rows of the block columns and ``text``. The result has the block columns, ``text``
-    below ``matched_text``, and ``distance``. A block of at most ``crowded`` texts is one bucket. A larger one
-    is split by deletion variants (Bocek et al., 2007), with one more bucket for texts too long for those.
+    ``texts`` has one row per block and ``text``. Each pair comes in both directions, with the block columns
+    once, and the second row's other columns as ``matched_text`` and so on.
+
+    A block of at most ``crowded`` texts is one bucket. A larger one is split by deletion variants (Bocek et
+    al., 2007), with one more bucket for the texts that are too long for those.
     """
     longest = max(n for n in range(256) if _variant_count(n, max_distance) <= _MAX_DELETION_VARIANTS)
     length, split = F.length("text"), F.col("block_size") > crowded
@@ -75,12 +80,16 @@ def close_spelling_pairs(
         F.when(split & (length <= longest), variants).otherwise(nothing),
         F.when(~split | (length > longest - max_distance), F.array(F.lit(0))).otherwise(nothing),
     )
-    signed = _with_block_size(texts, block).select(*block, "text", F.explode(signatures).alias("signature"))
+    signed = _with_block_size(texts, block).select(*texts.columns, F.explode(signatures).alias("signature"))
+    own = [name for name in texts.columns if name not in block]
+    matched = signed.withColumnsRenamed({name: f"matched_{name}" for name in own})
     return (
-        signed.join(signed.withColumnRenamed("text", "matched_text").hint("merge"), [*block, "signature"])
-        .where("text < matched_text")
-        .select(*block, "text", "matched_text", F.levenshtein("text", "matched_text", max_distance).alias("distance"))
+        signed.hint("merge")
+        .join(matched, [*block, "signature"])
+        .where("text <> matched_text")
+        .withColumn("distance", F.levenshtein("text", "matched_text", max_distance))
         .where("distance >= 0")
+        .drop("signature")
         .distinct()
     )
 

@@ -14,7 +14,6 @@ from casemart.operators import models
 from casemart.operators.calibration import reweight_rules, rule_precision
 from casemart.operators.rules import ACTIVE_CONFIG, read_settings
 from casemart.schemas import RULE_CONFIG
-from casemart.session import run_together
 from casemart.sources.scratch import materialize
 from casemart.sources.store import Snapshot, TableStore
 
@@ -60,17 +59,12 @@ def train_risk_model(
     decided from ``test_from`` on. Without both labels to learn from, the earlier model stays in use.
     """
     cases = materialize(models.labelled_cases(flags, outcomes, test_from))
-    model = models.fit_risk_model(cases, kind)
-    scored = models.with_probability(cases, model).drop("rules")
+    folder = f"models/{kind}-{uuid.uuid4().hex[:12]}"
+    model = models.fit_risk_model(cases, kind, store.folder.path(folder))
     with store.change() as change:
-        scores = change.replace(f"model_scores_{kind}", scored)
+        scores = change.replace(f"model_scores_{kind}", models.with_probability(cases, model).drop("rules"))
         if model is not None:
-            folder = f"models/{kind}-{uuid.uuid4().hex[:12]}"
-            test_auc, _ = run_together(
-                store.spark,
-                lambda: models.area_under_roc(scores.where("split = 'test'")),
-                lambda: model.save(store.folder.path(folder)),
-            )
+            test_auc = models.area_under_roc(scores.where("split = 'test'"))
             change.notes[f"model_{kind}"] = {"folder": folder, "test_auc": test_auc}
     return scores
 

@@ -10,6 +10,7 @@ from casemart.operators.detectors.income import fpl_gap
 from casemart.operators.rules import DEFAULT_POINTS, DEFAULT_SETTINGS, Settings, read_configs, read_settings
 from casemart.plans import risk_cycle, tuning
 from casemart.session import run_together
+from casemart.sources.scratch import scratch_folder
 from casemart.sources.store import TableStore
 from casemart.sources.tables import read_table, read_tables
 
@@ -114,10 +115,11 @@ def risk_model_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active case's probability of fraud, under a model fitted on the closed cases."""
+    closed = models.labelled_cases(*_past(spark, data_dir))
     current, model = run_together(
         spark,
         lambda: refresh_flags(spark, data_dir),
-        lambda: models.fit_risk_model(models.labelled_cases(*_past(spark, data_dir)), "logistic"),
+        lambda: models.fit_risk_model(closed, "logistic", scratch_folder(spark, "model")),
     )
     return models.score_cases(_active(spark, data_dir), current, model)
 

@@ -13,7 +13,7 @@ from casemart.schemas import STAGING
 
 
 def read_headers(deliveries: DataFrame, schema: StructType = STAGING) -> DataFrame:
-    """Each delivery with its cleaned column ``names`` and its header's ``problem``, if it has one.
+    """Each delivery with its ``charset``, its cleaned column ``names`` and its header's ``problem``, if any.
 
     The problem is ``encoding``, ``colliding_names`` or ``wrong_columns``. The order of the columns is free.
     """
@@ -24,9 +24,10 @@ def read_headers(deliveries: DataFrame, schema: StructType = STAGING) -> DataFra
         .when(F.sort_array("names") != expected, "wrong_columns")
     )
     return (
-        deliveries.withColumn("header", delimited.decode("header_bytes", "file_encoding"))
+        deliveries.withColumn("charset", delimited.charset("file_encoding"))
+        .withColumn("header", delimited.decode("header_bytes", "charset"))
         .withColumn("names", delimited.clean_names("header"))
-        .select("batch_id", "vendor", "file_name", "file_encoding", "names", problem.alias("problem"))
+        .select("batch_id", "vendor", "file_name", "charset", "names", problem.alias("problem"))
     )
 
 
@@ -35,8 +36,8 @@ def standardize(headers: DataFrame, records: DataFrame) -> DataFrame:
     records unchanged. A delivery whose cleaned names collide gives no lines."""
     usable = headers.where("problem IS DISTINCT FROM 'colliding_names'")
     first_lines = usable.selectExpr("batch_id", "bigint(NULL) AS record_no", r"array_join(names, '\t') AS line")
-    encoded = records.join(usable.select("batch_id", "file_encoding"), "batch_id")
-    return first_lines.union(encoded.select("batch_id", "record_no", delimited.decode("record_bytes", "file_encoding")))
+    encoded = records.join(usable.select("batch_id", "charset"), "batch_id")
+    return first_lines.union(encoded.select("batch_id", "record_no", delimited.decode("record_bytes", "charset")))
 
 
 def parse_records(headers: DataFrame, records: DataFrame, schema: StructType = STAGING) -> DataFrame:
@@ -47,15 +48,15 @@ def parse_records(headers: DataFrame, records: DataFrame, schema: StructType = S
     """
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in schema.names)
     layouts = headers.where("problem IS NULL").selectExpr(
-        "batch_id", "vendor", "file_encoding", "names", f"array({places}) AS places"
+        "batch_id", "vendor", "charset", "names", f"array({places}) AS places"
     )
-    split = (
+    typed = (
         records.join(layouts, "batch_id")
-        .withColumn("line", delimited.decode("record_bytes", "file_encoding"))
+        .withColumn("line", delimited.decode("record_bytes", "charset"))
         .withColumn("fields", delimited.split_fields("line"))
+        .withColumn("texts", delimited.field_texts("fields", "places"))
+        .withColumns({f.name: delimited.parse_value(f"texts[{i}]", f.dataType) for i, f in enumerate(schema)})
     )
-    texts = split.withColumns({f"text_{i}": delimited.unquote(f"get(fields, places[{i}])") for i in range(len(schema))})
-    typed = texts.withColumns({f.name: delimited.parse_value(f"text_{i}", f.dataType) for i, f in enumerate(schema)})
     return (
         typed.withColumn("bad_place", _leftmost_bad_value(schema))
         # A filter cannot be pushed through a generator, so filtering on the verdict does not repeat the parse.
@@ -89,7 +90,7 @@ def source_record_counts(deliveries: DataFrame, records: DataFrame) -> DataFrame
 
 def _leftmost_bad_value(schema: StructType) -> Column:
     bad = [
-        f"if(text_{i} IS NOT NULL AND {field.name} IS NULL, places[{i}], NULL)"
+        f"if(texts[{i}] IS NOT NULL AND {field.name} IS NULL, places[{i}], NULL)"
         for i, field in enumerate(schema)
         if not isinstance(field.dataType, StringType)
     ]

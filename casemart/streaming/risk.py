@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType
 
 from casemart.operators.detectors.base import Threshold, active_cases
 from casemart.operators.detectors.geography import SHIP_TO
-from casemart.operators.flags import as_flags, row_findings, timeline_rules
+from casemart.operators.findings import row_findings
+from casemart.operators.flags import as_flags, timeline_rules
 from casemart.operators.rules import DEFAULT_SETTINGS, Settings
 from casemart.operators.scoring import merge_scorecards, scorecard
 from casemart.schemas import LONG, TEXT, schema

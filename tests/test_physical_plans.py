@@ -5,7 +5,7 @@ import re
 import pytest
 
 from casemart.cli import QUERIES
-from casemart.operators import flags
+from casemart.operators import findings, flags
 from casemart.operators.rules import DEFAULT_SETTINGS
 from casemart.sources import extracts
 from casemart.sources.tables import read_table, read_tables
@@ -32,7 +32,7 @@ def test_the_year_and_the_active_filter_reach_the_scan(spark, data_dir):
 
 def test_all_row_rules_share_one_scan_without_a_shuffle(spark, data_dir):
     extract = read_table(spark, data_dir, "case_extract")
-    plan = executed_plan(flags.row_findings(extract, flags.row_rules(DEFAULT_SETTINGS)))
+    plan = executed_plan(findings.row_findings(extract, flags.row_rules(DEFAULT_SETTINGS)))
     assert plan.count("FileScan") == 1
     assert "Exchange" not in plan
 

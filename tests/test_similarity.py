@@ -74,4 +74,5 @@ def test_spelling_join_misses_no_pair_even_among_long_names(spark, max_distance,
     close_in_length = [pair for pair in pairs_in_blocks(rows) if abs(len(pair[1]) - len(pair[2])) <= max_distance]
     scored = [(block, x, y, edit_distance(x, y)) for block, x, y in close_in_length]
     found = close_spelling_pairs(local_frame(spark, rows, TEXTS), ["block"], max_distance, crowded)
-    assert_same_rows(found, [pair for pair in scored if pair[-1] <= max_distance])
+    close = [pair for pair in scored if pair[-1] <= max_distance]
+    assert_same_rows(found, close + [(block, y, x, distance) for block, x, y, distance in close])

@@ -42,9 +42,12 @@ def test_repeat_rows_expands_a_huge_count_in_many_tasks(spark):
     assert max(rows_per_task(repeated)) < 1_000_000
 
 
-def test_a_control_table_that_is_too_large_is_neither_cut_short_nor_broadcast(spark):
+def test_a_table_that_is_too_large_is_neither_cut_short_nor_broadcast(spark):
     rows = spark.range(11)
-    assert broadcast_if_small(rows, max_rows=10) is rows
-    assert_same_rows(broadcast_if_small(rows, max_rows=11), rows)
+    for max_bytes, strategy in [(100, "SortMergeJoin"), (1000, "BroadcastHashJoin")]:
+        joined = rows.join(broadcast_if_small(rows, max_bytes), "id")
+        assert_same_rows(joined, rows)
+        assert strategy in executed_plan(joined)
+    assert broadcast_if_small(rows.where("false")).isEmpty()
     with pytest.raises(ValueError, match="at most 10 loads"):
         collect_small(rows, "loads", max_rows=10)
