@@ -13,7 +13,7 @@ from casemart.operators.loads import Load
 from casemart.operators.models import MODEL_KINDS
 from casemart.operators.quality import STANDARD_RULES, QualityRule, Rules
 from casemart.operators.rules import ACTIVE_CONFIG, Settings, read_settings
-from casemart.plans import audited_load, call_reports, exception_report, fact_load, risk_cycle, tuning
+from casemart.plans import audited_load, call_reports, exception_report, fact_load, risk_cycle, tuning, views
 from casemart.queries import deliveries, detectors, loads, reports, risk, streams
 from casemart.session import start_session
 from casemart.sources.deliveries import Inbox
@@ -123,6 +123,21 @@ def show(store: TableStore, table: str, version: int | None, save: str | None) -
     _deliver(store.snapshot(version).read(table), save)
 
 
+def sql(spark: SparkSession, statement: str, data: str, stored: str | None, save: str | None) -> None:
+    """Run Spark SQL over the input tables and standard views, and show the first rows or save them all."""
+    views.register_functions(spark)
+    views.register_inputs(spark, data)
+    if stored:
+        views.register_stored(TableStore(spark, stored).snapshot())
+    _deliver(spark.sql(statement), save)
+
+
+def unused_folders(store: TableStore, keep: int) -> None:
+    """List the folders that a store's recent commits no longer need."""
+    for folder in store.unused_folders(keep):
+        print(folder)
+
+
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
         rows.write.parquet(folder)
@@ -152,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         "query_name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
         "stream_name": {"choices": sorted(STREAMS)},
         "table": {},
+        "statement": {},
     }
     named = {
         "store": {"required": True, "help": "folder of the stored tables"},
@@ -168,10 +184,12 @@ def _parser() -> argparse.ArgumentParser:
         "batch_id": {"required": True},
         "output": {"required": True, "help": "new folder for the files"},
         "save": {"help": "new folder for the whole result, as Parquet"},
+        "stored": {"help": "folder of a store, whose tables then take precedence over the input tables"},
+        "keep": {"type": int, "default": 1, "help": "commits that must stay readable (default: %(default)s)"},
         "version": {"type": int, "help": "read as of this commit (default: the latest)"},
     }
     jobs = [open_mart, load_inbox, watch, load_staged, export_report, upsert_calls]
-    jobs += [refresh_flags, score, calibrate, train, stream, query, show]
+    jobs += [refresh_flags, score, calibrate, train, stream, query, sql, show, unused_folders]
 
     parser = argparse.ArgumentParser(prog="casemart", description="Case analytics for a patient assistance program.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

@@ -3,11 +3,11 @@
 Trimming removes spaces only: tabs and no-break spaces are data. Null stays null, except in ``clean_label``.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each normalizer as SQL over `{}`, so that the DataFrame and SQL interfaces share one definition.
-_DEFINITIONS = {
+# Each normalizer as SQL over `{0}`, so that the DataFrame and SQL interfaces share one definition.
+DEFINITIONS = {
     "clean_label": "CASE WHEN trim({0}) <> '' THEN trim({0}) ELSE 'unknown' END",
     "normalize_address": "regexp_replace(upper({0}), '[^A-Z0-9]+', '')",
     "normalize_phone": "regexp_replace({0}, '[^0-9]+', '')",
@@ -46,12 +46,5 @@ def is_placeholder_phone(digits: Column) -> Column:
     return digits.rlike(r"\A([0-9])\1{9}\z")
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Make the normalizers callable from SQL under the same names. Spark inlines them into the plan."""
-    for name, body in _DEFINITIONS.items():
-        signature = f"{name}(value STRING) RETURNS STRING"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body.format('value')}")
-
-
 def _apply(name: str, column: str) -> Column:
-    return F.expr(_DEFINITIONS[name].format(f"`{column}`"))
+    return F.expr(DEFINITIONS[name].format(f"`{column}`"))

@@ -3,20 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# SQL over `{0}`, shared with the SQL interface. The trigram pattern captures three characters at every
+# position, except where they would straddle two padded words.
+DEFINITIONS = {
+    "word_form": r"lower(trim(regexp_replace({0}, r'[^\pL\pN]+', ' ')))",
+    "trigrams": "array_distinct(regexp_extract_all('  ' || replace({0}, ' ', '  ') || ' ', '(?=(.(?!  )..)).', 1))",
+}
 
-def word_form(text: Column | str) -> Column:
-    """A text's words, which are its runs of letters and digits, in lower case and joined by single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
 
+def word_form(text: str) -> Column:
+    """The words of a SQL expression's text, its runs of letters and digits, in lower case and single-spaced."""
+    return F.expr(DEFINITIONS["word_form"].format(text))
 
-def trigrams(form: Column | str) -> Column:
-    """The distinct three-character pieces of a non-empty word form.
+
+def trigrams(form: str) -> Column:
+    """The distinct three-character pieces of the word form in a column.
 
     Each word is padded with two spaces before and one after, so word order does not matter.
     """
-    padded = F.concat(F.lit("  "), F.replace(form, F.lit(" "), F.lit("  ")), F.lit(" "))
-    # Capture three characters at every position, except where they would straddle two padded words.
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.(?!  )..))."), 1))
+    return F.expr(DEFINITIONS["trigrams"].format(form))
 
 
 def deletion_variants(text: Column, deletions: int) -> Column:

@@ -132,7 +132,7 @@ def similar_names(active: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Trigrams catch what Soundex misses, such as swapped first and last names or a changed first letter.
     """
-    name = word_form(F.concat_ws(" ", "fname", "lname")).alias("text")
+    name = word_form("concat_ws(' ', fname, lname)").alias("text")
     known = active.where("dob IS NOT NULL AND patient_id IS NOT NULL")
     bearers = materialize(known.select("dob", name, "patient_id").where("text <> ''").distinct())
     different = trigram_similar_pairs(bearers, ["dob"], threshold)

@@ -4,7 +4,6 @@ Detectors are independent in meaning, but not in cost. All row detectors share o
 detectors share one aggregation and one join back to the cases. Evidence is JSON that names its detector.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import constant
 from casemart.operators.bounded import broadcast_if_small
 from casemart.operators.detectors.base import (
     GroupDetector,
@@ -95,9 +95,7 @@ def _counted_hits(active: DataFrame, rules: GroupRules) -> DataFrame:
         {"rule_id": rule_id, "detector": each.name, "measure": each.measures[0], "at_least": float(each.at_least)}
         for rule_id, each in rules
     ]
-    by_number = F.from_json(
-        F.lit(json.dumps(limits)), "array<struct<rule_id:string,detector:string,measure:string,at_least:double>>"
-    )
+    by_number = constant(limits, "array<struct<rule_id:string,detector:string,measure:string,at_least:double>>")
     return materialize(
         fan_out(active, observed)
         .select("number", "value.*", "counted")

@@ -1,6 +1,5 @@
 """Which detectors make up each rule, and their flags: ``(case_id, rule_id, points, evidence, scored_at)``."""
 
-import json
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import reduce
@@ -8,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import constant
 from casemart.operators.detectors import contacts, geography, identity, income, insurance, prescribers, timelines
 from casemart.operators.detectors.base import RowDetector, fan_out
 from casemart.operators.findings import (
@@ -109,7 +109,7 @@ def detect_all(active: DataFrame, zip_states: DataFrame, settings: Settings, sco
 
 def as_flags(findings: DataFrame, settings: Settings, scored_at: Column) -> DataFrame:
     """Findings as flags, with their rule's points. A rule without settings gets none."""
-    by_rule = F.from_json(F.lit(json.dumps({rule: each.points for rule, each in settings.items()})), "map<string,int>")
+    by_rule = constant({rule_id: setting.points for rule_id, setting in settings.items()}, "map<string,int>")
     points = F.zeroifnull(F.try_element_at(by_rule, F.col("rule_id")))
     return findings.select("case_id", "rule_id", points.alias("points"), "evidence", scored_at.alias("scored_at"))
 

@@ -1,11 +1,13 @@
 """Loads, each one full extract of one vendor, and how one differs from the vendor's previous one."""
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import constant
 from casemart.operators.bounded import broadcast_if_small, collect_small
 from casemart.schemas import LOAD, STAGING
 
@@ -28,6 +30,13 @@ def list_loads(staged: DataFrame) -> list[Load]:
     return sorted(loads, key=lambda load: (load.load_date, load.batch_id, load.vendor))
 
 
+def rows_of(rows: DataFrame, loads: Iterable[Load]) -> DataFrame:
+    """The rows that belong to the given loads. The test on the batch id alone reaches the Parquet scan."""
+    wanted = [load._asdict() for load in loads]
+    is_wanted = F.array_contains(constant(wanted, f"array<{LOAD.simpleString()}>"), F.struct(*LOAD_KEY))
+    return rows.where(F.col("batch_id").isin([load["batch_id"] for load in wanted]) & is_wanted)
+
+
 def number_loads(staged: DataFrame) -> DataFrame:
     """One row per load with ``load_no``, its place among the loads of its vendor, from 1."""
     in_order = Window.partitionBy("vendor").orderBy("load_date", "batch_id")

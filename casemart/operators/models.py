@@ -20,7 +20,9 @@ from casemart.sources.scratch import materialize
 _COLUMNS = {"labelCol": "target", "weightCol": "cases"}
 _LEARNERS = {
     "logistic": lambda: LogisticRegression(regParam=0.001, tol=1e-4, **_COLUMNS),
-    "boosted": lambda: GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.5, seed=1, **_COLUMNS),
+    "boosted": lambda: GBTClassifier(
+        maxIter=15, maxDepth=2, stepSize=0.4, minWeightFractionPerNode=0.01, seed=1, **_COLUMNS
+    ),
 }
 MODEL_KINDS = tuple(_LEARNERS)
 

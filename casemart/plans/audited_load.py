@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from casemart.functions.literals import constant
 from casemart.operators.bounded import local_frame
 from casemart.operators.fact import MAX_BACKLOG
 from casemart.operators.loads import Load
@@ -17,7 +19,7 @@ from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
 from casemart.plans.exception_report import write_exception_report, write_qc_results
 from casemart.plans.fact_load import TableSizes, table_sizes, write_fact, write_patients
 from casemart.plans.staging import FAILED, SUCCESS, StagingResult, stage_deliveries
-from casemart.schemas import BOOLEAN, INSTANT, LOAD, LONG, STAGED_CASES, TEXT, schema
+from casemart.schemas import BOOLEAN, INSTANT, LONG, STAGED_CASES, TEXT, schema
 from casemart.session import run_together
 from casemart.sources.deliveries import DeliverySource, Manifest
 from casemart.sources.store import Change, TableStore
@@ -105,7 +107,8 @@ class _LoadRun:
         self, change: Change, accepted: DataFrame, loads: Sequence[Load]
     ) -> tuple[dict[str, int], dict[str, TableSizes]]:
         """The steps after staging. Returns, by batch id, the rows that fail a rule and the table sizes."""
-        dated = accepted.join(local_frame(change.spark, loads, LOAD).drop("vendor"), "batch_id")
+        load_dates = constant({load.batch_id: load.load_date for load in loads}, "map<string,date>")
+        dated = accepted.withColumn("load_date", F.element_at(load_dates, F.col("batch_id")))
         checked = apply_qc_rules(dated.select(*STAGED_CASES.names), self._rules)
 
         def check_rows() -> dict[str, int]:

@@ -4,7 +4,7 @@ Tables, each in one part per load: ``qc_passed``, ``qc_failed``, ``qc_rule_histo
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators import quality
 from casemart.operators.bounded import local_frame
-from casemart.operators.loads import LOAD_KEY, Load, list_loads
+from casemart.operators.loads import LOAD_KEY, Load, list_loads, rows_of
 from casemart.operators.quality import STANDARD_RULES, Rules
 from casemart.schemas import INT, LOAD, schema
 from casemart.session import run_together
@@ -63,10 +63,10 @@ def write_exception_report(change: Change, checked: DataFrame, loads: Sequence[L
     order = local_frame(change.spark, [(*load, numbers[load]) for load in compared], schema(LOAD, load_no=INT))
     due = local_frame(change.spark, loads, LOAD)
 
-    def write_compared(table: str, rows: DataFrame, compared_table: str, compare) -> None:
+    def write_compared(table: str, rows: DataFrame, compared_table: str, compare: Callable) -> None:
         change.replace_parts(table, rows, LOAD_KEY, loads)
         comparison = compare(change.read(table, keys=compared), order)
-        change.replace_parts(compared_table, comparison.join(due, LOAD_KEY, "left_semi"), LOAD_KEY, loads)
+        change.replace_parts(compared_table, rows_of(comparison, loads), LOAD_KEY, loads)
 
     history, detail = quality.qc_rule_history(checked, rules, due), quality.qc_exception_detail(checked)
     run_together(

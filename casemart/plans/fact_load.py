@@ -9,11 +9,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casemart.operators.dimension import PATIENT_DIMENSION, new_members, with_patient_key
 from casemart.operators.fact import MAX_BACKLOG, Backlog, archive_history, carry_forward, merge_fact
-from casemart.operators.loads import Load, list_loads
+from casemart.operators.loads import Load, list_loads, rows_of
 from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
 from casemart.schemas import CASE_FACT, CASE_HISTORY
 from casemart.session import run_together
@@ -106,11 +105,9 @@ def write_patients(change: Change, staged: DataFrame) -> None:
 def _write_one_load(
     change: Change, fact: DataFrame, history: DataFrame, checked: DataFrame, load: Load
 ) -> tuple[int, int]:
-    rows = checked
-    for column, value in load._asdict().items():
-        rows = rows.where(F.col(column) == value)
+    rows = rows_of(checked, [load])
     rebuilt = merge_fact(rows).union(carry_forward(fact, rows, history, [load.vendor]))
-    written = change.replace_parts("case_fact", rebuilt, _BY_VENDOR, [(load.vendor,)])
+    written = change.replace_part("case_fact", rebuilt, (load.vendor,))
     before, after, archived = run_together(
         change.spark,
         fact.count,

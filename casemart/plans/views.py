@@ -1,0 +1,46 @@
+"""Names for analysts who work in SQL: the input tables, the standard views, stored tables and functions."""
+
+from pyspark.sql import SparkSession
+
+from casemart.functions import normalize, similarity
+from casemart.operators.detectors.base import active_cases
+from casemart.operators.forecast import forecast_vs_actual
+from casemart.operators.scoring import scorecard
+from casemart.schemas import INPUT_TABLES
+from casemart.sources.filesystem import Folder
+from casemart.sources.store import Snapshot
+from casemart.sources.tables import read_table
+
+# Each view's function, and the tables that it takes.
+STANDARD_VIEWS = {
+    "active_cases": (active_cases, ["case_extract"]),
+    "forecast_vs_actual": (forecast_vs_actual, ["forecasts", "case_extract"]),
+    "scorecard": (scorecard, ["past_flags"]),
+}
+
+
+def register_inputs(spark: SparkSession, data_dir: str) -> None:
+    """Publish the input tables found in a folder, and the ``STANDARD_VIEWS`` over them, as temporary views."""
+    folder = Folder(spark, data_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in INPUT_TABLES if folder.exists(f"{name}.parquet")}
+    for name, (view, inputs) in STANDARD_VIEWS.items():
+        if tables.keys() >= set(inputs):
+            tables[name] = view(*map(tables.get, inputs))
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+
+
+def register_stored(snapshot: Snapshot) -> None:
+    """Publish all stored tables as temporary views of one consistent state."""
+    for name in snapshot.tables:
+        snapshot.read(name).createOrReplaceTempView(name)
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Publish the normalizers and ``trigram_similarity`` as SQL functions, which Spark inlines into the plan."""
+    create = "CREATE OR REPLACE TEMPORARY FUNCTION"
+    for name, body in {**normalize.DEFINITIONS, **similarity.DEFINITIONS}.items():
+        spark.sql(f"{create} {name}(value STRING) RETURN {body.format('value')}")
+    x, y = (f"trigrams(word_form({text}))" for text in "ab")
+    ratio = f"size(array_intersect({x}, {y})) / greatest(size(array_union({x}, {y})), 1)"
+    spark.sql(f"{create} trigram_similarity(a STRING, b STRING) RETURN {ratio}")

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.operators import fact, forecast, loads, quality
-from casemart.operators.bounded import local_frame
 from casemart.operators.loads import LOAD_KEY
 from casemart.operators.quality import STANDARD_RULES
 from casemart.plans import call_reports, exception_report, fact_load
-from casemart.schemas import LOAD
 from casemart.sources.store import TableStore
 from casemart.sources.tables import read_table, read_tables
 
@@ -65,8 +63,7 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that each vendor's next load must retain."""
     staged, current, history = read_tables(spark, data_dir, "staged_cases", "case_fact", "case_history")
     next_due = {load.vendor: load for load in reversed(loads.list_loads(staged))}
-    delivered = staged.join(local_frame(spark, next_due.values(), LOAD), LOAD_KEY, "left_semi")
-    return fact.carry_forward(current, delivered, history, list(next_due))
+    return fact.carry_forward(current, loads.rows_of(staged, next_due.values()), history, list(next_due))
 
 
 def rebuild_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +81,8 @@ def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = read_tables(spark, data_dir, "case_fact", "case_history")
     received = [_staged(spark, data_dir).select("vendor", "case_id")]
     received += [table.select("external_source", "case_id") for table in earlier]
-    store = _loaded(spark, data_dir)
-    return fact.completeness_audit(reduce(DataFrame.union, received), store.read("case_fact"), store.read("case_history"))
+    mart = _loaded(spark, data_dir).snapshot()
+    return fact.completeness_audit(reduce(DataFrame.union, received), mart.read("case_fact"), mart.read("case_history"))
 
 
 def report_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from casemart.schemas import FLAGS, VENDOR_CALLS
+from casemart.schemas import VENDOR_CALLS
 from casemart.sources.store import TableStore
 from casemart.sources.tables import read_table, stream_table
 from casemart.streaming import loads, reports, risk
@@ -30,7 +30,7 @@ def stream_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_timeline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags for impossible or rushed timelines after all case rows, once per case and rule."""
     store = _caught_up(spark, data_dir, "case_extract", risk.track_timeline_flags)
-    return store.read(risk.TIMELINE_FLAGS, FLAGS).select("case_id", "rule_id", "points")
+    return risk.TIMELINE_FLAGS.read(store).select("case_id", "rule_id", "points")
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -26,7 +27,6 @@ from casemart.sources.scratch import scratch_folder
 # The values that name one replaceable part of a table, such as (vendor,) or (vendor, load_date, batch_id).
 PartKey = Sequence[Any]
 
-_COMMITS = "commits"
 _PART = "part"
 _SEPARATOR, _NULL = "\x1f", "\x00"
 
@@ -43,6 +43,13 @@ class TableStore:
         """An empty store in the shared scratch space."""
         return cls(spark, scratch_folder(spark, "store"))
 
+    def latest_version(self) -> int:
+        """The number of commits. They have no gaps, so a search spares listing those of a long-lived stream."""
+        bound = 1
+        while self.folder.exists(_commit_file(bound)):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda version: not self.folder.exists(_commit_file(version)))
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of commit number ``version``; by default the latest."""
         return Snapshot(self, version)
@@ -51,6 +58,22 @@ class TableStore:
         """A table as of the latest commit. See ``Snapshot.read``."""
         return self.snapshot().read(table, schema)
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The folders that none of the last ``kept_versions`` commits lists, nor a running job is writing.
+
+        How long to keep them is a matter of retention policy, so removing them is left to the operator.
+        """
+        latest = self.snapshot()
+        kept = [self.snapshot(latest.version - age) for age in range(1, min(kept_versions, latest.version))]
+        unused = []
+        for table in latest.tables:
+            used = {folder for snapshot in [latest, *kept] for folder in snapshot.folders(table)}
+            for write in self.folder.children(table):
+                if int(write.split("-")[0]) <= latest.version:
+                    folders = _part_folders(self.folder, f"{table}/{write}").values() or [f"{table}/{write}"]
+                    unused += [path for path in map(self.folder.path, folders) if path not in used]
+        return unused
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and commit them together if the block ends without an error.
@@ -70,7 +93,7 @@ class Snapshot:
         self.spark = store.spark
         self._folder = store.folder
         if version is None:
-            version = max((int(name.split(".")[0]) for name in self._folder.children(_COMMITS)), default=0)
+            version = store.latest_version()
         state = json.loads(self._folder.read_text(_commit_file(version))) if version else {}
         self.version = version
         self.tables: dict[str, dict] = state.get("tables", {})
@@ -107,9 +130,7 @@ class Change(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as written."""
-        folder = self._write(table, rows)
-        self._parts(table, rows.schema)[uuid.uuid4().hex] = folder
-        return self.spark.read.schema(rows.schema).parquet(self._folder.path(folder))
+        return self.replace_part(table, rows, [uuid.uuid4()])
 
     def replace(self, table: str, rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, in one part per value of ``by``, and return them as written."""
@@ -118,6 +139,12 @@ class Change(Snapshot):
         self._parts(table, rows.schema).update(written)
         return self.read(table)
 
+    def replace_part(self, table: str, rows: DataFrame, key: PartKey) -> DataFrame:
+        """Make ``rows`` the part with the given ``key``, and return them as written. Other parts stay."""
+        folder = self._write(table, rows)
+        self._parts(table, rows.schema)[_part_name(key)] = folder
+        return self.read(table, keys=[key])
+
     def replace_parts(
         self, table: str, rows: DataFrame, by: Sequence[Column | str], keys: Sequence[PartKey]
     ) -> DataFrame:
@@ -126,9 +153,8 @@ class Change(Snapshot):
         Every row's ``by`` values must be one of the keys. A key without rows leaves its part empty.
         """
         if len(keys) == 1:
-            written = {_part_name(keys[0]): self._write(table, rows)}
-        else:
-            written = self._write_parts(table, rows, by)
+            return self.replace_part(table, rows, keys[0])
+        written = self._write_parts(table, rows, by)
         self.drop_parts(table, keys)
         self._parts(table, rows.schema).update(written)
         return self.read(table, keys=keys)
@@ -151,12 +177,16 @@ class Change(Snapshot):
         return folder
 
     def _write_parts(self, table: str, rows: DataFrame, by: Sequence[Column | str]) -> dict[str, str]:
-        folder = self._write(table, rows.withColumn(_PART, _part_name_column(by)), _PART)
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in self._folder.children(folder)}
+        return _part_folders(self._folder, self._write(table, rows.withColumn(_PART, _part_name_column(by)), _PART))
+
+
+def _part_folders(root: Folder, write: str) -> dict[str, str]:
+    prefix = f"{_PART}="
+    return {name.removeprefix(prefix): f"{write}/{name}" for name in root.children(write) if name.startswith(prefix)}
 
 
 def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:08d}.json"
+    return f"commits/{version:08d}.json"
 
 
 def _part_name(key: PartKey) -> str:

@@ -11,11 +11,12 @@ from casemart.operators.findings import row_findings
 from casemart.operators.flags import as_flags, timeline_rules
 from casemart.operators.rules import DEFAULT_SETTINGS, Settings
 from casemart.operators.scoring import merge_scorecards, scorecard
-from casemart.schemas import LONG, TEXT, schema
+from casemart.schemas import FLAGS, LONG, TEXT, schema
 from casemart.sources.store import Change, TableStore
 from casemart.streaming.sinks import RunningTable, sightings, start_stream, summed_by
 
-TIMELINE_FLAGS = "live_timeline_flags"
+# Each flag is written once, so there is nothing to merge but small files.
+TIMELINE_FLAGS = RunningTable("live_timeline_flags", FLAGS, lambda flags: flags)
 
 SCORECARD = RunningTable(
     "live_scorecard",
@@ -34,11 +35,8 @@ def track_timeline_flags(
     """Append a flag to ``TIMELINE_FLAGS`` the first time that a case fails each date check."""
     findings = row_findings(active_cases(cases).where("case_id IS NOT NULL"), timeline_rules(settings))
     first = sightings(findings, ["case_id", "rule_id"], F.min("evidence").alias("evidence")).where("is_new")
-
-    def write(change: Change, batch: DataFrame) -> None:
-        change.append(TIMELINE_FLAGS, batch)
-
-    return start_stream(as_flags(first, settings, F.current_timestamp()), store, TIMELINE_FLAGS, write, every)
+    flags = as_flags(first, settings, F.current_timestamp())
+    return start_stream(flags, store, TIMELINE_FLAGS.name, TIMELINE_FLAGS.add, every)
 
 
 def track_scorecard(store: TableStore, flags: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -68,22 +68,30 @@ def sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Data
 class RunningTable:
     """A stored aggregate that grows by increments, so that a micro-batch writes only what it touches.
 
-    ``merge`` reduces the rows of several increments to one per key. Readers apply it, and so does the writer
-    whenever ``max_increments`` have piled up.
+    ``merge`` reduces the rows of several increments to one per key. Readers apply it to what is stored.
     """
 
     name: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    max_increments: int = 32
+    fan_in: int = 16
 
     def add(self, change: Change, increment: DataFrame) -> None:
-        """Add an increment, which has one row per key."""
-        increment = increment.select(*self.schema.names)
-        if len(change.folders(self.name)) < self.max_increments:
-            change.append(self.name, increment)
-        else:
-            change.replace(self.name, self._merged(change.read(self.name).union(increment)))
+        """Add an increment, which has one row per key.
+
+        Parts carry over like the digits of a counter: ``fan_in`` of one size are merged into one of the next.
+        So parts stay few, and the bulk of a large table is hardly ever rewritten.
+        """
+        count = change.notes[f"{self.name}_increments"] = change.notes.get(f"{self.name}_increments", 0) + 1
+        size, carried = 0, []
+        while count % self.fan_in == 0:
+            carried += [(size, slot) for slot in range(1, self.fan_in)]
+            size, count = size + 1, count // self.fan_in
+        rows = increment.select(*self.schema.names)
+        if carried:
+            rows = self._merged(change.read(self.name, keys=carried).union(rows))
+        change.replace_part(self.name, rows, (size, count % self.fan_in))
+        change.drop_parts(self.name, carried)
 
     def read(self, store: TableStore) -> DataFrame:
         """The current totals."""

@@ -26,7 +26,8 @@ def frame(spark, schema, rows):
 
 def cases(spark, *rows):
     """Case rows, with the ids C0, P0, C1, P1 and so on unless a row gives its own."""
-    return frame(spark, CASE_EXTRACT, [{"case_id": f"C{i}", "patient_id": f"P{i}", **row} for i, row in enumerate(rows)])
+    numbered = [{"case_id": f"C{i}", "patient_id": f"P{i}", **row} for i, row in enumerate(rows)]
+    return frame(spark, CASE_EXTRACT, numbered)
 
 
 def bag(rows):

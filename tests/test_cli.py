@@ -29,3 +29,11 @@ def test_a_cycle_can_run_under_a_calibrated_config_but_not_an_unknown_one(store,
 def test_a_query_runs_by_name(spark, messy_dir, tmp_path):
     main(["query", "fpl_bunching", "--data", messy_dir, "--save", str(tmp_path / "out")])
     assert column(spark.read.parquet(str(tmp_path / "out")), "cutoff") == [250, 400, 500]
+
+
+def test_sql_sees_the_views_and_functions(spark, messy_dir, tmp_path):
+    statement = """
+        SELECT DISTINCT normalize_address(addr1) AS address, trigram_similarity(addr1, 'St Main') AS similarity
+        FROM active_cases WHERE addr1 = '1 MAIN ST.'"""
+    main(["sql", statement, "--data", messy_dir, "--save", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [("1MAINST", 0.8)]

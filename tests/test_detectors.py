@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from casemart.functions.normalize import register_sql_functions
 from casemart.operators.bounded import local_frame
 from casemart.operators.detectors import base, contacts, geography, identity, income, insurance, prescribers, timelines
 from casemart.schemas import ZIP_STATES
@@ -36,17 +35,11 @@ def test_only_rows_marked_superseded_are_inactive(spark):
 
 
 def test_normalizers_keep_nulls_tabs_and_accents(spark):
-    row = {"addr1": " 12 Große Allée. ", "phone_preferred": "n/a", "email_addr": " A@Example.org\t", "lname": " weiß é "}
+    row = {"addr1": " 12 Große Allée. ", "phone_preferred": "n/a", "email_addr": " A@Example.org\t", "lname": " weiß é"}
     normalized = base.normalize_identifiers(cases(spark, row))
     assert_same_rows(normalized, [("C0", "P0", "12GROSSEALLE", "", "a@example.org\t", None, "WEISS É")])
 
 
-def test_normalizers_are_callable_from_sql(spark):
-    register_sql_functions(spark)
-    called = spark.sql("SELECT normalize_address('1 Main St.'), normalize_phone('+1 (555)'), clean_label(' ')")
-    assert_same_rows(called, [("1MAINST", "1555", "unknown")])
-
-
 def test_clusters_need_more_than_five_distinct_cases_and_a_real_address(spark):
     rows = [{"addr1": "1 Elm St"}] * 3 + [{"addr1": "1 ELM ST."}] * 3 + [{"addr1": "-"}] * 6
     rows += [{"addr1": "2 Elm St"}] * 4 + [{"addr1": "2 Elm St", "case_id": "same"}] * 4
@@ -152,13 +145,20 @@ def test_insurance_overlap_includes_both_ends_and_open_cover(spark):
         dates = {"primary_medical_insurance_start_date": day(-9), "primary_medical_insurance_end_date": end}
         return window(0, 9, medical_insurance_primary_status=status, **dates)
 
-    hit, missed = [covered("Active", day(0)), covered("ACTIVE", None)], [covered("Active", day(-1)), covered("active", None)]
+    hit = [covered("Active", day(0)), covered("ACTIVE", None)]
+    missed = [covered("Active", day(-1)), covered("active", None)]
     assert_hits(spark, insurance.insurance_overlap(), hit, missed)
 
 
 @pytest.mark.parametrize(
     ("first", "second", "distance"),
-    [("Smith", " smyth", 1), ("Smith", "SMITH", 0), ("Müller", "Muller", 1), ("Smith", "Schmidt", None), ("Karl", "Carl", None)],
+    [
+        ("Smith", " smyth", 1),
+        ("Smith", "SMITH", 0),
+        ("Müller", "Muller", 1),
+        ("Smith", "Schmidt", None),
+        ("Karl", "Carl", None),
+    ],
 )
 def test_lookalikes_sound_the_same_and_are_spelt_closely(spark, first, second, distance):
     rows = cases(spark, {"dob": BIRTH, "lname": first}, {"dob": BIRTH, "lname": second})

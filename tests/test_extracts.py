@@ -68,7 +68,7 @@ def test_each_bad_record_gets_its_first_reason(spark):
 
 def test_columns_come_in_any_order_and_the_leftmost_bad_one_is_named(spark):
     names = STAGING.names[::-1]
-    header = "﻿" + "\t".join(f" {name.upper().replace('_', ' (')})" for name in names)
+    header = "\ufeff" + "\t".join(f" {name.upper().replace('_', ' (')})" for name in names)
     lines = [record({"case_id": "C"}, names=names), record({"dob": "x", "patient_income_reported": "x"}, names=names)]
     good, bad = parse(spark, lines, header=header.encode())
     assert (good.case_id, bad.bad_column) == ("C", "patient_income_reported")

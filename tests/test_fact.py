@@ -99,7 +99,8 @@ def test_the_audit_notices_a_lost_case(spark):
 def test_patient_keys_are_unique_and_never_change(spark, store):
     def load(day, patients):
         rows = [{"patient_id": patient, "load_date": date(2026, 1, day), "batch_id": str(day)} for patient in patients]
-        return dict(fact_load.load_dimension(store, frame(spark, STAGED_CASES, rows))["patient_id", "patient_key"].collect())
+        keyed = fact_load.load_dimension(store, frame(spark, STAGED_CASES, rows))
+        return dict(keyed["patient_id", "patient_key"].collect())
 
     first = load(1, ["a", "b", "b", None])
     second = load(2, ["b", "c", "A"])

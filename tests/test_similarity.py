@@ -48,7 +48,7 @@ def pairs_in_blocks(rows):
 
 def test_forms_and_trigrams_handle_any_script(spark):
     texts = local_frame(spark, [("", " Élan--𝒜b\t7 élan ")], TEXTS)
-    form, pieces = texts.select(word_form("text"), trigrams(word_form("text"))).first()
+    form, pieces = texts.select(word_form("text").alias("form")).select("form", trigrams("form")).first()
     assert form == "élan 𝒜b 7 élan"
     assert sorted(pieces) == sorted(trigram_set(form))
 

@@ -19,7 +19,8 @@ def test_application_estimates_at_all_three_grains(spark, tables):
                 unnest([strftime(t, '%Y-%m'), year(t) || 'Q' || quarter(t), year(t)::VARCHAR]) AS period
             FROM case_extract WHERE case_sub_status IS DISTINCT FROM 'Case Created in Error')
         WHERE case_id IS NOT NULL AND period IS NOT NULL GROUP BY ALL"""
-    estimated = {(vendor, period): n for vendor, period, n in reports.approx_application_counts(spark, tables).collect()}
+    rows = reports.approx_application_counts(spark, tables).collect()
+    estimated = {(vendor, period): n for vendor, period, n in rows}
     assert estimated == {(vendor, period): about(n) for vendor, period, n in run_sql(exact, tables)[1]}
 
 

@@ -42,6 +42,17 @@ def test_parts_tell_all_keys_apart_and_are_replaced_one_by_one(spark, store):
     assert_same_rows(store.read("rows").drop("day"), [("A", 1), ("a", 3), (" A", 1), ("", 2)])
 
 
+def test_unused_folders_are_those_of_no_kept_commit_and_no_running_job(spark, store):
+    with store.change() as change:
+        change.replace("rows", local_frame(spark, [("A", DAY, 1), ("B", DAY, 1)], ROWS), ["vendor"])
+    superseded = change.folders("rows", [("A",)])
+    with store.change() as change:
+        change.replace_part("rows", local_frame(spark, [], ROWS), ("A",))
+        assert store.unused_folders() == []
+    assert store.unused_folders() == superseded
+    assert store.unused_folders(kept_versions=2) == []
+
+
 def test_the_second_of_two_overlapping_changes_is_refused(store):
     with pytest.raises(FileExistsError), store.change() as slow:
         slow.notes["winner"] = "slow"

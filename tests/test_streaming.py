@@ -41,7 +41,7 @@ STREAMS = {
     "timeline flags": (
         "case_extract",
         risk.track_timeline_flags,
-        lambda store, _: store.read(risk.TIMELINE_FLAGS).where("evidence LIKE '{_%}'").drop("evidence", "scored_at"),
+        lambda store, _: risk.TIMELINE_FLAGS.read(store).where("evidence LIKE '{_%}'").drop("evidence", "scored_at"),
         streams_sql.STREAM_TIMELINE_FLAGS,
     ),
     "scorecard": (
@@ -90,12 +90,12 @@ def test_stream_equals_batch_despite_order_boundaries_and_a_crash(spark, store,
 
 
 def test_piled_up_increments_are_merged_without_changing_the_totals(spark, store):
-    table = replace(risk.SHIP_TO_COUNTS, max_increments=2)
-    for _ in range(4):
+    table = replace(risk.SHIP_TO_COUNTS, fan_in=2)
+    for count in range(1, 8):
         with store.change() as change:
             table.add(change, frame(spark, table.schema, [{"distinct_patients": 1, "cases": 2}]))
-        assert len(store.snapshot().folders(table.name)) <= 2
-    assert_same_rows(table.read(store), [(None, 4, 8)])
+        assert len(store.snapshot().folders(table.name)) == count.bit_count()
+    assert_same_rows(table.read(store), [(None, 7, 14)])
 
 
 def test_overlapping_and_repeated_call_deliveries_change_nothing(spark, store, messy_dir):
