@@ -9,11 +9,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart import views
 from casemart.operators.loads import Load
 from casemart.operators.models import MODEL_KINDS
 from casemart.operators.quality import STANDARD_RULES, QualityRule, Rules
 from casemart.operators.rules import ACTIVE_CONFIG, Settings, read_settings
-from casemart.plans import audited_load, call_reports, exception_report, fact_load, risk_cycle, tuning, views
+from casemart.plans import audited_load, call_reports, exception_report, fact_load, risk_cycle, tuning
 from casemart.queries import deliveries, detectors, loads, reports, risk, streams
 from casemart.session import start_session
 from casemart.sources.deliveries import Inbox
@@ -22,6 +23,7 @@ from casemart.sources.tables import read_table, read_tables, stream_table
 from casemart.streaming.loads import track_rule_counts, track_vendor_calls, watch_inbox
 from casemart.streaming.reports import track_monthly_actuals
 from casemart.streaming.risk import track_scorecard, track_ship_to_counts, track_timeline_flags
+from casemart.streaming.tables import read_current
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -49,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def open_mart(store: TableStore, data: str) -> None:
     """Start a store's fact, history and patient dimension from existing tables."""
+    if {"case_fact", "patients"} <= store.snapshot().tables.keys():
+        raise SystemExit("the store already has a fact and a dimension; nothing was changed")
     fact, history = read_tables(store.spark, data, "case_fact", "case_history")
     fact_load.open_fact(store, fact, history)
     fact_load.open_dimension(store, fact)
@@ -120,7 +124,7 @@ def query(spark: SparkSession, query_name: str, data: str, save: str | None) ->
 
 def show(store: TableStore, table: str, version: int | None, save: str | None) -> None:
     """Show the first rows of a stored table, or save them all."""
-    _deliver(store.snapshot(version).read(table), save)
+    _deliver(read_current(store.snapshot(version), table), save)
 
 
 def sql(spark: SparkSession, statement: str, data: str, stored: str | None, save: str | None) -> None:

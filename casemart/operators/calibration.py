@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.bounded import collect_small, local_frame
@@ -23,9 +24,7 @@ def case_labels(outcomes: DataFrame) -> DataFrame:
 
     The label is true if any verdict confirms fraud, false if the verdicts only clear it, and null if undecided.
     """
-    return outcomes.groupBy("case_id").agg(
-        F.bool_or("confirmed").alias("label"), F.max("decided_on").alias("decided_on")
-    )
+    return outcomes.groupBy("case_id").agg(_label(), F.max("decided_on").alias("decided_on"))
 
 
 def rule_precision(flags: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -116,22 +115,31 @@ def evidence_threshold_backtest(
     return _with_precision(widest.agg(F.array(*trials).alias("trials")).select(F.inline("trials")))
 
 
-def flag_features(flags: DataFrame, cases: DataFrame, rule_ids: Sequence[str] = tuple(DEFAULT_POINTS)) -> DataFrame:
-    """One row per case of ``flags`` or ``cases``, with a 0/1 column per rule, such as ``r_120`` for R-120."""
-    rows = flags.select("case_id", "rule_id").unionByName(cases.select("case_id"), allowMissingColumns=True)
-    rule = F.col("rule_id")
+def flag_features(
+    flags: DataFrame, outcomes: DataFrame, open_cases: DataFrame, rule_ids: Sequence[str] = tuple(DEFAULT_POINTS)
+) -> DataFrame:
+    """One row per closed case, with a 0/1 column per rule, such as ``r_120`` for R-120, and its ``label``.
+
+    Closed are the cases of ``flags``, and those of ``outcomes`` that are not among the ``open_cases``. All
+    three tables are stacked, so one aggregation replaces a pivot and two joins.
+    """
+    sources = [
+        flags.select("case_id", "rule_id"),
+        outcomes.selectExpr("case_id", "confirmed", "false AS is_open"),
+        open_cases.selectExpr("case_id", "true AS is_open"),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
     fired = [
-        F.max(F.equal_null(rule, F.lit(rule_id))).cast("int").alias(rule_id.lower().replace("-", "_"))
+        F.max(F.equal_null("rule_id", F.lit(rule_id))).cast("int").alias(rule_id.lower().replace("-", "_"))
         for rule_id in rule_ids
     ]
-    return rows.where("case_id IS NOT NULL").groupBy("case_id").agg(*fired)
+    closed = F.expr("count(rule_id) > 0 OR NOT bool_or(is_open) AS closed")
+    cases = rows.where("case_id IS NOT NULL").groupBy("case_id").agg(*fired, _label(), closed)
+    return cases.where("closed").drop("closed")
 
 
-def closed_case_features(flags: DataFrame, outcomes: DataFrame, open_cases: DataFrame) -> DataFrame:
-    """``flag_features`` with labels, for the flagged cases and the investigated ones that are no longer open."""
-    labels = case_labels(outcomes).drop("decided_on")
-    closed = labels.join(open_cases.select("case_id").distinct(), "case_id", "left_anti")
-    return flag_features(flags, closed).join(labels, "case_id", "left")
+def _label() -> Column:
+    return F.bool_or("confirmed").alias("label")
 
 
 def _with_precision(counts: DataFrame) -> DataFrame:

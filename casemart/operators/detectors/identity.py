@@ -8,7 +8,7 @@ functions that must list pairs of patients ever form them.
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.normalize import is_placeholder_phone, normalize_email, normalize_name, normalize_phone
@@ -21,7 +21,7 @@ from casemart.operators.detectors.geography import SHIP_TO
 from casemart.operators.detectors.timelines import eligibility_windows
 from casemart.operators.intervals import count_overlaps_with_others
 from casemart.operators.similarity import close_spelling_pairs, trigram_similar_pairs
-from casemart.operators.skew import lookup_join, repeat_rows, salted_join
+from casemart.operators.skew import lookup_join, salted_join
 from casemart.sources.scratch import materialize
 
 _NAME = ["dob", "lname"]
@@ -64,7 +64,8 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     links = broadcast_if_small(lookalike_names(active, max_distance).drop("hub", "matched_hub"))
     contacts = [normalize_phone("phone_preferred").alias("phone"), normalize_email("email_addr").alias("email")]
     linked = lookup_join(_named_rows(active, "case_id", *contacts), links.select(*_NAME), _NAME, "left_semi")
-    rows = materialize(linked.groupBy(*linked.columns).agg(F.count("*").alias("copies")))
+    # The numbers make even copies of one row distinct, so that the salted joins can deal them out.
+    rows = materialize(linked.withColumn("row_no", F.monotonically_increasing_id()))
     matched = rows.toDF(*[name if name == "dob" else f"matched_{name}" for name in rows.columns])
 
     patient, matched_patient = [*_NAME, "patient_id"], ["dob", "matched_lname", "matched_patient_id"]
@@ -73,7 +74,7 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
         matched.select(*matched_patient).distinct(),
         ["dob", "matched_lname"],
     ).where("patient_id < matched_patient_id")
-    row_pairs = salted_join(salted_join(patient_pairs, rows, patient), matched, matched_patient).selectExpr(
+    return salted_join(salted_join(patient_pairs, rows, patient), matched, matched_patient).selectExpr(
         "case_id",
         "matched_case_id",
         *_NAME,
@@ -81,9 +82,7 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
         "lname_dist",
         "phone = matched_phone AS phone_match",
         "email = matched_email AS email_match",
-        "copies * matched_copies AS copies",
     )
-    return repeat_rows(materialize(row_pairs), "copies")
 
 
 def identity_clusters(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
@@ -137,8 +136,10 @@ def similar_names(active: DataFrame, threshold: float = 0.5) -> DataFrame:
     bearers = materialize(known.select("dob", name, "patient_id").where("text <> ''").distinct())
     different = trigram_similar_pairs(bearers, ["dob"], threshold)
     same = bearers.groupBy("dob", "text").count().where("count > 1").selectExpr("dob", "text", "text", "1.0D")
-    left = lookup_join(bearers, different.union(same), ["dob", "text"])
-    pairs = salted_join(left, bearers.toDF("dob", "matched_text", "other"), ["dob", "matched_text"])
+    links, matched_name = broadcast_if_small(different.union(same)), ["dob", "matched_text"]
+    left = lookup_join(bearers, links, ["dob", "text"])
+    right = lookup_join(bearers.toDF(*matched_name, "other"), links, matched_name, "left_semi")
+    pairs = salted_join(left, right, matched_name)
     return (
         pairs.where("patient_id < other OR (patient_id > other AND text <> matched_text)")
         .selectExpr("least(patient_id, other) AS low", "greatest(patient_id, other) AS high", "similarity")
@@ -161,7 +162,7 @@ def similar_ship_to_addresses(active: DataFrame, threshold: float = 0.8) -> Data
     return pairs.toDF("address", "matched_address", "similarity")
 
 
-def _named_rows(active: DataFrame, *extra) -> DataFrame:
+def _named_rows(active: DataFrame, *extra: Column | str) -> DataFrame:
     return active.where(birth_name().present).select(
         "dob", normalize_name("lname").alias("lname"), "patient_id", *extra
     )

@@ -64,7 +64,7 @@ class Backlog:
             raise ValueError(f"a backlog takes 1 to {MAX_BACKLOG} loads")
         self._loads = list(loads)
         versions = self._versions(fact, checked)
-        self._stays = materialize(_stays(versions, _case_timelines(versions, history)))
+        self._stays = _stays(materialize(lookup_join(versions, _case_timelines(versions, history), ["case_id"])))
 
     def fact(self) -> DataFrame:
         """The fact rows left after the last load."""
@@ -116,13 +116,12 @@ def _case_timelines(versions: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _stays(versions: DataFrame, timelines: DataFrame) -> DataFrame:
+def _stays(versions_with_timelines: DataFrame) -> DataFrame:
     """Per distinct row and step that brings it: the copies ``held``, the step that takes them out of the
     fact, ``left_at``, and how many of them are ``archived`` because that step does not bring them again."""
     later = "own & -shiftleft(2L, step)"
     return (
-        lookup_join(versions, timelines, ["case_id"])
-        .selectExpr("*", "posexplode(copies) AS (step, held)")
+        versions_with_timelines.selectExpr("*", "posexplode(copies) AS (step, held)")
         .where("held > 0")
         .selectExpr("*", f"if(case_id IS NULL, 0L, {later} & (deliver | in_history)) AS ending")
         .selectExpr("*", "if(ending = 0, NULL, bit_count((ending & -ending) - 1)) AS left_at")

@@ -4,7 +4,7 @@ There are three causes. A case received under several keys counts once per key.
 actuals for every forecast published for it. And the report cleans drug labels, while a recount need not.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.forecast import KEY, month_of, monthly_applications, reportable_cases
@@ -89,17 +89,21 @@ def application_diff(cases: DataFrame, report: DataFrame, year: int, clean_drug:
 
 
 def multi_counted_cases(cases: DataFrame, year: int) -> DataFrame:
-    """The year's cases that count under several keys, with their numbers of months, drugs and vendors."""
+    """The year's cases that count under several keys, with their numbers of months, drugs and vendors.
+
+    A null drug is one more drug.
+    """
     keys = applications_of_year(cases, year).where("case_id IS NOT NULL").distinct()
+    # A case has at most as many keys as the report has. Nearly all have one, and skip the distinct counts.
+    counted = keys.withColumn("key_count", F.count("*").over(Window.partitionBy("case_id")))
     return (
-        keys.groupBy("case_id")
+        counted.where("key_count > 1")
+        .groupBy("case_id", "key_count")
         .agg(
-            F.count("*").alias("key_count"),
             F.count_distinct("month_start").alias("month_count"),
-            (F.count_distinct("drug") + F.max(F.isnull("drug").cast("long"))).alias("drug_count"),
+            F.count_distinct(F.struct("drug")).alias("drug_count"),
             F.count_distinct("vendor").alias("vendor_count"),
         )
-        .where("key_count > 1")
     )
 
 

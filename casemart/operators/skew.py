@@ -37,7 +37,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_ro
     dealt = right.join(largest, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
     repeated = left.join(largest, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     on = [*keys, "_slice"]
-    return spread(repeated.drop("_slices"), *on).join(dealt.drop("_slices"), on).drop("_slice")
+    return spread(repeated.drop("_slices"), *on).join(dealt.drop("_slices").hint("merge"), on).drop("_slice")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

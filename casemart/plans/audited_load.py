@@ -152,7 +152,7 @@ def _log_entry(result: StagingResult, failing: int, sizes: TableSizes) -> dict:
     later_steps = None if result.problem else SUCCESS
     return {
         "src_count": result.src_count,
-        "stg_status": result.status,
+        "stg_status": result.stg_status,
         "stage_count": result.stg_count,
         "counts_match": result.matches,
         **dict.fromkeys(["quality_check", "stageidim", "stage_dimtofact"], later_steps),

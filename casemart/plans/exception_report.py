@@ -37,6 +37,8 @@ def publish_exception_report(store: TableStore, staged: DataFrame, rules: Rules
 def export_exception_report(store: TableStore, load: Load, folder: str) -> None:
     """Write one load's report as CSV into a new ``folder``, with one subfolder for each of its three parts."""
     snapshot = store.snapshot()
+    if load.as_text() not in snapshot.notes.get("reported_loads", []):
+        raise ValueError(f"no report has been published for the load {load.as_text()}")
     for table in REPORT_TABLES:
         rows = snapshot.read(table, keys=[load])
         if "broken_rules" in rows.columns:

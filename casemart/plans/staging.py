@@ -4,6 +4,8 @@ Tables: ``staging``, ``quarantine`` (bad records with their bytes), ``staging_lo
 """
 
 from collections.abc import Sequence
+from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,7 +36,7 @@ class StagingResult(NamedTuple):
     problem: str | None
 
     @property
-    def status(self) -> str:
+    def stg_status(self) -> str:
         return FAILED if self.problem else SUCCESS
 
     @property
@@ -49,9 +51,7 @@ def load_staging(store: TableStore, source: DeliverySource, columns: StructType
     if not pending:
         return local_frame(store.spark, [], schema(_ORIGIN, columns))
     with store.change() as change:
-        accepted, results = stage_deliveries(change, source, pending, columns)
-        log = [(*result[:4], result.matches, result.status, result.problem) for result in results]
-        change.append("staging_log", local_frame(store.spark, log, STAGING_LOG).coalesce(1))
+        accepted, _ = stage_deliveries(change, source, pending, columns)
         change.notes["staged_batches"] = seen + [manifest.batch_id for manifest in pending]
     return accepted
 
@@ -84,15 +84,13 @@ def stage_deliveries(
         for batch_id, vendor, *_ in manifests
     ]
 
-    def quarantine() -> None:
-        if malformed:
-            change.append("quarantine", extracts.malformed_records(written))
+    reports = {"staging_log": _as_rows(change, results, STAGING_LOG)}
+    if mismatches := [result for result in results if not result.matches]:
+        reports["count_alerts"] = _as_rows(change, mismatches, COUNT_ALERTS)
+    if malformed:
+        reports["quarantine"] = extracts.malformed_records(written)
+    run_together(change.spark, *[partial(change.append, table, rows) for table, rows in reports.items()])
 
-    def alert() -> None:
-        if mismatches := [result[:4] for result in results if not result.matches]:
-            change.append("count_alerts", local_frame(change.spark, mismatches, COUNT_ALERTS).coalesce(1))
-
-    run_together(change.spark, quarantine, alert)
     accepted = change.read("staging", schema(_ORIGIN, columns), [(batch_id,) for batch_id in staged])
     _keep_latest_accepted(change, results)
     return accepted, results
@@ -117,6 +115,10 @@ def standardize_deliveries(deliveries: DataFrame, records: DataFrame, folder: st
     return lines
 
 
+def _as_rows(change: Change, results: Sequence[StagingResult], columns: StructType) -> DataFrame:
+    return local_frame(change.spark, map(attrgetter(*columns.names), results), columns).coalesce(1)
+
+
 def _keep_latest_accepted(change: Change, results: Sequence[StagingResult]) -> None:
     current = change.notes.setdefault("staging_by_vendor", {})
     candidates = {*current.values(), *[result.batch_id for result in results]}

@@ -100,7 +100,7 @@ def tier_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case-by-rule feature matrix of the closed cases, with labels."""
-    return calibration.closed_case_features(*_past(spark, data_dir), read_table(spark, data_dir, "case_extract"))
+    return calibration.flag_features(*_past(spark, data_dir), read_table(spark, data_dir, "case_extract"))
 
 
 def risk_model_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

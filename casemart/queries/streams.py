@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import VENDOR_CALLS
-from casemart.sources.store import TableStore
+from casemart.sources.store import Snapshot, TableStore
 from casemart.sources.tables import read_table, stream_table
 from casemart.streaming import loads, reports, risk
 
@@ -23,14 +23,14 @@ def stream_qc_rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast report after all case rows."""
-    store = _caught_up(spark, data_dir, "case_extract", reports.track_monthly_actuals)
-    return reports.live_forecast_report(store, read_table(spark, data_dir, "forecasts"))
+    stored = _caught_up(spark, data_dir, "case_extract", reports.track_monthly_actuals)
+    return reports.live_forecast_report(stored, read_table(spark, data_dir, "forecasts"))
 
 
 def stream_timeline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags for impossible or rushed timelines after all case rows, once per case and rule."""
-    store = _caught_up(spark, data_dir, "case_extract", risk.track_timeline_flags)
-    return risk.TIMELINE_FLAGS.read(store).select("case_id", "rule_id", "points")
+    stored = _caught_up(spark, data_dir, "case_extract", risk.track_timeline_flags)
+    return risk.TIMELINE_FLAGS.read(stored).select("case_id", "rule_id", "points")
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_ship_to_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _caught_up(
     spark: SparkSession, data_dir: str, table: str, track: Callable[[TableStore, DataFrame], StreamingQuery]
-) -> TableStore:
+) -> Snapshot:
     store = TableStore.temporary(spark)
     track(store, stream_table(spark, data_dir, table)).awaitTermination()
-    return store
+    return store.snapshot()

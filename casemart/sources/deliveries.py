@@ -83,11 +83,14 @@ class Inbox:
 
     A delivery is a file, or a folder of parts that make up the file in the order of their names. Once it is
     complete, the sender adds a JSON ``Manifest`` under ``manifests/``, with ``file_name`` relative to the inbox.
+    Records end as the header does: in a line feed, or in a carriage return and a line feed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        if not self.folder.exists("."):
+            raise FileNotFoundError(f"no inbox at {root}")
 
     def manifests(self) -> list[Manifest]:
         if not any(name.endswith(".json") for name in self.folder.children("manifests")):
@@ -122,6 +125,8 @@ class Inbox:
         records = numbered.where("NOT quoted").select(*DELIVERY_RECORDS.names)
         if any(quoted for *_, quoted in starts):
             records = records.union(_join_quoted_lines(numbered.where("quoted")))
+        if with_returns := [batch_id for batch_id, header in headers.items() if header.endswith(b"\r")]:
+            records = _drop_carriage_returns(records, with_returns)
         deliveries = [(*manifest, headers.get(manifest.batch_id, b"")) for manifest in manifests]
         counts = {manifest.batch_id: max(line_counts[manifest.batch_id] - 1, 0) for manifest in manifests}
         return Delivered(local_frame(self.spark, deliveries, DELIVERIES), records, counts)
@@ -180,3 +185,9 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     )
     whole = marked.where("quote_no IS NULL").select(*DELIVERY_RECORDS.names)
     return whole.union(joined.select("batch_id", "first", "bytes"))
+
+
+def _drop_carriage_returns(records: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
+    ends_in_return = F.col("batch_id").isin(batch_ids) & F.expr("endswith(record_bytes, X'0D')")
+    shortened = F.expr("substring(record_bytes, 1, length(record_bytes) - 1)")
+    return records.withColumn("record_bytes", F.when(ends_in_return, shortened).otherwise(F.col("record_bytes")))

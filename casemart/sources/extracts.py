@@ -15,11 +15,12 @@ from casemart.schemas import STAGING
 def read_headers(deliveries: DataFrame, schema: StructType = STAGING) -> DataFrame:
     """Each delivery with its ``charset``, its cleaned column ``names`` and its header's ``problem``, if any.
 
-    The problem is ``encoding``, ``colliding_names`` or ``wrong_columns``. The order of the columns is free.
+    The problem is ``encoding``, ``no_header``, ``colliding_names`` or ``wrong_columns``. Column order is free.
     """
     expected = F.lit(sorted(schema.names))
     problem = (
         F.when(F.isnull("names"), "encoding")
+        .when(F.col("header") == "", "no_header")
         .when(F.expr("size(array_distinct(names)) < size(names)"), "colliding_names")
         .when(F.sort_array("names") != expected, "wrong_columns")
     )

@@ -114,7 +114,7 @@ class Snapshot:
         """
         if schema is None:
             if table not in self.tables:
-                raise KeyError(f"no table {table!r} in {self._folder.root}")
+                raise KeyError(f"no table {table!r} in {self._folder.root}, which has {sorted(self.tables)}")
             schema = StructType.fromJson(self.tables[table]["schema"])
         folders = self.folders(table, keys)
         if not folders:

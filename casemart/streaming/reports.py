@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemart.operators.forecast import KEY, align_with_forecast, case_events
 from casemart.schemas import DATE, LONG, TEXT, schema
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
 from casemart.streaming.sinks import RunningTable, sightings, start_stream
 
 
@@ -36,6 +36,6 @@ def track_monthly_actuals(store: TableStore, cases: DataFrame, every: str | None
     return start_stream(counted, store, MONTHLY_ACTUALS.name, write, every)
 
 
-def live_forecast_report(store: TableStore, forecasts: DataFrame) -> DataFrame:
+def live_forecast_report(snapshot: Snapshot, forecasts: DataFrame) -> DataFrame:
     """The forecast report over the actuals so far. New forecasts apply at once, without a restart."""
-    return align_with_forecast(forecasts, MONTHLY_ACTUALS.read(store))
+    return align_with_forecast(forecasts, MONTHLY_ACTUALS.read(snapshot))

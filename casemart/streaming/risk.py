@@ -12,7 +12,7 @@ from casemart.operators.flags import as_flags, timeline_rules
 from casemart.operators.rules import DEFAULT_SETTINGS, Settings
 from casemart.operators.scoring import merge_scorecards, scorecard
 from casemart.schemas import FLAGS, LONG, TEXT, schema
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
 from casemart.streaming.sinks import RunningTable, sightings, start_stream, summed_by
 
 # Each flag is written once, so there is nothing to merge but small files.
@@ -65,6 +65,6 @@ def track_ship_to_counts(store: TableStore, cases: DataFrame, every: str | None
     return start_stream(newcomers, store, SHIP_TO_COUNTS.name, write, every)
 
 
-def collection_points(store: TableStore, min_patients: Threshold = 5) -> DataFrame:
+def collection_points(snapshot: Snapshot, min_patients: Threshold = 5) -> DataFrame:
     """The ship-to addresses that have reached ``min_patients`` so far."""
-    return SHIP_TO_COUNTS.read(store).where(F.col("distinct_patients") >= F.lit(min_patients))
+    return SHIP_TO_COUNTS.read(snapshot).where(F.col("distinct_patients") >= F.lit(min_patients))

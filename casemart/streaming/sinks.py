@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
 
 # No row is ever too late here, so state is never evicted and has to be kept on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -17,6 +17,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -93,9 +94,8 @@ class RunningTable:
         change.replace_part(self.name, rows, (size, count % self.fan_in))
         change.drop_parts(self.name, carried)
 
-    def read(self, store: TableStore) -> DataFrame:
-        """The current totals."""
-        snapshot = store.snapshot()
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The totals as of a snapshot."""
         rows = snapshot.read(self.name, self.schema)
         return self._merged(rows) if len(snapshot.folders(self.name)) > 1 else rows
 

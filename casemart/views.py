@@ -10,6 +10,7 @@ from casemart.schemas import INPUT_TABLES
 from casemart.sources.filesystem import Folder
 from casemart.sources.store import Snapshot
 from casemart.sources.tables import read_table
+from casemart.streaming.tables import read_current
 
 # Each view's function, and the tables that it takes.
 STANDARD_VIEWS = {
@@ -33,7 +34,7 @@ def register_inputs(spark: SparkSession, data_dir: str) -> None:
 def register_stored(snapshot: Snapshot) -> None:
     """Publish all stored tables as temporary views of one consistent state."""
     for name in snapshot.tables:
-        snapshot.read(name).createOrReplaceTempView(name)
+        read_current(snapshot, name).createOrReplaceTempView(name)
 
 
 def register_functions(spark: SparkSession) -> None:

@@ -44,6 +44,8 @@ def test_a_later_run_compares_with_the_stored_load_and_republishing_replaces_onl
     export_exception_report(store, JANUARY, str(tmp_path / "csv"))
     exported = [spark.read.csv(str(tmp_path / "csv" / table), header=True).count() for table in REPORT_TABLES]
     assert exported == [34, 1, 1]
+    with pytest.raises(ValueError, match="no report"):
+        export_exception_report(store, JANUARY._replace(vendor="mistyped"), str(tmp_path / "none"))
 
     publish_exception_report(store, staged(spark, JANUARY, []), RULES)
     assert_same_rows(report("exception_counts", JANUARY).select(*counts), [("12A", 0, 65, -65)])

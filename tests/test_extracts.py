@@ -116,6 +116,16 @@ def test_a_delivery_may_be_a_folder_of_parts_or_compressed(spark, store, tmp_pat
     assert column(staging.load_staging(store, Inbox(spark, tmp_path))) == ["split\nhere"]
 
 
+def test_records_end_as_the_header_does(spark, store, tmp_path):
+    deliver(tmp_path, "crlf", [record({"case_id": "in\r\nside"}) + b"\r", b""], header=HEADER + b"\r")
+    assert column(staging.load_staging(store, Inbox(spark, tmp_path))) == ["in\r\nside"]
+
+
+def test_a_mistyped_inbox_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Inbox(spark, tmp_path / "missing")
+
+
 def test_stray_quotes_refuse_a_file_without_gathering_it(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "MAX_RECORD_BYTES", 200)
     good = [record({"case_id": n}) for n in range(30)]
@@ -141,6 +151,6 @@ def test_staging_holds_each_vendors_last_accepted_delivery(spark, store, tmp_pat
         staging.load_staging(store, inbox)
         assert column(staging.read_staging(store)) == ["new A", "new A", "old a"]
     log = store.read("staging_log").where("batch_id > '3'").select("batch_id", "stg_status", "stg_count", "problem")
-    refused = [("5", "malformed_records"), ("7", "wrong_columns"), ("8", "colliding_names")]
+    refused = [("5", "malformed_records"), ("7", "no_header"), ("8", "colliding_names")]
     expected = [("4", "SUCCESS", 2, None), ("6", "SUCCESS", 0, None), *[(b, "FAILED", 0, why) for b, why in refused]]
     assert_same_rows(log, expected)

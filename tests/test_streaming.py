@@ -23,37 +23,37 @@ STREAMS = {
     "calls": (
         "vendor_calls",
         loads.track_vendor_calls,
-        lambda store, _: store.read("vendor_calls"),
+        lambda state, _: state.read("vendor_calls"),
         streams_sql.STREAM_VENDOR_CALLS,
     ),
     "rule counts": (
         "staged_cases",
         loads.track_rule_counts,
-        lambda store, _: loads.RULE_COUNTS.read(store),
+        lambda state, _: loads.RULE_COUNTS.read(state),
         streams_sql.STREAM_QC_RULE_HISTORY,
     ),
     "report": (
         "case_extract",
         reports.track_monthly_actuals,
-        lambda store, tables: reports.live_forecast_report(store, read_table(store.spark, tables, "forecasts")),
+        lambda state, tables: reports.live_forecast_report(state, read_table(state.spark, tables, "forecasts")),
         streams_sql.STREAM_FORECAST_VS_ACTUAL,
     ),
     "timeline flags": (
         "case_extract",
         risk.track_timeline_flags,
-        lambda store, _: risk.TIMELINE_FLAGS.read(store).where("evidence LIKE '{_%}'").drop("evidence", "scored_at"),
+        lambda state, _: risk.TIMELINE_FLAGS.read(state).where("evidence LIKE '{_%}'").drop("evidence", "scored_at"),
         streams_sql.STREAM_TIMELINE_FLAGS,
     ),
     "scorecard": (
         "past_flags",
         risk.track_scorecard,
-        lambda store, _: risk.SCORECARD.read(store),
+        lambda state, _: risk.SCORECARD.read(state),
         streams_sql.STREAM_SCORECARD,
     ),
     "ship-to": (
         "case_extract",
         risk.track_ship_to_counts,
-        lambda store, _: risk.collection_points(store),
+        lambda state, _: risk.collection_points(state),
         streams_sql.STREAM_SHIP_TO_CLUSTERS,
     ),
 }
@@ -86,7 +86,7 @@ def test_stream_equals_batch_despite_order_boundaries_and_a_crash(spark, store,
     arrive(1)
     arrive(2)
     run(store)
-    assert_matches_sql(result(store, messy_dir), expected, messy_dir)
+    assert_matches_sql(result(store.snapshot(), messy_dir), expected, messy_dir)
 
 
 def test_piled_up_increments_are_merged_without_changing_the_totals(spark, store):
@@ -95,7 +95,7 @@ def test_piled_up_increments_are_merged_without_changing_the_totals(spark, store
         with store.change() as change:
             table.add(change, frame(spark, table.schema, [{"distinct_patients": 1, "cases": 2}]))
         assert len(store.snapshot().folders(table.name)) == count.bit_count()
-    assert_same_rows(table.read(store), [(None, 7, 14)])
+    assert_same_rows(table.read(store.snapshot()), [(None, 7, 14)])
 
 
 def test_overlapping_and_repeated_call_deliveries_change_nothing(spark, store, messy_dir):
