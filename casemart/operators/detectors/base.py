@@ -102,8 +102,8 @@ class Identifier:
         return active.where(self.present).groupBy(*keys).agg(*counts)
 
 
-def identifier_values(rows: DataFrame, identifiers: Iterable[Identifier], holder: Column | str) -> DataFrame:
-    """One row per input row and identifier present on it: the ``holder`` and the ``Identifier.VALUE_FIELDS``.
+def identifier_values(rows: DataFrame, identifiers: Iterable[Identifier], *kept: Column | str) -> DataFrame:
+    """One row per input row and identifier present on it: the ``kept`` columns and the ``VALUE_FIELDS``.
 
     Identifiers of the same name have the same keys, and give one row if any of them is present.
     """
@@ -111,7 +111,7 @@ def identifier_values(rows: DataFrame, identifiers: Iterable[Identifier], holder
     for identifier in identifiers:
         known = merged.get(identifier.name)
         merged[identifier.name] = replace(known, present=known.present | identifier.present) if known else identifier
-    return fan_out(rows, [each.value() for each in merged.values()], holder).where("identifier IS NOT NULL")
+    return fan_out(rows, [each.value() for each in merged.values()], *kept).where("identifier IS NOT NULL")
 
 
 def fan_out(rows: DataFrame, structs: Sequence[Column], *kept: Column | str) -> DataFrame:

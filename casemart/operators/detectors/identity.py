@@ -39,20 +39,23 @@ def lookalike_names(active: DataFrame, max_distance: Threshold = 2) -> DataFrame
     A surname matches itself if several patients have it. ``hub`` and ``matched_hub`` are the lowest patient
     ids of ``lname`` and ``matched_lname``.
     """
-    names = materialize(
-        _named_rows(active)
-        .groupBy(*_NAME)
-        .agg(F.min("patient_id").alias("hub"), F.expr("min(patient_id) < max(patient_id) AS shared"))
-    )
-    spellings = names.withColumn("sound", F.soundex("lname")).withColumnRenamed("lname", "text")
-    different = (
-        close_spelling_pairs(spellings, ["dob", "sound"], max(math.floor(max_distance), 0))
-        .where("shared OR matched_shared OR hub <> matched_hub")
-        .select("dob", "text", "matched_text", "distance", "hub", "matched_hub")
-        .toDF(*_NAME, "matched_lname", "lname_dist", "hub", "matched_hub")
+    return _name_links(_named_rows(active), ["dob"], max_distance)
+
+
+def corroborated_identities(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
+    """Cases with a look-alike who also has the same phone, email or home address, with the ``shared`` kinds.
+
+    Each contact detail joins the birth date as part of the block, so no pair is formed.
+    """
+    person = ["case_id", "patient_id", "dob", normalize_name("lname").alias("lname")]
+    contacts = identifier_values(active.where(birth_name().present), [phone(), email(), home_address()], *person)
+    block = ["dob", *Identifier.VALUE_FIELDS]
+    linked = broadcast_if_small(_name_links(contacts, block, max_distance).select(*block, "lname"))
+    return (
+        lookup_join(contacts.where("case_id IS NOT NULL"), linked, linked.columns, "left_semi")
+        .groupBy("case_id", "patient_id")
+        .agg(F.sort_array(F.collect_set("identifier")).alias("shared"))
     )
-    same = names.where("shared").selectExpr(*_NAME, "lname", "0", "hub", "hub")
-    return different.union(same).where(F.col("lname_dist") <= F.lit(max_distance))
 
 
 def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
@@ -166,3 +169,18 @@ def _named_rows(active: DataFrame, *extra: Column | str) -> DataFrame:
     return active.where(birth_name().present).select(
         "dob", normalize_name("lname").alias("lname"), "patient_id", *extra
     )
+
+
+def _name_links(named: DataFrame, block: list[str], max_distance: Threshold) -> DataFrame:
+    """``lookalike_names`` among the rows that agree in the ``block`` columns."""
+    patients = [F.min("patient_id").alias("hub"), F.expr("min(patient_id) < max(patient_id) AS shared")]
+    names = materialize(named.groupBy(*block, "lname").agg(*patients))
+    spellings = names.withColumn("sound", F.soundex("lname")).withColumnRenamed("lname", "text")
+    different = (
+        close_spelling_pairs(spellings, [*block, "sound"], max(math.floor(max_distance), 0))
+        .where("shared OR matched_shared OR hub <> matched_hub")
+        .select(*block, "text", "matched_text", "distance", "hub", "matched_hub")
+        .toDF(*block, "lname", "matched_lname", "lname_dist", "hub", "matched_hub")
+    )
+    same = names.where("shared").selectExpr(*block, "lname", "lname", "0", "hub", "hub")
+    return different.union(same).where(F.col("lname_dist") <= F.lit(max_distance))

@@ -12,7 +12,11 @@ from casemart.operators.detectors.base import RowDetector, Threshold
 FPL_CUTOFF = 400
 USUAL_CUTOFFS = (250, 400, 500)
 
+# The net worth that a patient may have.
+NET_WORTH_LIMIT = 250_000
+
 _FPL = {"fpl_reported": "patient_fpl_reported", "fpl_validated": "patient_fpl_validated"}
+_ASSETS = {"net_worth": "patient_net_worth_reported", "over_limit": "overnetworth"}
 _FIGURES = {
     **_FPL,
     "income_reported": "patient_income_reported",
@@ -47,18 +51,22 @@ def qualifies_on_reported_only(cutoff: Threshold = FPL_CUTOFF) -> RowDetector:
     return RowDetector("qualifies_on_reported_only", condition, ["case_id", "patient_id", *_FPL.values()], _FPL)
 
 
-def net_worth_conflict(limit: Threshold = 250_000, cutoff: Threshold = FPL_CUTOFF) -> RowDetector:
+def net_worth_conflict(limit: Threshold = NET_WORTH_LIMIT, cutoff: Threshold = FPL_CUTOFF) -> RowDetector:
     """A qualifying reported income beside assets that are marked as too high, or are above ``limit``."""
-    wealthy = F.col("overnetworth") | (F.col("patient_net_worth_reported") > F.lit(limit))
-    assets = {"net_worth": "patient_net_worth_reported", "over_limit": "overnetworth", "subsidy": "lis_received"}
     return RowDetector(
         "net_worth_conflict",
-        (F.col("patient_fpl_reported") <= F.lit(cutoff)) & wealthy,
-        columns=["case_id", "patient_id", "patient_income_reported", *assets.values()],
-        evidence={"fpl_reported": "patient_fpl_reported", **assets},
+        (F.col("patient_fpl_reported") <= F.lit(cutoff)) & _wealthy(limit),
+        columns=["case_id", "patient_id", "patient_income_reported", *_ASSETS.values(), "lis_received"],
+        evidence={"fpl_reported": "patient_fpl_reported", **_ASSETS, "subsidy": "lis_received"},
     )
 
 
+def subsidy_asset_conflict(limit: Threshold = NET_WORTH_LIMIT) -> RowDetector:
+    """A low-income subsidy beside assets that are marked as too high, or are above ``limit``."""
+    condition = F.col("lis_received") & _wealthy(limit)
+    return RowDetector("subsidy_asset_conflict", condition, ["case_id", "patient_id", *_ASSETS.values()], _ASSETS)
+
+
 def fpl_bunching(active: DataFrame, cutoffs: Sequence[Threshold] = USUAL_CUTOFFS, band: int = 10) -> DataFrame:
     """Per cutoff, the rows reported within ``band`` points below and above it, and their ``ratio``.
 
@@ -83,6 +91,10 @@ def fpl_bunching_cases(
     )
 
 
+def _wealthy(limit: Threshold) -> Column:
+    return F.col("overnetworth") | (F.col("patient_net_worth_reported") > F.lit(limit))
+
+
 def _band_counts(cutoff: Threshold, band: int) -> list[Column]:
     """The cutoff itself qualifies, so it belongs to the lower band."""
     distance = F.col("patient_fpl_reported") - F.lit(cutoff)

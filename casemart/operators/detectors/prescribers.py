@@ -65,3 +65,14 @@ def prescriber_address_collision(match_zip: bool = False) -> RowDetector:
         columns=["case_id", "md_npi", "md_zip", "addr_zip"],
         evidence={"prescriber": "md_npi", "prescriber_address": "md_address_1", "address": "addr1"},
     )
+
+
+def prescriber_ship_to_collision() -> RowDetector:
+    """A drug shipped to the prescriber's own address, from where it can be diverted. Blanks prove nothing."""
+    office = normalize_address("md_address_1")
+    return RowDetector(
+        "prescriber_ship_to_collision",
+        (office == normalize_address("rx_facility_to_address")) & (office != ""),
+        columns=["case_id", "md_npi", "md_address_1", "rx_facility_to_address"],
+        evidence={"prescriber": "md_npi", "prescriber_address": "md_address_1", "ship_to": "rx_facility_to_address"},
+    )

@@ -44,7 +44,7 @@ def carry_forward(fact: DataFrame, staged: DataFrame, history: DataFrame, vendor
 
 def archive_history(before: DataFrame, after: DataFrame, batch_id: str) -> DataFrame:
     """The history rows of one load: the fact ``before`` it minus the fact ``after`` it, as multisets."""
-    signed = before.withColumn("copies", F.lit(1)).unionByName(after.withColumn("copies", F.lit(-1)))
+    signed = before.selectExpr(*FACT_COLUMNS, "1 AS copies").union(after.selectExpr(*FACT_COLUMNS, "-1"))
     surplus = signed.groupBy(*FACT_COLUMNS).agg(F.sum("copies").alias("copies"))
     return repeat_rows(surplus, "copies").withColumn("archived_batch_id", F.lit(batch_id))
 

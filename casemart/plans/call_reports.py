@@ -34,7 +34,8 @@ def write_calls(change: Change, reports: DataFrame) -> None:
         change.replace_parts("vendor_calls", latest_reports(stored.union(keyed)), [quarter], touched)
 
     def set_aside() -> None:
-        known = change.read("rejected_calls", VENDOR_CALLS).select("id")
-        change.append("rejected_calls", rejected.join(known, "id", "left_anti"))
+        if not rejected.isEmpty():
+            known = change.read("rejected_calls", VENDOR_CALLS).select("id")
+            change.append("rejected_calls", rejected.join(known, "id", "left_anti"))
 
     run_together(change.spark, merge, set_aside)

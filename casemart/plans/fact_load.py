@@ -1,7 +1,8 @@
 """Loading the patient dimension, the case fact and its history.
 
 Tables: ``patients``; ``case_fact``, in one part per vendor so that a load rewrites only its own vendor's rows;
-and ``case_history``, which only grows.
+and ``case_history``, which only grows. Fact rows are written with their ``patient_key``, so load the dimension
+first; in a store without one the key is null.
 """
 
 from collections.abc import Sequence
@@ -41,7 +42,7 @@ def open_fact(store: TableStore, fact: DataFrame, history: DataFrame) -> None:
     with store.change() as change:
         change.notes["table_sizes"] = run_together(
             store.spark,
-            lambda: change.replace("case_fact", fact.select(*CASE_FACT.names), _BY_VENDOR).count(),
+            lambda: change.replace("case_fact", _keyed(change, fact), _BY_VENDOR).count(),
             lambda: change.replace("case_history", history.select(*CASE_HISTORY.names)).count(),
         )
 
@@ -73,7 +74,7 @@ def write_fact(change: Change, checked: DataFrame, loads: Sequence[Load]) -> lis
         growth, *_ = run_together(
             change.spark,
             backlog.growth,
-            lambda: change.replace_parts("case_fact", backlog.fact(), _BY_VENDOR, vendors),
+            lambda: change.replace_parts("case_fact", _keyed(change, backlog.fact()), _BY_VENDOR, vendors),
             lambda: change.append("case_history", backlog.archived()),
         )
     _, *sizes = accumulate(growth, TableSizes.grown_by, initial=table_sizes(change))
@@ -102,12 +103,16 @@ def write_patients(change: Change, staged: DataFrame) -> None:
     change.append("patients", new_members(staged, change.read("patients", PATIENT_DIMENSION)))
 
 
+def _keyed(change: Change, fact: DataFrame) -> DataFrame:
+    return with_patient_key(fact.select(*CASE_FACT.names), change.read("patients", PATIENT_DIMENSION))
+
+
 def _write_one_load(
     change: Change, fact: DataFrame, history: DataFrame, checked: DataFrame, load: Load
 ) -> tuple[int, int]:
     rows = rows_of(checked, [load])
     rebuilt = merge_fact(rows).union(carry_forward(fact, rows, history, [load.vendor]))
-    written = change.replace_part("case_fact", rebuilt, (load.vendor,))
+    written = change.replace_part("case_fact", _keyed(change, rebuilt), (load.vendor,))
     before, after, archived = run_together(
         change.spark,
         fact.count,

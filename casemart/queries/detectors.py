@@ -78,6 +78,11 @@ def identity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_pairs(_active(spark, data_dir))
 
 
+def corroborated_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases with a look-alike who also has the same phone, email or home address."""
+    return identity.corroborated_identities(_active(spark, data_dir))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of look-alike patient ids, stitched into single identities."""
     return identity.identity_clusters(_active(spark, data_dir))
@@ -134,6 +139,11 @@ def net_worth_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _active(spark, data_dir).transform(income.net_worth_conflict())
 
 
+def subsidy_asset_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases that receive the low-income subsidy while declaring large assets."""
+    return _active(spark, data_dir).transform(income.subsidy_asset_conflict())
+
+
 def prescriber_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers with very many cases, absolutely or by rank."""
     return prescribers.prescriber_outliers(_active(spark, data_dir))
@@ -154,6 +164,11 @@ def prescriber_address_collision(spark: SparkSession, data_dir: str) -> DataFram
     return _active(spark, data_dir).transform(prescribers.prescriber_address_collision())
 
 
+def prescriber_ship_to_collision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases whose drug ships to the prescriber's own address."""
+    return _active(spark, data_dir).transform(prescribers.prescriber_ship_to_collision())
+
+
 def prescriber_state_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers whose patients live in five or more states."""
     return _active(spark, data_dir).transform(prescribers.prescriber_state_spread())

@@ -97,7 +97,11 @@ def tunable(**limits: str) -> dict[str, str]:
                 [levenshtein(translate(x.lname_norm, seen, code), translate(y.lname_norm, seen, code))
                     FOR code IN [array_to_string([chr(i::INT) FOR i IN range(1, 128)], '')]][1]::INT AS lname_dist,
                 x.phone_norm = y.phone_norm AS phone_match, x.email_norm = y.email_norm AS email_match,
-                x.patient_id AS a, y.patient_id AS b
+                x.patient_id AS a, y.patient_id AS b,
+                [if(email_match AND x.email_norm <> '', 'email', NULL),
+                    if(phone_match AND x.phone_norm <> '', 'phone', NULL),
+                    if(x.addr_norm = nullif(y.addr_norm, '') AND x.addr_zip IS NOT DISTINCT FROM y.addr_zip,
+                        'home_address', NULL)] AS kinds
             FROM named x JOIN named y USING (dob, sound),
                 LATERAL (SELECT array_to_string(list_distinct(split(x.lname_norm || y.lname_norm, '')), '') AS seen)
             WHERE a < b AND lname_dist <= {limit("R100", 2)}""",
@@ -186,7 +190,13 @@ SEQUENTIAL_PHONES = _rows(
     "length(phone_norm) = 10 AND contains('0123456789012345678 9876543210987654321', phone_norm)",
 )
 
-IDENTITY_PAIRS = f"SELECT * EXCLUDE (a, b) FROM ({_DEFAULT['lookalike_rows']})"
+IDENTITY_PAIRS = f"SELECT * EXCLUDE (a, b, kinds) FROM ({_DEFAULT['lookalike_rows']})"
+
+CORROBORATED_IDENTITIES = f"""
+    SELECT case_id, patient_id, list_sort(list_distinct(flatten(list(kinds)))) AS shared
+    FROM (SELECT unnest([case_id, matched_case_id]) AS case_id, unnest([a, b]) AS patient_id, kinds
+        FROM ({_DEFAULT["lookalike_rows"]}))
+    WHERE case_id IS NOT NULL GROUP BY ALL HAVING shared <> []"""
 
 IDENTITY_CLUSTERS = f"""
     SELECT patient_id, root AS cluster_id, count(*) OVER (PARTITION BY root) AS cluster_size
@@ -239,6 +249,11 @@ QUALIFIES_ON_REPORTED_ONLY = _rows(
     "patient_fpl_reported <= 400 AND 400 < patient_fpl_validated",
 )
 
+SUBSIDY_ASSET_CONFLICT = _rows(
+    "case_id, patient_id, patient_net_worth_reported, overnetworth",
+    "lis_received AND (patient_net_worth_reported > 250000 OR overnetworth)",
+)
+
 FPL_BUNCHING = f"""
     SELECT cutoff, count(*) FILTER (patient_fpl_reported <= cutoff) AS just_below,
         count(*) FILTER (patient_fpl_reported > cutoff) AS just_above, just_below / nullif(just_above, 0) AS ratio
@@ -247,6 +262,10 @@ FPL_BUNCHING = f"""
 
 PRESCRIBER_ADDRESS_COLLISION = _rows("case_id, md_npi, md_zip, addr_zip", "office_norm = addr_norm")
 
+PRESCRIBER_SHIP_TO_COLLISION = _rows(
+    "case_id, md_npi, md_address_1, rx_facility_to_address", "nullif(office_norm, '') = ship_norm"
+)
+
 STATE_MISMATCH = _rows("case_id, md_state, addr_state, rx_facility_to_address", "md_state <> addr_state")
 
 ZIP_STATE_MISMATCH = f"""

@@ -9,6 +9,7 @@ from casemart.operators import fact, forecast, loads, quality
 from casemart.operators.loads import LOAD_KEY
 from casemart.operators.quality import STANDARD_RULES
 from casemart.plans import call_reports, exception_report, fact_load
+from casemart.schemas import CASE_FACT
 from casemart.sources.store import TableStore
 from casemart.sources.tables import read_table, read_tables
 
@@ -68,7 +69,7 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all staged loads, and return the fact."""
-    return _loaded(spark, data_dir).read("case_fact")
+    return _loaded(spark, data_dir).read("case_fact", CASE_FACT)
 
 
 def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:

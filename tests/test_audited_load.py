@@ -47,6 +47,7 @@ def assert_all_loaded(store):
     assert column(store.read("count_alerts"), "batch_id") == ["0105", "0106", "0112"]
     assert column(store.read("quarantine"), "record_bytes") == [b"cut short"]
     assert column(store.read("patients"), "patient_id") == ["P1", "P2", "P3", "P4"]
+    assert store.read("case_fact").join(store.read("patients"), ["patient_id", "patient_key"]).count() == 3
     assert column(store.read("qc_failed")) == column(store.read("new_exceptions")) == ["2", "4"]
     assert store.read("qc_passed").count() == 5
     missing_drug = store.read("exception_counts").where("qc_rule_no = '2'")["batch_id", "difference"]
