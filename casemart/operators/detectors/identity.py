@@ -20,8 +20,9 @@ from casemart.operators.detectors.contacts import email, home_address, phone
 from casemart.operators.detectors.geography import SHIP_TO
 from casemart.operators.detectors.timelines import eligibility_windows
 from casemart.operators.intervals import count_overlaps_with_others
-from casemart.operators.similarity import close_spelling_pairs, trigram_similar_pairs
 from casemart.operators.skew import lookup_join, salted_join
+from casemart.operators.spelling_join import close_spelling_pairs
+from casemart.operators.trigram_join import trigram_similar_pairs
 from casemart.sources.scratch import materialize
 
 _NAME = ["dob", "lname"]
@@ -159,9 +160,12 @@ def similar_addresses(active: DataFrame, threshold: float = 0.6) -> DataFrame:
     return pairs.toDF("addr_zip", "address", "matched_address", "similarity")
 
 
-def similar_ship_to_addresses(active: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs of near-identical ship-to addresses across the whole program, where no ZIP narrows the search."""
-    pairs = trigram_similar_pairs(active.select(word_form(SHIP_TO).alias("text")), [], threshold)
+def similar_ship_to_addresses(active: DataFrame, threshold: float = 0.8, miss_rate: float = 0.001) -> DataFrame:
+    """Pairs of near-identical ship-to addresses across the whole program, where no ZIP narrows the search.
+
+    Only a pair of unusually long addresses can be missed, with a chance of at most ``miss_rate``.
+    """
+    pairs = trigram_similar_pairs(active.select(word_form(SHIP_TO).alias("text")), [], threshold, miss_rate)
     return pairs.toDF("address", "matched_address", "similarity")
 
 

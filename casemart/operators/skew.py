@@ -23,6 +23,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_block_size(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The rows that are not alone in their ``block``, with its ``block_size``, which a window would count in
+    one task. Without block columns, all rows are one block."""
+    if not block:
+        return rows.withColumn("block_size", rows.agg(F.count("*")).scalar())
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("block_size"))
+    return lookup_join(rows, sizes.where("block_size > 1"), block)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent actions side by side on it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+_LOCAL_EVALUATION = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
@@ -28,11 +32,31 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = {key: old for key, old in before.items() if old != values[key]}
+    for key in changed:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key, old in changed.items():
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that none leaves the cluster idle; return their results.
 
     The actions stay in the caller's job group. If any fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    # This rule evaluates expressions over in-memory rows while planning. Actions that share a DataFrame would
+    # share those expressions' buffers, and corrupt each other's results.
+    excluded = dict.fromkeys([*filter(None, spark.conf.get(_EXCLUDED_RULES, "").split(",")), _LOCAL_EVALUATION])
+    with session_settings(spark, {_EXCLUDED_RULES: ",".join(excluded)}), ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

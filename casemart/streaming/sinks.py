@@ -1,14 +1,14 @@
 """Writing streams to a store exactly once, whatever the order of rows and however often a job restarts."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from casemart.session import session_settings
 from casemart.sources.store import Change, Snapshot, TableStore
 
 # No row is ever too late here, so state is never evicted and has to be kept on disk rather than on the heap.
@@ -52,7 +52,9 @@ def start_batches(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _defaults(rows.sparkSession, _STATE_ON_DISK):
+    # A stream copies the session's settings as it starts. Those that the user has chosen stand.
+    spark = rows.sparkSession
+    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}):
         return writer.start(checkpointLocation=store.folder.path(f"streams/{name}"))
 
 
@@ -106,16 +108,3 @@ class RunningTable:
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A ``merge`` that adds up all other columns."""
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a stream takes to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -9,7 +9,8 @@ import pytest
 from casemart.operators.bounded import local_frame
 from casemart.operators.components import connected_components
 from casemart.schemas import TEXT, schema
-from tests.support import assert_same_rows, settings
+from casemart.session import session_settings
+from tests.support import assert_same_rows
 
 EDGES = schema(a=TEXT, b=TEXT)
 
@@ -48,5 +49,5 @@ def test_components_are_found_when_no_task_sees_more_than_a_fragment(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
     }
-    with settings(spark, fragmented):
+    with session_settings(spark, fragmented):
         assert_same_rows(connected_components(local_frame(spark, edges, EDGES), edges_in_memory=20), search(edges))

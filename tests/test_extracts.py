@@ -10,9 +10,10 @@ import pytest
 from casemart.operators.bounded import local_frame
 from casemart.plans import staging
 from casemart.schemas import DELIVERIES, DELIVERY_RECORDS, STAGING
+from casemart.session import session_settings
 from casemart.sources import deliveries, extracts
 from casemart.sources.deliveries import Inbox
-from tests.support import assert_same_rows, column, settings
+from tests.support import assert_same_rows, column
 from tests.vendor_files import HEADER, deliver, record
 
 
@@ -99,7 +100,7 @@ def test_rows_survive_a_trip_through_files_however_these_are_split(spark, store,
     files = {batch: [record(row, batch) for row in rows] for batch in ("UTF-8", "ISO-8859-1")}
     for batch, records in files.items():
         deliver(tmp_path, batch, records, encoding=batch)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         accepted = staging.load_staging(store, Inbox(spark, tmp_path))
     assert_same_rows(accepted, [(batch, "A", *map(row.get, STAGING.names)) for batch in files for row in rows])
     line_feeds = b"\n".join([HEADER, *files["UTF-8"]]).count(b"\n")

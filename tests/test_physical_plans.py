@@ -7,14 +7,15 @@ import pytest
 from casemart.cli import QUERIES
 from casemart.operators import findings, flags
 from casemart.operators.rules import DEFAULT_SETTINGS
+from casemart.session import session_settings
 from casemart.sources import extracts
 from casemart.sources.tables import read_table, read_tables
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 
 @pytest.fixture(autouse=True)
 def full_descriptions(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 

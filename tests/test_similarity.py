@@ -7,9 +7,10 @@ import pytest
 
 from casemart.functions.similarity import trigrams, word_form
 from casemart.operators.bounded import local_frame
-from casemart.operators.similarity import close_spelling_pairs, trigram_similar_pairs
+from casemart.operators.spelling_join import close_spelling_pairs
+from casemart.operators.trigram_join import trigram_similar_pairs
 from casemart.schemas import TEXT, schema
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bag
 
 TEXTS = schema(block=TEXT, text=TEXT)
 
@@ -53,21 +54,32 @@ def test_forms_and_trigrams_handle_any_script(spark):
     assert sorted(pieces) == sorted(trigram_set(form))
 
 
-@pytest.mark.parametrize("crowded", [0, 10_000])
-@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.6, 0.8, 1.0])
-def test_trigram_join_misses_no_pair_under_either_signature_scheme(spark, threshold, crowded):
-    lengths = [1, 2, 3, 4, 6, 9, 12, 16, 22, 30, 45, 55, 60, 65, 70, 80, 100, 1500]
+def forms_and_similar_pairs(lengths, threshold):
     texts = families(lengths, "abcdefghé12  ", lambda text: 2 + len(text) // 7)
     rows = {(block, " ".join(text.split())) for block, text in texts if text.strip()} | {("x", "a b"), ("x", "b a")}
     sets = {text: trigram_set(text) for _, text in rows}
     scored = [(b, x, y, len(sets[x] & sets[y]) / len(sets[x] | sets[y])) for b, x, y in pairs_in_blocks(rows)]
-    expected = [pair for pair in scored if pair[-1] >= threshold]
+    return [*rows, *rows, ("x", ""), ("x", None)], [pair for pair in scored if pair[-1] >= threshold]
+
+
+@pytest.mark.parametrize("crowded", [0, 10_000])
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.6, 2 / 3, 0.8, 1.0])
+def test_trigram_join_misses_no_pair_under_either_signature_scheme(spark, threshold, crowded):
+    lengths = [1, 2, 3, 4, 6, 9, 12, 16, 22, 30, 45, 55, 60, 65, 70, 80, 100, 1500]
+    rows, expected = forms_and_similar_pairs(lengths, threshold)
     assert expected
-    odd_rows = [("x", ""), ("x", None), *rows]
-    found = trigram_similar_pairs(local_frame(spark, [*rows, *odd_rows], TEXTS), ["block"], threshold, crowded)
+    found = trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], threshold, crowded=crowded)
     assert_same_rows(found, expected)
 
 
+def test_minhash_for_long_texts_finds_nearly_all_pairs_and_only_true_ones(spark):
+    rows, expected = forms_and_similar_pairs(range(20, 300), 0.8)
+    found = bag(trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], 0.8, miss_rate=0.001, crowded=0))
+    assert len(expected) > 200
+    assert found <= bag(expected)
+    assert found.total() >= 0.99 * len(expected)
+
+
 @pytest.mark.parametrize(("max_distance", "crowded"), [(0, 0), (1, 0), (2, 0), (3, 0), (2, 10_000)])
 def test_spelling_join_misses_no_pair_even_among_long_names(spark, max_distance, crowded):
     rows = families([0, 1, 2, 3, 5, 8, 17, 18, 19, 20, 42, 43, 44, 45, 46, 60], "ABÉ", lambda _: 3)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from casemart.operators.bounded import broadcast_if_small, collect_small
 from casemart.operators.skew import lookup_join, repeat_rows, salted_join
-from tests.support import assert_same_rows, executed_plan, settings
+from casemart.session import session_settings
+from tests.support import assert_same_rows, executed_plan
 
 
 def rows_per_task(rows):
@@ -21,7 +22,7 @@ def test_joining_an_aggregate_back_splits_the_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with settings(spark, tiny_cluster):
+    with session_settings(spark, tiny_cluster):
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 90_000
         assert "skew=true" in executed_plan(joined)
