@@ -22,9 +22,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
-_LOCAL_EVALUATION = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
-
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
@@ -54,9 +51,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     The actions stay in the caller's job group. If any fails, its error is raised once all have ended.
     """
-    # This rule evaluates expressions over in-memory rows while planning. Actions that share a DataFrame would
-    # share those expressions' buffers, and corrupt each other's results.
-    excluded = dict.fromkeys([*filter(None, spark.conf.get(_EXCLUDED_RULES, "").split(",")), _LOCAL_EVALUATION])
-    with session_settings(spark, {_EXCLUDED_RULES: ",".join(excluded)}), ThreadPoolExecutor(len(actions)) as pool:
+    with session_settings(spark, _no_evaluation_while_planning(spark)), ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def _no_evaluation_while_planning(spark: SparkSession) -> dict[str, str]:
+    """Spark evaluates expressions over in-memory rows while it plans, and again while it adapts a plan. Actions
+    that share a DataFrame would share those expressions' buffers, and corrupt each other's results."""
+    rule = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+    settings = {}
+    for key in ("spark.sql.optimizer.excludedRules", "spark.sql.adaptive.optimizer.excludedRules"):
+        excluded = spark.conf.get(key, "")
+        settings[key] = excluded if rule in excluded else f"{excluded},{rule}".lstrip(",")
+    return settings

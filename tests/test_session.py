@@ -10,9 +10,11 @@ from casemart.sources.scratch import scratch_folder
 
 def test_actions_that_share_in_memory_rows_do_not_corrupt_each_other(spark):
     rows = local_frame(spark, [("1-2-3-4-5-6-7-8",)] * 50_000, schema(text=TEXT))
-    shared = rows.selectExpr("regexp_replace(text, '-', '') AS digits")
+    digits = "transform(array(text), each -> regexp_replace(each, '-', ''))[0]"
+    shared = rows.where(f"{digits} = '12345678'").selectExpr(f"{digits} AS digits")
     before = spark.conf.getAll
-    assert run_together(spark, *[lambda: shared.distinct().collect()] * 4) == [[("12345678",)]] * 4
+    counts = run_together(spark, *[lambda: shared.groupBy("digits").count().collect()] * 4)
+    assert counts == [[("12345678", 50_000)]] * 4
     assert spark.conf.getAll == before
 
 
