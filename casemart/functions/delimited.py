@@ -73,6 +73,11 @@ def has_open_quote(raw: str) -> Column:
     return F.expr(f"contains({raw}, binary('\"'))") & (count_byte(raw, '"') % 2 == 1)
 
 
+def ends_quoted_field(raw: str) -> Column:
+    """Whether a binary column that starts inside double quotes leaves them just where a field ends."""
+    return F.expr(rf"""decode({raw}, 'ISO-8859-1') RLIKE r'\A(?:[^"]++|"{{2}})*+"(?:\t|\r?\z)'""")
+
+
 def split_fields(line: str) -> Column:
     """A record's fields, still quoted. Tabs between double quotes do not separate."""
     return F.expr(

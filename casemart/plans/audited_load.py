@@ -7,6 +7,7 @@ into dimension, fact and history. All of that, and its row in ``process_log``, a
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from casemart.operators.loads import Load
 from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
 from casemart.plans.exception_report import write_exception_report, write_qc_results
 from casemart.plans.fact_load import TableSizes, table_sizes, write_fact, write_patients
-from casemart.plans.staging import FAILED, SUCCESS, StagingResult, stage_deliveries
+from casemart.plans.staging import FAILED, SUCCESS, StagingResult, not_yet_staged, parse_deliveries, stage_deliveries
 from casemart.schemas import BOOLEAN, INSTANT, LONG, STAGED_CASES, TEXT, schema
 from casemart.session import run_together
 from casemart.sources.deliveries import DeliverySource, Manifest
@@ -56,34 +57,39 @@ def run_audited_load(
     ``per_commit`` waiting deliveries share their Spark jobs, with the same outcome as one after the other.
     If a step breaks down, the log names it, the error is raised, and the next run tries again.
     """
-    finished = set(store.snapshot().notes.get("finished_batches", []))
-    due = source.manifests() if manifests is None else manifests
-    pending = [manifest for manifest in due if manifest.batch_id not in finished]
-    for first in range(0, len(pending), per_commit):
-        run = _LoadRun(pending[first : first + per_commit], rules)
-        try:
-            with store.change() as change:
-                run.load(change, source)
-        except Exception:
-            with store.change() as change:
-                run.log_breakdown(change)
-            raise
+    pending = not_yet_staged(store.snapshot(), source.manifests() if manifests is None else manifests)
+    for backlog in batched(pending, MAX_BACKLOG):
+        started = datetime.now(timezone.utc)
+        _LoadRun(store, backlog, rules, started).parse(source)
+        for together in batched(backlog, per_commit):
+            _LoadRun(store, together, rules, started).load()
     return store.read("process_log", PROCESS_LOG)
 
 
 class _LoadRun:
-    """The deliveries of one commit, and their log rows as far as they have got."""
+    """The deliveries of one commit."""
 
-    def __init__(self, manifests: Sequence[Manifest], rules: Rules):
+    def __init__(self, store: TableStore, manifests: Sequence[Manifest], rules: Rules, started: datetime):
+        self._store = store
         self._manifests = manifests
         self._rules = rules
+        self._started = started
         self._broken_steps: list[str] = []
-        self._started = datetime.now(timezone.utc)
 
-    def load(self, change: Change, source: DeliverySource) -> None:
+    def parse(self, source: DeliverySource) -> None:
+        """Read the files. Their order does not matter yet, and no published table changes."""
+        with self._logged_change() as change, self._step("stg_status"):
+            parse_deliveries(change, source, self._manifests)
+
+    def load(self) -> None:
+        """Take the parsed files through all steps."""
+        with self._logged_change() as change:
+            self._write_log(change, self._apply(change))
+
+    def _apply(self, change: Change) -> list[dict]:
         sizes = table_sizes(change)
         with self._step("stg_status"):
-            accepted, results = stage_deliveries(change, source, self._manifests)
+            accepted, results = stage_deliveries(change, self._manifests)
         loads = [
             Load(manifest.vendor, manifest.received_at.date(), manifest.batch_id)
             for manifest, result in zip(self._manifests, results, strict=True)
@@ -94,14 +100,7 @@ class _LoadRun:
         for result in results:
             sizes = sizes_after.get(result.batch_id, sizes)
             entries.append(_log_entry(result, failing.get(result.batch_id, 0), sizes))
-        self._write_log(change, entries)
-        change.notes.setdefault("finished_batches", []).extend(result.batch_id for result in results)
-
-    def log_breakdown(self, change: Change) -> None:
-        """Nothing of a broken run was committed, so only the steps that broke have a status."""
-        if self._broken_steps:
-            entry = {**dict.fromkeys(self._broken_steps, FAILED), **table_sizes(change)._asdict()}
-            self._write_log(change, [entry] * len(self._manifests))
+        return entries
 
     def _merge(
         self, change: Change, accepted: DataFrame, loads: Sequence[Load]
@@ -139,6 +138,19 @@ class _LoadRun:
         keys = [(manifest.batch_id,) for manifest in self._manifests]
         change.replace_parts("process_log", local_frame(change.spark, rows, PROCESS_LOG), ["batch_id"], keys)
 
+    @contextmanager
+    def _logged_change(self) -> Iterator[Change]:
+        """Nothing of a broken change is committed, so its log rows give a status to the broken steps only."""
+        try:
+            with self._store.change() as change:
+                yield change
+        except Exception:
+            if self._broken_steps:
+                with self._store.change() as change:
+                    entry = {**dict.fromkeys(self._broken_steps, FAILED), **table_sizes(change)._asdict()}
+                    self._write_log(change, [entry] * len(self._manifests))
+            raise
+
     @contextmanager
     def _step(self, status_column: str) -> Iterator[None]:
         try:

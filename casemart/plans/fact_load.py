@@ -6,7 +6,7 @@ first; in a store without one the key is null.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -56,9 +56,9 @@ def rebuild_fact(store: TableStore, staged: DataFrame, rules: Rules = STANDARD_R
     finished = {tuple(load) for load in store.snapshot().notes.get("fact_loads", [])}
     pending = [load for load in list_loads(staged) if tuple(load.as_text()) not in finished]
     checked = apply_qc_rules(staged, rules)
-    for first in range(0, len(pending), MAX_BACKLOG):
+    for backlog in batched(pending, MAX_BACKLOG):
         with store.change() as change:
-            write_fact(change, checked, pending[first : first + MAX_BACKLOG])
+            write_fact(change, checked, backlog)
     return pending
 
 

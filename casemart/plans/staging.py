@@ -1,6 +1,7 @@
 """Staging: each delivery is parsed, accepted or refused whole, counted, and replaces its vendor's last one.
 
-Tables: ``staging``, ``quarantine`` (bad records with their bytes), ``staging_log`` and ``count_alerts``.
+Tables: ``staging``, in one part per vendor; ``quarantine``, the bad records with their bytes; ``staging_log``;
+and ``count_alerts``.
 """
 
 from collections.abc import Sequence
@@ -17,10 +18,13 @@ from casemart.schemas import BOOLEAN, LONG, STAGING, TEXT, schema
 from casemart.session import run_together
 from casemart.sources import extracts
 from casemart.sources.deliveries import DeliverySource, Manifest
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
+_PARSED = "parsed_deliveries"
+_MALFORMED = "malformed_records"
+
 _ORIGIN = schema(batch_id=TEXT, vendor=TEXT)
 COUNT_ALERTS = schema(_ORIGIN, src_count=LONG, stg_count=LONG)
 STAGING_LOG = schema(COUNT_ALERTS, matches=BOOLEAN, stg_status=TEXT, problem=TEXT)
@@ -45,14 +49,13 @@ class StagingResult(NamedTuple):
 
 
 def load_staging(store: TableStore, source: DeliverySource, columns: StructType = STAGING) -> DataFrame:
-    """Stage and log the deliveries that have not been staged yet; return all the rows accepted from them."""
-    seen = store.snapshot().notes.get("staged_batches", [])
-    pending = [manifest for manifest in source.manifests() if manifest.batch_id not in seen]
+    """Stage the deliveries that have not been staged yet; return all the rows accepted from them."""
+    pending = not_yet_staged(store.snapshot(), source.manifests())
     if not pending:
         return local_frame(store.spark, [], schema(_ORIGIN, columns))
     with store.change() as change:
-        accepted, _ = stage_deliveries(change, source, pending, columns)
-        change.notes["staged_batches"] = seen + [manifest.batch_id for manifest in pending]
+        parse_deliveries(change, source, pending, columns)
+        accepted, _ = stage_deliveries(change, pending, columns)
     return accepted
 
 
@@ -61,39 +64,52 @@ def read_staging(store: TableStore, columns: StructType = STAGING) -> DataFrame:
     return store.read("staging", schema(_ORIGIN, columns))
 
 
-def stage_deliveries(
+def not_yet_staged(snapshot: Snapshot, manifests: Sequence[Manifest]) -> list[Manifest]:
+    """The deliveries that have been neither accepted nor refused so far."""
+    staged = set(snapshot.notes.get("staged_batches", []))
+    return [manifest for manifest in manifests if manifest.batch_id not in staged]
+
+
+def parse_deliveries(
     change: Change, source: DeliverySource, manifests: Sequence[Manifest], columns: StructType = STAGING
-) -> tuple[DataFrame, list[StagingResult]]:
-    """Stage deliveries in the given order; return the accepted rows of them all, and how each fared.
+) -> None:
+    """Parse deliveries side by side into ``parsed_deliveries``, where they wait for their turn.
 
-    Records are parsed once, straight into the table, and counted from what was written. The parts of refused
-    and superseded deliveries are taken out again before anyone can see them.
+    Records are parsed once, straight into the table, and counted from what was written.
     """
     delivered = source.read(manifests)
     headers = extracts.read_headers(delivered.deliveries, columns)
     parsed = extracts.parse_records(headers, delivered.records, columns)
-    written = change.replace_parts("staging", parsed, ["batch_id"], [(each.batch_id,) for each in manifests])
+    written = change.replace_parts(_PARSED, parsed, ["batch_id"], _keys(manifests))
 
     problems = dict(headers.select("batch_id", "problem").collect())
     tallies = written.groupBy("batch_id").agg(F.count("*"), F.count("reason")).collect()
-    malformed = [batch_id for batch_id, _, bad in tallies if bad]
-    problems.update(dict.fromkeys(malformed, "malformed_records"))
+    problems.update({batch_id: _MALFORMED for batch_id, _, bad in tallies if bad})
     staged = {batch_id: rows for batch_id, rows, bad in tallies if not bad}
-    results = [
-        StagingResult(batch_id, vendor, delivered.source_counts[batch_id], staged.get(batch_id, 0), problems[batch_id])
-        for batch_id, vendor, *_ in manifests
-    ]
+    for batch_id, vendor, *_ in manifests:
+        counts = delivered.source_counts[batch_id], staged.get(batch_id, 0)
+        change.notes.setdefault(_PARSED, {})[batch_id] = StagingResult(batch_id, vendor, *counts, problems[batch_id])
+
 
+def stage_deliveries(
+    change: Change, manifests: Sequence[Manifest], columns: StructType = STAGING
+) -> tuple[DataFrame, list[StagingResult]]:
+    """Accept or refuse parsed deliveries in order; return the accepted rows of them all, and how each fared."""
+    results = [StagingResult(*change.notes[_PARSED].pop(manifest.batch_id)) for manifest in manifests]
     reports = {"staging_log": _as_rows(change, results, STAGING_LOG)}
     if mismatches := [result for result in results if not result.matches]:
         reports["count_alerts"] = _as_rows(change, mismatches, COUNT_ALERTS)
-    if malformed:
-        reports["quarantine"] = extracts.malformed_records(written)
+    if malformed := [result for result in results if result.problem == _MALFORMED]:
+        reports["quarantine"] = extracts.malformed_records(change.read(_PARSED, keys=_keys(malformed)))
     run_together(change.spark, *[partial(change.append, table, rows) for table, rows in reports.items()])
 
-    accepted = change.read("staging", schema(_ORIGIN, columns), [(batch_id,) for batch_id in staged])
-    _keep_latest_accepted(change, results)
-    return accepted, results
+    accepted = [result for result in results if not result.problem]
+    rows = change.read(_PARSED, schema(_ORIGIN, columns), _keys(accepted))
+    for result in accepted:
+        change.move_part(_PARSED, (result.batch_id,), "staging", (result.vendor,))
+    change.drop_parts(_PARSED, _keys(results))
+    change.notes.setdefault("staged_batches", []).extend(result.batch_id for result in results)
+    return rows, results
 
 
 def standardize_deliveries(deliveries: DataFrame, records: DataFrame, folder: str) -> DataFrame:
@@ -119,8 +135,5 @@ def _as_rows(change: Change, results: Sequence[StagingResult], columns: StructTy
     return local_frame(change.spark, map(attrgetter(*columns.names), results), columns).coalesce(1)
 
 
-def _keep_latest_accepted(change: Change, results: Sequence[StagingResult]) -> None:
-    current = change.notes.setdefault("staging_by_vendor", {})
-    candidates = {*current.values(), *[result.batch_id for result in results]}
-    current.update({result.vendor: result.batch_id for result in results if not result.problem})
-    change.drop_parts("staging", [(batch_id,) for batch_id in candidates - set(current.values())])
+def _keys(deliveries: Sequence[Manifest | StagingResult]) -> list[tuple[str]]:
+    return [(delivery.batch_id,) for delivery in deliveries]

@@ -10,7 +10,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.delimited import has_open_quote
+from casemart.functions.delimited import ends_quoted_field, has_open_quote
 from casemart.operators.bounded import collect_small, local_frame
 from casemart.schemas import BOOLEAN, BYTES, DELIVERIES, DELIVERY_RECORDS, LONG, MANIFEST, TEXT, schema
 from casemart.sources.extracts import source_record_counts
@@ -167,16 +167,19 @@ def _running_totals(splits: Iterable[Row]) -> tuple[list[tuple], dict[str, bytes
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Records from lines. Those from an opening quote to its closing one make one record.
 
-    After a stray quote the lines stay apart, so the rest of a file is never gathered in one task, and the
-    parser reports the line that holds the quote.
+    A quote is a stray one unless it closes soon, and at the end of a field. Its lines then stay apart, and the
+    parser reports it. So it neither swallows records nor gathers the rest of a file in one task.
     """
     so_far = F.sum(F.col("toggles").cast("long")).over(Window.partitionBy(*_SPLIT.names).orderBy("position"))
     marked = lines.withColumn("toggled", so_far + F.col("toggled")).selectExpr(
-        *DELIVERY_RECORDS.names, "toggles", "if(toggles OR toggled % 2 = 1, (toggled + 1) div 2, NULL) AS quote_no"
+        *DELIVERY_RECORDS.names,
+        "if(toggles OR toggled % 2 = 1, (toggled + 1) div 2, NULL) AS quote_no",
+        "toggles AND toggled % 2 = 0 AS is_last",
     )
     pieces = marked.where("quote_no IS NOT NULL")
-    closes = F.expr(f"count_if(toggles) = 2 AND sum(length(record_bytes) + 1) <= {MAX_RECORD_BYTES} AS closes")
-    quotes = pieces.groupBy("batch_id", "quote_no").agg(closes)
+    in_time = F.sum(F.length("record_bytes") + 1) <= MAX_RECORD_BYTES
+    closes = F.bool_or(F.col("is_last") & ends_quoted_field("record_bytes")) & in_time
+    quotes = pieces.groupBy("batch_id", "quote_no").agg(closes.alias("closes"))
     in_order = "sort_array(collect_list(struct(record_no, decode(record_bytes, 'ISO-8859-1') AS line))).line"
     joined = (
         pieces.join(quotes, ["batch_id", "quote_no"])

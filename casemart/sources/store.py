@@ -65,9 +65,9 @@ class TableStore:
         """
         latest = self.snapshot()
         kept = [self.snapshot(latest.version - age) for age in range(1, min(kept_versions, latest.version))]
+        used = {folder for state in [latest, *kept] for table in state.tables for folder in state.folders(table)}
         unused = []
         for table in latest.tables:
-            used = {folder for snapshot in [latest, *kept] for folder in snapshot.folders(table)}
             for write in self.folder.children(table):
                 if int(write.split("-")[0]) <= latest.version:
                     folders = _part_folders(self.folder, f"{table}/{write}").values() or [f"{table}/{write}"]
@@ -159,6 +159,14 @@ class Change(Snapshot):
         self._parts(table, rows.schema).update(written)
         return self.read(table, keys=keys)
 
+    def move_part(self, table: str, key: PartKey, target: str, target_key: PartKey) -> None:
+        """Make a part of ``table`` replace a part of ``target``. No file is touched."""
+        entry = self.tables[table]
+        parts = self._parts(target, StructType.fromJson(entry["schema"]))
+        parts.pop(_part_name(target_key), None)
+        if folder := entry["parts"].pop(_part_name(key), None):
+            parts[_part_name(target_key)] = folder
+
     def drop_parts(self, table: str, keys: Iterable[PartKey]) -> None:
         """Take parts out of a table. Their files stay, for the earlier commits that list them."""
         for key in keys:

@@ -43,6 +43,7 @@ def assert_all_loaded(store):
     assert_same_rows(store.read("case_fact")["case_id", "qc_passed"], [("1", "Y"), ("3", "Y"), ("4", "N")])
     archived = store.read("case_history")["case_id", "archived_batch_id"]
     assert_same_rows(archived, [("1", "0106"), ("2", "0106"), ("2", "0112")])
+    assert store.read("parsed_deliveries").isEmpty()
     assert column(store.read("staging")) == ["1", "4"]
     assert column(store.read("count_alerts"), "batch_id") == ["0105", "0106", "0112"]
     assert column(store.read("quarantine"), "record_bytes") == [b"cut short"]
@@ -56,9 +57,12 @@ def assert_all_loaded(store):
 
 def test_a_backlog_is_loaded_once(spark, store, tmp_path):
     send(tmp_path, *FILES)
-    for _ in range(2):
-        run_audited_load(store, Inbox(spark, tmp_path))
-    assert store.snapshot().version == 1
+    run_audited_load(store, Inbox(spark, tmp_path))
+    version = store.latest_version()
+    assert store.snapshot(version - 1).tables.keys() == {"parsed_deliveries"}
+    run_audited_load(store, Inbox(spark, tmp_path))
+    assert store.latest_version() == version
+    assert set(store.unused_folders()).isdisjoint(store.snapshot().folders("staging"))
     assert_all_loaded(store)
 
 

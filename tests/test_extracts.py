@@ -132,11 +132,22 @@ def test_stray_quotes_refuse_a_file_without_gathering_it(spark, store, tmp_path,
     good = [record({"case_id": n}) for n in range(30)]
     deliver(tmp_path, "never closed", [good[0], b'"stray', *good])
     deliver(tmp_path, "closed far on", [b'"stray', *good, b'stray"' + record({})])
+    deliver(tmp_path, "two strays", [b'"' + good[0], good[1], b'"' + good[2]])
     assert staging.load_staging(store, Inbox(spark, tmp_path)).isEmpty()
-    expected = [("never closed", 2, "quote"), ("closed far on", 1, "quote"), ("closed far on", 32, "quote")]
+    lines = {"never closed": [2], "closed far on": [1, 32], "two strays": [1, 3]}
+    expected = [(batch, line, "quote") for batch in lines for line in lines[batch]]
     assert_same_rows(store.read("quarantine").select("batch_id", "record_no", "reason"), expected)
 
 
+def test_deliveries_are_due_by_time_of_receipt_then_batch_id(spark, tmp_path):
+    for batch, time in [("1", "08:00:00.000002"), ("3", "08:00:00.000001"), ("2", "08:00:00.000001")]:
+        deliver(tmp_path, batch, [], received_at=f"2026-01-06T{time}")
+    assert [manifest.batch_id for manifest in Inbox(spark, tmp_path).manifests()] == ["2", "3", "1"]
+    deliver(tmp_path, "4", [], vendor=None)
+    with pytest.raises(ValueError, match="incomplete manifest"):
+        Inbox(spark, tmp_path).manifests()
+
+
 def test_staging_holds_each_vendors_last_accepted_delivery(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path)
     assert staging.load_staging(store, inbox).isEmpty()

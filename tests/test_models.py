@@ -8,7 +8,7 @@ from casemart.plans import tuning
 from casemart.queries import risk, risk_sql
 from casemart.schemas import FLAGS, OUTCOMES
 from casemart.sources.tables import read_tables
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, column, frame, run_sql
 
 
 def pairwise_auc(scores, labels):
@@ -46,6 +46,14 @@ def test_one_label_is_too_little_to_learn_from(spark, store):
     assert tuning.load_risk_model(store, "logistic") is None
 
 
+@pytest.mark.parametrize("kind", models.MODEL_KINDS)
+def test_cases_that_all_look_the_same_get_the_base_rate(spark, store, kind):
+    past = frame(spark, FLAGS, [{"case_id": case, "rule_id": ""} for case in "abcd"])
+    outcomes = frame(spark, OUTCOMES, [{"case_id": case, "confirmed": case == "a"} for case in "abcd"])
+    scores = tuning.train_risk_model(store, past, outcomes, kind, None)
+    assert column(scores, "probability") == [pytest.approx(0.25, abs=0.01)] * 4
+
+
 def test_a_model_of_closed_cases_ranks_the_current_ones(spark, data_dir):
     scored = {row.case_id: row for row in risk.model_score_extract(spark, data_dir).collect()}
     expected = f"""

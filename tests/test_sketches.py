@@ -5,7 +5,7 @@ import pytest
 from casemart.operators import sketches
 from casemart.queries import detectors, reports
 from casemart.queries.reports_sql import label
-from tests.support import run_sql
+from tests.support import cases, run_sql
 
 
 def about(count):
@@ -47,3 +47,8 @@ def test_prescriber_screen(spark, tables):
     assert top in set(rows.approx_cases)
     assert (rows.approx_cases <= top).mean() >= 0.985 and (rows.approx_cases < top).mean() <= 0.995
     assert (rows.is_outlier == ((rows.approx_cases >= 50) | (rows.approx_cases > top))).all()
+
+
+def test_null_ids_count_for_nothing_but_empty_ones_do(spark):
+    rows = cases(spark, {"md_npi": "1", "case_id": None, "patient_id": ""})
+    assert sketches.screen_prescribers(rows).collect() == [("1", 0, 1, 0, False)]
