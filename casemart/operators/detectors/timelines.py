@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.operators.bounded import broadcast_if_small
 from casemart.operators.detectors.base import RowDetector, Threshold
 from casemart.operators.intervals import assign_spans
 from casemart.operators.skew import lookup_join, repeat_rows
@@ -68,10 +69,11 @@ def counted_overlaps(active: DataFrame, running_max: bool = False) -> DataFrame:
         within = F.greatest(before, F.col(_END))
     else:
         before, within = F.lag(_END).over(in_order), F.col(_END)
-    pairs = (
+    pairs = broadcast_if_small(
         rows.groupBy(*pair)
         .agg(F.min("case_id").alias("first_case"), F.count("*").alias("rows"))
         .withColumns({"before": before, "within": within})
+        .where(f"{_START} <= before OR (rows > 1 AND {_START} <= within)")
     )
     leaders = pairs.selectExpr("patient_id", "first_case AS case_id", _START, "before AS prev_end", "1L AS copies")
     followers = (
@@ -92,7 +94,7 @@ def eligibility_windows(active: DataFrame) -> DataFrame:
 def eligibility_spans(active: DataFrame, min_cases: int = 2) -> DataFrame:
     """The stretches in which a patient's windows chain together and cover at least ``min_cases`` cases."""
     windows = eligibility_windows(active)
-    spans = assign_spans(windows, ["patient_id"]).where(F.col("span_rows") >= min_cases)
+    spans = broadcast_if_small(assign_spans(windows, ["patient_id"]).where(F.col("span_rows") >= min_cases))
     return (
         lookup_join(windows, spans, ["patient_id", "start"])
         .groupBy("patient_id", "span_start", "span_end")
