@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
 
     Nodes are non-null. A task holds about ``edges_in_memory`` edges at a time, however large a component is.
     """
-    edges = edges.select("a", "b")
+    edges = edges.select("a", "b").distinct()
     node_type = edges.schema["a"].dataType.simpleString()
     merges = []
     while True:
