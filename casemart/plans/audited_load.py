@@ -108,7 +108,8 @@ class _LoadRun:
         """The steps after staging. Returns, by batch id, the rows that fail a rule and the table sizes."""
         load_dates = constant({load.batch_id: load.load_date for load in loads}, "map<string,date>")
         dated = accepted.withColumn("load_date", F.element_at(load_dates, F.col("batch_id")))
-        checked = apply_qc_rules(dated.select(*STAGED_CASES.names), self._rules)
+        with self._step("quality_check"):
+            checked = apply_qc_rules(dated.select(*STAGED_CASES.names), self._rules)
 
         def check_rows() -> dict[str, int]:
             with self._step("quality_check"):
@@ -143,6 +144,8 @@ class _LoadRun:
         """Nothing of a broken change is committed, so its log rows give a status to the broken steps only."""
         try:
             with self._store.change() as change:
+                if len(not_yet_staged(change, self._manifests)) < len(self._manifests):
+                    raise RuntimeError("another run has loaded these deliveries in the meantime")
                 yield change
         except Exception:
             if self._broken_steps:

@@ -17,7 +17,7 @@ from casemart.operators.loads import Load, list_loads, rows_of
 from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
 from casemart.schemas import CASE_FACT, CASE_HISTORY
 from casemart.session import run_together
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
 
 _BY_VENDOR = ["external_source"]
 
@@ -37,9 +37,9 @@ def table_sizes(change: Change) -> TableSizes:
 
 def open_fact(store: TableStore, fact: DataFrame, history: DataFrame) -> None:
     """Start the store's fact and history from existing tables. Does nothing once it has a fact."""
-    if "case_fact" in store.snapshot().tables:
-        return
     with store.change() as change:
+        if "case_fact" in change.tables:
+            return
         change.notes["table_sizes"] = run_together(
             store.spark,
             lambda: change.replace("case_fact", _keyed(change, fact), _BY_VENDOR).count(),
@@ -53,8 +53,7 @@ def rebuild_fact(store: TableStore, staged: DataFrame, rules: Rules = STANDARD_R
     Fact, history and the record of finished loads change in one commit, so a stop never leaves a load half
     applied, and running again changes nothing.
     """
-    finished = {tuple(load) for load in store.snapshot().notes.get("fact_loads", [])}
-    pending = [load for load in list_loads(staged) if tuple(load.as_text()) not in finished]
+    pending = _not_yet_applied(store.snapshot(), list_loads(staged))
     checked = apply_qc_rules(staged, rules)
     for backlog in batched(pending, MAX_BACKLOG):
         with store.change() as change:
@@ -64,6 +63,8 @@ def rebuild_fact(store: TableStore, staged: DataFrame, rules: Rules = STANDARD_R
 
 def write_fact(change: Change, checked: DataFrame, loads: Sequence[Load]) -> list[TableSizes]:
     """Apply ``loads`` to fact and history; return the tables' sizes after each."""
+    if len(_not_yet_applied(change, loads)) < len(loads):
+        raise RuntimeError("another run has applied these loads in the meantime")
     vendors = [(vendor,) for vendor in sorted({load.vendor for load in loads})]
     fact = change.read("case_fact", CASE_FACT, vendors)
     history = change.read("case_history", CASE_HISTORY)
@@ -85,9 +86,9 @@ def write_fact(change: Change, checked: DataFrame, loads: Sequence[Load]) -> lis
 
 def open_dimension(store: TableStore, fact: DataFrame) -> None:
     """Start the store's patient dimension from an existing fact. Does nothing once it has a dimension."""
-    if "patients" in store.snapshot().tables:
-        return
     with store.change() as change:
+        if "patients" in change.tables:
+            return
         write_patients(change, fact.selectExpr("patient_id", "date(NULL) AS load_date", "string(NULL) AS batch_id"))
 
 
@@ -103,6 +104,11 @@ def write_patients(change: Change, staged: DataFrame) -> None:
     change.append("patients", new_members(staged, change.read("patients", PATIENT_DIMENSION)))
 
 
+def _not_yet_applied(snapshot: Snapshot, loads: Sequence[Load]) -> list[Load]:
+    finished = {tuple(load) for load in snapshot.notes.get("fact_loads", [])}
+    return [load for load in loads if tuple(load.as_text()) not in finished]
+
+
 def _keyed(change: Change, fact: DataFrame) -> DataFrame:
     return with_patient_key(fact.select(*CASE_FACT.names), change.read("patients", PATIENT_DIMENSION))
 

@@ -50,10 +50,10 @@ class StagingResult(NamedTuple):
 
 def load_staging(store: TableStore, source: DeliverySource, columns: StructType = STAGING) -> DataFrame:
     """Stage the deliveries that have not been staged yet; return all the rows accepted from them."""
-    pending = not_yet_staged(store.snapshot(), source.manifests())
-    if not pending:
-        return local_frame(store.spark, [], schema(_ORIGIN, columns))
     with store.change() as change:
+        pending = not_yet_staged(change, source.manifests())
+        if not pending:
+            return local_frame(store.spark, [], schema(_ORIGIN, columns))
         parse_deliveries(change, source, pending, columns)
         accepted, _ = stage_deliveries(change, pending, columns)
     return accepted

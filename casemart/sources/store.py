@@ -76,14 +76,15 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes, and commit them together if the block ends without an error.
+        """Collect writes, and commit them together, if there are any and the block ends without an error.
 
         Raises ``FileExistsError`` if another job has committed in the meantime.
         """
         change = Change(self)
+        before = change.as_json()
         yield change
-        state = json.dumps({"tables": change.tables, "notes": change.notes})
-        self.folder.create_text(_commit_file(change.version + 1), state)
+        if change.as_json() != before:
+            self.folder.create_text(_commit_file(change.version + 1), change.as_json())
 
 
 class Snapshot:
@@ -99,6 +100,10 @@ class Snapshot:
         self.tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict[str, Any] = state.get("notes", {})
 
+    def as_json(self) -> str:
+        """The content of this state's commit file."""
+        return json.dumps({"tables": self.tables, "notes": self.notes})
+
     def folders(self, table: str, keys: Iterable[PartKey] | None = None) -> list[str]:
         """The Parquet folders of a table, or of only the parts with the given ``keys``."""
         parts = self.tables.get(table, {}).get("parts", {})

@@ -31,13 +31,13 @@ def start_stream(
     position = f"{name}_batch"
 
     def write_once(batch: DataFrame, number: int) -> None:
-        if number <= store.snapshot().notes.get(position, -1):
-            # The stream's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
         with store.change() as change:
-            write(change, batch)
-            change.notes[position] = number
+            if number > change.notes.get(position, -1):
+                write(change, batch)
+                change.notes[position] = number
+            else:
+                # The stream's state only advances if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     return start_batches(rows, store, name, write_once, every)
 

@@ -73,6 +73,19 @@ def test_a_header_only_file_is_a_load_of_no_rows(spark, store, tmp_path):
     assert column(store.read("exception_counts"), "count") == [0] * 4
 
 
+def test_a_run_that_is_overtaken_by_another_changes_nothing(spark, store, tmp_path):
+    class SlowInbox(Inbox):
+        def manifests(self):
+            run_audited_load(store, Inbox(spark, tmp_path))
+            return super().manifests()
+
+    send(tmp_path, "0105")
+    with pytest.raises(RuntimeError, match="in the meantime"):
+        run_audited_load(store, SlowInbox(spark, tmp_path))
+    assert column(store.read("process_log"), "src_count") == [2]
+    assert store.read("quarantine").count() == 1
+
+
 def test_the_watcher_survives_a_breakdown_with_no_file_lost_or_applied_twice(spark, store, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path)
     watch_inbox(store, inbox).awaitTermination()
