@@ -1,6 +1,7 @@
 """Small lookup tables as constants in the plan, where they cost no join and no broadcast."""
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -10,3 +11,9 @@ from pyspark.sql import functions as F
 def constant(value: Any, kind: str) -> Column:
     """Nested lists and dicts as one literal of the SQL type ``kind``. Spark parses it once, while planning."""
     return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """The labels whose condition is true, in order. It uses no lambda, which would end whole-stage codegen."""
+    nothing = F.array().cast("array<string>")
+    return F.concat(nothing, *[F.when(holds, F.lit([label])).otherwise(nothing) for label, holds in conditions.items()])

@@ -43,7 +43,7 @@ def normalize_name(column: str) -> Column:
 
 def is_placeholder_phone(digits: Column) -> Column:
     """Whether a normalized phone number is one digit written exactly ten times."""
-    return digits.rlike(r"\A([0-9])\1{9}\z")
+    return digits.isin([str(digit) * 10 for digit in range(10)])
 
 
 def _apply(name: str, column: str) -> Column:

@@ -1,8 +1,12 @@
-"""Building blocks of fuzzy matching: word forms, trigrams and deletion variants."""
+"""Building blocks of fuzzy matching: word forms, trigrams, deletion variants and segments."""
+
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import constant
+
 # SQL over `{0}`, shared with the SQL interface. The trigram pattern captures three characters at every
 # position, except where they would straddle two padded words.
 DEFINITIONS = {
@@ -39,3 +43,22 @@ def deletion_variants(text: Column, deletions: int) -> Column:
     for _ in range(deletions):
         variants = F.array_distinct(F.flatten(F.transform(variants, shortened)))
     return variants
+
+
+def shifted_segments(text: Column, edits: int) -> Column:
+    """A number of pieces of a text that depends on ``edits`` but not on its length (Li et al., VLDB 2011).
+
+    Two texts within that edit distance always have a piece in common: cut the shorter into one more segment
+    than there are edits, and some segment is found whole in the other, at most ``edits`` places away.
+    """
+
+    def piece(cut: Column) -> Column:
+        length = F.length(text) - cut["shorter_by"]
+        start, end = ((length * (cut["segment"] + n) / (edits + 1)).cast("int") for n in (0, 1))
+        return F.struct(length, cut["segment"], F.substring(text, start + cut["shift"] + 1, end - start))
+
+    cuts = [
+        {"shorter_by": shorter_by, "segment": segment, "shift": shift}
+        for shorter_by, segment, shift in product(range(edits + 1), range(edits + 1), range(-edits, edits + 1))
+    ]
+    return F.array_distinct(F.transform(constant(cuts, "array<struct<shorter_by:int,segment:int,shift:int>>"), piece))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.normalize import normalize_address, normalize_email, normalize_name, normalize_phone
+from casemart.operators.bounded import broadcast_if_small
+from casemart.operators.skew import lookup_join
 
 Threshold = int | float | Decimal
 
@@ -75,7 +77,8 @@ class Identifier:
     keys: Mapping[str, Column]
     present: Column
 
-    VALUE_FIELDS: ClassVar[list[str]] = ["identifier", "key", "subkey"]
+    # The key comes first, because Spark sorts fast only while rows differ in the first column.
+    VALUE_FIELDS: ClassVar[list[str]] = ["key", "subkey", "identifier"]
 
     def value(self) -> Column:
         """A row's value as a struct of ``VALUE_FIELDS``, a form that all identifiers share.
@@ -89,17 +92,33 @@ class Identifier:
         return self._as_value(F.lit(self.name), [F.col(name).cast("string") for name in self.keys])
 
     def _as_value(self, name: Column, keys: list[Column]) -> Column:
-        fields = zip(self.VALUE_FIELDS, [name, *keys, F.lit("")], strict=False)
-        return F.struct(*[value.alias(field) for field, value in fields])
+        key, subkey, *_ = *keys, F.lit("")
+        return F.struct(key.alias("key"), subkey.alias("subkey"), name.alias("identifier"))
 
     def count(self, active: DataFrame, measures: Sequence[str]) -> DataFrame:
         """One row per value, with exact distinct counts.
 
         Spark first deduplicates on the value together with what is counted, so a hot value is spread out.
         """
-        keys = [key.alias(name) for name, key in self.keys.items()]
-        counts = [F.count_distinct(counted_value(measure)).alias(measure) for measure in measures]
-        return active.where(self.present).groupBy(*keys).agg(*counts)
+        return self._counted(active, measures).groupBy(*self.keys).agg(*map(_distinct_count, measures))
+
+    def add_counts(self, hits: DataFrame, active: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """``hits``, which has one row per value, with further distinct counts.
+
+        Each count shuffles its rows once more, so those that only describe a hit are taken over the hits alone.
+        """
+        if not measures:
+            return hits
+        members = lookup_join(self._counted(active, measures), broadcast_if_small(hits), list(self.keys))
+        return members.groupBy(*hits.columns).agg(*map(_distinct_count, measures))
+
+    def _counted(self, active: DataFrame, measures: Sequence[str]) -> DataFrame:
+        columns = {**self.keys, **{measure: counted_value(measure) for measure in measures}}
+        return active.where(self.present).select(*[column.alias(name) for name, column in columns.items()])
+
+
+def _distinct_count(measure: str) -> Column:
+    return F.count_distinct(measure).alias(measure)
 
 
 def identifier_values(rows: DataFrame, identifiers: Iterable[Identifier], *kept: Column | str) -> DataFrame:
@@ -135,6 +154,7 @@ class GroupDetector:
     largest_first: bool = False
 
     def __call__(self, active: DataFrame) -> DataFrame:
-        size = F.col(self.measures[0])
-        hits = self.identifier.count(active, self.measures).where(size >= F.lit(self.at_least))
-        return hits.orderBy(size.desc()) if self.largest_first else hits
+        size, *described_by = self.measures
+        large = self.identifier.count(active, [size]).where(F.col(size) >= F.lit(self.at_least))
+        hits = self.identifier.add_counts(large, active, described_by)
+        return hits.orderBy(F.desc(size)) if self.largest_first else hits

@@ -1,19 +1,21 @@
 """Detectors over home addresses, phones and emails: shared, institutional or made up."""
 
 import math
+import operator
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import labels_where
 from casemart.functions.normalize import (
     is_placeholder_phone,
     normalize_address,
     normalize_email,
     normalize_phone,
 )
-from casemart.operators.detectors.base import GroupDetector, Identifier, RowDetector, Threshold
+from casemart.operators.detectors.base import GroupDetector, Identifier, RowDetector, Threshold, identifier_values
 
 # Words that mark an address as a correctional facility.
 FACILITY_KEYWORDS = ("JAIL", "PRISON", "CORRECTIONAL")
@@ -78,20 +80,18 @@ def email_rings(min_surnames: Threshold = 4) -> GroupDetector:
 
 def contact_rings(active: DataFrame, min_surnames: Threshold = 4) -> DataFrame:
     """Phone and email rings in one list, by ``kind`` and ``identifier``."""
-    rings = [
-        detector(active).select(F.lit(detector.identifier.name), "*")
-        for detector in (phone_rings(min_surnames), email_rings(min_surnames))
-    ]
-    return reduce(DataFrame.union, rings).toDF("kind", "identifier", *_RING_MEASURES)
+    contacts = identifier_values(active, [phone(), email()], "case_id", "patient_id", "lname")
+    either = Identifier("contact", {"kind": F.col("identifier"), "identifier": F.col("key")}, F.lit(True))
+    return GroupDetector("contact_rings", either, _RING_MEASURES, min_surnames)(contacts)
 
 
 def facility_keyword_match(keywords: Iterable[str] = FACILITY_KEYWORDS) -> RowDetector:
     """Home addresses that contain one of the ``keywords``, in any letter case."""
-    wanted = F.lit(sorted({keyword.upper() for keyword in keywords})).cast("array<string>")
-    found = F.filter(wanted, lambda keyword: F.contains(F.upper("addr1"), keyword))
+    named = {word: F.upper("addr1").contains(word) for word in sorted({keyword.upper() for keyword in keywords})}
+    found = labels_where(named)
     return RowDetector(
         "facility_keyword_match",
-        F.size(found) > 0,
+        reduce(operator.or_, named.values(), F.lit(False)),
         columns=["case_id", "patient_id", "addr1", found.alias("keywords")],
         evidence={"address": "addr1", "keywords": found},
     )

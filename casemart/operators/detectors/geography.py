@@ -48,11 +48,11 @@ def ship_to_clusters(min_patients: Threshold = 5) -> GroupDetector:
 def ship_to_mismatch() -> RowDetector:
     """A drug shipped somewhere other than the patient's home. Blank addresses prove nothing."""
     home, destination = normalize_address("addr1"), normalize_address(SHIP_TO)
-    # Most rows repeat the address letter for letter, and that test spares them the normalizing.
-    differs = (F.col("addr1") != F.col(SHIP_TO)) & (home != destination)
+    elsewhere = (home != destination) & (home != "") & (destination != "")
     return RowDetector(
         "ship_to_mismatch",
-        differs & (home != "") & (destination != ""),
+        # Most rows repeat the address letter for letter, and that test spares them the normalizing.
+        F.when(F.col("addr1") != F.col(SHIP_TO), elsewhere),
         columns=["case_id", "patient_id", "addr1", SHIP_TO],
         evidence={"address": "addr1", "ship_to": SHIP_TO},
     )

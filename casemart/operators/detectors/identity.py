@@ -62,8 +62,8 @@ def corroborated_identities(active: DataFrame, max_distance: Threshold = 2) -> D
 def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     """One row per pair of look-alike rows, the lower patient id first, and whether phone and email match.
 
-    Patients are paired before their rows are, so the work follows the size of the result: the many rows of
-    one patient are never compared with each other.
+    A row meets the matching patients before it meets their rows, so the work follows the size of the result:
+    the many rows of one patient are never compared with each other.
     """
     links = broadcast_if_small(lookalike_names(active, max_distance).drop("hub", "matched_hub"))
     contacts = [normalize_phone("phone_preferred").alias("phone"), normalize_email("email_addr").alias("email")]
@@ -72,13 +72,10 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     rows = materialize(linked.withColumn("row_no", F.monotonically_increasing_id()))
     matched = rows.toDF(*[name if name == "dob" else f"matched_{name}" for name in rows.columns])
 
-    patient, matched_patient = [*_NAME, "patient_id"], ["dob", "matched_lname", "matched_patient_id"]
-    patient_pairs = salted_join(
-        lookup_join(rows.select(*patient).distinct(), links, _NAME),
-        matched.select(*matched_patient).distinct(),
-        ["dob", "matched_lname"],
-    ).where("patient_id < matched_patient_id")
-    return salted_join(salted_join(patient_pairs, rows, patient), matched, matched_patient).selectExpr(
+    matched_name = ["dob", "matched_lname"]
+    matched_patient = [*matched_name, "matched_patient_id"]
+    met = salted_join(matched.select(*matched_patient).distinct(), lookup_join(rows, links, _NAME), matched_name)
+    return salted_join(met.where("patient_id < matched_patient_id"), matched, matched_patient).selectExpr(
         "case_id",
         "matched_case_id",
         *_NAME,
@@ -178,7 +175,7 @@ def _named_rows(active: DataFrame, *extra: Column | str) -> DataFrame:
 def _name_links(named: DataFrame, block: list[str], max_distance: Threshold) -> DataFrame:
     """``lookalike_names`` among the rows that agree in the ``block`` columns."""
     patients = [F.min("patient_id").alias("hub"), F.expr("min(patient_id) < max(patient_id) AS shared")]
-    names = materialize(named.groupBy(*block, "lname").agg(*patients))
+    names = materialize(named.groupBy("lname", *block).agg(*patients))
     spellings = names.withColumn("sound", F.soundex("lname")).withColumnRenamed("lname", "text")
     different = (
         close_spelling_pairs(spellings, [*block, "sound"], max(math.floor(max_distance), 0))

@@ -4,6 +4,7 @@ Detectors are independent in meaning, but not in cost. All row detectors share o
 detectors share one aggregation and one join back to the cases. Evidence is JSON that names its detector.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from casemart.operators.detectors.base import (
     identifier_values,
 )
 from casemart.operators.skew import lookup_join
+from casemart.schemas import DOUBLE, TEXT, schema
 from casemart.session import run_together
 from casemart.sources.scratch import materialize
 
@@ -30,6 +32,7 @@ RowRules = Sequence[tuple[str, RowDetector]]
 GroupRules = Sequence[tuple[str, GroupDetector]]
 
 _HIT_COLUMNS = [*Identifier.VALUE_FIELDS, "rule_id", "detector", "measure", "size"]
+_LIMIT = schema(identifier=TEXT, rule_id=TEXT, detector=TEXT, measure=TEXT, at_least=DOUBLE)
 
 
 class GroupSearch(NamedTuple):
@@ -61,12 +64,12 @@ def group_findings(active: DataFrame, rules: GroupRules, searches: Sequence[Grou
     Groups are found first and the rows then look theirs up, so no group is ever gathered in one place.
     """
     finders = [partial(_counted_hits, active, rules), *[partial(_searched_hits, active, each) for each in searches]]
-    hits = broadcast_if_small(reduce(DataFrame.union, run_together(active.sparkSession, *finders)))
+    found = reduce(DataFrame.union, run_together(active.sparkSession, *finders))
+    evidence = "to_json(struct(detector, key, nullif(subkey, '') AS subkey, measure, size)) AS evidence"
+    hits = broadcast_if_small(found.selectExpr(*Identifier.VALUE_FIELDS, "rule_id", evidence, "size AS group_size"))
     identifiers = [detector.identifier for _, detector in rules] + [search.identifier for search in searches]
     values = identifier_values(active.where("case_id IS NOT NULL"), identifiers, "case_id")
-    evidence = "to_json(struct(detector, key, nullif(subkey, '') AS subkey, measure, size)) AS evidence"
-    members = lookup_join(values, hits, Identifier.VALUE_FIELDS)
-    return members.selectExpr("case_id", "rule_id", evidence, "size AS group_size")
+    return lookup_join(values, hits, Identifier.VALUE_FIELDS).drop(*Identifier.VALUE_FIELDS)
 
 
 def case_findings(rule_id: str, detector: str, hits: DataFrame) -> DataFrame:
@@ -82,31 +85,23 @@ def as_json(fields: Mapping[str, Column | str]) -> Column:
 
 
 def _counted_hits(active: DataFrame, rules: GroupRules) -> DataFrame:
-    """The hits of all ``rules``, from a single distinct count per rule and identifier value."""
-    observed = [
-        F.struct(
-            F.lit(number).alias("number"),
-            detector.identifier.value().alias("value"),
-            counted_value(detector.measures[0]).alias("counted"),
-        )
-        for number, (_, detector) in enumerate(rules)
-    ]
-    limits = [
-        {"rule_id": rule_id, "detector": each.name, "measure": each.measures[0], "at_least": float(each.at_least)}
-        for rule_id, each in rules
-    ]
-    by_number = constant(limits, "array<struct<rule_id:string,detector:string,measure:string,at_least:double>>")
-    return materialize(
-        fan_out(active, observed)
-        .select("number", "value.*", "counted")
-        .where("identifier IS NOT NULL")
-        .groupBy("number", *Identifier.VALUE_FIELDS)
+    """The hits of all ``rules`` from one aggregation. Detectors that count the same thing share their count."""
+    observed, limits = {}, defaultdict(list)
+    for rule_id, detector in rules:
+        identifier, measure = detector.identifier, detector.measures[0]
+        count = identifier.name, str(identifier.present), measure
+        fields = [F.lit(len(observed)).alias("number"), identifier.value().alias("value")]
+        observed.setdefault(count, F.struct(*fields, counted_value(measure).alias("counted")))
+        limits[count].append((identifier.name, rule_id, detector.name, measure, float(detector.at_least)))
+    by_number = [[dict(zip(_LIMIT.names, limit, strict=True)) for limit in shared] for shared in limits.values()]
+    sizes = (
+        fan_out(active, list(observed.values()))
+        .where("value.identifier IS NOT NULL")
+        .groupBy("value.key", "value.subkey", "number")
         .agg(F.count_distinct("counted").alias("size"))
-        .withColumn("rule", F.get(by_number, "number"))
-        .select("*", "rule.*")
-        .where("size >= at_least")
-        .select(*_HIT_COLUMNS)
     )
+    judged = sizes.select("*", F.inline(F.get(constant(by_number, f"array<array<{_LIMIT.simpleString()}>>"), "number")))
+    return materialize(judged.where("size >= at_least").select(*_HIT_COLUMNS))
 
 
 def _searched_hits(active: DataFrame, search: GroupSearch) -> DataFrame:

@@ -20,7 +20,7 @@ from casemart.operators.findings import (
     row_findings,
 )
 from casemart.operators.rules import RuleSetting, Settings
-from casemart.session import run_together
+from casemart.session import COMPILABLE_STAGES, run_together, session_settings
 from casemart.sources.scratch import materialize
 
 TUNABLE_ROW_RULES = {
@@ -98,8 +98,10 @@ def detect_all(active: DataFrame, zip_states: DataFrame, settings: Settings, sco
         ]
         return materialize(reduce(DataFrame.union, [case_findings(*each) for each in hits]))
 
+    with session_settings(active.sparkSession, COMPILABLE_STAGES):
+        findings = run_together(active.sparkSession, by_group, by_row, by_context)
     fired = (
-        reduce(DataFrame.unionByName, run_together(active.sparkSession, by_group, by_row, by_context))
+        reduce(DataFrame.unionByName, findings)
         .where("case_id IS NOT NULL")
         .groupBy("case_id", "rule_id")
         .agg(F.min("evidence").alias("evidence"))

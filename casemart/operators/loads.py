@@ -54,7 +54,7 @@ def load_changes(staged: DataFrame) -> DataFrame:
     versions = (
         staged.where("case_id IS NOT NULL")
         .join(loads, LOAD_KEY)
-        .groupBy("vendor", *STAGING.names)
+        .groupBy(*STAGING.names, "vendor")
         .agg(F.collect_set("load_no").alias("seen"))
     )
     compared = versions.selectExpr(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import labels_where
 from casemart.operators.loads import LOAD_KEY, number_loads
 
 
@@ -49,11 +50,9 @@ def apply_qc_rules(staged: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     """Every row with ``broken_rules``, in the order of ``rules``, and ``qc_passed``: ``Y`` if there are none."""
     if len({rule.number for rule in rules}) != len(rules) or not rules:
         raise ValueError("give at least one quality rule, and a different number to each")
-    nothing = F.array().cast("array<string>")
-    broken = [F.when(F.expr(rule.violation), F.array(F.lit(rule.number))).otherwise(nothing) for rule in rules]
-    return staged.withColumn("broken_rules", F.concat(*broken)).withColumn(
-        "qc_passed", F.expr("if(size(broken_rules) = 0, 'Y', 'N')")
-    )
+    broken = labels_where({rule.number: F.expr(rule.violation) for rule in rules})
+    verdict = F.when(F.size("broken_rules") == 0, "Y").otherwise("N")
+    return staged.withColumn("broken_rules", broken).withColumn("qc_passed", verdict)
 
 
 def split_by_result(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,10 +109,10 @@ def qc_new_exceptions(detail: DataFrame, loads: DataFrame) -> DataFrame:
     failing = (
         detail.where("case_id IS NOT NULL")
         .join(loads, LOAD_KEY)
-        .groupBy(*LOAD_KEY, "load_no", "case_id")
+        .groupBy("case_id", *LOAD_KEY, "load_no")
         .agg(F.sort_array(F.collect_set("qc_rule_no")).alias("broken_rules"))
     )
-    last_failed = F.lag("load_no").over(Window.partitionBy("vendor", "case_id").orderBy("load_no"))
+    last_failed = F.lag("load_no").over(Window.partitionBy("case_id", "vendor").orderBy("load_no"))
     return (
         failing.withColumn("last_failed", last_failed)
         .where("last_failed IS DISTINCT FROM load_no - 1")
@@ -134,7 +133,7 @@ def qc_remediation(checked: DataFrame, rules: Rules) -> DataFrame:
         .groupBy("vendor", "case_id", "load_no")
         .agg(F.create_map(*[part for verdict in verdicts for part in verdict]).alias("breaks"))
     )
-    in_order = Window.partitionBy("vendor", "case_id").orderBy("load_no")
+    in_order = Window.partitionBy("case_id", "vendor").orderBy("load_no")
     following = F.col("load_no") + 1
     followed = cases.select(
         "vendor",

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators.bounded import local_frame
+
 _MAX_SALTED_KEYS = 10_000
 _COPIES_PER_TASK = 100_000
 
@@ -41,7 +43,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_ro
     """
     keys = list(keys)
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    largest = F.broadcast(sizes.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(_MAX_SALTED_KEYS))
+    salted = sizes.where("_slices > 1").orderBy(F.desc("_slices"), *keys).take(_MAX_SALTED_KEYS)
+    if not salted:
+        return left.join(right.hint("merge"), keys)
+    largest = F.broadcast(local_frame(right.sparkSession, salted, sizes.schema))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = right.join(largest, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
     repeated = left.join(largest, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

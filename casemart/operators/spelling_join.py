@@ -3,15 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.similarity import deletion_variants
+from casemart.functions.similarity import deletion_variants, shifted_segments
 from casemart.operators.skew import with_block_size
 
 # These sizes choose between equally exact ways to bucket a block; they never change a result.
 _CROWDED = 64
 _MAX_VARIANTS = 1_000
+_MAX_SELECTIVE_DISTANCE = 6
 
 
 def close_spelling_pairs(
@@ -23,16 +24,9 @@ def close_spelling_pairs(
     once, and the second row's other columns as ``matched_text`` and so on.
 
     A block of at most ``crowded`` texts is one bucket. A larger one is split by deletion variants (Bocek et
-    al., 2007), with one more bucket for the texts that are too long for those.
+    al., 2007), and by segments where texts are too long for those.
     """
-    longest = max(n for n in range(256) if _variant_count(n, max_distance) <= _MAX_VARIANTS)
-    length, split = F.length("text"), F.col("block_size") > crowded
-    variants = F.transform(deletion_variants(F.col("text"), max_distance), lambda variant: F.xxhash64(variant))
-    nothing = F.array().cast("array<bigint>")
-    buckets = F.concat(
-        F.when(split & (length <= longest), variants).otherwise(nothing),
-        F.when(~split | (length > longest - max_distance), F.array(F.lit(0))).otherwise(nothing),
-    )
+    buckets = F.when(F.col("block_size") > crowded, _signatures(F.col("text"), max_distance)).otherwise(F.lit([0]))
     bucketed = with_block_size(texts, block).select(*texts.columns, F.explode(buckets).alias("bucket"))
     matched = bucketed.withColumnsRenamed({name: f"matched_{name}" for name in texts.columns if name not in block})
     return (
@@ -46,5 +40,20 @@ def close_spelling_pairs(
     )
 
 
+def _signatures(text: Column, max_distance: int) -> Column:
+    """Hashes of which any two close texts share one. A distance that spans whole names rules nothing out."""
+    if max_distance > _MAX_SELECTIVE_DISTANCE:
+        return F.lit([0])
+
+    def hashed_if(condition: Column, pieces: Column) -> Column:
+        return F.when(condition, F.transform(pieces, lambda piece: F.xxhash64(piece))).otherwise(F.array())
+
+    longest = max(n for n in range(256) if _variant_count(n, max_distance) <= _MAX_VARIANTS)
+    return F.concat(
+        hashed_if(F.length(text) <= longest, deletion_variants(text, max_distance)),
+        hashed_if(F.length(text) > longest - max_distance, shifted_segments(text, max_distance)),
+    )
+
+
 def _variant_count(length: int, deletions: int) -> int:
     return sum(math.comb(length, deleted) for deleted in range(min(length, deletions) + 1))

@@ -12,9 +12,10 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.literals import constant
 from casemart.functions.similarity import trigrams
 from casemart.operators.skew import spread, with_block_size
 from casemart.sources.scratch import materialize
@@ -22,7 +23,7 @@ from casemart.sources.scratch import materialize
 # These sizes choose between equally exact signatures; they never change an exact result.
 _CROWDED = 20_000
 _SHORT = 64
-_RANKED_TRIGRAMS = 100_000
+_COUNTERS = 1 << 16
 
 _HASHES_PER_BAND = 6
 
@@ -41,10 +42,10 @@ def trigram_similar_pairs(
     if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
         raise ValueError("the threshold must lie in (0, 1] and the miss rate in [0, 1)")
     distinct = texts.where("text <> ''").select(*block, "text").distinct()
-    hashed_if_long = F.when(F.length("text") > _SHORT, F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
+    hashes = F.transform(trigrams("text"), lambda trigram: F.xxhash64(trigram))
     items = materialize(
         spread(with_block_size(distinct, block), "text").withColumns(
-            {"id": F.monotonically_increasing_id(), "hashes": hashed_if_long}
+            {"id": F.monotonically_increasing_id(), "hashes": hashes}
         )
     )
     candidates = _candidates(_ranked(items, block, crowded), Fraction(threshold).limit_denominator(), miss_rate)
@@ -54,24 +55,29 @@ def trigram_similar_pairs(
 def _ranked(items: DataFrame, block: Sequence[str], crowded: int) -> DataFrame:
     """Per text, its ``size`` trigrams as ``tokens`` from rarest to commonest, and a 128-bit parity map of them.
 
-    Any order that all texts share is correct, so only the commonest trigrams are ranked and broadcast.
+    Any order that all texts share is correct. So trigrams are tallied in a fixed number of counters, which fit
+    in the plan however large the alphabet is, and each text sorts its own without a join or a shuffle.
     """
-    grams = items.select(
-        "id",
-        F.xxhash64(*block, F.lit(0)).alias("block"),
-        (F.col("block_size") > crowded).alias("crowded"),
-        F.explode(trigrams("text")).alias("trigram"),
-    ).withColumn("gram", F.xxhash64("trigram"))
-    commonest = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(_RANKED_TRIGRAMS)
-    token = "shiftleft(bigint(1000 * ln(coalesce(count, 1))), 40) | shiftrightunsigned(gram, 24)"
+
+    def counter(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(_COUNTERS)).cast("int")
+
+    def token(hashed: Column) -> Column:
+        return F.shiftleft(F.get(commonness, counter(hashed)), 40).bitwiseOR(F.shiftrightunsigned(hashed, 24))
+
+    occurrences = items.select(F.explode("hashes").alias("hashed"))
+    tallies = dict(occurrences.groupBy(counter(F.col("hashed"))).count().collect())
+    commonness = constant([int(100 * math.log(tallies.get(n, 1))) for n in range(_COUNTERS)], "array<bigint>")
+    parity = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({} & 1, int(shiftright(h, 1) & 63)))"
     return materialize(
-        grams.join(F.broadcast(commonest), "gram", "left")
-        .groupBy("id", "block", "crowded")
-        .agg(
-            F.expr(f"sort_array(collect_list({token})) AS tokens"),
-            F.expr("int(count(*)) AS size"),
-            F.expr("bit_xor(shiftleft(gram & 1, int(shiftright(gram, 1) & 63))) AS low"),
-            F.expr("bit_xor(shiftleft(~gram & 1, int(shiftright(gram, 1) & 63))) AS high"),
+        items.select(
+            "id",
+            F.xxhash64(*block, F.lit(0)).alias("block"),
+            (F.col("block_size") > crowded).alias("crowded"),
+            F.sort_array(F.transform("hashes", token)).alias("tokens"),
+            F.size("hashes").alias("size"),
+            F.expr(parity.format("h")).alias("low"),
+            F.expr(parity.format("~h")).alias("high"),
         )
     )
 
@@ -131,6 +137,7 @@ def _minhash_bands(ranked: DataFrame, threshold: Fraction, miss_rate: float) ->
 
 def _verified(candidates: DataFrame, items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Long texts fill the parity maps, so their stored hashes rule most of their candidates out instead."""
+    items = items.withColumn("hashes", F.when(F.length("text") > _SHORT, F.col("hashes")))
     matched = items.toDF(*[f"matched_{name}" for name in items.columns])
     plausible = [
         *[f"{name} <=> matched_{name}" for name in block],

@@ -8,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM only interprets methods above this size. Spark then generates a stage's operators one by one instead.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # No result depends on these settings, so the library works on a session made elsewhere too.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +23,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **COMPILABLE_STAGES,
 }
 
 

@@ -80,7 +80,7 @@ def test_minhash_for_long_texts_finds_nearly_all_pairs_and_only_true_ones(spark)
     assert found.total() >= 0.99 * len(expected)
 
 
-@pytest.mark.parametrize(("max_distance", "crowded"), [(0, 0), (1, 0), (2, 0), (3, 0), (2, 10_000)])
+@pytest.mark.parametrize(("max_distance", "crowded"), [(0, 0), (1, 0), (2, 0), (3, 0), (5, 0), (40, 0), (2, 10_000)])
 def test_spelling_join_misses_no_pair_even_among_long_names(spark, max_distance, crowded):
     rows = families([0, 1, 2, 3, 5, 8, 17, 18, 19, 20, 42, 43, 44, 45, 46, 60], "ABÉ", lambda _: 3)
     close_in_length = [pair for pair in pairs_in_blocks(rows) if abs(len(pair[1]) - len(pair[2])) <= max_distance]
