@@ -111,6 +111,12 @@ def train(store: TableStore, data: str, kind: str, test_from: date | None) -> No
     print(json.dumps(store.snapshot().notes.get(f"model_{kind}")))
 
 
+def predict(store: TableStore, data: str, kind: str) -> None:
+    """Score the current cases with the last saved model and the last refreshed flags."""
+    scores = tuning.predict_risk(store, read_table(store.spark, data, "case_extract"), kind)
+    scores.orderBy("probability", ascending=False).show()
+
+
 def stream(store: TableStore, stream_name: str, data: str, every: str | None) -> None:
     """Keep a stored table current as files are added to an input table."""
     table, track = STREAMS[stream_name]
@@ -193,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         "version": {"type": int, "help": "read as of this commit (default: the latest)"},
     }
     jobs = [open_mart, load_inbox, watch, load_staged, export_report, upsert_calls]
-    jobs += [refresh_flags, score, calibrate, train, stream, query, sql, show, unused_folders]
+    jobs += [refresh_flags, score, calibrate, train, predict, stream, query, sql, show, unused_folders]
 
     parser = argparse.ArgumentParser(prog="casemart", description="Case analytics for a patient assistance program.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.bounded import collect_small, local_frame
 from casemart.operators.rules import DEFAULT_POINTS, Settings
-from casemart.operators.scoring import tier_of
+from casemart.operators.scoring import AUDITED_TIERS, tier_of
 from casemart.schemas import DOUBLE, INT, LONG, TEXT, schema
 
 CANDIDATE_GAPS = (0, 25, 50, 75, 100, 150)
@@ -38,6 +38,29 @@ def rule_precision(flags: DataFrame, outcomes: DataFrame) -> DataFrame:
     return _with_precision(counts)
 
 
+def rule_contribution(flags: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per rule, its cases in the audit queue, the ``decisive_cases`` that only its points put there, and the
+    verdicts on those: the work saved and the fraud missed if the rule were retired.
+
+    Flags are summed by rule first, so a case's window holds no more rows than there are rules.
+    """
+    shares = flags.where("case_id IS NOT NULL").groupBy("case_id", "rule_id").agg(F.sum("points").alias("share"))
+    score = F.sum("share").over(Window.partitionBy("case_id"))
+    audited = tier_of("score").isin(AUDITED_TIERS)
+    decisive = audited & ~tier_of("without").isin(AUDITED_TIERS)
+    return (
+        shares.withColumns({"score": score, "without": score - F.col("share")})
+        .join(case_labels(outcomes), "case_id", "left")
+        .groupBy("rule_id")
+        .agg(
+            F.count_if(audited).alias("audited_cases"),
+            F.count_if(decisive).alias("decisive_cases"),
+            F.count_if(decisive & F.col("label")).alias("decisive_confirmed"),
+            F.count_if(decisive & ~F.col("label")).alias("decisive_cleared"),
+        )
+    )
+
+
 def reweight_rules(settings: Settings, precision: DataFrame) -> DataFrame:
     """New points for each configured rule: the old ones scaled by its precision over that of all rules.
 

@@ -1,6 +1,6 @@
 """Daily call-centre reports, which vendors restate and resend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.schemas import VENDOR_CALLS
@@ -21,3 +21,38 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     """
     newest = F.max_by(F.struct(*VENDOR_CALLS.names), F.struct("load_time", "id"))
     return reports.groupBy(*CALL_KEY).agg(newest.alias("report")).select("report.*")
+
+
+def monthly_call_performance(calls: DataFrame) -> DataFrame:
+    """Each call centre's volumes and service levels by month, from ``latest_reports``.
+
+    Daily averages are weighted by the day's inbound calls, so that a quiet day counts for less than a busy one.
+    """
+    return calls.groupBy("vendor", F.trunc("call_date", "month").alias("month_start")).agg(
+        F.count("*").alias("days_reported"),
+        *[F.sum(volume).alias(volume) for volume in ("inbound_calls", "outbound_calls")],
+        *[_per_inbound_call(average) for average in ("asa_time", "abandonment_rate_pct", "avg_handle_talk_time")],
+        F.max("max_hold_time").alias("max_hold_time"),
+    )
+
+
+def call_report_gaps(calls: DataFrame) -> DataFrame:
+    """The runs of days, between a call centre's first report and its last, for which it sent none.
+
+    Only a centre's distinct days are put in order, and the calendar bounds those.
+    """
+    previous = F.lag("call_date").over(Window.partitionBy("vendor").orderBy("call_date"))
+    days = calls.select(*CALL_KEY).distinct()
+    between = days.select(
+        "vendor",
+        F.date_add(previous, 1).alias("gap_start"),
+        F.date_sub("call_date", 1).alias("gap_end"),
+        (F.datediff("call_date", previous) - 1).alias("missing_days"),
+    )
+    return between.where("missing_days > 0")
+
+
+def _per_inbound_call(average: str) -> Column:
+    """The weighted mean, to four places, over the days that give both the ``average`` and their calls."""
+    calls = F.when(F.isnotnull(average), F.col("inbound_calls"))
+    return F.round(F.try_divide(F.sum(F.col(average) * calls), F.sum(calls)), 4).alias(average)

@@ -45,6 +45,26 @@ def with_percent_rank(groups: DataFrame, count: str, rank: str) -> DataFrame:
     return groups.join(F.broadcast(ranks), count)
 
 
+def prescriber_velocity(active: DataFrame, days: int = 30, min_cases: Threshold = 10) -> DataFrame:
+    """Prescribers with at least ``min_cases`` new cases within some ``days``, and the first such peak's last day.
+
+    A short burst hides in the totals of ``prescriber_outliers``. A case counts on the day it was first received.
+    Cases are summed by day before the window sees them, so the calendar bounds a prescriber's partition.
+    """
+    received = active.dropna(subset=["md_npi", "case_id", "file_receipt_date_time"])
+    first_days = received.groupBy("md_npi", "case_id").agg(F.min(F.to_date("file_receipt_date_time")).alias("day"))
+    recent = Window.partitionBy("md_npi").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    first_peak = F.min_by("day", F.struct(-F.col("recent"), "day"))
+    return (
+        first_days.groupBy("md_npi", "day")
+        .count()
+        .withColumn("recent", F.sum("count").over(recent))
+        .groupBy("md_npi")
+        .agg(F.max("recent").alias("peak_cases"), first_peak.alias("peak_end"), F.sum("count").alias("cases"))
+        .where(F.col("peak_cases") >= F.lit(min_cases))
+    )
+
+
 def office_contact_reuse(min_prescribers: Threshold = 5) -> GroupDetector:
     """Office contacts who front for many prescribers, a sign of a broker or a fake practice."""
     measures = ["distinct_prescribers", "cases"]

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions import bitsets
 from casemart.operators.bounded import local_frame
 from casemart.operators.loads import LOAD_KEY, Load
 from casemart.operators.skew import lookup_join, repeat_rows
@@ -18,7 +19,7 @@ from casemart.sources.scratch import materialize
 
 FACT_COLUMNS = CASE_FACT.names
 
-# A backlog numbers its loads by the bits of a bigint; bit 0 stands for the state before them.
+# A backlog's loads are its steps 1, 2 and so on, which must fit a bit set. Step 0 is the state before them.
 MAX_BACKLOG = 60
 
 
@@ -83,7 +84,7 @@ class Backlog:
         return [found.get(step, (0, 0)) for step in range(1, len(self._loads) + 1)]
 
     def _versions(self, fact: DataFrame, checked: DataFrame) -> DataFrame:
-        """Each distinct row with its ``copies`` at every step, and the mask of its vendor's ``own`` steps."""
+        """Each distinct row with its ``copies`` at every step, and the set of its vendor's ``own`` steps."""
         numbered = [(*load, step) for step, load in enumerate(self._loads, start=1)]
         steps = F.broadcast(local_frame(fact.sparkSession, numbered, schema(LOAD, step=INT)))
         rows = merge_fact(checked.join(steps, LOAD_KEY), "step").unionByName(fact.withColumn("step", F.lit(0)))
@@ -100,32 +101,63 @@ class Backlog:
 
 
 def _case_timelines(versions: DataFrame, history: DataFrame) -> DataFrame:
-    """Per case, the masks of the steps that ``deliver`` it and of the steps that find it ``in_history``."""
-    steps = versions.selectExpr("case_id", "own", "copies", "posexplode(copies) AS (step, held)").selectExpr(
-        "case_id",
-        "if(held > 0, shiftleft(1L, step), 0L) AS deliver",
-        "if(held < array_max(slice(copies, 1, step)), shiftleft(1L, step) & own, 0L) AS shrink",
+    """Per case, the sets of the steps that ``deliver`` it and of the steps that find it ``in_history``."""
+    step, held = F.col("step"), F.col("held")
+    held_before = F.array_max(F.slice("copies", 1, step))
+    steps = (
+        _by_step(versions)
+        .where(bitsets.has(F.col("own"), step))
+        .select(
+            "case_id",
+            F.when(held > 0, bitsets.only(step)).otherwise(0).alias("deliver"),
+            F.when(held < held_before, bitsets.only(step)).otherwise(0).alias("shrink"),
+        )
     )
-    archived_before = history.selectExpr("case_id", "1L AS deliver", "1L AS shrink")
+    step_zero = bitsets.only(F.lit(0))
+    archived_before = history.select("case_id", step_zero.alias("deliver"), step_zero.alias("shrink"))
+    archiving = F.bit_or("deliver").bitwiseAND(F.bit_or("shrink"))
     return (
         steps.unionByName(archived_before)
         .groupBy("case_id")
-        .agg(F.bit_or("deliver").alias("deliver"), F.expr("bit_or(deliver) & bit_or(shrink) AS archive"))
-        # x ^ -x has the bits above the lowest bit of x, and none if x is 0.
-        .selectExpr("case_id", "deliver", "archive ^ -archive AS in_history")
+        .agg(F.bit_or("deliver").alias("deliver"), bitsets.above_lowest(archiving).alias("in_history"))
     )
 
 
 def _stays(versions_with_timelines: DataFrame) -> DataFrame:
     """Per distinct row and step that brings it: the copies ``held``, the step that takes them out of the
     fact, ``left_at``, and how many of them are ``archived`` because that step does not bring them again."""
-    later = "own & -shiftleft(2L, step)"
+    later_own = F.col("own").bitwiseAND(bitsets.above_lowest(bitsets.only(F.col("step"))))
+    ending = later_own.bitwiseAND(F.col("deliver").bitwiseOR(F.col("in_history")))
+    not_brought_again = F.greatest(F.col("held") - F.get("copies", "left_at"), F.lit(0))
     return (
-        versions_with_timelines.selectExpr("*", "posexplode(copies) AS (step, held)")
+        _by_step(versions_with_timelines)
         .where("held > 0")
-        .selectExpr("*", f"if(case_id IS NULL, 0L, {later} & (deliver | in_history)) AS ending")
-        .selectExpr("*", "if(ending = 0, NULL, bit_count((ending & -ending) - 1)) AS left_at")
-        .selectExpr(*FACT_COLUMNS, "step", "held", "left_at", "greatest(held - get(copies, left_at), 0) AS archived")
+        .withColumn("left_at", F.when(F.isnotnull("case_id"), bitsets.lowest(ending)))
+        .select(*FACT_COLUMNS, "step", "held", "left_at", not_brought_again.alias("archived"))
+    )
+
+
+def _by_step(versions: DataFrame) -> DataFrame:
+    return versions.select("*", F.posexplode("copies").alias("step", "held"))
+
+
+def case_custody(staged: DataFrame, fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Per vendor and case of ``staged``: when it came first and last, and its rows delivered and now stored.
+
+    This is the record-level evidence behind the totals of ``completeness_audit``.
+    """
+    stored = ("case_id", "external_source", "NULL")
+    sightings = (
+        staged.selectExpr("case_id", "vendor", "load_date", "'delivered' AS place")
+        .union(fact.selectExpr(*stored, "'fact'"))
+        .union(history.selectExpr(*stored, "'history'"))
+    )
+    rows = [F.count_if(F.col("place") == place).alias(f"{place}_rows") for place in ("delivered", "fact", "history")]
+    return (
+        sightings.where("case_id IS NOT NULL")
+        .groupBy("vendor", "case_id")
+        .agg(F.min("load_date").alias("first_load_date"), F.max("load_date").alias("last_load_date"), *rows)
+        .where("delivered_rows > 0")
     )
 
 

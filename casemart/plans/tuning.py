@@ -1,6 +1,7 @@
 """Learning from investigators' verdicts: new rule weights, and fitted models.
 
-Tables: ``rule_config``, with every config so far, and ``model_scores_<kind>``. Models lie under ``models/``.
+Tables: ``rule_config``, with every config so far; ``model_scores_<kind>`` of the closed cases; and
+``predictions_<kind>`` of the current ones. Models lie under ``models/``.
 """
 
 import uuid
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators import models
 from casemart.operators.calibration import reweight_rules, rule_precision
+from casemart.operators.detectors.base import active_cases
 from casemart.operators.rules import ACTIVE_CONFIG, read_settings
 from casemart.schemas import RULE_CONFIG
 from casemart.sources.scratch import materialize
@@ -73,3 +75,13 @@ def load_risk_model(store: TableStore, kind: str) -> PipelineModel | None:
     """The last saved model of a kind, if there is one."""
     note = store.snapshot().notes.get(f"model_{kind}")
     return PipelineModel.load(store.folder.path(note["folder"])) if note else None
+
+
+def predict_risk(store: TableStore, cases: DataFrame, kind: str) -> DataFrame:
+    """Store and return every active case's probability of fraud, from the store's flags and its saved model."""
+    model = load_risk_model(store, kind)
+    if model is None:
+        raise ValueError(f"no {kind} model has been trained in {store.folder.root}")
+    with store.change() as change:
+        scores = models.score_cases(active_cases(cases), change.read("case_flags"), model)
+        return change.replace(f"predictions_{kind}", scores)

@@ -149,6 +149,11 @@ def prescriber_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prescribers.prescriber_outliers(_active(spark, data_dir))
 
 
+def prescriber_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers with ten or more new cases within thirty days."""
+    return prescribers.prescriber_velocity(_active(spark, data_dir))
+
+
 def approx_prescriber_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All prescribers, screened for unusual volume from estimated counts."""
     return sketches.screen_prescribers(_active(spark, data_dir))

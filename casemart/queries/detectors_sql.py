@@ -166,6 +166,17 @@ PRESCRIBER_STATE_SPREAD = _DEFAULT["prescriber_state_spread"]
 SHIP_TO_CLUSTERS = _DEFAULT["ship_to_clusters"]
 RAPID_SHIP = _DEFAULT["rapid_ship"]
 
+PRESCRIBER_VELOCITY = f"""
+    WITH received AS (
+        SELECT md_npi, case_id, min(file_receipt_date_time)::DATE AS day FROM ({ACTIVE_CASES})
+        WHERE case_id IS NOT NULL AND file_receipt_date_time IS NOT NULL GROUP BY ALL),
+    periods AS (
+        SELECT md_npi, count(*) FILTER (day BETWEEN peak_end - 29 AND peak_end) AS peak_cases, peak_end,
+            count(*) AS cases
+        FROM (SELECT DISTINCT md_npi, day AS peak_end FROM received) JOIN received USING (md_npi) GROUP BY ALL)
+    FROM periods WHERE peak_cases >= 10
+    QUALIFY 1 = row_number() OVER (PARTITION BY md_npi ORDER BY peak_cases DESC, peak_end)"""
+
 NORMALIZE_IDENTIFIERS = _rows(
     "case_id, patient_id, addr_norm AS addr1_norm, phone_norm, email_norm, fname_norm, lname_norm", "true"
 )

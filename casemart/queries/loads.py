@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators import fact, forecast, loads, quality
+from casemart.operators import calls, fact, forecast, loads, quality
 from casemart.operators.loads import LOAD_KEY
 from casemart.operators.quality import STANDARD_RULES
 from casemart.plans import call_reports, exception_report, fact_load
@@ -86,6 +86,12 @@ def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.completeness_audit(reduce(DataFrame.union, received), mart.read("case_fact"), mart.read("case_history"))
 
 
+def case_custody(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all staged loads, and trace each delivered case from its first load to where it is stored."""
+    mart = _loaded(spark, data_dir).snapshot()
+    return fact.case_custody(_staged(spark, data_dir), mart.read("case_fact"), mart.read("case_history"))
+
+
 def report_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all staged loads, and return the monthly actuals that they restate."""
     before = read_table(spark, data_dir, "case_fact")
@@ -107,6 +113,21 @@ def upsert_vendor_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_reports.upsert_vendor_calls(TableStore.temporary(spark), read_table(spark, data_dir, "vendor_calls"))
 
 
+def monthly_call_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call centre's monthly volumes and service levels, after restatements."""
+    return calls.monthly_call_performance(calls.latest_reports(_keyed_calls(spark, data_dir)))
+
+
+def call_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which a call centre still owes its report."""
+    return calls.call_report_gaps(_keyed_calls(spark, data_dir))
+
+
+def _keyed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    keyed, _ = calls.split_by_key(read_table(spark, data_dir, "vendor_calls"))
+    return keyed
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_cases")
 

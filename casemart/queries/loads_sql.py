@@ -130,6 +130,17 @@ COMPLETENESS_AUDIT = f"""{_WITH}, {MART},
     FROM received r LEFT JOIN found f ON r.case_id = f.case_id AND vendor IS NOT DISTINCT FROM external_source
     WHERE r.case_id IS NOT NULL GROUP BY vendor"""
 
+CASE_CUSTODY = f"""{_WITH}, {MART},
+    delivered AS (
+        SELECT vendor, case_id, min(load_date) AS first_load_date, max(load_date) AS last_load_date,
+            count(*) AS delivered_rows
+        FROM staged_cases WHERE case_id IS NOT NULL GROUP BY ALL),
+    kept AS (
+        SELECT external_source AS vendor, case_id, count(*) - count(archived_batch_id) AS fact_rows,
+            count(archived_batch_id) AS history_rows
+        FROM final GROUP BY ALL)
+    FROM delivered LEFT JOIN kept USING (vendor, case_id)"""
+
 REPORT_AFTER_LOADS = f"""{_WITH}, {MART}
     SELECT month_start, drug, vendor,
         ifnull(old.actual_application, 0) AS applications_before,
@@ -150,3 +161,25 @@ DIMENSION_MEMBERS = """
 UPSERT_VENDOR_CALLS = """
     FROM vendor_calls WHERE vendor IS NOT NULL AND call_date IS NOT NULL
     QUALIFY 1 = row_number() OVER (PARTITION BY vendor, call_date ORDER BY load_time DESC, id DESC)"""
+
+_PER_INBOUND_CALL = ", ".join(
+    f"round(sum({name} * inbound_calls) / nullif(sum(inbound_calls) FILTER ({name} NOTNULL), 0), 4) AS {name}"
+    for name in ("asa_time", "abandonment_rate_pct", "avg_handle_talk_time")
+)
+
+MONTHLY_CALL_PERFORMANCE = f"""
+    SELECT vendor, date_trunc('month', call_date)::DATE AS month_start, count(*) AS days_reported,
+        sum(inbound_calls)::BIGINT AS inbound_calls, sum(outbound_calls)::BIGINT AS outbound_calls,
+        {_PER_INBOUND_CALL}, max(max_hold_time) AS max_hold_time
+    FROM ({UPSERT_VENDOR_CALLS}) GROUP BY ALL"""
+
+CALL_REPORT_GAPS = f"""
+    WITH reported AS ({UPSERT_VENDOR_CALLS}),
+    due AS (
+        SELECT vendor, unnest(generate_series(min(call_date), max(call_date), INTERVAL 1 DAY))::DATE AS call_date
+        FROM reported GROUP BY vendor),
+    missing AS (
+        SELECT *, call_date - (row_number() OVER (PARTITION BY vendor ORDER BY call_date))::INT AS run
+        FROM due ANTI JOIN reported USING (vendor, call_date))
+    SELECT vendor, min(call_date) AS gap_start, max(call_date) AS gap_end, count(*)::INT AS missing_days
+    FROM missing GROUP BY vendor, run"""

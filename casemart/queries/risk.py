@@ -80,6 +80,11 @@ def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.rule_precision(*_past(spark, data_dir))
 
 
+def rule_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, the cases that would leave the audit queue without it, and the verdicts on them."""
+    return calibration.rule_contribution(*_past(spark, data_dir))
+
+
 def evidence_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income rule's precision at several candidate gaps."""
     return calibration.evidence_threshold_backtest(*_past(spark, data_dir))

@@ -126,6 +126,17 @@ FALSE_POSITIVE_RATE = f"""
 
 RULE_PRECISION = f"SELECT rule_id, {_PRECISION} FROM past_flags LEFT JOIN {_LABELS} USING (case_id) GROUP BY rule_id"
 
+RULE_CONTRIBUTION = f"""
+    WITH trials AS (
+        SELECT case_id, retired, sum(points) >= 40 AS audited,
+            audited AND sum(if(rule_id = retired, 0, points)) < 40 AS decisive
+        FROM (SELECT DISTINCT case_id, rule_id AS retired FROM past_flags) JOIN past_flags USING (case_id)
+        GROUP BY case_id, retired)
+    SELECT retired AS rule_id, count(*) FILTER (audited) AS audited_cases, count(*) FILTER (decisive) AS decisive_cases,
+        count(*) FILTER (decisive AND label) AS decisive_confirmed,
+        count(*) FILTER (decisive AND NOT label) AS decisive_cleared
+    FROM trials LEFT JOIN {_LABELS} USING (case_id) GROUP BY retired"""
+
 EVIDENCE_THRESHOLD_BACKTEST = f"""
     WITH gaps AS (
         SELECT case_id, try(json_extract(evidence, 'fpl_validated')::VARCHAR::DECIMAL(30,10)

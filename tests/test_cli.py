@@ -3,7 +3,7 @@ import json
 import pytest
 
 from casemart.cli import main
-from tests.support import column
+from tests.support import assert_matches_sql, column
 from tests.vendor_files import deliver, record
 
 
@@ -26,6 +26,17 @@ def test_a_cycle_can_run_under_a_calibrated_config_but_not_an_unknown_one(store,
     assert not store.read("audit_queue").isEmpty()
 
 
+def test_a_saved_model_scores_every_active_case_of_a_later_cycle(store, messy_dir):
+    folders = ["--store", store.folder.root, "--data", messy_dir]
+    with pytest.raises(ValueError, match="no logistic model"):
+        main(["predict", *folders])
+    for job in ("train", "refresh-flags", "predict"):
+        main([job, *folders])
+    active = "SELECT DISTINCT case_id FROM case_extract WHERE is_latest IS NOT FALSE AND case_id IS NOT NULL"
+    scored = store.read("predictions_logistic").where("probability BETWEEN 0 AND 1")
+    assert assert_matches_sql(scored.select("case_id"), active, messy_dir) > 0
+
+
 def test_a_query_runs_by_name(spark, messy_dir, tmp_path):
     main(["query", "fpl_bunching", "--data", messy_dir, "--save", str(tmp_path / "out")])
     assert column(spark.read.parquet(str(tmp_path / "out")), "cutoff") == [250, 400, 500]
