@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.bounded import local_frame
+from casemart.sources.scratch import materialize
 
 _MAX_SALTED_KEYS = 10_000
+_LEFT_SLICE_FACTOR = 100
 _COPIES_PER_TASK = 100_000
 
 
@@ -37,21 +38,34 @@ def with_block_size(rows: DataFrame, block: Sequence[str]) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
-    Such a join is heavy on output, not on input, so adaptive execution does not see the skew. The distinct
-    rows of ``right`` under its largest keys are dealt into slices of about ``slice_rows``, and ``left`` is
-    repeated per slice. All other keys are joined as one slice, so the result is that of a plain join.
+    Such a join is heavy on output, not on input, so adaptive execution does not see the skew. Each of the
+    largest keys gets a grid: the distinct rows of ``right`` are dealt across it in slices of about
+    ``slice_rows``, those of ``left`` down it in longer ones, and every cell is joined on its own. All other keys
+    have one cell, so the result is that of a plain join.
     """
     keys = list(keys)
-    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    salted = sizes.where("_slices > 1").orderBy(F.desc("_slices"), *keys).take(_MAX_SALTED_KEYS)
-    if not salted:
+
+    def slices(rows: DataFrame, length: int, axis: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / length).alias(axis))
+
+    across = slices(right, slice_rows, "_across")
+    if across.where("_across > 1").isEmpty():
         return left.join(right.hint("merge"), keys)
-    largest = F.broadcast(local_frame(right.sparkSession, salted, sizes.schema))
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = right.join(largest, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
-    repeated = left.join(largest, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    on = [*keys, "_slice"]
-    return spread(repeated.drop("_slices"), *on).join(dealt.drop("_slices").hint("merge"), on).drop("_slice")
+    cells = F.col("_down") * F.col("_across")
+    grids = slices(left, slice_rows * _LEFT_SLICE_FACTOR, "_down").join(across, keys).where(cells > 1)
+    largest = F.broadcast(materialize(grids.orderBy(cells.desc(), *keys).limit(_MAX_SALTED_KEYS)))
+
+    def placed(rows: DataFrame, dealt: str, repeated: str) -> DataFrame:
+        return (
+            rows.join(largest, keys, "left")
+            .fillna(1, [dealt, repeated])
+            .withColumn(dealt, F.pmod(F.xxhash64(*rows.columns), F.col(dealt)))
+            .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        )
+
+    cell = [*keys, "_down", "_across"]
+    joined = spread(placed(left, "_down", "_across"), *cell).join(placed(right, "_across", "_down").hint("merge"), cell)
+    return joined.drop("_down", "_across")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

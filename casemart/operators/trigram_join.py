@@ -1,11 +1,11 @@
-"""A self-join on trigram similarity that never compares all the texts of a block with each other.
+"""A self-join on trigram similarity that never compares all the texts of a large block with each other.
 
 Each text gets signatures such that any two similar texts share one. An equi-join on the signatures yields
 candidates, and each candidate is verified on the whole texts.
 
 Similar texts must share one of their rarest trigrams, and two of a few more (Bayardo et al., WWW 2007; Wang et
 al., SIGMOD 2012). So single trigrams serve as signatures, except that the short texts of a crowded block use
-pairs of trigrams, which split its buckets much further.
+pairs of trigrams, which split its buckets much further. A small block needs no splitting, and is one bucket.
 """
 
 import math
@@ -21,6 +21,7 @@ from casemart.operators.skew import spread, with_block_size
 from casemart.sources.scratch import materialize
 
 # These sizes choose between equally exact signatures; they never change an exact result.
+_SMALL = 256
 _CROWDED = 20_000
 _SHORT = 64
 _COUNTERS = 1 << 16
@@ -29,7 +30,12 @@ _HASHES_PER_BAND = 6
 
 
 def trigram_similar_pairs(
-    texts: DataFrame, block: Sequence[str], threshold: float, miss_rate: float = 0, crowded: int = _CROWDED
+    texts: DataFrame,
+    block: Sequence[str],
+    threshold: float,
+    miss_rate: float = 0,
+    small: int = _SMALL,
+    crowded: int = _CROWDED,
 ) -> DataFrame:
     """All pairs of different word forms in one ``block`` whose trigram ``similarity`` reaches ``threshold``.
 
@@ -48,15 +54,17 @@ def trigram_similar_pairs(
             {"id": F.monotonically_increasing_id(), "hashes": hashes}
         )
     )
-    candidates = _candidates(_ranked(items, block, crowded), Fraction(threshold).limit_denominator(), miss_rate)
+    ranked = _ranked(items, block, min(small, crowded), crowded)
+    candidates = _candidates(ranked, Fraction(threshold).limit_denominator(), miss_rate)
     return _verified(candidates, items.drop("block_size"), block, threshold)
 
 
-def _ranked(items: DataFrame, block: Sequence[str], crowded: int) -> DataFrame:
+def _ranked(items: DataFrame, block: Sequence[str], small: int, crowded: int) -> DataFrame:
     """Per text, its ``size`` trigrams as ``tokens`` from rarest to commonest, and a 128-bit parity map of them.
 
     Any order that all texts share is correct. So trigrams are tallied in a fixed number of counters, which fit
     in the plan however large the alphabet is, and each text sorts its own without a join or a shuffle.
+    The texts of a ``small`` block get no tokens.
     """
 
     def counter(hashed: Column) -> Column:
@@ -65,7 +73,8 @@ def _ranked(items: DataFrame, block: Sequence[str], crowded: int) -> DataFrame:
     def token(hashed: Column) -> Column:
         return F.shiftleft(F.get(commonness, counter(hashed)), 40).bitwiseOR(F.shiftrightunsigned(hashed, 24))
 
-    occurrences = items.select(F.explode("hashes").alias("hashed"))
+    is_split = F.col("block_size") > small
+    occurrences = items.where(is_split).select(F.explode("hashes").alias("hashed"))
     tallies = dict(occurrences.groupBy(counter(F.col("hashed"))).count().collect())
     commonness = constant([int(100 * math.log(tallies.get(n, 1))) for n in range(_COUNTERS)], "array<bigint>")
     parity = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({} & 1, int(shiftright(h, 1) & 63)))"
@@ -74,7 +83,7 @@ def _ranked(items: DataFrame, block: Sequence[str], crowded: int) -> DataFrame:
             "id",
             F.xxhash64(*block, F.lit(0)).alias("block"),
             (F.col("block_size") > crowded).alias("crowded"),
-            F.sort_array(F.transform("hashes", token)).alias("tokens"),
+            F.when(is_split, F.sort_array(F.transform("hashes", token))).alias("tokens"),
             F.size("hashes").alias("size"),
             F.expr(parity.format("h")).alias("low"),
             F.expr(parity.format("~h")).alias("high"),
@@ -116,9 +125,10 @@ def _signatures(ranked: DataFrame, share: Fraction, pairs_up_to: int) -> DataFra
     # Position j = i stands for the single trigram, and the later positions for its pairs.
     lowest = f"if(crowded AND size <= {_SHORT}, i + 1, i)"
     highest = f"if(crowded AND size <= {pairs_up_to}, size(rare) - 1, i)"
+    # All texts end in the same extra token, so that even one shared trigram makes a shared pair.
+    rarest = f"slice(array_append(tokens, -1L), 1, {spare} + 2)"
     return (
-        # All texts end in the same extra token, so that even one shared trigram makes a shared pair.
-        ranked.selectExpr("*", f"slice(array_append(tokens, -1L), 1, {spare} + 2) AS rare")
+        ranked.selectExpr("*", f"if(tokens IS NULL, array(-1L, -1L), {rarest}) AS rare")
         .selectExpr("*", "posexplode(slice(rare, 1, size(rare) - 1)) AS (i, first)")
         .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS j")
         .selectExpr("*", "xxhash64(block, first, rare[j]) AS signature", "j > i AS is_pair")

@@ -7,12 +7,12 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.delimited import ends_quoted_field, has_open_quote
 from casemart.operators.bounded import collect_small, local_frame
-from casemart.schemas import BOOLEAN, BYTES, DELIVERIES, DELIVERY_RECORDS, LONG, MANIFEST, TEXT, schema
+from casemart.schemas import BYTES, DELIVERIES, DELIVERY_RECORDS, LONG, MANIFEST, TEXT, schema
 from casemart.sources.extracts import source_record_counts
 from casemart.sources.filesystem import Folder
 from casemart.sources.scratch import materialize
@@ -22,6 +22,7 @@ MAX_RECORD_BYTES = 64 << 20
 
 _MAX_SPLITS = 2_000_000
 _SPLIT = schema(batch_id=TEXT, file=TEXT, offset=LONG)
+_SHIFTS = schema(_SPLIT, line_shift=LONG, toggle_shift=LONG)
 
 
 class Manifest(NamedTuple):
@@ -113,18 +114,19 @@ class Inbox:
             F.count("*").alias("lines"),
             F.count_if("toggles").alias("toggles"),
             F.min("position").alias("position"),
+            F.expr("min(toggled - int(toggles)) AS toggled_before"),
             F.expr("min_by(record_bytes, position) FILTER (WHERE offset = 0) AS first_line"),
         )
-        starts, headers, line_counts = _running_totals(collect_small(splits, "file splits", _MAX_SPLITS))
-        start_schema = schema(_SPLIT, shift=LONG, toggled=LONG, quoted=BOOLEAN)
+        counted = collect_small(splits, "file splits", _MAX_SPLITS)
+        shifts, headers, line_counts = _running_totals(counted)
         numbered = (
-            lines.join(F.broadcast(local_frame(self.spark, starts, start_schema)), _SPLIT.names)
-            .withColumn("record_no", F.expr("position + shift"))
+            lines.join(F.broadcast(local_frame(self.spark, shifts, _SHIFTS)), _SPLIT.names)
+            .withColumns({"record_no": F.expr("position + line_shift"), "toggled": F.expr("toggled + toggle_shift")})
             .where("record_no > 0")
         )
-        records = numbered.where("NOT quoted").select(*DELIVERY_RECORDS.names)
-        if any(quoted for *_, quoted in starts):
-            records = records.union(_join_quoted_lines(numbered.where("quoted")))
+        if any(split.toggles for split in counted):
+            numbered = _join_quoted_lines(numbered)
+        records = numbered.select(*DELIVERY_RECORDS.names)
         if with_returns := [batch_id for batch_id, header in headers.items() if header.endswith(b"\r")]:
             records = _drop_carriage_returns(records, with_returns)
         deliveries = [(*manifest, headers.get(manifest.batch_id, b"")) for manifest in manifests]
@@ -135,7 +137,7 @@ class Inbox:
         return reader.json(self.folder.path("manifests/*.json"), MANIFEST, multiLine=True, mode="FAILFAST")
 
     def _lines(self, manifests: Sequence[Manifest]) -> DataFrame:
-        """Undecoded lines. Within a split, ``position`` counts up; a line that ``toggles`` opens or closes a quote."""
+        """The undecoded lines with their split, as ``_counted_in_task`` marks them."""
         files = [local_frame(self.spark, [], schema(_SPLIT, record_bytes=BYTES))]
         for manifest in manifests:
             if self.folder.exists(manifest.file_name):
@@ -143,25 +145,40 @@ class Inbox:
                 text = self.spark.read.text(self.folder.path(literal), lineSep="\n")
                 where = ["_metadata.file_name", "_metadata.file_block_start"]
                 files.append(text.select(F.lit(manifest.batch_id), *where, F.expr("binary(value)")))
-        return reduce(DataFrame.union, files).withColumns(
-            {"position": F.monotonically_increasing_id(), "toggles": has_open_quote("record_bytes")}
-        )
+        return _counted_in_task(reduce(DataFrame.union, files))
+
+
+def _counted_in_task(lines: DataFrame) -> DataFrame:
+    """Mark each line that ``toggles``, by opening or closing a quote, and count along each task's lines: all of
+    them in ``position``, and those that toggle in ``toggled``.
+
+    A window would shuffle the whole file. Instead the lines are numbered twice, the second time with a spacer
+    before each toggle, so that the two numbers drift apart by one per toggle.
+    """
+    spacers = F.when(F.col("toggles"), F.lit([True, False])).otherwise(F.lit([False]))
+    return (
+        lines.withColumns({"toggles": has_open_quote("record_bytes"), "position": F.monotonically_increasing_id()})
+        .withColumn("is_spacer", F.explode(spacers))
+        .withColumn("toggled", F.monotonically_increasing_id() - F.col("position"))
+        .where("NOT is_spacer")
+        .drop("is_spacer")
+    )
 
 
 def _running_totals(splits: Iterable[Row]) -> tuple[list[tuple], dict[str, bytes], Counter]:
-    """Per split: what turns a position into a line number, the toggles before it, and whether quotes span
-    any of its lines. Per delivery: the header and the number of lines."""
-    starts, headers, lines, toggled = [], {}, Counter(), Counter()
+    """Per split: the ``_SHIFTS`` that turn its task's counts into counts along the file. Per delivery: the
+    header, whose quotes do not count, and the number of lines."""
+    shifts, headers, lines, toggled = [], {}, Counter(), Counter()
     for split in sorted(splits):
-        batch, toggles = split.batch_id, split.toggles
+        batch = split.batch_id
         if batch not in headers:
             headers[batch] = bytes(split.first_line)
-            toggles -= headers[batch].count(b'"') % 2
-        quoted = toggles > 0 or toggled[batch] % 2 == 1
-        starts.append((batch, split.file, split.offset, lines[batch] - split.position, toggled[batch], quoted))
+            toggled[batch] -= headers[batch].count(b'"') % 2
+        shift = lines[batch] - split.position, toggled[batch] - split.toggled_before
+        shifts.append((batch, split.file, split.offset, *shift))
         lines[batch] += split.lines
-        toggled[batch] += toggles
-    return starts, headers, lines
+        toggled[batch] += split.toggles
+    return shifts, headers, lines
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -170,13 +187,12 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     A quote is a stray one unless it closes soon, and at the end of a field. Its lines then stay apart, and the
     parser reports it. So it neither swallows records nor gathers the rest of a file in one task.
     """
-    so_far = F.sum(F.col("toggles").cast("long")).over(Window.partitionBy(*_SPLIT.names).orderBy("position"))
-    marked = lines.withColumn("toggled", so_far + F.col("toggled")).selectExpr(
+    marked = lines.selectExpr(
         *DELIVERY_RECORDS.names,
         "if(toggles OR toggled % 2 = 1, (toggled + 1) div 2, NULL) AS quote_no",
         "toggles AND toggled % 2 = 0 AS is_last",
     )
-    pieces = marked.where("quote_no IS NOT NULL")
+    pieces = materialize(marked.where("quote_no IS NOT NULL"))
     in_time = F.sum(F.length("record_bytes") + 1) <= MAX_RECORD_BYTES
     closes = F.bool_or(F.col("is_last") & ends_quoted_field("record_bytes")) & in_time
     quotes = pieces.groupBy("batch_id", "quote_no").agg(closes.alias("closes"))

@@ -48,9 +48,8 @@ def parse_records(headers: DataFrame, records: DataFrame, schema: StructType = S
     ``value`` that applies. ``bad_column`` names the leftmost bad value. Only bad records keep ``record_bytes``.
     """
     places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in schema.names)
-    layouts = headers.where("problem IS NULL").selectExpr(
-        "batch_id", "vendor", "charset", "names", f"array({places}) AS places"
-    )
+    layouts = headers.where("problem IS NULL").selectExpr("batch_id", "vendor", "charset", f"array({places}) AS places")
+    bad_column = F.get(F.lit(schema.names), F.array_position("places", F.col("bad_place")).cast("int") - 1)
     typed = (
         records.join(layouts, "batch_id")
         .withColumn("line", delimited.decode("record_bytes", "charset"))
@@ -62,13 +61,13 @@ def parse_records(headers: DataFrame, records: DataFrame, schema: StructType = S
         typed.withColumn("bad_place", _leftmost_bad_value(schema))
         # A filter cannot be pushed through a generator, so filtering on the verdict does not repeat the parse.
         .withColumn("reason", F.explode(F.array(_reason(len(schema)))))
-        .selectExpr(
+        .select(
             "batch_id",
             "vendor",
             "record_no",
             "reason",
-            "if(reason = 'value', names[bad_place], NULL) AS bad_column",
-            "if(reason IS NULL, NULL, record_bytes) AS record_bytes",
+            F.when(F.col("reason") == "value", bad_column).alias("bad_column"),
+            F.when(F.isnotnull("reason"), F.col("record_bytes")).alias("record_bytes"),
             *schema.names,
         )
     )

@@ -62,13 +62,13 @@ def forms_and_similar_pairs(lengths, threshold):
     return [*rows, *rows, ("x", ""), ("x", None)], [pair for pair in scored if pair[-1] >= threshold]
 
 
-@pytest.mark.parametrize("crowded", [0, 10_000])
+@pytest.mark.parametrize(("small", "crowded"), [(0, 0), (0, 10_000), (10_000, 10_000)])
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.6, 2 / 3, 0.8, 1.0])
-def test_trigram_join_misses_no_pair_under_either_signature_scheme(spark, threshold, crowded):
+def test_trigram_join_misses_no_pair_under_any_signature_scheme(spark, threshold, small, crowded):
     lengths = [1, 2, 3, 4, 6, 9, 12, 16, 22, 30, 45, 55, 60, 65, 70, 80, 100, 1500]
     rows, expected = forms_and_similar_pairs(lengths, threshold)
     assert expected
-    found = trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], threshold, crowded=crowded)
+    found = trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], threshold, small=small, crowded=crowded)
     assert_same_rows(found, expected)
 
 

@@ -36,6 +36,14 @@ def test_salted_join_equals_a_plain_join_and_shares_out_the_hot_key(spark):
     assert max(rows_per_task(joined)) < joined.count() / 3
 
 
+def test_salted_join_shares_out_a_key_that_is_hot_on_the_left_only(spark):
+    left = spark.range(40_000).selectExpr("if(id = 0, 0, 1) AS key", "id AS x")
+    right = spark.range(31).selectExpr("if(id < 30, 0, 1) AS key", "id AS y")
+    joined = salted_join(left, right, ["key"], slice_rows=10)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert max(rows_per_task(joined)) < joined.count() / 3
+
+
 def test_salted_join_adds_no_step_when_no_key_is_large(spark):
     left = spark.range(300).selectExpr("nullif(id % 7, 3) AS key", "id AS x")
     right = spark.range(40).selectExpr("nullif(id % 9, 3) AS key", "id AS y")
