@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.operators.skew import lookup_join, salted_join
+from casemart.operators.skew import lookup_join, salted_join, with_block_size
 from casemart.sources.scratch import materialize
 
 _ASKER = ["group", "owner", "item"]
+
+# These sizes choose between equally exact ways to count; they never change a result.
+_SMALL_GROUP = 64
 _BUCKET_DAYS = 128
 
 
@@ -34,14 +37,32 @@ def assign_spans(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def count_overlaps_with_others(intervals: DataFrame) -> DataFrame:
+def count_overlaps_with_others(intervals: DataFrame, small: int = _SMALL_GROUP) -> DataFrame:
     """Per ``group``, ``owner`` and ``item``, the distinct items of the group's other owners that overlap it.
 
-    Only those with some ``overlapping`` item are returned. Items are counted, not paired: an unbroken stretch
-    of days touches an item exactly if the item's stretches that it overlaps outnumber, by one, the item's gaps
-    that it spans, and both numbers are running totals. That fails only if both sides have gaps, so only such
-    items are matched through a join.
+    Only those with some ``overlapping`` item are returned. Nearly all groups have at most ``small`` intervals,
+    which one join compares directly. Larger groups are counted without forming pairs.
     """
+    sized = materialize(with_block_size(intervals.select(*_ASKER, "start", "end"), ["group"]))
+    is_small = F.col("block_size") <= small
+    counts, large = _count_in_small_groups(sized.where(is_small)), sized.where(~is_small)
+    return counts if large.isEmpty() else counts.union(_count_in_large_groups(large))
+
+
+def _count_in_small_groups(intervals: DataFrame) -> DataFrame:
+    others = intervals.selectExpr("group", "owner AS other_owner", "item AS other", "start AS low", "end AS high")
+    return (
+        intervals.join(others.hint("merge"), "group")
+        .where("owner <> other_owner AND low <= end AND start <= high")
+        .groupBy(*_ASKER)
+        .agg(F.count_distinct("other").alias("overlapping"))
+    )
+
+
+def _count_in_large_groups(intervals: DataFrame) -> DataFrame:
+    """An unbroken stretch of days touches an item exactly if the item's stretches that it overlaps outnumber,
+    by one, the item's gaps that it spans, and both numbers are running totals. That fails only if both sides
+    have gaps, so only such items are matched through a join."""
     # From here on days are numbers, and `end` is the first day after an interval.
     days = intervals.selectExpr(*_ASKER, "unix_date(start) AS start", "unix_date(end) + 1 AS end")
     held = materialize(_stretches(days, _ASKER))

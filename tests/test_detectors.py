@@ -184,3 +184,14 @@ def test_rings_cross_identifiers_but_not_placeholders(spark):
         {"lname": "E", "addr1": "1 Elm", "phone_preferred": "0000000000"},
     ]
     assert_same_rows(identity.enrollment_rings(cases(spark, *rows)), [(f"P{i}", "P0", 4, 4) for i in range(4)])
+
+
+def test_a_burst_is_measured_over_thirty_days_and_counts_each_case_once(spark):
+    def received(npi, number, **more):
+        return {"md_npi": npi, "file_receipt_date_time": datetime(2026, 1, 1, 23) + timedelta(number), **more}
+
+    burst = [received("burst", number) for number in (0, 10, 29, 30)]
+    steady = [received("steady", number) for number in (0, 10, 30)]
+    resent = [received("resent", number, case_id="same") for number in (0, 1, 2)]
+    hits = prescribers.prescriber_velocity(cases(spark, *burst, *steady, *resent), min_cases=3)
+    assert_same_rows(hits, [("burst", 3, day(29), 4)])

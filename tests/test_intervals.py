@@ -23,8 +23,8 @@ def compare_all(rows):
     return [(*key, len(items)) for key, items in found.items()]
 
 
-@pytest.mark.parametrize("share_with_several_intervals", [0, 0.3, 1])
-def test_counts_equal_comparing_all_pairs(spark, share_with_several_intervals):
+@pytest.mark.parametrize(("share_with_several_intervals", "small"), [(0, 0), (0.3, 0), (1, 0), (0.3, 120), (1, 1000)])
+def test_counts_equal_comparing_all_pairs(spark, share_with_several_intervals, small):
     rng = random.Random(5)
 
     def interval():
@@ -37,4 +37,4 @@ def test_counts_equal_comparing_all_pairs(spark, share_with_several_intervals):
         for _ in range(rng.randint(1, 5)):
             owner = f"o{rng.choice([0, 0, 0, 1, 2, item])}"
             rows.append((rng.choice("ggh"), owner, f"i{item}", *(interval() if varies else usual)))
-    assert_same_rows(count_overlaps_with_others(local_frame(spark, rows, INTERVALS)), compare_all(rows))
+    assert_same_rows(count_overlaps_with_others(local_frame(spark, rows, INTERVALS), small), compare_all(rows))

@@ -9,8 +9,10 @@ from casemart.operators import findings, flags
 from casemart.operators.rules import DEFAULT_SETTINGS
 from casemart.session import session_settings
 from casemart.sources import extracts
+from casemart.sources.deliveries import Inbox
 from casemart.sources.tables import read_table, read_tables
 from tests.support import executed_plan
+from tests.vendor_files import deliver, record
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +47,15 @@ def test_records_are_parsed_once_and_where_they_lie(spark, data_dir):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_quoted_line_feed_does_not_shuffle_the_other_records(spark, tmp_path):
+    deliver(tmp_path, "batch", [record({"addr1": "one line"}), record({"addr1": "two\nlines"})])
+    inbox = Inbox(spark, tmp_path)
+    plan = executed_plan(inbox.read(inbox.manifests()).records)
+    whole_lines = plan[: plan.index("Scan ExistingRDD")]
+    assert "Union" in whole_lines
+    assert "Exchange" not in whole_lines
+
+
 @pytest.mark.parametrize(
     "name",
     ["application_totals_check", "fpl_bunching_cases", "evidence_threshold_backtest", "similar_names", "hits_to_cases"],

@@ -96,3 +96,9 @@ def test_halves_go_away_from_zero(spark):
     tested = "VALUES ('A', 4, 1), ('B', 4, 1), ('C', 4, 4) AS t(rule_id, labelled_cases, confirmed_cases)"
     weights = calibration.reweight_rules({"A": RuleSetting(5), "B": RuleSetting(-5)}, spark.sql(f"FROM {tested}"))
     assert column(weights, "new_points") == [-3, 3]
+
+
+def test_a_rule_is_decisive_where_the_case_would_leave_the_queue_without_it(spark):
+    past = flags(spark, ("a", "top", 40), ("a", "minor", 10), *[("b", "minor", 20)] * 2, ("c", "minor", 10))
+    outcomes = frame(spark, OUTCOMES, [{"case_id": "a", "confirmed": True}, {"case_id": "b", "confirmed": False}])
+    assert_same_rows(calibration.rule_contribution(past, outcomes), [("top", 1, 1, 1, 0), ("minor", 2, 1, 0, 1)])
