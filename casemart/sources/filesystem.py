@@ -14,6 +14,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.root).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
