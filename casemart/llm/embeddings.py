@@ -90,7 +90,8 @@ def _compared(placed: DataFrame, min_cosine: float, slice_values: int) -> DataFr
     """For each tile, its linked ``point``s with their ``links`` there and the ``root`` that these connect them to."""
     sizes = placed.groupBy(*_CELL).agg(F.ceil(F.sum("dims") / slice_values).alias("slices"))
     sliced = lookup_join(placed, broadcast_if_small(sizes.where("slices > 1")), _CELL, "left").fillna(1, "slices")
-    paired = sliced.selectExpr("*", "pmod(xxhash64(point), slices) AS slice", "explode(sequence(0, slices - 1)) AS other")
+    dealt = sliced.withColumn("slice", F.pmod(F.xxhash64("point"), "slices"))
+    paired = dealt.withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
     tiled = paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
 
     def compare(tile: pa.Table) -> pa.Table:

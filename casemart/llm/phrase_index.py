@@ -5,6 +5,7 @@ thus bounded however frequent its term is, building needs no shuffle, and segmen
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,7 +27,7 @@ _SCHEMA = "segment long, term string, positions array<int>, documents array<stru
 _PASSAGES = "segment long, ordinal int, doc_id long, query_id string, start long, end long"
 # Version 2 of Parquet stores rising integers as bit-packed gaps.
 _STORAGE = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-_FOLDED = np.array([bytes([byte]).lower()[0] * (byte > 127 or bytes([byte]).isalnum()) for byte in range(256)], np.uint8)
+_FOLDED = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b"\0", bytes(range(256)).lower()), np.uint8)
 _CANDIDATES_AT_ONCE = 1 << 20
 _NOWHERE = 1 << 31
 

@@ -67,9 +67,10 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
 
 def bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
-    """``seeds`` (``instance``, ``kind``, ``confidence``) and what they lead to in ``graph`` (``instance``, ``pattern``).
+    """``seeds`` (``instance``, ``kind``, ``confidence``) and the instances that they lead to.
 
-    An instance of several trusted patterns is wrong only if all are. It takes the surest kind, on a tie the last.
+    ``graph`` has one row per ``instance`` and ``pattern``. An instance of several trusted patterns is wrong only if
+    all are. It takes the surest kind, on a tie the last.
     """
     sizes = graph.groupBy("pattern").agg(F.count("*").alias("instances")).where(f"instances > {settings.min_support}")
     graph = materialize_as_table(lookup_join(graph, broadcast_if_small(sizes), ["pattern"]))

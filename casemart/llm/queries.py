@@ -79,7 +79,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     Shards balanced by size are all cut anew when one is added, so no row has a ``grown_shard``.
     """
     placed = sharding.shard_documents(read_corpus_table(spark, data_dir, "documents"), SHARDS)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     rows = lookup_join(docs.select("doc_id", F.struct("*").alias("row")), broadcast_if_small(repeated), ["doc_id"])
     rows = rows.withColumn("fingerprint", F.arrow_udf(fingerprints, "long")(readable("row.text")))
     leading = lookup_join(rows, groups.where(leads).distinct(), ["doc_id", "fingerprint"])
-    return kept.union(leading.groupBy("component_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
+    least = leading.groupBy("component_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.union(least.select("row.*"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

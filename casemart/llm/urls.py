@@ -118,7 +118,8 @@ def _learn_templates(parsed: DataFrame, settings: TemplateSettings) -> DataFrame
     for level in range(depth or 0):
         paths = materialize_as_table(_extend_templates(paths, level, settings))
 
-    smoothed = (F.col("bad") + settings.prior_pages * settings.prior_purity) / (F.col("labelled") + settings.prior_pages)
+    prior_bad = settings.prior_pages * settings.prior_purity
+    smoothed = (F.col("bad") + prior_bad) / (F.col("labelled") + settings.prior_pages)
     purities = _totals(paths, "host", "template").select("host", "template", smoothed.alias("purity"))
     judged = lookup_join(paths, broadcast_if_small(purities), ["host", "template"]).replace("", "/", "template")
     return judged.drop(*_COUNTS)
