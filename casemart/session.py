@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,10 @@ SETTINGS = {
     **COMPILABLE_STAGES,
 }
 
+# For each session and setting: its own value, followed by those that running blocks want.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
@@ -35,19 +40,31 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    changed = {key: old for key, old in before.items() if old != values[key]}
-    for key in changed:
-        spark.conf.set(key, values[key])
+    """Change session settings for the length of a block.
+
+    Blocks on different threads may end in any order: a setting is restored only when its last block does.
+    """
+    with _overrides_lock:
+        for key, value in values.items():
+            _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, old in changed.items():
-            if old is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, old)
+        with _overrides_lock:
+            for key, value in values.items():
+                _withdraw(spark, key, value)
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    wanted = _overrides[spark, key]
+    del wanted[-1 - wanted[::-1].index(value)]
+    if wanted[-1] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, wanted[-1])
+    if len(wanted) == 1:
+        del _overrides[spark, key]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

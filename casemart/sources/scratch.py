@@ -1,6 +1,8 @@
 """Scratch space that survives the loss of executors: the shared folder named by ``spark.checkpoint.dir``."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -32,6 +34,7 @@ def _shared_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="casemart-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,7 +4,7 @@ import pytest
 
 from casemart.operators.bounded import local_frame
 from casemart.schemas import TEXT, schema
-from casemart.session import run_together
+from casemart.session import run_together, session_settings
 from casemart.sources.scratch import scratch_folder
 
 
@@ -18,6 +18,15 @@ def test_actions_that_share_in_memory_rows_do_not_corrupt_each_other(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_setting_outlasts_the_first_of_two_overlapping_blocks(spark):
+    first, second = (session_settings(spark, {"casemart.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("casemart.example") == "on"
+    assert spark.conf.get("casemart.example", None) is None
+
+
 def test_a_failing_action_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
