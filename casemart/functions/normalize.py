@@ -15,6 +15,9 @@ DEFINITIONS = {
     "normalize_name": "upper(trim({0}))",
 }
 
+# What clerks enter for an address that they do not have, normalized.
+PLACEHOLDER_ADDRESSES = ("", "NA", "NONE", "NULL", "TBD", "UNK", "UNKNOWN", "HOMELESS", "NOTAVAILABLE")
+
 
 def clean_label(column: str) -> Column:
     """A drug or vendor label, trimmed, with its letter case kept; ``unknown`` if null or blank."""
@@ -46,5 +49,15 @@ def is_placeholder_phone(digits: Column) -> Column:
     return digits.isin([str(digit) * 10 for digit in range(10)])
 
 
+def is_placeholder_address(address: Column) -> Column:
+    """Whether a normalized address is blank, or only says that there is none."""
+    return address.isin(*PLACEHOLDER_ADDRESSES)
+
+
+def is_placeholder_email(address: Column) -> Column:
+    """Whether a normalized email address cannot be one, as it lacks an at sign with text on both sides."""
+    return ~address.like("_%@_%")
+
+
 def _apply(name: str, column: str) -> Column:
     return F.expr(DEFINITIONS[name].format(f"`{column}`"))

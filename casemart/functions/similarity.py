@@ -10,7 +10,7 @@ from casemart.functions.literals import constant
 # SQL over `{0}`, shared with the SQL interface. The trigram pattern captures three characters at every
 # position, except where they would straddle two padded words.
 DEFINITIONS = {
-    "word_form": r"lower(trim(regexp_replace({0}, r'[^\pL\pN]+', ' ')))",
+    "word_form": r"lower(trim(regexp_replace({0}, r'[^\pL\p{{Nd}}]+', ' ')))",
     "trigrams": "array_distinct(regexp_extract_all('  ' || replace({0}, ' ', '  ') || ' ', '(?=(.(?!  )..)).', 1))",
 }
 

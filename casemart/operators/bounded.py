@@ -20,6 +20,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def without_rows(rows: DataFrame, unwanted: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
+    """The ``rows`` that differ from all of some literal ones in the columns of ``schema``."""
+    unwanted = list(unwanted)
+    return rows.join(local_frame(rows.sparkSession, unwanted, schema), schema.names, "left_anti") if unwanted else rows
+
+
 def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_CONTROL_ROWS) -> list[Row]:
     """All rows of a control table. Raises ``ValueError`` rather than return only some of them."""
     found = rows.limit(max_rows + 1).collect()

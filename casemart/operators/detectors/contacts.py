@@ -3,6 +3,7 @@
 import math
 import operator
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from casemart.functions.literals import labels_where
 from casemart.functions.normalize import (
+    is_placeholder_address,
+    is_placeholder_email,
     is_placeholder_phone,
     normalize_address,
     normalize_email,
@@ -20,6 +23,10 @@ from casemart.operators.detectors.base import GroupDetector, Identifier, RowDete
 # Words that mark an address as a correctional facility.
 FACILITY_KEYWORDS = ("JAIL", "PRISON", "CORRECTIONAL")
 
+# How many must use one email address, or one phone number, before it counts as shared.
+SHARED_EMAIL_PATIENTS = 3
+SHARED_PHONE_SURNAMES = 2
+
 _RING_MEASURES = ("distinct_surnames", "distinct_patients", "cases")
 
 
@@ -42,6 +49,13 @@ def email() -> Identifier:
     return Identifier("email", {"email_norm": address}, address != "")
 
 
+def genuine(contact: Identifier) -> Identifier:
+    """A home address, phone or email, but not where it is a placeholder, which strangers share."""
+    tests = {"home_address": is_placeholder_address, "phone": is_placeholder_phone, "email": is_placeholder_email}
+    value, *_ = contact.keys.values()
+    return replace(contact, present=contact.present & ~tests[contact.name](value))
+
+
 def address_clusters(more_than: Threshold = 5) -> GroupDetector:
     """Home addresses used by ``more_than`` so many cases."""
     return GroupDetector("address_clusters", home_address(), ["cases"], math.floor(more_than) + 1)
@@ -52,12 +66,12 @@ def phone_clusters(more_than: Threshold = 5) -> GroupDetector:
     return GroupDetector("phone_clusters", phone(), ["cases"], math.floor(more_than) + 1)
 
 
-def shared_emails(min_patients: Threshold = 3) -> GroupDetector:
+def shared_emails(min_patients: Threshold = SHARED_EMAIL_PATIENTS) -> GroupDetector:
     """Email addresses used by several patients, a sign of synthetic identities."""
     return GroupDetector("shared_emails", email(), ["distinct_patients", "cases"], min_patients)
 
 
-def shared_phones(min_surnames: Threshold = 2) -> GroupDetector:
+def shared_phones(min_surnames: Threshold = SHARED_PHONE_SURNAMES) -> GroupDetector:
     """Phone numbers used under different surnames."""
     return GroupDetector("shared_phones", phone(), _RING_MEASURES, min_surnames)
 

@@ -11,12 +11,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.normalize import is_placeholder_phone, normalize_email, normalize_name, normalize_phone
+from casemart.functions.normalize import normalize_email, normalize_name, normalize_phone
 from casemart.functions.similarity import word_form
 from casemart.operators.bounded import broadcast_if_small
 from casemart.operators.components import connected_components, link_members
 from casemart.operators.detectors.base import Identifier, Threshold, identifier_values
-from casemart.operators.detectors.contacts import email, home_address, phone
+from casemart.operators.detectors.contacts import email, genuine, home_address, phone
 from casemart.operators.detectors.geography import SHIP_TO
 from casemart.operators.detectors.timelines import eligibility_windows
 from casemart.operators.intervals import count_overlaps_with_others
@@ -25,13 +25,24 @@ from casemart.operators.spelling_join import close_spelling_pairs
 from casemart.operators.trigram_join import trigram_similar_pairs
 from casemart.sources.scratch import materialize
 
-_NAME = ["dob", "lname"]
+NAME = ["dob", "lname"]
 
+_KNOWN = "dob IS NOT NULL AND lname IS NOT NULL AND patient_id IS NOT NULL"
 
-def birth_name() -> Identifier:
-    """A known patient's birth date and normalized surname."""
-    keys = {"dob": F.col("dob").cast("string"), "lname": normalize_name("lname")}
-    return Identifier("birth_name", keys, F.expr("dob IS NOT NULL AND lname IS NOT NULL AND patient_id IS NOT NULL"))
+
+def named_rows(active: DataFrame, *extra: Column | str) -> DataFrame:
+    """The rows that can look like another: their ``dob``, normalized ``lname``, ``patient_id`` and ``extra``."""
+    return active.where(_KNOWN).select("dob", normalize_name("lname").alias("lname"), "patient_id", *extra)
+
+
+def close_surnames(names: DataFrame, block: list[str], max_distance: Threshold) -> DataFrame:
+    """The pairs of different ``lname``s in a ``block`` that sound the same, with their ``lname_dist``.
+
+    ``names`` has one row per block and surname. The other columns of the second are prefixed ``matched_``.
+    """
+    spellings = names.withColumn("sound", F.soundex("lname")).withColumnRenamed("lname", "text")
+    pairs = close_spelling_pairs(spellings, [*block, "sound"], max(math.floor(max_distance), 0))
+    return pairs.withColumnsRenamed({"text": "lname", "matched_text": "matched_lname", "distance": "lname_dist"})
 
 
 def lookalike_names(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
@@ -40,16 +51,16 @@ def lookalike_names(active: DataFrame, max_distance: Threshold = 2) -> DataFrame
     A surname matches itself if several patients have it. ``hub`` and ``matched_hub`` are the lowest patient
     ids of ``lname`` and ``matched_lname``.
     """
-    return _name_links(_named_rows(active), ["dob"], max_distance)
+    return _name_links(named_rows(active), ["dob"], max_distance)
 
 
 def corroborated_identities(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     """Cases with a look-alike who also has the same phone, email or home address, with the ``shared`` kinds.
 
-    Each contact detail joins the birth date as part of the block, so no pair is formed.
+    Each contact detail joins the birth date as part of the block, so no pair is formed. Placeholders do not count.
     """
     person = ["case_id", "patient_id", "dob", normalize_name("lname").alias("lname")]
-    contacts = identifier_values(active.where(birth_name().present), [phone(), email(), home_address()], *person)
+    contacts = identifier_values(active.where(_KNOWN), map(genuine, [phone(), email(), home_address()]), *person)
     block = ["dob", *Identifier.VALUE_FIELDS]
     linked = broadcast_if_small(_name_links(contacts, block, max_distance).select(*block, "lname"))
     return (
@@ -67,18 +78,18 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     """
     links = broadcast_if_small(lookalike_names(active, max_distance).drop("hub", "matched_hub"))
     contacts = [normalize_phone("phone_preferred").alias("phone"), normalize_email("email_addr").alias("email")]
-    linked = lookup_join(_named_rows(active, "case_id", *contacts), links.select(*_NAME), _NAME, "left_semi")
+    linked = lookup_join(named_rows(active, "case_id", *contacts), links.select(*NAME), NAME, "left_semi")
     # The numbers make even copies of one row distinct, so that the salted joins can deal them out.
     rows = materialize(linked.withColumn("row_no", F.monotonically_increasing_id()))
     matched = rows.toDF(*[name if name == "dob" else f"matched_{name}" for name in rows.columns])
 
     matched_name = ["dob", "matched_lname"]
     matched_patient = [*matched_name, "matched_patient_id"]
-    met = salted_join(matched.select(*matched_patient).distinct(), lookup_join(rows, links, _NAME), matched_name)
+    met = salted_join(matched.select(*matched_patient).distinct(), lookup_join(rows, links, NAME), matched_name)
     return salted_join(met.where("patient_id < matched_patient_id"), matched, matched_patient).selectExpr(
         "case_id",
         "matched_case_id",
-        *_NAME,
+        *NAME,
         "matched_lname",
         "lname_dist",
         "phone = matched_phone AS phone_match",
@@ -89,7 +100,7 @@ def identity_pairs(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
 def identity_clusters(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
     """Each patient on a chain of look-alikes, with the chain's lowest id and its number of patients."""
     links = broadcast_if_small(lookalike_names(active, max_distance))
-    members = lookup_join(_named_rows(active), links.select(*_NAME, "hub").distinct(), _NAME)
+    members = lookup_join(named_rows(active), links.select(*NAME, "hub").distinct(), NAME)
     edges = members.select("patient_id", "hub").union(links.select("hub", "matched_hub")).toDF("a", "b")
     return connected_components(edges.where("a > b")).toDF("patient_id", "cluster_id", "cluster_size")
 
@@ -108,12 +119,8 @@ def enrollment_rings(active: DataFrame, min_surnames: Threshold = 4) -> DataFram
     An address needs its ZIP, and placeholder phones connect nobody.
     """
     rows = active.where("patient_id IS NOT NULL")
-    home, number = home_address(), phone()
-    connecting = [
-        replace(home, present=home.present & F.isnotnull("addr_zip")),
-        replace(number, present=number.present & ~is_placeholder_phone(number.keys["phone_norm"])),
-        email(),
-    ]
+    home = home_address()
+    connecting = [replace(home, present=home.present & F.isnotnull("addr_zip")), genuine(phone()), email()]
     memberships = identifier_values(rows, connecting, F.col("patient_id").alias("node"))
     edges = link_members(memberships, Identifier.VALUE_FIELDS)
     members = broadcast_if_small(connected_components(edges).toDF("patient_id", "ring_id", "ring_patients"))
@@ -157,31 +164,20 @@ def similar_addresses(active: DataFrame, threshold: float = 0.6) -> DataFrame:
     return pairs.toDF("addr_zip", "address", "matched_address", "similarity")
 
 
-def similar_ship_to_addresses(active: DataFrame, threshold: float = 0.8, miss_rate: float = 0.001) -> DataFrame:
-    """Pairs of near-identical ship-to addresses across the whole program, where no ZIP narrows the search.
-
-    Only a pair of unusually long addresses can be missed, with a chance of at most ``miss_rate``.
-    """
-    pairs = trigram_similar_pairs(active.select(word_form(SHIP_TO).alias("text")), [], threshold, miss_rate)
+def similar_ship_to_addresses(active: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of near-identical ship-to addresses across the whole program, where no ZIP narrows the search."""
+    pairs = trigram_similar_pairs(active.select(word_form(SHIP_TO).alias("text")), [], threshold)
     return pairs.toDF("address", "matched_address", "similarity")
 
 
-def _named_rows(active: DataFrame, *extra: Column | str) -> DataFrame:
-    return active.where(birth_name().present).select(
-        "dob", normalize_name("lname").alias("lname"), "patient_id", *extra
-    )
-
-
 def _name_links(named: DataFrame, block: list[str], max_distance: Threshold) -> DataFrame:
     """``lookalike_names`` among the rows that agree in the ``block`` columns."""
     patients = [F.min("patient_id").alias("hub"), F.expr("min(patient_id) < max(patient_id) AS shared")]
     names = materialize(named.groupBy("lname", *block).agg(*patients))
-    spellings = names.withColumn("sound", F.soundex("lname")).withColumnRenamed("lname", "text")
     different = (
-        close_spelling_pairs(spellings, [*block, "sound"], max(math.floor(max_distance), 0))
+        close_surnames(names, block, max_distance)
         .where("shared OR matched_shared OR hub <> matched_hub")
-        .select(*block, "text", "matched_text", "distance", "hub", "matched_hub")
-        .toDF(*block, "lname", "matched_lname", "lname_dist", "hub", "matched_hub")
+        .select(*block, "lname", "matched_lname", "lname_dist", "hub", "matched_hub")
     )
     same = names.where("shared").selectExpr(*block, "lname", "lname", "0", "hub", "hub")
     return different.union(same).where(F.col("lname_dist") <= F.lit(max_distance))

@@ -15,6 +15,9 @@ USUAL_CUTOFFS = (250, 400, 500)
 # The net worth that a patient may have.
 NET_WORTH_LIMIT = 250_000
 
+# How many times the reported income the validated one may be.
+INCOME_RATIO = Decimal("1.25")
+
 _FPL = {"fpl_reported": "patient_fpl_reported", "fpl_validated": "patient_fpl_validated"}
 _ASSETS = {"net_worth": "patient_net_worth_reported", "over_limit": "overnetworth"}
 _FIGURES = {
@@ -32,7 +35,7 @@ def fpl_gap(gap: Threshold = 50) -> RowDetector:
     return RowDetector("fpl_gap", condition, ["case_id", "patient_id", *_FPL.values()], _FPL)
 
 
-def income_divergence(gap: Threshold = 50, ratio: Threshold = Decimal("1.25")) -> RowDetector:
+def income_divergence(gap: Threshold = 50, ratio: Threshold = INCOME_RATIO) -> RowDetector:
     """An ``fpl_gap``, an inflated household, or a validated income above ``ratio`` times the reported one.
 
     A row that lacks either FPL has not been validated, and is never a hit.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.normalize import normalize_address, normalize_name
+from casemart.functions.normalize import is_placeholder_address, normalize_address, normalize_name
 from casemart.operators.detectors.base import GroupDetector, Identifier, RowDetector, Threshold
 from casemart.sources.scratch import materialize
 
@@ -88,11 +88,11 @@ def prescriber_address_collision(match_zip: bool = False) -> RowDetector:
 
 
 def prescriber_ship_to_collision() -> RowDetector:
-    """A drug shipped to the prescriber's own address, from where it can be diverted. Blanks prove nothing."""
+    """A drug shipped to the prescriber's own address, from where it can be diverted. Placeholders prove nothing."""
     office = normalize_address("md_address_1")
     return RowDetector(
         "prescriber_ship_to_collision",
-        (office == normalize_address("rx_facility_to_address")) & (office != ""),
+        (office == normalize_address("rx_facility_to_address")) & ~is_placeholder_address(office),
         columns=["case_id", "md_npi", "md_address_1", "rx_facility_to_address"],
         evidence={"prescriber": "md_npi", "prescriber_address": "md_address_1", "ship_to": "rx_facility_to_address"},
     )

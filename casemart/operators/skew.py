@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.sources.scratch import materialize
+from casemart.operators.bounded import broadcast_if_small
 
-_MAX_SALTED_KEYS = 10_000
+_SAMPLED_PER_SLICE = 32
 _LEFT_SLICE_FACTOR = 100
 _COPIES_PER_TASK = 100_000
 
@@ -38,26 +38,25 @@ def with_block_size(rows: DataFrame, block: Sequence[str]) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
-    Such a join is heavy on output, not on input, so adaptive execution does not see the skew. Each of the
-    largest keys gets a grid: the distinct rows of ``right`` are dealt across it in slices of about
-    ``slice_rows``, those of ``left`` down it in longer ones, and every cell is joined on its own. All other keys
-    have one cell, so the result is that of a plain join.
+    Such a join is heavy on output, not on input, so adaptive execution does not see the skew. Every large key
+    gets a grid: the distinct rows of ``right`` are dealt across it in slices of about ``slice_rows``, those of
+    ``left`` down it in longer ones, and every cell is joined on its own. All other keys have one cell. The grids
+    are sized from a sample, but whatever their size, the result is that of a plain join.
     """
-    keys = list(keys)
+    keys, fraction = list(keys), min(1.0, _SAMPLED_PER_SLICE / slice_rows)
 
     def slices(rows: DataFrame, length: int, axis: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / length).alias(axis))
+        sampled = rows.select(*keys).sample(fraction, seed=0)
+        return sampled.groupBy(*keys).agg(F.ceil(F.count("*") / (fraction * length)).alias(axis)).where(f"{axis} > 1")
 
     across = slices(right, slice_rows, "_across")
-    if across.where("_across > 1").isEmpty():
+    if across.isEmpty():
         return left.join(right.hint("merge"), keys)
-    cells = F.col("_down") * F.col("_across")
-    grids = slices(left, slice_rows * _LEFT_SLICE_FACTOR, "_down").join(across, keys).where(cells > 1)
-    largest = F.broadcast(materialize(grids.orderBy(cells.desc(), *keys).limit(_MAX_SALTED_KEYS)))
+    grids = broadcast_if_small(slices(left, slice_rows * _LEFT_SLICE_FACTOR, "_down").join(across, keys, "full"))
 
     def placed(rows: DataFrame, dealt: str, repeated: str) -> DataFrame:
         return (
-            rows.join(largest, keys, "left")
+            rows.join(grids, keys, "left")
             .fillna(1, [dealt, repeated])
             .withColumn(dealt, F.pmod(F.xxhash64(*rows.columns), F.col(dealt)))
             .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.similarity import deletion_variants, shifted_segments
-from casemart.operators.skew import with_block_size
+from casemart.operators.skew import salted_join, with_block_size
+from casemart.sources.scratch import materialize
 
 # These sizes choose between equally exact ways to bucket a block; they never change a result.
 _CROWDED = 64
@@ -20,22 +21,24 @@ def close_spelling_pairs(
 ) -> DataFrame:
     """All pairs of different texts in one ``block`` within an edit ``distance`` of ``max_distance``.
 
-    ``texts`` has one row per block and ``text``. Each pair comes in both directions, with the block columns
-    once, and the second row's other columns as ``matched_text`` and so on.
+    ``texts`` has one row per block and ``text``, and null is a value like any other in the block columns. Each
+    pair comes in both directions, with the block columns once, and the second row's other columns as
+    ``matched_text`` and so on.
 
     A block of at most ``crowded`` texts is one bucket. A larger one is split by deletion variants (Bocek et
-    al., 2007), and by segments where texts are too long for those.
+    al., 2007), and by segments where texts are too long for those. A bucket that is still large is joined as a
+    grid of slices, in many tasks.
     """
-    buckets = F.when(F.col("block_size") > crowded, _signatures(F.col("text"), max_distance)).otherwise(F.lit([0]))
-    bucketed = with_block_size(texts, block).select(*texts.columns, F.explode(buckets).alias("bucket"))
-    matched = bucketed.withColumnsRenamed({name: f"matched_{name}" for name in texts.columns if name not in block})
+    signatures = F.when(F.col("block_size") > crowded, _signatures(F.col("text"), max_distance)).otherwise(F.lit([0]))
+    signed = with_block_size(texts, block).withColumn("signature", F.explode(signatures))
+    bucketed = materialize(signed.select(*texts.columns, F.xxhash64(*block, "signature").alias("bucket")))
+    matched = bucketed.withColumnsRenamed({name: f"matched_{name}" for name in texts.columns})
     return (
-        bucketed.hint("merge")
-        .join(matched, [*block, "bucket"])
-        .where("text <> matched_text")
+        salted_join(bucketed, matched, ["bucket"])
+        .where(" AND ".join(["text <> matched_text", *[f"{name} <=> matched_{name}" for name in block]]))
         .withColumn("distance", F.levenshtein("text", "matched_text", max_distance))
         .where("distance >= 0")
-        .drop("bucket")
+        .drop("bucket", *[f"matched_{name}" for name in block])
         .distinct()
     )
 

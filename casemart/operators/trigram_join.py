@@ -6,6 +6,7 @@ candidates, and each candidate is verified on the whole texts.
 Similar texts must share one of their rarest trigrams, and two of a few more (Bayardo et al., WWW 2007; Wang et
 al., SIGMOD 2012). So single trigrams serve as signatures, except that the short texts of a crowded block use
 pairs of trigrams, which split its buckets much further. A small block needs no splitting, and is one bucket.
+A bucket that is still large is joined as a grid of slices, in many tasks.
 """
 
 import math
@@ -17,23 +18,20 @@ from pyspark.sql import functions as F
 
 from casemart.functions.literals import constant
 from casemart.functions.similarity import trigrams
-from casemart.operators.skew import spread, with_block_size
+from casemart.operators.skew import salted_join, spread, with_block_size
 from casemart.sources.scratch import materialize
 
-# These sizes choose between equally exact signatures; they never change an exact result.
+# These sizes choose between equally exact signatures; they never change a result.
 _SMALL = 256
-_CROWDED = 20_000
+_CROWDED = 2_000
 _SHORT = 64
 _COUNTERS = 1 << 16
 
-_HASHES_PER_BAND = 6
-
 
 def trigram_similar_pairs(
     texts: DataFrame,
     block: Sequence[str],
     threshold: float,
-    miss_rate: float = 0,
     small: int = _SMALL,
     crowded: int = _CROWDED,
 ) -> DataFrame:
@@ -41,12 +39,9 @@ def trigram_similar_pairs(
 
     ``texts`` has the block columns, if any, and ``text``. The result has the block columns, ``text`` below
     ``matched_text``, and ``similarity``: the shared trigrams divided by the trigrams in either.
-
-    Any two long texts tend to share some rare trigram. With a ``miss_rate`` above 0, those in a block of more
-    than ``crowded`` texts meet by MinHash instead, which overlooks a similar pair with at most that chance.
     """
-    if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
-        raise ValueError("the threshold must lie in (0, 1] and the miss rate in [0, 1)")
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie in (0, 1]")
     distinct = texts.where("text <> ''").select(*block, "text").distinct()
     hashes = F.transform(trigrams("text"), lambda trigram: F.xxhash64(trigram))
     items = materialize(
@@ -55,7 +50,7 @@ def trigram_similar_pairs(
         )
     )
     ranked = _ranked(items, block, min(small, crowded), crowded)
-    candidates = _candidates(ranked, Fraction(threshold).limit_denominator(), miss_rate)
+    candidates = _candidates(ranked, Fraction(threshold).limit_denominator())
     return _verified(candidates, items.drop("block_size"), block, threshold)
 
 
@@ -91,7 +86,7 @@ def _ranked(items: DataFrame, block: Sequence[str], small: int, crowded: int) ->
     )
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Distinct pairs of ``id`` (the text with fewer trigrams) and ``matched_id`` that may be similar.
 
     With a threshold p/q, sizes m <= n need an overlap of p(m + n)/(p + q): at least 2p/(p + q) of the smaller
@@ -102,17 +97,15 @@ def _candidates(ranked: DataFrame, threshold: Fraction, miss_rate: float) -> Dat
     # The smaller text of a pair decides on the kind of signature; the larger offers what any partner may use.
     a = _signatures(ranked, Fraction(2 * p, p + q), pairs_up_to=_SHORT)
     b = _signatures(ranked, threshold, pairs_up_to=_SHORT * q // p)
-    if miss_rate:
-        bands = _minhash_bands(ranked.where(f"crowded AND size > {_SHORT}"), threshold, miss_rate)
-        a, b = (side.where("is_pair OR NOT crowded").select(*bands.columns).union(bands) for side in (a, b))
-    needed = f"{p}L * (a.size + b.size)"
+    carried = ["id", "size", "low", "high", "reach"]
+    matched = b.select("signature", *[F.col(name).alias(f"matched_{name}") for name in carried])
+    needed, differing = f"{p}L * (size + matched_size)", "bit_count(low ^ matched_low) + bit_count(high ^ matched_high)"
     possible = f"""
-        a.signature = b.signature
-        AND {p + q}L * (a.size + b.size - bit_count(a.low ^ b.low) - bit_count(a.high ^ b.high)) >= 2 * {needed}
-        AND {p + q}L * least(a.reach, b.reach) >= {needed}
-        AND (a.size < b.size OR a.size = b.size AND a.id < b.id)"""
-    pairs = a.alias("a").hint("merge").join(b.alias("b"), F.expr(possible))
-    return pairs.selectExpr("a.id", "b.id AS matched_id").distinct()
+        {p + q}L * (size + matched_size - ({differing})) >= 2 * {needed}
+        AND {p + q}L * least(reach, matched_reach) >= {needed}
+        AND (size < matched_size OR size = matched_size AND id < matched_id)"""
+    pairs = salted_join(matched, a.select("signature", *carried), ["signature"])
+    return pairs.where(possible).select("id", "matched_id").distinct()
 
 
 def _signatures(ranked: DataFrame, share: Fraction, pairs_up_to: int) -> DataFrame:
@@ -136,15 +129,6 @@ def _signatures(ranked: DataFrame, share: Fraction, pairs_up_to: int) -> DataFra
     )
 
 
-def _minhash_bands(ranked: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
-    """As many signatures per text as make a pair right at the threshold miss them all at the ``miss_rate``."""
-    bands = math.ceil(-math.log(miss_rate) / threshold**_HASHES_PER_BAND)
-    minimum = "array_min(transform(tokens, token -> xxhash64(token, band, n)))"
-    signature = f"xxhash64(block, transform(sequence(1, {_HASHES_PER_BAND}), n -> {minimum})) AS signature"
-    banded = ranked.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    return banded.selectExpr(signature, "id", "size", "low", "high", "size AS reach")
-
-
 def _verified(candidates: DataFrame, items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Long texts fill the parity maps, so their stored hashes rule most of their candidates out instead."""
     items = items.withColumn("hashes", F.when(F.length("text") > _SHORT, F.col("hashes")))

@@ -13,11 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from casemart.operators.rules import DEFAULT_POINTS
-from casemart.schemas import CASE_EXTRACT, INPUT_TABLES, STAGING
+from casemart.schemas import CASE_EXTRACT, FORECASTS, INPUT_TABLES, STAGING
 from tests.vendor_files import HEADER, record
 
 SURNAMES = ["Smith", " smyth ", "SMITHE", "Schmidt", "Weiß", "Weiss", "Müller", "Muller", "Éloi", "O'Hara", "", " "]
 STREETS = ["Main St", "MAIN ST.", "Main Street", "Mäin St", "County Jail", "Prison Rd\tRear", "Long Meadow Lane"]
+QUARTERS = ["2025Q4", "2026q2"]
 ADDRESSES = [f"{number} {street}" for number in (1, 12, 120) for street in STREETS] + ["-", "", "?"]
 PHONES = ["777-777-7777", "77777777777", "123-456-7890", "1098765432", "n/a", "", "(555) 010-0001", "5550100001"]
 DAYS = [date(2025, 12, 30) + timedelta(days) for days in (0, 1, 2, 3, 4, 33, 34, 70, 200, 366, 367)]
@@ -120,7 +121,7 @@ def messy_tables(seed):
         "case_extract": with_copies([row(CASE_EXTRACT) for _ in range(500)]),
         "forecasts": with_copies(
             [
-                row(INPUT_TABLES["forecasts"], month=pick(months), vendor=pick(VENDORS), published_quarter=pick("12"))
+                row(FORECASTS, month=pick(months), vendor=pick(VENDORS), published_quarter=pick(QUARTERS))
                 for _ in range(120)
             ]
         ),

@@ -1,9 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
+from pyspark.sql import functions as F
 
 from casemart.operators.bounded import local_frame
 from casemart.schemas import CASE_EXTRACT, INPUT_TABLES
@@ -73,6 +76,32 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark):
+    """After the block: the plan ``nodes`` of all the actions that it ran, and the records that they ``shuffled``."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    items = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return status.executionsList().last().executionId() + 1 if status.executionsCount() else 0
+
+    work, first = SimpleNamespace(nodes=[], shuffled=0), next_execution()
+    yield work
+    for execution in range(first, next_execution()):
+        values = status.executionMetrics(execution).toList().mkString("|")
+        values = dict(entry.split(",", 1) for entry in values[1:-1].split(")|(") if entry)
+        for node in items(status.planGraph(execution).allNodes()):
+            work.nodes.append(node.desc())
+            for metric in items(node.metrics()) if node.name() == "Exchange" else []:
+                if metric.name() == "shuffle records written":
+                    work.shuffled += int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def _comparable(value):
     if isinstance(value, list):
         return tuple(value)

@@ -1,16 +1,20 @@
 """The similarity joins against comparing every pair."""
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from casemart.functions.similarity import trigrams, word_form
+from casemart.operators import spelling_join, trigram_join
 from casemart.operators.bounded import local_frame
+from casemart.operators.skew import salted_join
 from casemart.operators.spelling_join import close_spelling_pairs
 from casemart.operators.trigram_join import trigram_similar_pairs
+from casemart.queries.detectors import similar_ship_to_addresses
 from casemart.schemas import TEXT, schema
-from tests.support import assert_same_rows, bag
+from tests.messy_tables import write_tables
+from tests.support import assert_same_rows, rows_per_task
 
 TEXTS = schema(block=TEXT, text=TEXT)
 
@@ -48,7 +52,7 @@ def pairs_in_blocks(rows):
 
 
 def test_forms_and_trigrams_handle_any_script(spark):
-    texts = local_frame(spark, [("", " Élan--𝒜b\t7 élan ")], TEXTS)
+    texts = local_frame(spark, [("", " Élan--𝒜b\t7½ élan² ")], TEXTS)
     form, pieces = texts.select(word_form("text").alias("form")).select("form", trigrams("form")).first()
     assert form == "élan 𝒜b 7 élan"
     assert sorted(pieces) == sorted(trigram_set(form))
@@ -72,12 +76,39 @@ def test_trigram_join_misses_no_pair_under_any_signature_scheme(spark, threshold
     assert_same_rows(found, expected)
 
 
-def test_minhash_for_long_texts_finds_nearly_all_pairs_and_only_true_ones(spark):
-    rows, expected = forms_and_similar_pairs(range(20, 300), 0.8)
-    found = bag(trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], 0.8, miss_rate=0.001, crowded=0))
-    assert len(expected) > 200
-    assert found <= bag(expected)
-    assert found.total() >= 0.99 * len(expected)
+def test_ship_to_pairs_are_all_found_however_many_unrelated_addresses_there_are(spark, tmp_path):
+    rows, pairs = forms_and_similar_pairs(range(20, 300), 0.8)
+    related, expected = [text for block, text in rows if block == "x"], [pair[1:] for pair in pairs if pair[0] == "x"]
+    unrelated = [f"{chr(0x4E00 + number // 200)}{chr(0x5E00 + number % 200)}" for number in range(21_000)]
+    assert len(expected) > 100
+    for name, texts in {"few": related, "many": related + unrelated}.items():
+        folder = write_tables(tmp_path / name, {"case_extract": [{"rx_facility_to_address": text} for text in texts]})
+        assert_same_rows(similar_ship_to_addresses(spark, folder), expected)
+
+
+def test_a_hot_signature_is_joined_in_many_tasks(spark, monkeypatch):
+    def watched_join(*sides):
+        joins.append(salted_join(*sides, slice_rows=10))
+        return joins[-1]
+
+    joins, rows = [], [("x", " ".join(words)) for words in permutations(["ab", "cd", "ef", "gh", "ij"])]
+    monkeypatch.setattr(trigram_join, "salted_join", watched_join)
+    found = trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], 1.0, small=0)
+    assert_same_rows(found, [(*pair, 1.0) for pair in pairs_in_blocks(rows)])
+    assert max(rows_per_task(joins[0])) < joins[0].count() / 2
+
+
+def test_a_distance_too_large_to_bucket_is_joined_in_many_tasks(spark, monkeypatch):
+    def watched_join(*sides):
+        joins.append(salted_join(*sides, slice_rows=10))
+        return joins[-1]
+
+    joins, rows = [], {("x", text) for _, text in families(range(8, 30), "ABCDE", lambda _: 9)}
+    monkeypatch.setattr(spelling_join, "salted_join", watched_join)
+    found = close_spelling_pairs(local_frame(spark, rows, TEXTS), ["block"], 7).where("text < matched_text")
+    scored = [(block, x, y, edit_distance(x, y)) for block, x, y in pairs_in_blocks(rows)]
+    assert_same_rows(found, [pair for pair in scored if pair[-1] <= 7])
+    assert max(rows_per_task(joins[0])) < joins[0].count() / 2
 
 
 @pytest.mark.parametrize(("max_distance", "crowded"), [(0, 0), (1, 0), (2, 0), (3, 0), (5, 0), (40, 0), (2, 10_000)])

@@ -1,16 +1,11 @@
 """The skew helpers give the results of the plain operations, and do spread a hot key."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from casemart.operators.bounded import broadcast_if_small, collect_small
 from casemart.operators.skew import lookup_join, repeat_rows, salted_join
 from casemart.session import session_settings
-from tests.support import assert_same_rows, executed_plan
-
-
-def rows_per_task(rows):
-    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+from tests.support import assert_same_rows, executed_plan, rows_per_task
 
 
 def test_joining_an_aggregate_back_splits_the_hot_key(spark):
