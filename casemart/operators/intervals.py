@@ -14,9 +14,9 @@ from casemart.sources.scratch import materialize
 
 _ASKER = ["group", "owner", "item"]
 
-# These sizes choose between equally exact ways to count; they never change a result.
+# This size chooses between equally exact ways to count; it never changes a result.
 _SMALL_GROUP = 64
-_BUCKET_DAYS = 128
+_PATTERNS_PER_SLICE = 2_000
 
 
 def assign_spans(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +62,7 @@ def _count_in_small_groups(intervals: DataFrame) -> DataFrame:
 def _count_in_large_groups(intervals: DataFrame) -> DataFrame:
     """An unbroken stretch of days touches an item exactly if the item's stretches that it overlaps outnumber,
     by one, the item's gaps that it spans, and both numbers are running totals. That fails only if both sides
-    have gaps, so only such items are matched through a join."""
+    have gaps, so only the distinct patterns of such items are compared."""
     # From here on days are numbers, and `end` is the first day after an interval.
     days = intervals.selectExpr(*_ASKER, "unix_date(start) AS start", "unix_date(end) + 1 AS end")
     held = materialize(_stretches(days, _ASKER))
@@ -71,7 +71,7 @@ def _count_in_large_groups(intervals: DataFrame) -> DataFrame:
     first, last, any_gaps = others.agg(F.min("start"), F.max("start"), F.bool_or("has_gaps")).first()
     counts = _count_by_totals(own, others, first or 0, last or 0)
     if any_gaps:
-        counts = counts.union(_count_by_join(own.where("has_gaps"), others.where("has_gaps")))
+        counts = counts.union(_count_by_pattern(own.where("has_gaps"), others.where("has_gaps")))
     return counts.groupBy(*_ASKER).agg(F.sum("overlapping").alias("overlapping")).where("overlapping > 0")
 
 
@@ -151,10 +151,20 @@ def _sum_over_overlapping(pieces: DataFrame, weights: Sequence[str], first: int,
     return answers.groupBy("scope", "low", "high").agg(*[F.sum(name).alias(name) for name in weights])
 
 
-def _count_by_join(own: DataFrame, others: DataFrame) -> DataFrame:
-    """Signed terms of each count. Two stretches meet only in the parts of the calendar that both touch."""
-    bucket = f"explode(sequence(start div {_BUCKET_DAYS}, end div {_BUCKET_DAYS})) AS bucket"
-    left = own.selectExpr("scope", *_ASKER, "start", "end", bucket)
-    right = others.selectExpr("scope", "item AS other", "weight", "start AS low", "end AS high", bucket)
-    overlaps = salted_join(left, right, ["scope", "bucket"]).where("low < end AND start < high")
-    return overlaps.select(*_ASKER, "scope", "other", "weight").distinct().select(*_ASKER, "weight")
+def _count_by_pattern(own: DataFrame, others: DataFrame) -> DataFrame:
+    """Signed terms of each count, over the pairs in which both sides have gaps.
+
+    Items with the same stretches are one weighted pattern. Two patterns meet once, and their weights are summed in
+    the task that compares them, so no pair is ever shuffled.
+    """
+    pattern = F.sort_array(F.collect_list(F.struct("start", "end")))
+    asked = materialize(own.groupBy("scope", *_ASKER).agg(pattern.alias("pattern")))
+    offered = others.groupBy("scope", "item", "weight").agg(pattern.alias("other"))
+    weighted = materialize(offered.groupBy("scope", "other").agg(F.sum("weight").alias("weight")).where("weight <> 0"))
+    totals = (
+        salted_join(asked.select("scope", "pattern").distinct(), weighted, ["scope"], _PATTERNS_PER_SLICE)
+        .where("exists(pattern, mine -> exists(other, theirs -> theirs.start < mine.end AND mine.start < theirs.end))")
+        .groupBy("scope", "pattern")
+        .agg(F.sum("weight").alias("overlapping"))
+    )
+    return lookup_join(asked, totals, ["scope", "pattern"]).select(*_ASKER, "overlapping")

@@ -9,7 +9,7 @@ import pytest
 from casemart.operators.bounded import local_frame
 from casemart.operators.intervals import count_overlaps_with_others
 from casemart.schemas import DATE, TEXT, schema
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, work_done
 
 INTERVALS = schema(group=TEXT, owner=TEXT, item=TEXT, start=DATE, end=DATE)
 
@@ -38,3 +38,19 @@ def test_counts_equal_comparing_all_pairs(spark, share_with_several_intervals, s
             owner = f"o{rng.choice([0, 0, 0, 1, 2, item])}"
             rows.append((rng.choice("ggh"), owner, f"i{item}", *(interval() if varies else usual)))
     assert_same_rows(count_overlaps_with_others(local_frame(spark, rows, INTERVALS), small), compare_all(rows))
+
+
+def test_shuffled_records_grow_in_step_with_the_two_window_items_of_a_group(spark):
+    def shuffled(items):
+        windows = spark.range(2 * items).selectExpr(
+            "'g' AS group",
+            "string(id div 2) AS owner",
+            "string(id div 2) AS item",
+            "date_add(DATE '2020-01-01', int(id % 2 * 400 + pmod(hash(id), 100))) AS start",
+            "date_add(start, 150) AS end",
+        )
+        with work_done(spark) as work:
+            assert {row.overlapping for row in count_overlaps_with_others(windows).collect()} == {items - 1}
+        return work.shuffled
+
+    assert 3000 < shuffled(3000) < 3.3 * shuffled(1000)
