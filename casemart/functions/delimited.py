@@ -78,6 +78,12 @@ def ends_quoted_field(raw: str) -> Column:
     return F.expr(rf"""decode({raw}, 'ISO-8859-1') RLIKE r'\A(?:[^"]++|"{{2}})*+"(?:\t|\r?\z)'""")
 
 
+def unquoted_tabs(raw: str, starts_inside: str) -> Column:
+    """The tabs outside double quotes in a binary column, given whether it starts inside them."""
+    text = f"""if({starts_inside}, '"', '') || decode({raw}, 'ISO-8859-1')"""
+    return F.expr(rf"""length(regexp_replace({text}, r'"[^"]*+"?|[^"\t]++', ''))""")
+
+
 def split_fields(line: str) -> Column:
     """A record's fields, still quoted. Tabs between double quotes do not separate."""
     return F.expr(

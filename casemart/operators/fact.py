@@ -77,6 +77,11 @@ class Backlog:
         rows = self._stays.select(*FACT_COLUMNS, batch_id.alias("archived_batch_id"), "archived")
         return repeat_rows(rows, "archived")
 
+    def movements(self) -> DataFrame:
+        """Each time that a fact row comes or goes: the ``step``, and the ``change`` in its number of copies."""
+        moves = self._stays.selectExpr(*FACT_COLUMNS, "stack(2, step, held, left_at, -held) AS (at, change)")
+        return moves.where("at IS NOT NULL").withColumnRenamed("at", "step")
+
     def growth(self) -> list[tuple[int, int]]:
         """For each load, the net number of rows that it adds to the fact and to the history."""
         moves = self._stays.selectExpr("stack(2, step, held, 0L, left_at, -held, archived) AS (at, fact, history)")

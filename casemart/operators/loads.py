@@ -1,6 +1,6 @@
 """Loads, each one full extract of one vendor, and how one differs from the vendor's previous one."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.literals import constant
-from casemart.operators.bounded import broadcast_if_small, collect_small
+from casemart.operators.bounded import broadcast_if_small, collect_small, without_rows
 from casemart.schemas import LOAD, STAGING
 
 LOAD_KEY = LOAD.names
@@ -23,10 +23,16 @@ class Load(NamedTuple):
         """The load as jobs note it in a store."""
         return [self.vendor, self.load_date.isoformat(), self.batch_id]
 
+    @classmethod
+    def from_text(cls, noted: Sequence[str]) -> "Load":
+        vendor, day, batch_id = noted
+        return cls(vendor, date.fromisoformat(day), batch_id)
 
-def list_loads(staged: DataFrame) -> list[Load]:
-    """The loads of staged rows in the order in which they are due. Batch ids alone do not sort by time."""
-    loads = (Load(*row) for row in collect_small(staged.select(*LOAD_KEY).distinct(), "loads"))
+
+def list_loads(staged: DataFrame, finished: Iterable[Load] = ()) -> list[Load]:
+    """The loads of staged rows that are not ``finished``, in due order. Batch ids alone do not sort by time."""
+    waiting = without_rows(staged.select(*LOAD_KEY).distinct(), finished, LOAD)
+    loads = (Load(*row) for row in collect_small(waiting, "waiting loads"))
     return sorted(loads, key=lambda load: (load.load_date, load.batch_id, load.vendor))
 
 

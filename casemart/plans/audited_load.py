@@ -1,25 +1,29 @@
 """The audited load: every delivered file from receipt to the fact, with a log that auditors can follow.
 
 A delivery is staged and its counts reconciled, checked against the quality rules and reported on, and merged
-into dimension, fact and history. All of that, and its row in ``process_log``, appears in one commit.
+into dimension, fact and history. All of that appears in one commit, with the delivery's row in ``process_log``
+and a row for each of its steps in ``load_steps``.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemart.functions.literals import constant
 from casemart.operators.bounded import local_frame
 from casemart.operators.fact import MAX_BACKLOG
 from casemart.operators.loads import Load
 from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
+from casemart.plans import staging
 from casemart.plans.exception_report import write_exception_report, write_qc_results
 from casemart.plans.fact_load import TableSizes, table_sizes, write_fact, write_patients
-from casemart.plans.staging import FAILED, SUCCESS, StagingResult, not_yet_staged, parse_deliveries, stage_deliveries
+from casemart.plans.staging import FAILED, SUCCESS, StagingResult
 from casemart.schemas import BOOLEAN, INSTANT, LONG, STAGED_CASES, TEXT, schema
 from casemart.session import run_together
 from casemart.sources.deliveries import DeliverySource, Manifest
@@ -42,125 +46,173 @@ PROCESS_LOG = schema(
     stg_start_dt=INSTANT,
     stg_end_dt=INSTANT,
 )
+LOAD_STEPS = schema(
+    batch_id=TEXT,
+    step=TEXT,
+    vendor=TEXT,
+    load_no=LONG,
+    status=TEXT,
+    row_count=LONG,
+    started_at=INSTANT,
+    ended_at=INSTANT,
+)
+
+# The column of the process log that has each step's status.
+_STATUS_COLUMNS = {
+    "staging": "stg_status",
+    "quality": "quality_check",
+    "dimension": "stageidim",
+    "fact": "stage_dimtofact",
+}
 
 
 def run_audited_load(
-    store: TableStore,
-    source: DeliverySource,
-    rules: Rules = STANDARD_RULES,
-    manifests: Sequence[Manifest] | None = None,
-    per_commit: int = MAX_BACKLOG,
+    store: TableStore, source: DeliverySource, rules: Rules = STANDARD_RULES, per_commit: int = MAX_BACKLOG
 ) -> DataFrame:
-    """Load the deliveries that are not finished yet, all of the source's by default; return the process log.
+    """Load the source's deliveries that are not finished yet; return the process log.
 
     A refused file is logged and changes neither fact nor history; a count mismatch alone stops nothing. Up to
-    ``per_commit`` waiting deliveries share their Spark jobs, with the same outcome as one after the other.
+    ``per_commit`` waiting deliveries share their Spark jobs, and so their times, with the same outcome as one
+    after the other. A delivery that has a commit to itself takes its steps strictly in turn.
     If a step breaks down, the log names it, the error is raised, and the next run tries again.
     """
-    pending = not_yet_staged(store.snapshot(), source.manifests() if manifests is None else manifests)
-    for backlog in batched(pending, MAX_BACKLOG):
-        started = datetime.now(timezone.utc)
+    with store.change() as change:
+        waiting = staging.waiting_deliveries(change, source)
+    for backlog in batched(waiting, MAX_BACKLOG):
+        started = _now()
         _LoadRun(store, backlog, rules, started).parse(source)
         for together in batched(backlog, per_commit):
             _LoadRun(store, together, rules, started).load()
     return store.read("process_log", PROCESS_LOG)
 
 
+@dataclass
+class _Step:
+    """One step of a run. Its ``rows``, by batch id, are those staged, failing a rule, new as patients or archived."""
+
+    started_at: datetime
+    ended_at: datetime | None = None
+    broken: bool = True
+    rows: dict[str, int] = field(default_factory=dict)
+
+
 class _LoadRun:
-    """The deliveries of one commit."""
+    """The deliveries of one commit. Their staging began at ``started``, with the reading of the files."""
 
     def __init__(self, store: TableStore, manifests: Sequence[Manifest], rules: Rules, started: datetime):
         self._store = store
         self._manifests = manifests
         self._rules = rules
         self._started = started
-        self._broken_steps: list[str] = []
+        self._steps: dict[str, _Step] = {}
+        self._first_load_no = 1
 
     def parse(self, source: DeliverySource) -> None:
         """Read the files. Their order does not matter yet, and no published table changes."""
-        with self._logged_change() as change, self._step("stg_status"):
-            parse_deliveries(change, source, self._manifests)
+        with self._logged_change() as change, self._step("staging", self._started):
+            staging.parse_deliveries(change, source, self._manifests)
 
     def load(self) -> None:
         """Take the parsed files through all steps."""
         with self._logged_change() as change:
-            self._write_log(change, self._apply(change))
-
-    def _apply(self, change: Change) -> list[dict]:
-        sizes = table_sizes(change)
-        with self._step("stg_status"):
-            accepted, results = stage_deliveries(change, self._manifests)
-        loads = [
-            Load(manifest.vendor, manifest.received_at.date(), manifest.batch_id)
-            for manifest, result in zip(self._manifests, results, strict=True)
-            if not result.problem
-        ]
-        failing, sizes_after = self._merge(change, accepted, loads) if loads else ({}, {})
-        entries = []
-        for result in results:
-            sizes = sizes_after.get(result.batch_id, sizes)
-            entries.append(_log_entry(result, failing.get(result.batch_id, 0), sizes))
-        return entries
-
-    def _merge(
-        self, change: Change, accepted: DataFrame, loads: Sequence[Load]
-    ) -> tuple[dict[str, int], dict[str, TableSizes]]:
+            sizes = table_sizes(change)
+            with self._step("staging", self._started) as staged:
+                accepted, results = staging.stage_deliveries(change, self._manifests)
+                staged.update({result.batch_id: result.stg_count for result in results})
+            received = {
+                Load(manifest.vendor, manifest.received_at.date(), manifest.batch_id): manifest.received_at
+                for manifest, result in zip(self._manifests, results, strict=True)
+                if not result.problem
+            }
+            failing, sizes_after = self._merge(change, accepted, received) if received else ({}, {})
+            entries = []
+            for result in results:
+                sizes = sizes_after.get(result.batch_id, sizes)
+                entries.append(_log_entry(result, failing.get(result.batch_id, 0), sizes))
+            self._write_logs(change, entries)
+
+    def _merge(self, change: Change, accepted: DataFrame, received: dict[Load, datetime]) -> list[dict]:
         """The steps after staging. Returns, by batch id, the rows that fail a rule and the table sizes."""
+        loads = list(received)
         load_dates = constant({load.batch_id: load.load_date for load in loads}, "map<string,date>")
         dated = accepted.withColumn("load_date", F.element_at(load_dates, F.col("batch_id")))
-        with self._step("quality_check"):
+        with self._step("quality"):
             checked = apply_qc_rules(dated.select(*STAGED_CASES.names), self._rules)
 
-        def check_rows() -> dict[str, int]:
-            with self._step("quality_check"):
-                write_qc_results(change, checked, loads)
-                return dict(change.read("qc_failed", keys=loads).groupBy("batch_id").count().collect())
+        def split_rows() -> list:
+            write_qc_results(change, checked, loads)
+            return change.read("qc_failed", keys=loads).groupBy("batch_id").count().collect()
 
         def report() -> None:
-            with self._step("quality_check"):
-                write_exception_report(change, checked, loads, self._rules)
+            write_exception_report(change, checked, loads, self._rules, received)
+
+        def check() -> dict[str, int]:
+            with self._step("quality") as failing:
+                failing.update(run_together(change.spark, split_rows, report)[0])
+            return failing
 
         def load_mart() -> dict[str, TableSizes]:
-            with self._step("stageidim"):
-                write_patients(change, checked)
-            with self._step("stage_dimtofact"):
-                sizes = write_fact(change, checked, loads)
-            return {load.batch_id: after for load, after in zip(loads, sizes, strict=True)}
-
-        sizes_after, failing, _ = run_together(change.spark, load_mart, check_rows, report)
-        return failing, sizes_after
-
-    def _write_log(self, change: Change, entries: Sequence[dict]) -> None:
-        times = {"stg_start_dt": self._started, "stg_end_dt": max(datetime.now(timezone.utc), self._started)}
-        rows = [
-            [{**manifest._asdict(), **entry, **times}.get(column) for column in PROCESS_LOG.names]
-            for manifest, entry in zip(self._manifests, entries, strict=True)
-        ]
-        keys = [(manifest.batch_id,) for manifest in self._manifests]
-        change.replace_parts("process_log", local_frame(change.spark, rows, PROCESS_LOG), ["batch_id"], keys)
+            with self._step("dimension") as added:
+                added.update(write_patients(change, checked).groupBy("first_batch_id").count().collect())
+            with self._step("fact") as archived:
+                sizes = [table_sizes(change), *write_fact(change, checked, loads)]
+                for load, (before, after) in zip(loads, pairwise(sizes), strict=True):
+                    archived[load.batch_id] = after.history_rows - before.history_rows
+            return {load.batch_id: after for load, after in zip(loads, sizes[1:], strict=True)}
+
+        return [check(), load_mart()] if len(self._manifests) == 1 else run_together(change.spark, check, load_mart)
+
+    def _write_logs(self, change: Change, entries: Sequence[dict]) -> None:
+        staged = self._steps["staging"]
+        deliveries, steps = [], []
+        for load_no, (manifest, entry) in enumerate(zip(self._manifests, entries, strict=True), self._first_load_no):
+            origin = {"batch_id": manifest.batch_id, "vendor": manifest.vendor, "load_no": load_no}
+            deliveries.append(origin | entry | {"stg_start_dt": staged.started_at, "stg_end_dt": staged.ended_at})
+            for name, step in self._steps.items():
+                if status := entry.get(_STATUS_COLUMNS[name]):
+                    outcome = {"step": name, "status": status, "row_count": step.rows.get(manifest.batch_id, 0)}
+                    steps.append(origin | vars(step) | outcome)
+
+        def write(table: str, rows: Sequence[dict], columns: StructType) -> None:
+            values = local_frame(change.spark, [[row.get(name) for name in columns.names] for row in rows], columns)
+            keys = [(manifest.batch_id,) for manifest in self._manifests]
+            change.replace_parts(table, values, ["batch_id"], keys, clustered=True)
+
+        run_together(
+            change.spark,
+            lambda: write("process_log", deliveries, PROCESS_LOG),
+            lambda: write("load_steps", steps, LOAD_STEPS),
+        )
 
     @contextmanager
     def _logged_change(self) -> Iterator[Change]:
         """Nothing of a broken change is committed, so its log rows give a status to the broken steps only."""
         try:
             with self._store.change() as change:
-                if len(not_yet_staged(change, self._manifests)) < len(self._manifests):
+                finished = staging.staged_batches(change)
+                if not {manifest.batch_id for manifest in self._manifests}.isdisjoint(finished):
                     raise RuntimeError("another run has loaded these deliveries in the meantime")
+                self._first_load_no = len(finished) + 1
                 yield change
         except Exception:
-            if self._broken_steps:
+            if broken := {_STATUS_COLUMNS[name]: FAILED for name, step in self._steps.items() if step.broken}:
                 with self._store.change() as change:
-                    entry = {**dict.fromkeys(self._broken_steps, FAILED), **table_sizes(change)._asdict()}
-                    self._write_log(change, [entry] * len(self._manifests))
+                    self._write_logs(change, [broken | table_sizes(change)._asdict()] * len(self._manifests))
             raise
 
     @contextmanager
-    def _step(self, status_column: str) -> Iterator[None]:
+    def _step(self, name: str, started_at: datetime | None = None) -> Iterator[dict[str, int]]:
+        """Time a step, and hand it the place for its row counts."""
+        step = self._steps[name] = _Step(started_at or _now())
         try:
-            yield
-        except Exception:
-            self._broken_steps.append(status_column)
-            raise
+            yield step.rows
+            step.broken = False
+        finally:
+            step.ended_at = max(_now(), step.started_at)
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def _log_entry(result: StagingResult, failing: int, sizes: TableSizes) -> dict:

@@ -4,8 +4,8 @@ Tables, each in one part per load: ``qc_passed``, ``qc_failed``, ``qc_rule_histo
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from casemart.operators.loads import LOAD_KEY, Load, list_loads, rows_of
 from casemart.operators.quality import STANDARD_RULES, Rules
 from casemart.schemas import INT, LOAD, schema
 from casemart.session import run_together
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
 
 # The report's three parts: every exception, the counts against the previous load, and the newly failing cases.
 REPORT_TABLES = ("exception_detail", "exception_counts", "new_exceptions")
@@ -37,7 +37,7 @@ def publish_exception_report(store: TableStore, staged: DataFrame, rules: Rules
 def export_exception_report(store: TableStore, load: Load, folder: str) -> None:
     """Write one load's report as CSV into a new ``folder``, with one subfolder for each of its three parts."""
     snapshot = store.snapshot()
-    if load.as_text() not in snapshot.notes.get("reported_loads", []):
+    if load not in _reported(snapshot):
         raise ValueError(f"no report has been published for the load {load.as_text()}")
     for table in REPORT_TABLES:
         rows = snapshot.read(table, keys=[load])
@@ -52,23 +52,36 @@ def write_qc_results(change: Change, checked: DataFrame, loads: Sequence[Load])
     passed, failed = quality.split_by_result(checked)
     run_together(
         change.spark,
-        lambda: change.replace_parts("qc_passed", passed, LOAD_KEY, loads),
-        lambda: change.replace_parts("qc_failed", failed, LOAD_KEY, loads),
+        lambda: change.replace_parts("qc_passed", passed, LOAD_KEY, loads, clustered=True),
+        lambda: change.replace_parts("qc_failed", failed, LOAD_KEY, loads, clustered=True),
     )
 
 
-def write_exception_report(change: Change, checked: DataFrame, loads: Sequence[Load], rules: Rules) -> None:
-    """Write the rule history and the report of ``loads``. Of earlier loads, only those just before are read."""
-    numbers = _register(change, loads)
-    wanted = {(load.vendor, numbers[load] - back) for load in loads for back in (0, 1)}
+def write_exception_report(
+    change: Change,
+    checked: DataFrame,
+    loads: Sequence[Load],
+    rules: Rules,
+    received: Mapping[Load, datetime] | None = None,
+) -> None:
+    """Write the rule history and the report of ``loads``. Of other loads, only their neighbours are read.
+
+    A vendor's loads go by date, then by the time ``received`` if one is given, then by batch id. If a new load lands
+    before a published one, that one's comparisons are renewed, so the order of publishing does not matter.
+    """
+    new = set(loads) - _reported(change).keys()
+    numbers = _register(change, loads, received or {})
+    followers = {(load.vendor, numbers[load] + 1) for load in new}
+    renewed = list({*loads, *(load for load, number in numbers.items() if (load.vendor, number) in followers)})
+    wanted = {(load.vendor, numbers[load] - back) for load in renewed for back in (0, 1)}
     compared = [load for load, number in numbers.items() if (load.vendor, number) in wanted]
     order = local_frame(change.spark, [(*load, numbers[load]) for load in compared], schema(LOAD, load_no=INT))
     due = local_frame(change.spark, loads, LOAD)
 
     def write_compared(table: str, rows: DataFrame, compared_table: str, compare: Callable) -> None:
-        change.replace_parts(table, rows, LOAD_KEY, loads)
+        change.replace_parts(table, rows, LOAD_KEY, loads, clustered=True)
         comparison = compare(change.read(table, keys=compared), order)
-        change.replace_parts(compared_table, rows_of(comparison, loads), LOAD_KEY, loads)
+        change.replace_parts(compared_table, rows_of(comparison, renewed), LOAD_KEY, renewed)
 
     history, detail = quality.qc_rule_history(checked, rules, due), quality.qc_exception_detail(checked)
     run_together(
@@ -78,12 +91,16 @@ def write_exception_report(change: Change, checked: DataFrame, loads: Sequence[L
     )
 
 
-def _register(change: Change, loads: Sequence[Load]) -> dict[Load, int]:
-    """Add ``loads`` to those reported, and number each vendor's by date, then in the order first reported."""
-    noted = change.notes.get("reported_loads", [])
-    earlier = [Load(vendor, date.fromisoformat(day), batch_id) for vendor, day, batch_id in noted]
-    reported = sorted(dict.fromkeys([*earlier, *loads]), key=lambda load: load.load_date)
-    change.notes["reported_loads"] = [load.as_text() for load in reported]
+def _reported(snapshot: Snapshot) -> dict[Load, str]:
+    """The published loads, each with its time of receipt or, if that is unknown, empty text."""
+    return {Load.from_text(noted[:3]): "".join(noted[3:]) for noted in snapshot.notes.get("reported_loads", [])}
+
+
+def _register(change: Change, loads: Sequence[Load], received: Mapping[Load, datetime]) -> dict[Load, int]:
+    """Add ``loads`` to those reported, and number each vendor's in order."""
+    times = dict.fromkeys(loads, "") | {load: time.isoformat() for load, time in received.items()} | _reported(change)
+    reported = sorted(times, key=lambda load: (load.load_date, times[load], load.batch_id))
+    change.notes["reported_loads"] = [[*load.as_text(), times[load]] for load in reported]
     numbers, latest = {}, defaultdict(int)
     for load in reported:
         latest[load.vendor] += 1

@@ -2,24 +2,28 @@
 
 Tables: ``patients``; ``case_fact``, in one part per vendor so that a load rewrites only its own vendor's rows;
 and ``case_history``, which only grows. Fact rows are written with their ``patient_key``, so load the dimension
-first; in a store without one the key is null.
+first; in a store without one the key is null. Once ``case_fact_versions`` is opened, every load keeps it up.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, batched
+from itertools import accumulate, batched, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.operators.dimension import PATIENT_DIMENSION, new_members, with_patient_key
 from casemart.operators.fact import MAX_BACKLOG, Backlog, archive_history, carry_forward, merge_fact
 from casemart.operators.loads import Load, list_loads, rows_of
 from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
+from casemart.operators.versions import fact_after, first_versions, next_versions
 from casemart.schemas import CASE_FACT, CASE_HISTORY
 from casemart.session import run_together
 from casemart.sources.store import Change, Snapshot, TableStore
 
 _BY_VENDOR = ["external_source"]
+_VERSIONS = "case_fact_versions"
+_OPEN = "open"
 
 
 class TableSizes(NamedTuple):
@@ -47,13 +51,29 @@ def open_fact(store: TableStore, fact: DataFrame, history: DataFrame) -> None:
         )
 
 
+def open_fact_versions(store: TableStore) -> None:
+    """Start keeping versions, from the fact as it is now. Does nothing once the store keeps them."""
+    with store.change() as change:
+        if _VERSIONS not in change.tables:
+            loads_so_far = change.notes["loads_before_versions"] = len(_applied(change))
+            versions = first_versions(change.read("case_fact", CASE_FACT), loads_so_far)
+            change.replace(_VERSIONS, versions, [F.lit(_OPEN), *_BY_VENDOR])
+
+
+def fact_as_of(snapshot: Snapshot, load: Load) -> DataFrame:
+    """The fact just after ``load``. Raises ``ValueError`` unless that was applied while versions were kept."""
+    if _VERSIONS not in snapshot.tables or load not in _applied(snapshot)[snapshot.notes["loads_before_versions"] :]:
+        raise ValueError(f"no versions were kept for the load {load.as_text()}")
+    return fact_after(snapshot.read(_VERSIONS), _applied(snapshot).index(load) + 1)
+
+
 def rebuild_fact(store: TableStore, staged: DataFrame, rules: Rules = STANDARD_RULES) -> list[Load]:
     """Apply, in order, the staged loads that have not been applied yet, and return them.
 
     Fact, history and the record of finished loads change in one commit, so a stop never leaves a load half
     applied, and running again changes nothing.
     """
-    pending = _not_yet_applied(store.snapshot(), list_loads(staged))
+    pending = list_loads(staged, _applied(store.snapshot()))
     checked = apply_qc_rules(staged, rules)
     for backlog in batched(pending, MAX_BACKLOG):
         with store.change() as change:
@@ -63,12 +83,12 @@ def rebuild_fact(store: TableStore, staged: DataFrame, rules: Rules = STANDARD_R
 
 def write_fact(change: Change, checked: DataFrame, loads: Sequence[Load]) -> list[TableSizes]:
     """Apply ``loads`` to fact and history; return the tables' sizes after each."""
-    if len(_not_yet_applied(change, loads)) < len(loads):
+    if not set(loads).isdisjoint(_applied(change)):
         raise RuntimeError("another run has applied these loads in the meantime")
     vendors = [(vendor,) for vendor in sorted({load.vendor for load in loads})]
     fact = change.read("case_fact", CASE_FACT, vendors)
     history = change.read("case_history", CASE_HISTORY)
-    if len(loads) == 1:
+    if len(loads) == 1 and _VERSIONS not in change.tables:
         growth = [_write_one_load(change, fact, history, checked, loads[0])]
     else:
         backlog = Backlog(fact, history, checked, loads)
@@ -77,6 +97,7 @@ def write_fact(change: Change, checked: DataFrame, loads: Sequence[Load]) -> lis
             backlog.growth,
             lambda: change.replace_parts("case_fact", _keyed(change, backlog.fact()), _BY_VENDOR, vendors),
             lambda: change.append("case_history", backlog.archived()),
+            lambda: _write_versions(change, backlog, loads),
         )
     _, *sizes = accumulate(growth, TableSizes.grown_by, initial=table_sizes(change))
     change.notes["table_sizes"] = sizes[-1]
@@ -99,14 +120,25 @@ def load_dimension(store: TableStore, staged: DataFrame) -> DataFrame:
     return with_patient_key(staged, change.read("patients"))
 
 
-def write_patients(change: Change, staged: DataFrame) -> None:
-    """Append the unseen patients of ``staged``. Existing members are never rewritten."""
-    change.append("patients", new_members(staged, change.read("patients", PATIENT_DIMENSION)))
+def write_patients(change: Change, staged: DataFrame) -> DataFrame:
+    """Append the unseen patients of ``staged``, and return them. Existing members are never rewritten."""
+    return change.append("patients", new_members(staged, change.read("patients", PATIENT_DIMENSION)))
+
+
+def _applied(snapshot: Snapshot) -> list[Load]:
+    return [Load.from_text(noted) for noted in snapshot.notes.get("fact_loads", [])]
 
 
-def _not_yet_applied(snapshot: Snapshot, loads: Sequence[Load]) -> list[Load]:
-    finished = {tuple(load) for load in snapshot.notes.get("fact_loads", [])}
-    return [load for load in loads if tuple(load.as_text()) not in finished]
+def _write_versions(change: Change, backlog: Backlog, loads: Sequence[Load]) -> None:
+    """Rewrite the open versions of the loads' vendors. Those that end go to new parts, which never change."""
+    if _VERSIONS not in change.tables:
+        return
+    vendors, loads_so_far = {load.vendor for load in loads}, len(_applied(change))
+    current = change.read(_VERSIONS, keys=[(_OPEN, vendor) for vendor in vendors])
+    versions = next_versions(current, backlog.movements(), loads, loads_so_far)
+    closed = f"closed after {loads_so_far}"
+    by = [F.when(F.isnull("to_load_no"), _OPEN).otherwise(closed), *_BY_VENDOR]
+    change.replace_parts(_VERSIONS, versions, by, list(product((_OPEN, closed), vendors)))
 
 
 def _keyed(change: Change, fact: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Staging: each delivery is parsed, accepted or refused whole, counted, and replaces its vendor's last one.
 
 Tables: ``staging``, in one part per vendor; ``quarantine``, the bad records with their bytes; ``staging_log``;
-and ``count_alerts``.
+``count_alerts``; and ``rejected_manifests``.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.operators.bounded import local_frame
+from casemart.operators.bounded import broadcast_if_small, local_frame
 from casemart.schemas import BOOLEAN, LONG, STAGING, TEXT, schema
 from casemart.session import run_together
 from casemart.sources import extracts
 from casemart.sources.deliveries import DeliverySource, Manifest
+from casemart.sources.scratch import materialize_as_table
 from casemart.sources.store import Change, Snapshot, TableStore
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -28,6 +29,7 @@ _MALFORMED = "malformed_records"
 _ORIGIN = schema(batch_id=TEXT, vendor=TEXT)
 COUNT_ALERTS = schema(_ORIGIN, src_count=LONG, stg_count=LONG)
 STAGING_LOG = schema(COUNT_ALERTS, matches=BOOLEAN, stg_status=TEXT, problem=TEXT)
+REJECTED_MANIFESTS = schema(manifest_file=TEXT, problem=TEXT)
 
 
 class StagingResult(NamedTuple):
@@ -51,7 +53,7 @@ class StagingResult(NamedTuple):
 def load_staging(store: TableStore, source: DeliverySource, columns: StructType = STAGING) -> DataFrame:
     """Stage the deliveries that have not been staged yet; return all the rows accepted from them."""
     with store.change() as change:
-        pending = not_yet_staged(change, source.manifests())
+        pending = waiting_deliveries(change, source)
         if not pending:
             return local_frame(store.spark, [], schema(_ORIGIN, columns))
         parse_deliveries(change, source, pending, columns)
@@ -64,10 +66,20 @@ def read_staging(store: TableStore, columns: StructType = STAGING) -> DataFrame:
     return store.read("staging", schema(_ORIGIN, columns))
 
 
-def not_yet_staged(snapshot: Snapshot, manifests: Sequence[Manifest]) -> list[Manifest]:
-    """The deliveries that have been neither accepted nor refused so far."""
-    staged = set(snapshot.notes.get("staged_batches", []))
-    return [manifest for manifest in manifests if manifest.batch_id not in staged]
+def staged_batches(snapshot: Snapshot) -> list[str]:
+    """The batch ids of the deliveries that have been accepted or refused so far, in that order."""
+    return snapshot.notes.get("staged_batches", [])
+
+
+def waiting_deliveries(change: Change, source: DeliverySource) -> list[Manifest]:
+    """The deliveries that are due, in order. Each bad manifest is recorded once, and holds up nothing."""
+    waiting, rejected = source.announced(staged_batches(change))
+    if rejected:
+        recorded = change.read("rejected_manifests", REJECTED_MANIFESTS)
+        new = local_frame(change.spark, rejected, REJECTED_MANIFESTS).subtract(recorded)
+        if not new.isEmpty():
+            change.append("rejected_manifests", new)
+    return waiting
 
 
 def parse_deliveries(
@@ -80,7 +92,7 @@ def parse_deliveries(
     delivered = source.read(manifests)
     headers = extracts.read_headers(delivered.deliveries, columns)
     parsed = extracts.parse_records(headers, delivered.records, columns)
-    written = change.replace_parts(_PARSED, parsed, ["batch_id"], _keys(manifests))
+    written = change.replace_parts(_PARSED, parsed, ["batch_id"], _keys(manifests), clustered=True)
 
     problems = dict(headers.select("batch_id", "problem").collect())
     tallies = written.groupBy("batch_id").agg(F.count("*"), F.count("reason")).collect()
@@ -106,7 +118,7 @@ def stage_deliveries(
     accepted = [result for result in results if not result.problem]
     rows = change.read(_PARSED, schema(_ORIGIN, columns), _keys(accepted))
     for result in accepted:
-        change.move_part(_PARSED, (result.batch_id,), "staging", (result.vendor,))
+        change.share_part(_PARSED, (result.batch_id,), "staging", (result.vendor,))
     change.drop_parts(_PARSED, _keys(results))
     change.notes.setdefault("staged_batches", []).extend(result.batch_id for result in results)
     return rows, results
@@ -115,18 +127,22 @@ def stage_deliveries(
 def standardize_deliveries(deliveries: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     """Write the deliveries as UTF-8 text with clean headers into a new ``folder``; return their lines.
 
-    Each goes to ``text/batch_id=.../`` in parts that make up the file in the order of their names. Deliveries
-    whose names collide are listed in ``rejected/``, and lines that cannot be decoded in ``undecodable/``.
+    Each goes to ``text/batch_id=.../`` in parts that make up the file in the order of their names. A file is a
+    full extract, so it is written whole or not at all: ``rejected/`` lists the deliveries with ``colliding_names``
+    or a bad ``encoding``, and ``undecodable/`` the lines at fault.
     """
     headers = extracts.read_headers(deliveries)
     lines = extracts.standardize(headers, records)
+    undecodable = materialize_as_table(lines.where("line IS NULL").drop("line"))
+    colliding = headers.where("problem = 'colliding_names'").select("batch_id", "problem")
+    rejected = broadcast_if_small(colliding.union(undecodable.select("batch_id", F.lit("encoding")).distinct()))
     order = ["batch_id", "record_no"]
-    text = lines.where("line IS NOT NULL").repartitionByRange(*order).sortWithinPartitions(*order)
+    text = lines.join(rejected, "batch_id", "left_anti").repartitionByRange(*order).sortWithinPartitions(*order)
     run_together(
         deliveries.sparkSession,
         lambda: text.drop("record_no").write.partitionBy("batch_id").text(f"{folder}/text"),
-        lambda: headers.where("problem = 'colliding_names'").write.parquet(f"{folder}/rejected"),
-        lambda: lines.where("line IS NULL").drop("line").write.parquet(f"{folder}/undecodable"),
+        lambda: rejected.write.parquet(f"{folder}/rejected"),
+        lambda: undecodable.write.parquet(f"{folder}/undecodable"),
     )
     return lines
 

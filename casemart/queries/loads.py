@@ -77,6 +77,11 @@ def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir).read("case_history")
 
 
+def fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all staged loads, and return every version of the fact with the loads that began and ended it."""
+    return _loaded(spark, data_dir, keep_versions=True).read("case_fact_versions").drop("from_load_no", "to_load_no")
+
+
 def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all staged loads, and show per vendor that every case ever received is in fact or history."""
     earlier = read_tables(spark, data_dir, "case_fact", "case_history")
@@ -136,8 +141,10 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_qc_rules(_staged(spark, data_dir))
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> TableStore:
+def _loaded(spark: SparkSession, data_dir: str, keep_versions: bool = False) -> TableStore:
     store = TableStore.temporary(spark)
     fact_load.open_fact(store, *read_tables(spark, data_dir, "case_fact", "case_history"))
+    if keep_versions:
+        fact_load.open_fact_versions(store)
     fact_load.rebuild_fact(store, _staged(spark, data_dir))
     return store

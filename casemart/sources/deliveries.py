@@ -1,28 +1,28 @@
 """The two places that deliveries come from: an inbox of files, and an archive of their raw records."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.delimited import ends_quoted_field, has_open_quote
-from casemart.operators.bounded import collect_small, local_frame
+from casemart.functions.delimited import ends_quoted_field, has_open_quote, unquoted_tabs
+from casemart.functions.literals import constant
+from casemart.operators.bounded import broadcast_if_small, collect_small, local_frame, without_rows
 from casemart.schemas import BYTES, DELIVERIES, DELIVERY_RECORDS, LONG, MANIFEST, TEXT, schema
+from casemart.session import run_together
 from casemart.sources.extracts import source_record_counts
 from casemart.sources.filesystem import Folder
 from casemart.sources.scratch import materialize
 
-# A quote that stays open for longer than this is a stray one, and its delivery is refused.
-MAX_RECORD_BYTES = 64 << 20
+# Spark holds less than 2 GiB in a row, and decoding may double a record. A longer one fails the job, not the file.
+MAX_RECORD_BYTES = 1 << 30
 
-_MAX_SPLITS = 2_000_000
-_SPLIT = schema(batch_id=TEXT, file=TEXT, offset=LONG)
-_SHIFTS = schema(_SPLIT, line_shift=LONG, toggle_shift=LONG)
+_BATCH = schema(batch_id=TEXT)
+_SPLIT = schema(_BATCH, file=TEXT, offset=LONG)
 
 
 class Manifest(NamedTuple):
@@ -35,6 +35,20 @@ class Manifest(NamedTuple):
     file_encoding: str
 
 
+class RejectedManifest(NamedTuple):
+    """A manifest file whose ``problem`` is ``unreadable``, ``incomplete`` or ``duplicate_batch_id``."""
+
+    manifest_file: str
+    problem: str
+
+
+class Announced(NamedTuple):
+    """The deliveries that wait, in the order in which they are due, and the manifests that announce none."""
+
+    waiting: list[Manifest]
+    rejected: Sequence[RejectedManifest] = ()
+
+
 class Delivered(NamedTuple):
     """The content of some deliveries, as ``extracts`` takes it, and each one's lines less the header."""
 
@@ -44,33 +58,26 @@ class Delivered(NamedTuple):
 
 
 class DeliverySource(Protocol):
-    def manifests(self) -> list[Manifest]:
-        """All deliveries, in the order in which they are due."""
+    def announced(self, finished: Collection[str] = ()) -> Announced:
+        """All deliveries but those with a ``finished`` batch id."""
 
     def read(self, manifests: Sequence[Manifest]) -> Delivered:
         """The content of the given deliveries."""
 
 
-def in_arrival_order(rows: DataFrame) -> list[Manifest]:
-    """Manifest rows in the order in which they are due. Raises ``ValueError`` if one is incomplete."""
-    manifests = {Manifest(*row) for row in collect_small(rows.select(*MANIFEST.names), "deliveries")}
-    for manifest in manifests:
-        if None in manifest:
-            raise ValueError(f"incomplete manifest: {manifest}")
-    if len({manifest.batch_id for manifest in manifests}) < len(manifests):
-        raise ValueError("different deliveries have the same batch id")
-    return sorted(manifests, key=lambda manifest: (manifest.received_at, manifest.batch_id))
-
-
 class DeliveryArchive:
-    """Deliveries kept as two tables: one row per file, and one row per undecoded record."""
+    """Deliveries kept as two tables: one complete row per file, and one row per undecoded record."""
 
     def __init__(self, deliveries: DataFrame, records: DataFrame):
         self._deliveries = deliveries
         self._records = records
 
-    def manifests(self) -> list[Manifest]:
-        return in_arrival_order(self._deliveries)
+    def announced(self, finished: Collection[str] = ()) -> Announced:
+        rows = without_rows(self._deliveries, zip(finished), _BATCH).select(*MANIFEST.names).distinct()
+        waiting = [Manifest(*row) for row in collect_small(rows, "waiting deliveries")]
+        if len({manifest.batch_id for manifest in waiting if None not in manifest}) < len(waiting):
+            raise ValueError("every archived delivery needs all its fields, and a batch id of its own")
+        return Announced(_in_arrival_order(waiting))
 
     def read(self, manifests: Sequence[Manifest]) -> Delivered:
         wanted = F.col("batch_id").isin([manifest.batch_id for manifest in manifests])
@@ -93,14 +100,33 @@ class Inbox:
         if not self.folder.exists("."):
             raise FileNotFoundError(f"no inbox at {root}")
 
-    def manifests(self) -> list[Manifest]:
+    def announced(self, finished: Collection[str] = ()) -> Announced:
+        """A batch id belongs to the oldest complete manifest that has it, and repeating that one does no harm."""
         if not any(name.endswith(".json") for name in self.folder.children("manifests")):
-            return []
-        return in_arrival_order(self._manifest_rows(self.spark.read))
+            return Announced([])
+        files = self._manifest_files(self.spark.read).select(
+            F.col("_metadata.file_name").alias("manifest_file"),
+            F.col("_metadata.file_modification_time").alias("written_at"),
+            F.from_json("value", MANIFEST).alias("manifest"),
+            F.isnotnull(F.json_object_keys("value")).alias("readable"),
+        )
+        required = [*(f"manifest.{name} IS NOT NULL" for name in MANIFEST.names), "manifest.file_name <> ''"]
+        complete = F.expr(" AND ".join(required))
+        oldest_first = Window.partitionBy("batch_id").orderBy(~complete, "written_at", "manifest_file")
+        problem = (
+            F.when(~F.col("readable"), "unreadable")
+            .when(~complete, "incomplete")
+            .when(F.col("manifest") != F.first("manifest").over(oldest_first), "duplicate_batch_id")
+        )
+        judged = files.withColumn("batch_id", F.col("manifest.batch_id")).withColumn("problem", problem)
+        sound_ids = judged.withColumn("batch_id", F.expr("if(problem IS NULL, batch_id, NULL)"))
+        rows = collect_small(without_rows(sound_ids, zip(finished), _BATCH), "waiting deliveries")
+        waiting = _in_arrival_order({Manifest(*row.manifest) for row in rows if not row.problem})
+        return Announced(waiting, [RejectedManifest(row.manifest_file, row.problem) for row in rows if row.problem])
 
     def manifest_stream(self) -> DataFrame:
-        """The manifests as a stream that yields each one once."""
-        return self._manifest_rows(self.spark.readStream)
+        """A stream with a row for each new manifest file, whatever it holds."""
+        return self._manifest_files(self.spark.readStream)
 
     def read(self, manifests: Sequence[Manifest]) -> Delivered:
         """Read files of any size in parallel, though their quoted fields may hold line feeds.
@@ -110,31 +136,30 @@ class Inbox:
         number is that of its first line. A missing file reads as an empty one, which has no valid header.
         """
         lines = materialize(self._lines(manifests))
-        splits = lines.groupBy(*_SPLIT.names).agg(
-            F.count("*").alias("lines"),
-            F.count_if("toggles").alias("toggles"),
-            F.min("position").alias("position"),
-            F.expr("min(toggled - int(toggles)) AS toggled_before"),
-            F.expr("min_by(record_bytes, position) FILTER (WHERE offset = 0) AS first_line"),
+        splits = materialize(_counted_splits(lines))
+        per_file = splits.groupBy("batch_id").agg(F.max("header"), F.sum("lines") - 1, F.sum("toggles"))
+        files, shifts = run_together(
+            self.spark,
+            per_file.toDF("batch_id", "header", "records", "toggles").collect,
+            lambda: broadcast_if_small(splits.select(*_SPLIT.names, "line_shift", "toggle_shift")),
         )
-        counted = collect_small(splits, "file splits", _MAX_SPLITS)
-        shifts, headers, line_counts = _running_totals(counted)
+        headers = {file.batch_id: bytes(file.header) for file in files}
         numbered = (
-            lines.join(F.broadcast(local_frame(self.spark, shifts, _SHIFTS)), _SPLIT.names)
+            lines.join(shifts, _SPLIT.names)
             .withColumns({"record_no": F.expr("position + line_shift"), "toggled": F.expr("toggled + toggle_shift")})
             .where("record_no > 0")
         )
-        if any(split.toggles for split in counted):
-            numbered = _join_quoted_lines(numbered)
+        if any(file.toggles for file in files):
+            numbered = _join_quoted_lines(numbered, {batch: header.count(b"\t") for batch, header in headers.items()})
         records = numbered.select(*DELIVERY_RECORDS.names)
         if with_returns := [batch_id for batch_id, header in headers.items() if header.endswith(b"\r")]:
             records = _drop_carriage_returns(records, with_returns)
         deliveries = [(*manifest, headers.get(manifest.batch_id, b"")) for manifest in manifests]
-        counts = {manifest.batch_id: max(line_counts[manifest.batch_id] - 1, 0) for manifest in manifests}
+        counts = {manifest.batch_id: 0 for manifest in manifests} | {file.batch_id: file.records for file in files}
         return Delivered(local_frame(self.spark, deliveries, DELIVERIES), records, counts)
 
-    def _manifest_rows(self, reader) -> DataFrame:
-        return reader.json(self.folder.path("manifests/*.json"), MANIFEST, multiLine=True, mode="FAILFAST")
+    def _manifest_files(self, reader) -> DataFrame:
+        return reader.text(self.folder.path("manifests/*.json"), wholetext=True)
 
     def _lines(self, manifests: Sequence[Manifest]) -> DataFrame:
         """The undecoded lines with their split, as ``_counted_in_task`` marks them."""
@@ -148,6 +173,10 @@ class Inbox:
         return _counted_in_task(reduce(DataFrame.union, files))
 
 
+def _in_arrival_order(manifests: Collection[Manifest]) -> list[Manifest]:
+    return sorted(manifests, key=lambda manifest: (manifest.received_at, manifest.batch_id))
+
+
 def _counted_in_task(lines: DataFrame) -> DataFrame:
     """Mark each line that ``toggles``, by opening or closing a quote, and count along each task's lines: all of
     them in ``position``, and those that toggle in ``toggled``.
@@ -165,37 +194,49 @@ def _counted_in_task(lines: DataFrame) -> DataFrame:
     )
 
 
-def _running_totals(splits: Iterable[Row]) -> tuple[list[tuple], dict[str, bytes], Counter]:
-    """Per split: the ``_SHIFTS`` that turn its task's counts into counts along the file. Per delivery: the
-    header, whose quotes do not count, and the number of lines."""
-    shifts, headers, lines, toggled = [], {}, Counter(), Counter()
-    for split in sorted(splits):
-        batch = split.batch_id
-        if batch not in headers:
-            headers[batch] = bytes(split.first_line)
-            toggled[batch] -= headers[batch].count(b'"') % 2
-        shift = lines[batch] - split.position, toggled[batch] - split.toggled_before
-        shifts.append((batch, split.file, split.offset, *shift))
-        lines[batch] += split.lines
-        toggled[batch] += split.toggles
-    return shifts, headers, lines
+def _counted_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its ``lines`` and ``toggles``, and the shifts that turn its task's counts into counts along the
+    file. A delivery's first split also has the ``header``, whose quotes do not count."""
+    splits = lines.groupBy(*_SPLIT.names).agg(
+        F.count("*").alias("lines"),
+        F.count_if("toggles").alias("toggles"),
+        F.min("position").alias("position"),
+        F.expr("min(toggled - int(toggles)) AS toggled_before"),
+        F.expr("min_by(struct(record_bytes, toggles), position) FILTER (WHERE offset = 0) AS first_line"),
+    )
+    along_file = "OVER (PARTITION BY batch_id ORDER BY file, offset)"
+    header_toggles = f"int(first(first_line.toggles) {along_file})"
+    return splits.selectExpr(
+        *_SPLIT.names,
+        "lines",
+        "toggles",
+        f"sum(lines) {along_file} - lines - position AS line_shift",
+        f"sum(toggles) {along_file} - toggles - toggled_before - {header_toggles} AS toggle_shift",
+        f"if(row_number() {along_file} = 1, first_line.record_bytes, NULL) AS header",
+    )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, header_tabs: Mapping[str, int]) -> DataFrame:
     """Records from lines. Those from an opening quote to its closing one make one record.
 
-    A quote is a stray one unless it closes soon, and at the end of a field. Its lines then stay apart, and the
-    parser reports it. So it neither swallows records nor gathers the rest of a file in one task.
+    A quote is a stray one unless it closes at the end of a field, and its lines have as many fields as the header.
+    Both are known from aggregates, so a stray quote's lines are never gathered. They stay apart, and the parser
+    reports it.
     """
     marked = lines.selectExpr(
         *DELIVERY_RECORDS.names,
         "if(toggles OR toggled % 2 = 1, (toggled + 1) div 2, NULL) AS quote_no",
         "toggles AND toggled % 2 = 0 AS is_last",
+        "NOT toggles OR toggled % 2 = 0 AS starts_inside",
     )
     pieces = materialize(marked.where("quote_no IS NOT NULL"))
-    in_time = F.sum(F.length("record_bytes") + 1) <= MAX_RECORD_BYTES
-    closes = F.bool_or(F.col("is_last") & ends_quoted_field("record_bytes")) & in_time
-    quotes = pieces.groupBy("batch_id", "quote_no").agg(closes.alias("closes"))
+    expected_tabs = F.element_at(constant(header_tabs, "map<string,int>"), F.col("batch_id"))
+    is_record = F.bool_or(F.col("is_last") & ends_quoted_field("record_bytes")) & (
+        F.sum(unquoted_tabs("record_bytes", "starts_inside")) == expected_tabs
+    )
+    too_long = F.format_string("delivery %s: the record on line %d is too long to hold", "batch_id", F.min("record_no"))
+    refusal = F.when(is_record & (F.sum(F.length("record_bytes") + 1) > MAX_RECORD_BYTES), F.raise_error(too_long))
+    quotes = pieces.groupBy("batch_id", "quote_no").agg(refusal.otherwise(is_record).alias("closes"))
     in_order = "sort_array(collect_list(struct(record_no, decode(record_bytes, 'ISO-8859-1') AS line))).line"
     joined = (
         pieces.join(quotes, ["batch_id", "quote_no"])

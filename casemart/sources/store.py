@@ -140,7 +140,7 @@ class Change(Snapshot):
     def replace(self, table: str, rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, in one part per value of ``by``, and return them as written."""
         written = self._write_parts(table, rows, by) if by else {"all": self._write(table, rows)}
-        self.tables.pop(table, None)
+        self.drop(table)
         self._parts(table, rows.schema).update(written)
         return self.read(table)
 
@@ -151,27 +151,32 @@ class Change(Snapshot):
         return self.read(table, keys=[key])
 
     def replace_parts(
-        self, table: str, rows: DataFrame, by: Sequence[Column | str], keys: Sequence[PartKey]
+        self, table: str, rows: DataFrame, by: Sequence[Column | str], keys: Sequence[PartKey], clustered: bool = False
     ) -> DataFrame:
         """Replace the parts with the given ``keys``, and return them as written. Other parts stay.
 
-        Every row's ``by`` values must be one of the keys. A key without rows leaves its part empty.
+        Every row's ``by`` values must be one of the keys. A key without rows leaves its part empty. Say that the
+        rows are ``clustered`` if each task has those of only a few parts, which saves a shuffle.
         """
         if len(keys) == 1:
             return self.replace_part(table, rows, keys[0])
-        written = self._write_parts(table, rows, by)
+        written = self._write_parts(table, rows, by, clustered)
         self.drop_parts(table, keys)
         self._parts(table, rows.schema).update(written)
         return self.read(table, keys=keys)
 
-    def move_part(self, table: str, key: PartKey, target: str, target_key: PartKey) -> None:
-        """Make a part of ``table`` replace a part of ``target``. No file is touched."""
+    def share_part(self, table: str, key: PartKey, target: str, target_key: PartKey) -> None:
+        """Make a part of ``table`` replace a part of ``target``. Both then list the same files."""
         entry = self.tables[table]
         parts = self._parts(target, StructType.fromJson(entry["schema"]))
         parts.pop(_part_name(target_key), None)
-        if folder := entry["parts"].pop(_part_name(key), None):
+        if folder := entry["parts"].get(_part_name(key)):
             parts[_part_name(target_key)] = folder
 
+    def drop(self, table: str) -> None:
+        """Take a table out, if there is one. Its files stay, for the earlier commits that list them."""
+        self.tables.pop(table, None)
+
     def drop_parts(self, table: str, keys: Iterable[PartKey]) -> None:
         """Take parts out of a table. Their files stay, for the earlier commits that list them."""
         for key in keys:
@@ -189,8 +194,13 @@ class Change(Snapshot):
         rows.write.parquet(self._folder.path(folder), partitionBy=partition_by)
         return folder
 
-    def _write_parts(self, table: str, rows: DataFrame, by: Sequence[Column | str]) -> dict[str, str]:
-        return _part_folders(self._folder, self._write(table, rows.withColumn(_PART, _part_name_column(by)), _PART))
+    def _write_parts(
+        self, table: str, rows: DataFrame, by: Sequence[Column | str], clustered: bool = False
+    ) -> dict[str, str]:
+        """Rebalancing keeps every task from writing a file into every part, and still splits a large part."""
+        named = rows.withColumn(_PART, _part_name_column(by))
+        placed = named if clustered else named.hint("rebalance", _PART)
+        return _part_folders(self._folder, self._write(table, placed, _PART))
 
 
 def _part_folders(root: Folder, write: str) -> dict[str, str]:

@@ -8,7 +8,7 @@ from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules, qc
 from casemart.plans.audited_load import run_audited_load
 from casemart.plans.call_reports import write_calls
 from casemart.schemas import LOAD, LONG, TEXT, schema
-from casemart.sources.deliveries import Inbox, in_arrival_order
+from casemart.sources.deliveries import Inbox
 from casemart.sources.store import Change, TableStore
 from casemart.streaming.sinks import RunningTable, start_batches, start_stream, summed_by
 
@@ -24,11 +24,12 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Run the audited load for each file that is announced in the inbox, one commit per file.
 
-    Files found together go in order of receipt. The load skips finished files, so none is applied twice.
+    A new manifest sets off a load of all that waits, in order of receipt. The load skips finished files, so none is
+    applied twice, and it records a bad manifest in ``rejected_manifests`` and goes on.
     """
 
-    def load(manifests: DataFrame, _: int) -> None:
-        run_audited_load(store, inbox, rules, in_arrival_order(manifests), per_commit=1)
+    def load(_arrivals: DataFrame, _number: int) -> None:
+        run_audited_load(store, inbox, rules, per_commit=1)
 
     return start_batches(inbox.manifest_stream(), store, "inbox", load, every)
 

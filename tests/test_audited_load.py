@@ -1,5 +1,7 @@
 """Files from the inbox to the fact, on an example worked out by hand."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +13,7 @@ from tests.support import assert_same_rows, column
 from tests.vendor_files import deliver, record
 
 DONE = ("SUCCESS",) * 3
+STEPS = ["staging", "quality", "dimension", "fact"]
 
 
 def case(case_id, **changes):
@@ -43,6 +46,13 @@ def assert_all_loaded(store):
     assert_same_rows(store.read("case_fact")["case_id", "qc_passed"], [("1", "Y"), ("3", "Y"), ("4", "N")])
     archived = store.read("case_history")["case_id", "archived_batch_id"]
     assert_same_rows(archived, [("1", "0106"), ("2", "0106"), ("2", "0112")])
+    counts = {"1229": [3, 1, 3, 0], "0105": [0], "0106": [2, 0, 0, 2], "0112": [2, 1, 1, 1]}
+    steps = [
+        (batch, step, "A", load_no, "FAILED" if batch == "0105" else "SUCCESS", rows)
+        for load_no, batch in enumerate(counts, start=1)
+        for step, rows in zip(STEPS, counts[batch], strict=False)
+    ]
+    assert_same_rows(store.read("load_steps").drop("started_at", "ended_at"), steps)
     assert store.read("parsed_deliveries").isEmpty()
     assert column(store.read("staging")) == ["1", "4"]
     assert column(store.read("count_alerts"), "batch_id") == ["0105", "0106", "0112"]
@@ -75,9 +85,9 @@ def test_a_header_only_file_is_a_load_of_no_rows(spark, store, tmp_path):
 
 def test_a_run_that_is_overtaken_by_another_changes_nothing(spark, store, tmp_path):
     class SlowInbox(Inbox):
-        def manifests(self):
+        def announced(self, finished=()):
             run_audited_load(store, Inbox(spark, tmp_path))
-            return super().manifests()
+            return super().announced(finished)
 
     send(tmp_path, "0105")
     with pytest.raises(RuntimeError, match="in the meantime"):
@@ -108,3 +118,26 @@ def test_the_watcher_survives_a_breakdown_with_no_file_lost_or_applied_twice(spa
     send(tmp_path, "0112")
     watch_inbox(store, inbox).awaitTermination()
     assert_all_loaded(store)
+
+    trail = sorted(store.read("load_steps").collect(), key=lambda row: (row.load_no, STEPS.index(row.step)))
+    assert all(row.started_at < row.ended_at for row in trail)
+    for earlier, later in pairwise(trail):
+        assert earlier.ended_at < later.ended_at
+        assert later.step == "staging" or earlier.ended_at <= later.started_at
+
+
+def test_bad_manifests_are_recorded_once_and_hold_up_no_other_file(spark, store, tmp_path):
+    inbox, manifests = Inbox(spark, tmp_path), tmp_path / "manifests"
+    send(tmp_path, "1229")
+    # These manifests are broken on purpose.
+    (manifests / "cut.json").write_text('{"batch_id": "x", "vend')
+    deliver(tmp_path, "undated", [case("9")], received_at="yesterday")
+    watch_inbox(store, inbox).awaitTermination()
+
+    (manifests / "again.json").write_text((manifests / "1229.json").read_text())
+    (manifests / "clash.json").write_text((manifests / "1229.json").read_text().replace('"A"', '"B"'))
+    send(tmp_path, "0112")
+    watch_inbox(store, inbox).awaitTermination()
+    assert column(store.read("process_log"), "batch_id") == ["0112", "1229"]
+    problems = [("cut.json", "unreadable"), ("undated.json", "incomplete"), ("clash.json", "duplicate_batch_id")]
+    assert_same_rows(store.read("rejected_manifests"), problems)

@@ -1,11 +1,14 @@
 from datetime import date
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from casemart.operators.loads import Load
 from casemart.operators.quality import QualityRule, apply_qc_rules
 from casemart.plans.exception_report import REPORT_TABLES, export_exception_report, publish_exception_report
 from casemart.schemas import STAGED_CASES
+from casemart.sources.store import TableStore
 from tests.support import assert_same_rows, bag, column, frame
 
 RULES = [QualityRule("12A", "Surname is missing", "lname IS NULL")]
@@ -51,3 +54,16 @@ def test_a_later_run_compares_with_the_stored_load_and_republishing_replaces_onl
     assert_same_rows(report("exception_counts", JANUARY).select(*counts), [("12A", 0, 65, -65)])
     assert report("exception_detail", JANUARY).isEmpty() and report("new_exceptions", JANUARY).isEmpty()
     assert [bag(report(table, DECEMBER)) for table in REPORT_TABLES] == december
+
+
+def test_the_order_of_publishing_does_not_matter(spark, store, tmp_path):
+    same_day, last = JANUARY._replace(batch_id="01050002"), Load("A", date(2027, 1, 12), "01120001")
+    failing = {last: range(3, 8), same_day: range(5), DECEMBER: range(2), JANUARY: range(1, 10)}
+    loads = [staged(spark, *load) for load in failing.items()]
+    at_once = TableStore(spark, str(tmp_path / "at once"))
+    publish_exception_report(at_once, reduce(DataFrame.union, loads), RULES)
+    for load in loads:
+        publish_exception_report(store, load, RULES)
+    for table in REPORT_TABLES:
+        assert_same_rows(store.read(table), at_once.read(table))
+    assert column(store.read("exception_counts"), "difference") == [-4, 0, 2, 7]

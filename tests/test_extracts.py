@@ -94,6 +94,13 @@ def test_standardized_files_are_utf8_in_order_and_a_fixed_point(spark, tmp_path)
     assert column(staging.standardize_deliveries(*again, str(tmp_path / "again")), "line") == sorted([header, *records])
 
 
+def test_no_text_is_published_for_a_delivery_with_an_undecodable_record(spark, tmp_path):
+    lines = staging.standardize_deliveries(*archive(spark, [record({}), b"\xff", record({})]), str(tmp_path))
+    assert lines.count() == 4 and not list(tmp_path.glob("text/batch_id=*"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected"), [("b", "encoding")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/undecodable"), [("b", 1)])
+
+
 @pytest.mark.parametrize("split_bytes", ["1500", "128m"])
 def test_rows_survive_a_trip_through_files_however_these_are_split(spark, store, tmp_path, split_bytes):
     rows = awkward_rows(300)
@@ -131,7 +138,7 @@ def test_stray_quotes_refuse_a_file_without_gathering_it(spark, store, tmp_path,
     monkeypatch.setattr(deliveries, "MAX_RECORD_BYTES", 200)
     good = [record({"case_id": n}) for n in range(30)]
     deliver(tmp_path, "never closed", [good[0], b'"stray', *good])
-    deliver(tmp_path, "closed far on", [b'"stray', *good, b'stray"' + record({})])
+    deliver(tmp_path, "closed far on", [b'a\t"stray', *good, b'stray"' + record({})])
     deliver(tmp_path, "two strays", [b'"' + good[0], good[1], b'"' + good[2]])
     assert staging.load_staging(store, Inbox(spark, tmp_path)).isEmpty()
     lines = {"never closed": [2], "closed far on": [1, 32], "two strays": [1, 3]}
@@ -139,13 +146,23 @@ def test_stray_quotes_refuse_a_file_without_gathering_it(spark, store, tmp_path,
     assert_same_rows(store.read("quarantine").select("batch_id", "record_no", "reason"), expected)
 
 
+def test_a_record_too_long_to_hold_fails_the_job_and_leaves_its_file_waiting(spark, store, tmp_path, monkeypatch):
+    address = "a\tb\n" * 1000
+    deliver(tmp_path, "long", [record({"addr1": address})])
+    with monkeypatch.context() as small, pytest.raises(Exception, match="line 1 is too long"):
+        small.setattr(deliveries, "MAX_RECORD_BYTES", 200)
+        staging.load_staging(store, Inbox(spark, tmp_path))
+    assert column(staging.load_staging(store, Inbox(spark, tmp_path)), "addr1") == [address]
+
+
 def test_deliveries_are_due_by_time_of_receipt_then_batch_id(spark, tmp_path):
     for batch, time in [("1", "08:00:00.000002"), ("3", "08:00:00.000001"), ("2", "08:00:00.000001")]:
         deliver(tmp_path, batch, [], received_at=f"2026-01-06T{time}")
-    assert [manifest.batch_id for manifest in Inbox(spark, tmp_path).manifests()] == ["2", "3", "1"]
+    inbox = Inbox(spark, tmp_path)
+    assert [manifest.batch_id for manifest in inbox.announced().waiting] == ["2", "3", "1"]
     deliver(tmp_path, "4", [], vendor=None)
-    with pytest.raises(ValueError, match="incomplete manifest"):
-        Inbox(spark, tmp_path).manifests()
+    waiting, rejected = inbox.announced(finished=["3", "4"])
+    assert ([manifest.batch_id for manifest in waiting], rejected) == (["2", "1"], [("4.json", "incomplete")])
 
 
 def test_staging_holds_each_vendors_last_accepted_delivery(spark, store, tmp_path):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 
@@ -78,6 +79,28 @@ def test_weekly_runs_apply_only_what_is_new(spark, store):
     assert_holds(store, *row_by_row(fact, history, loads))
 
 
+def test_versions_are_the_runs_of_equal_counts_and_give_the_fact_as_of_any_load(spark, store):
+    fact, history, loads = scenario(7, 7)
+    first_loads = [dict(list(loads.items())[:count]) for count in range(8)]
+    states = [Counter(row_by_row(fact, history, applied)[0]) for applied in first_loads]
+    opened(spark, store, fact, history)
+    for count in (3, 4, 7, 7):
+        fact_load.open_fact_versions(store)
+        fact_load.rebuild_fact(store, staged(spark, first_loads[count]))
+
+    marks, expected = [(None, None), *[load[1:] for load in loads], (None, None)], []
+    for row in sum(states, Counter()):
+        for copies, run in groupby(enumerate(state[row] for state in states), key=lambda held: held[1]):
+            steps = [step for step, _ in run]
+            expected += [(*row, copies, *marks[steps[0]], *marks[steps[-1] + 1])] if copies else []
+    validity = ["copies", "valid_from", "from_batch_id", "valid_to", "to_batch_id"]
+    assert_same_rows(store.read("case_fact_versions").select(*SHOWN, *validity), expected)
+    for load, state in zip(loads, states[1:], strict=True):
+        assert_same_rows(fact_load.fact_as_of(store.snapshot(), load).select(*SHOWN), state.elements())
+    with pytest.raises(ValueError, match="no versions"):
+        fact_load.fact_as_of(store.snapshot(), Load("unknown", date(2026, 1, 1), "0"))
+
+
 def test_a_stop_between_fact_and_history_leaves_nothing_half_applied(spark, store, monkeypatch):
     fact, history, loads = scenario(6, 1)
     opened(spark, store, fact, history)
