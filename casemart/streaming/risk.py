@@ -48,8 +48,10 @@ def track_scorecard(store: TableStore, flags: DataFrame, every: str | None = Non
     return start_stream(flags.select("case_id", "rule_id", "points"), store, SCORECARD.name, write, every)
 
 
-def track_ship_to_counts(store: TableStore, cases: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``SHIP_TO_COUNTS`` current, exactly.
+def track_ship_to_counts(
+    store: TableStore, cases: DataFrame, min_patients: Threshold = 5, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``SHIP_TO_COUNTS`` current, exactly, and the addresses with ``min_patients`` in ``collection_points``.
 
     The state has one entry per address and patient or case, so a busy address is spread over all tasks.
     """
@@ -60,11 +62,14 @@ def track_ship_to_counts(store: TableStore, cases: DataFrame, every: str | None
 
     def write(change: Change, batch: DataFrame) -> None:
         counts = [F.expr("count_if(is_patient) AS distinct_patients"), F.expr("count_if(NOT is_patient) AS cases")]
-        SHIP_TO_COUNTS.add(change, batch.groupBy(SHIP_TO).agg(*counts))
+        touched = SHIP_TO_COUNTS.add(change, batch.groupBy(SHIP_TO).agg(*counts))
+        totals = SHIP_TO_COUNTS.merge(change.read(SHIP_TO_COUNTS.name).join(touched, SHIP_TO, "left_semi"))
+        grown = totals.where(F.col("distinct_patients") >= F.lit(min_patients))
+        change.replace("collection_points", collection_points(change).join(touched, SHIP_TO, "left_anti").union(grown))
 
     return start_stream(newcomers, store, SHIP_TO_COUNTS.name, write, every)
 
 
-def collection_points(snapshot: Snapshot, min_patients: Threshold = 5) -> DataFrame:
-    """The ship-to addresses that have reached ``min_patients`` so far."""
-    return SHIP_TO_COUNTS.read(snapshot).where(F.col("distinct_patients") >= F.lit(min_patients))
+def collection_points(snapshot: Snapshot) -> DataFrame:
+    """The stored list of the ship-to addresses that have become collection points so far."""
+    return snapshot.read("collection_points", SHIP_TO_COUNTS.schema)

@@ -22,7 +22,7 @@ _STATE_ON_DISK = {
 
 
 def start_stream(
-    rows: DataFrame, store: TableStore, name: str, write: Callable[[Change, DataFrame], None], every: str | None
+    rows: DataFrame, store: TableStore, name: str, write: Callable[[Change, DataFrame], object], every: str | None
 ) -> StreamingQuery:
     """Pass each micro-batch to ``write``, and commit its writes together with its number.
 
@@ -79,8 +79,8 @@ class RunningTable:
     merge: Callable[[DataFrame], DataFrame]
     fan_in: int = 16
 
-    def add(self, change: Change, increment: DataFrame) -> None:
-        """Add an increment, which has one row per key.
+    def add(self, change: Change, increment: DataFrame) -> DataFrame:
+        """Add an increment, which has one row per key, and return the stored part that now holds it.
 
         Parts carry over like the digits of a counter: ``fan_in`` of one size are merged into one of the next.
         So parts stay few, and the bulk of a large table is hardly ever rewritten.
@@ -93,8 +93,8 @@ class RunningTable:
         rows = increment.select(*self.schema.names)
         if carried:
             rows = self._merged(change.read(self.name, keys=carried).union(rows))
-        change.replace_part(self.name, rows, (size, count % self.fan_in))
         change.drop_parts(self.name, carried)
+        return change.replace_part(self.name, rows, (size, count % self.fan_in))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The totals as of a snapshot."""
