@@ -13,7 +13,7 @@ from casemart import views
 from casemart.operators.loads import Load
 from casemart.operators.models import MODEL_KINDS
 from casemart.operators.quality import STANDARD_RULES, QualityRule, Rules
-from casemart.operators.rules import ACTIVE_CONFIG, Settings, read_settings
+from casemart.operators.rules import ACTIVE_CONFIG, DetectorLimits, Settings, read_settings
 from casemart.plans import audited_load, call_reports, exception_report, fact_load, risk_cycle, tuning
 from casemart.queries import deliveries, detectors, loads, reports, risk, streams
 from casemart.session import start_session
@@ -58,9 +58,19 @@ def open_mart(store: TableStore, data: str) -> None:
     fact_load.open_fact(store, fact, history)
 
 
-def load_inbox(store: TableStore, inbox: str, rules: Rules) -> None:
+def keep_versions(store: TableStore) -> None:
+    """From now on, keep every version of the fact with its period of validity."""
+    fact_load.open_fact_versions(store)
+
+
+def fact_as_of(store: TableStore, vendor: str, load_date: date, batch_id: str, save: str | None) -> None:
+    """Show the first rows of the fact as it was just after a load, or save them all."""
+    _deliver(fact_load.fact_as_of(store.snapshot(), Load(vendor, load_date, batch_id)), save)
+
+
+def load_inbox(store: TableStore, inbox: str, rules: Rules, per_commit: int) -> None:
     """Run the audited load for the files that wait in an inbox."""
-    log = audited_load.run_audited_load(store, Inbox(store.spark, inbox), rules)
+    log = audited_load.run_audited_load(store, Inbox(store.spark, inbox), rules, per_commit)
     log.orderBy("stg_end_dt", "batch_id", ascending=False).show(truncate=False)
 
 
@@ -93,21 +103,31 @@ def refresh_flags(store: TableStore, data: str, config: str) -> None:
     flags.groupBy("rule_id").count().orderBy("rule_id").show(100)
 
 
-def score(store: TableStore, data: str, config: str) -> None:
-    """Run the risk cycle: replace flags, scores and the audit queue."""
-    scores = risk_cycle.run_risk_cycle(store, *_cycle_inputs(store, data, config))
+def score(store: TableStore, data: str, config: str, cycle: str | None) -> None:
+    """Run the risk cycle: replace flags, scores and the audit queue, and extend the flag history."""
+    scores = risk_cycle.run_risk_cycle(store, *_cycle_inputs(store, data, config), cycle)
     scores.groupBy("adjusted_tier").count().orderBy("adjusted_tier").show()
 
 
+def trial(store: TableStore, data: str, config: str) -> None:
+    """Try a config against the last risk cycle, and leave that cycle's flags and audit queue as they are."""
+    changes = risk_cycle.run_trial(store, *_cycle_inputs(store, data, config))
+    changes.groupBy("live_tier", "trial_tier").count().orderBy("live_tier", "trial_tier").show(100)
+
+
+def set_limit(store: TableStore, config: str, setting: str, value: str) -> None:
+    """Store one of the limits that a config has beside its rules' thresholds."""
+    tuning.set_limits(store, config, {setting: value})
+
+
 def calibrate(store: TableStore, data: str, config: str, new_config: str) -> None:
-    """Store a config whose points favour the rules that investigators confirm."""
-    past = read_tables(store.spark, data, "past_flags", "outcomes")
-    tuning.calibrate_weights(store, *past, _configs(store, data), new_config, config).show(100)
+    """Store a config whose points favour the rules of the flag history that investigators confirm."""
+    tuning.calibrate_weights(store, *_experience(store, data), _configs(store, data), new_config, config).show(100)
 
 
 def train(store: TableStore, data: str, kind: str, test_from: date | None) -> None:
-    """Fit a fraud model, test it on later verdicts, and save it."""
-    tuning.train_risk_model(store, *read_tables(store.spark, data, "past_flags", "outcomes"), kind, test_from)
+    """Fit a fraud model on the flag history, test it on later verdicts, and save it."""
+    tuning.train_risk_model(store, *_experience(store, data), kind, test_from)
     print(json.dumps(store.snapshot().notes.get(f"model_{kind}")))
 
 
@@ -117,10 +137,10 @@ def predict(store: TableStore, data: str, kind: str) -> None:
     scores.orderBy("probability", ascending=False).show()
 
 
-def stream(store: TableStore, stream_name: str, data: str, every: str | None) -> None:
+def stream(store: TableStore, stream_name: str, data: str, every: str | None, files_per_batch: int) -> None:
     """Keep a stored table current as files are added to an input table."""
     table, track = STREAMS[stream_name]
-    track(store, stream_table(store.spark, data, table), every=every).awaitTermination()
+    track(store, stream_table(store.spark, data, table, files_per_batch), every=every).awaitTermination()
 
 
 def query(spark: SparkSession, query_name: str, data: str, save: str | None) -> None:
@@ -159,11 +179,17 @@ def _configs(store: TableStore, data: str) -> DataFrame:
     return tuning.known_configs(store.snapshot(), read_table(store.spark, data, "rule_config"))
 
 
-def _cycle_inputs(store: TableStore, data: str, config: str) -> tuple[DataFrame, DataFrame, Settings]:
+def _experience(store: TableStore, data: str) -> tuple[DataFrame, DataFrame]:
+    past_flags, outcomes = read_tables(store.spark, data, "past_flags", "outcomes")
+    return risk_cycle.open_flag_history(store, past_flags), outcomes
+
+
+def _cycle_inputs(store: TableStore, data: str, config: str) -> tuple[DataFrame, DataFrame, Settings, DetectorLimits]:
     settings = read_settings(_configs(store, data), config)
     if not settings:
         raise SystemExit(f"no rule config is named {config!r}")
-    return *read_tables(store.spark, data, "case_extract", "zip_states"), settings
+    limits = tuning.read_limits(store.snapshot(), config)
+    return *read_tables(store.spark, data, "case_extract", "zip_states"), settings, limits
 
 
 def _rules_file(path: str) -> Rules:
@@ -178,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
         "stream_name": {"choices": sorted(STREAMS)},
         "table": {},
         "statement": {},
+        "setting": {"choices": DetectorLimits._fields},
+        "value": {"help": "a number, or a JSON list of keywords"},
     }
     named = {
         "store": {"required": True, "help": "folder of the stored tables"},
@@ -185,6 +213,9 @@ def _parser() -> argparse.ArgumentParser:
         "inbox": {"required": True, "help": "folder that vendors deliver to"},
         "rules": {"type": _rules_file, "default": STANDARD_RULES, "help": "JSON file of quality rules"},
         "every": {"help": "keep running, and look for input this often, like '1 minute'"},
+        "per_commit": {"type": int, "default": 1, "help": "files that share a commit, and their times in the log"},
+        "files_per_batch": {"type": int, "default": 1000, "help": "most that one micro-batch takes (default: 1000)"},
+        "cycle": {"help": "name of this cycle, like its date; a cycle with a name is run only once"},
         "config": {"default": ACTIVE_CONFIG, "help": "name of the rule config (default: %(default)s)"},
         "new_config": {"required": True, "help": "name for the new rule config"},
         "kind": {"choices": MODEL_KINDS, "default": MODEL_KINDS[0]},
@@ -198,8 +229,9 @@ def _parser() -> argparse.ArgumentParser:
         "keep": {"type": int, "default": 1, "help": "commits that must stay readable (default: %(default)s)"},
         "version": {"type": int, "help": "read as of this commit (default: the latest)"},
     }
-    jobs = [open_mart, load_inbox, watch, load_staged, export_report, upsert_calls]
-    jobs += [refresh_flags, score, calibrate, train, predict, stream, query, sql, show, unused_folders]
+    jobs = [open_mart, keep_versions, load_inbox, watch, load_staged, export_report, fact_as_of, upsert_calls]
+    jobs += [refresh_flags, score, trial, set_limit, calibrate, train, predict]
+    jobs += [stream, query, sql, show, unused_folders]
 
     parser = argparse.ArgumentParser(prog="casemart", description="Case analytics for a patient assistance program.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

@@ -6,6 +6,7 @@ detectors share one aggregation and one join back to the cases. Evidence is JSON
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from casemart.operators.detectors.base import (
 from casemart.operators.skew import lookup_join
 from casemart.schemas import DOUBLE, TEXT, schema
 from casemart.session import run_together
-from casemart.sources.scratch import materialize
+from casemart.sources.scratch import materialize, materialize_as_table
 
 # Detectors, each under the id of the rule that it fires.
 RowRules = Sequence[tuple[str, RowDetector]]
@@ -58,6 +59,21 @@ def row_findings(active: DataFrame, rules: RowRules) -> DataFrame:
     return fan_out(active, [finding(*rule) for rule in rules], "case_id").where("rule_id IS NOT NULL")
 
 
+def normalized_base(active: DataFrame, rules: GroupRules, kept: Sequence[str]) -> tuple[DataFrame, GroupRules]:
+    """A narrow table of the ``kept`` columns and the identifiers of ``rules``, and the rules as they read it.
+
+    Identifiers are normalized once, as the table is written, however often they are then counted and looked up.
+    """
+    columns, flags, stored = {name: F.col(name) for name in kept}, {}, []
+    for rule_id, detector in rules:
+        identifier = detector.identifier
+        flag = flags.setdefault(str(identifier.present), f"present_{len(flags)}")
+        columns |= {**identifier.keys, flag: identifier.present}
+        read_back = replace(identifier, keys={name: F.col(name) for name in identifier.keys}, present=F.col(flag))
+        stored.append((rule_id, replace(detector, identifier=read_back)))
+    return materialize_as_table(active.select(*[column.alias(name) for name, column in columns.items()])), stored
+
+
 def group_findings(active: DataFrame, rules: GroupRules, searches: Sequence[GroupSearch] = ()) -> DataFrame:
     """One finding, with the ``group_size``, for every row of every group that ``rules`` or ``searches`` hit.
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from decimal import Decimal
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.literals import constant
-from casemart.operators.detectors import contacts, geography, identity, income, insurance, prescribers, timelines
+from casemart.operators.detectors import contacts, geography, income, insurance, matches, prescribers, timelines
 from casemart.operators.detectors.base import RowDetector, fan_out
 from casemart.operators.findings import (
     GroupRules,
@@ -17,11 +19,11 @@ from casemart.operators.findings import (
     as_json,
     case_findings,
     group_findings,
+    normalized_base,
     row_findings,
 )
-from casemart.operators.rules import RuleSetting, Settings
+from casemart.operators.rules import DetectorLimits, RuleSetting, Settings
 from casemart.session import COMPILABLE_STAGES, run_together, session_settings
-from casemart.sources.scratch import materialize
 
 TUNABLE_ROW_RULES = {
     "R-120": income.income_divergence,
@@ -29,6 +31,20 @@ TUNABLE_ROW_RULES = {
     "R-402": timelines.rapid_ship,
 }
 
+# What the detectors that compare rows with each other read, beside the identifiers of the group rules.
+_COMPARED_COLUMNS = (
+    "case_id",
+    "patient_id",
+    "dob",
+    "lname",
+    "addr_zip",
+    "addr_state",
+    "md_npi",
+    "patient_fpl_reported",
+    "eligibility_start_date",
+    "eligibility_end_date",
+)
+
 
 def timeline_rules(settings: Settings) -> RowRules:
     """The four date checks under their rule ids."""
@@ -40,12 +56,12 @@ def timeline_rules(settings: Settings) -> RowRules:
     ]
 
 
-def row_rules(settings: Settings) -> RowRules:
+def row_rules(settings: Settings, limits: DetectorLimits = DetectorLimits()) -> RowRules:
     """Every detector that judges a row alone, under its rule id."""
     return [
-        ("B-003", contacts.facility_keyword_match()),
-        _tuned("R-120", income.income_divergence, settings),
-        _tuned("R-122", income.net_worth_conflict, settings),
+        ("B-003", contacts.facility_keyword_match(limits.facility_keywords)),
+        _tuned("R-120", income.income_divergence, settings, ratio=limits.income_ratio),
+        _tuned("R-122", income.net_worth_conflict, settings, cutoff=limits.net_worth_fpl_cutoff),
         ("R-220", prescribers.prescriber_address_collision()),
         ("R-300", geography.state_mismatch()),
         ("R-310", geography.ship_to_mismatch()),
@@ -67,39 +83,41 @@ def network_rules(settings: Settings) -> GroupRules:
     ]
 
 
-def group_rules(settings: Settings) -> GroupRules:
+def group_rules(settings: Settings, limits: DetectorLimits = DetectorLimits()) -> GroupRules:
     """Every detector that counts what shares an identifier, under its rule id."""
     return [
         _tuned("B-001", contacts.address_clusters, settings),
         _tuned("B-002", contacts.phone_clusters, settings),
-        ("R-100", contacts.shared_emails()),
-        ("R-100", contacts.shared_phones()),
+        ("R-100", contacts.shared_emails(limits.shared_email_patients)),
+        ("R-100", contacts.shared_phones(limits.shared_phone_surnames)),
         _tuned("R-110", contacts.phone_rings, settings),
         _tuned("R-110", contacts.email_rings, settings),
         *network_rules(settings),
     ]
 
 
-def detect_all(active: DataFrame, zip_states: DataFrame, settings: Settings, scored_at: datetime) -> DataFrame:
-    """One flag per case and rule that fires. Of a rule's findings on a case, one is kept as the evidence."""
+def detect_all(
+    active: DataFrame, zip_states: DataFrame, settings: Settings, limits: DetectorLimits, scored_at: datetime
+) -> DataFrame:
+    """One flag per case and rule that fires. Of a rule's findings on a case, one is kept as the evidence.
 
-    def by_group() -> DataFrame:
-        searches = [_prescriber_volume(settings), _lookalike_names(settings)]
-        return group_findings(active, group_rules(settings), searches).drop("group_size")
+    The extract is read twice: by the row rules, and into the narrow table that all other detectors share.
+    """
 
-    def by_row() -> DataFrame:
-        return materialize(row_findings(active, row_rules(settings)))
+    def by_row() -> list[DataFrame]:
+        return [row_findings(active, row_rules(settings, limits))]
 
-    def by_context() -> DataFrame:
-        hits = [
-            ("R-121", "fpl_bunching_cases", income.fpl_bunching_cases(active, *_limit("R-121", settings))),
-            ("R-300", "zip_state_mismatch", geography.zip_state_mismatch(active, zip_states)),
-            ("R-410", "eligibility_overlaps", timelines.counted_overlaps(active).drop("copies")),
-        ]
-        return materialize(reduce(DataFrame.union, [case_findings(*each) for each in hits]))
+    def by_comparison() -> list[DataFrame]:
+        base, counted = normalized_base(active, group_rules(settings, limits), _COMPARED_COLUMNS)
+        return run_together(
+            active.sparkSession,
+            lambda: case_findings("R-100", "identity_pairs", matches.closest_matches(base, *_limit("R-100", settings))),
+            lambda: group_findings(base, counted, [_prescriber_volume(settings)]).drop("group_size"),
+            lambda: _context_findings(base, zip_states, settings),
+        )
 
     with session_settings(active.sparkSession, COMPILABLE_STAGES):
-        findings = run_together(active.sparkSession, by_group, by_row, by_context)
+        findings = chain(*run_together(active.sparkSession, by_row, by_comparison))
     fired = (
         reduce(DataFrame.unionByName, findings)
         .where("case_id IS NOT NULL")
@@ -156,14 +174,13 @@ def _prescriber_volume(settings: Settings) -> GroupSearch:
     return GroupSearch("R-200", "prescriber_outliers", prescribers.prescriber(), "cases", find)
 
 
-def _lookalike_names(settings: Settings) -> GroupSearch:
-    """Every row under a linked birth date and surname is in some pair, so the pairs need not be formed."""
-
-    def find(active: DataFrame) -> DataFrame:
-        links = identity.lookalike_names(active, *_limit("R-100", settings))
-        return links.groupBy("dob", "lname").agg(F.count("*").alias("matching_surnames"))
-
-    return GroupSearch("R-100", "identity_pairs", identity.birth_name(), "matching_surnames", find)
+def _context_findings(active: DataFrame, zip_states: DataFrame, settings: Settings) -> DataFrame:
+    hits = [
+        ("R-121", "fpl_bunching_cases", income.fpl_bunching_cases(active, *_limit("R-121", settings))),
+        ("R-300", "zip_state_mismatch", geography.zip_state_mismatch(active, zip_states)),
+        ("R-410", "eligibility_overlaps", timelines.counted_overlaps(active).drop("copies")),
+    ]
+    return reduce(DataFrame.union, [case_findings(*each) for each in hits])
 
 
 def _limit(rule_id: str, settings: Settings) -> tuple:
@@ -172,5 +189,5 @@ def _limit(rule_id: str, settings: Settings) -> tuple:
     return () if threshold is None else (threshold,)
 
 
-def _tuned(rule_id: str, make: Callable, settings: Settings) -> tuple:
-    return rule_id, make(*_limit(rule_id, settings))
+def _tuned(rule_id: str, make: Callable, settings: Settings, **other_limits: Decimal) -> tuple:
+    return rule_id, make(*_limit(rule_id, settings), **other_limits)

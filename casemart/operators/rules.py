@@ -1,6 +1,7 @@
 """The scoring rules: their ids, their default points, and the settings that a config table gives them."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.bounded import collect_small
+from casemart.operators.detectors import contacts, income
 
 ACTIVE_CONFIG = "v1"
 
@@ -48,6 +50,29 @@ Settings = Mapping[str, RuleSetting]
 DEFAULT_SETTINGS: Settings = {rule_id: RuleSetting(points) for rule_id, points in DEFAULT_POINTS.items()}
 
 
+class DetectorLimits(NamedTuple):
+    """The limits that a config can set beside each rule's main one."""
+
+    net_worth_fpl_cutoff: Decimal = Decimal(income.FPL_CUTOFF)
+    income_ratio: Decimal = income.INCOME_RATIO
+    shared_email_patients: Decimal = Decimal(contacts.SHARED_EMAIL_PATIENTS)
+    shared_phone_surnames: Decimal = Decimal(contacts.SHARED_PHONE_SURNAMES)
+    facility_keywords: Sequence[str] = contacts.FACILITY_KEYWORDS
+
+    @classmethod
+    def from_text(cls, values: Mapping[str, str]) -> "DetectorLimits":
+        """Limits from JSON numbers, or a JSON list for the keywords. Raises ``ValueError`` for anything else."""
+        limits = {}
+        for name, text in values.items():
+            if name not in cls._fields:
+                raise ValueError(f"no limit is named {name!r}; there are {', '.join(cls._fields)}")
+            value = limits[name] = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+            is_words = isinstance(value, list) and all(isinstance(word, str) and word for word in value)
+            if not (is_words if name == "facility_keywords" else isinstance(value, Decimal)):
+                raise ValueError(f"{text} is no value for {name}")
+        return cls(**limits)
+
+
 def read_configs(config: DataFrame) -> dict[str, dict[str, RuleSetting]]:
     """The settings of a config table by config name and rule id. Null points are 0."""
     configs: dict[str, dict[str, RuleSetting]] = {}

@@ -54,6 +54,22 @@ def corroborate(scores: DataFrame, min_families: int = 3, factor: Decimal = Deci
     )
 
 
+def compare_scores(live: DataFrame, trial: DataFrame) -> DataFrame:
+    """Each case of two corroborated scorecards with its score and tier in both, and the rules gained and lost."""
+
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        shown = scores.select("case_id", "adjusted_score", "adjusted_tier", "rules")
+        return shown.toDF("case_id", f"{name}_score", f"{name}_tier", f"{name}_rules")
+
+    before, after = (F.coalesce(rules, F.array()) for rules in ("live_rules", "trial_rules"))
+    return (
+        side(live, "live")
+        .join(side(trial, "trial"), "case_id", "full")
+        .withColumns({"rules_gained": F.array_except(after, before), "rules_lost": F.array_except(before, after)})
+        .drop("live_rules", "trial_rules")
+    )
+
+
 def audit_queue(scores: DataFrame, tier: str = "tier") -> DataFrame:
     """The cases that go to manual audit, by the named ``tier`` column."""
     return scores.where(F.isnotnull("case_id") & F.col(tier).isin(AUDITED_TIERS))

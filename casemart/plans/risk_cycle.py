@@ -1,33 +1,89 @@
 """The weekly risk cycle, from the case extract to the audit queue.
 
-Tables, all replaced by each cycle: ``case_flags``, ``case_scores`` and ``audit_queue``.
+Each cycle replaces ``case_flags``, ``case_scores`` and ``audit_queue``, and adds its flags to ``flag_history``,
+from which rules are back-tested and models trained. A trial writes only ``trial_flags`` and ``trial_changes``.
 """
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.operators import scoring
 from casemart.operators.detectors.base import RowDetector, active_cases
-from casemart.operators.flags import detect_all, emit_flags
-from casemart.operators.rules import Settings
+from casemart.operators.detectors.matches import identity_match_evidence
+from casemart.operators.findings import case_findings
+from casemart.operators.flags import as_flags, detect_all, emit_flags
+from casemart.operators.rules import DEFAULT_SETTINGS, DetectorLimits, Settings
 from casemart.schemas import FLAGS
-from casemart.sources.store import Change, TableStore
+from casemart.sources.store import TableStore
 
 
-def refresh_flags(store: TableStore, cases: DataFrame, zip_states: DataFrame, settings: Settings) -> DataFrame:
+def refresh_flags(
+    store: TableStore,
+    cases: DataFrame,
+    zip_states: DataFrame,
+    settings: Settings,
+    limits: DetectorLimits = DetectorLimits(),
+) -> DataFrame:
     """Run every detector over the extract and replace the flag table, which is returned."""
     with store.change() as change:
-        return _write_flags(change, cases, zip_states, settings)
+        return change.replace("case_flags", _detect(cases, zip_states, settings, limits))
 
 
-def run_risk_cycle(store: TableStore, cases: DataFrame, zip_states: DataFrame, settings: Settings) -> DataFrame:
-    """Replace flags, corroborated scores and audit queue in one commit; return the scores."""
+def run_risk_cycle(
+    store: TableStore,
+    cases: DataFrame,
+    zip_states: DataFrame,
+    settings: Settings,
+    limits: DetectorLimits = DetectorLimits(),
+    cycle: str | None = None,
+) -> DataFrame:
+    """Replace flags, corroborated scores and audit queue, and extend the history, in one commit; return the scores.
+
+    A ``cycle`` with a name runs once, so a scheduler may retry it: if it has finished, nothing changes.
+    """
+    key = ("cycle", cycle or uuid.uuid4())
+    with store.change() as change:
+        if not change.folders("flag_history", [key]):
+            flags = change.replace_part("flag_history", _detect(cases, zip_states, settings, limits), key)
+            change.drop("case_flags")
+            change.share_part("flag_history", key, "case_flags", key)
+            scores = change.replace("case_scores", _scores(flags))
+            change.replace("audit_queue", scoring.with_evidence(scoring.audit_queue(scores, "adjusted_tier"), flags))
+        return change.read("case_scores")
+
+
+def open_flag_history(store: TableStore, past_flags: DataFrame) -> DataFrame:
+    """Add the flags from before the store's own cycles to its history, unless that is done; return the history."""
+    with store.change() as change:
+        if not change.folders("flag_history", [("past",)]):
+            change.replace_part("flag_history", past_flags.to(FLAGS), ("past",))
+        return change.read("flag_history")
+
+
+def run_trial(
+    store: TableStore,
+    cases: DataFrame,
+    zip_states: DataFrame,
+    settings: Settings,
+    limits: DetectorLimits = DetectorLimits(),
+) -> DataFrame:
+    """Flag the extract under proposed settings; store and return how each case differs from the last live cycle."""
+    with store.change() as change:
+        live = change.read("case_scores")
+        flags = change.replace("trial_flags", _detect(cases, zip_states, settings, limits))
+        return change.replace("trial_changes", scoring.compare_scores(live, _scores(flags)))
+
+
+def append_identity_flags(store: TableStore, cases: DataFrame) -> DataFrame:
+    """Store and return each case's closest look-alike as ``identity_matches``, and add a flag that names it."""
     with store.change() as change:
-        flags = _write_flags(change, cases, zip_states, settings)
-        scores = change.replace("case_scores", scoring.corroborate(scoring.scorecard(flags)))
-        change.replace("audit_queue", scoring.with_evidence(scoring.audit_queue(scores, "adjusted_tier"), flags))
-    return scores
+        found = change.replace("identity_matches", identity_match_evidence(active_cases(cases)))
+        findings = case_findings("R-100", "identity_pairs", found.drop("matched_patients"))
+        change.append("case_flags", as_flags(findings, DEFAULT_SETTINGS, F.current_timestamp()))
+    return found
 
 
 def append_flags(store: TableStore, cases: DataFrame, detector: RowDetector, rule_id: str, points: int) -> DataFrame:
@@ -45,6 +101,9 @@ def route_to_audit(store: TableStore, flags: DataFrame) -> DataFrame:
     return queued
 
 
-def _write_flags(change: Change, cases: DataFrame, zip_states: DataFrame, settings: Settings) -> DataFrame:
-    flags = detect_all(active_cases(cases), zip_states, settings, datetime.now(timezone.utc))
-    return change.replace("case_flags", flags)
+def _detect(cases: DataFrame, zip_states: DataFrame, settings: Settings, limits: DetectorLimits) -> DataFrame:
+    return detect_all(active_cases(cases), zip_states, settings, limits, datetime.now(timezone.utc))
+
+
+def _scores(flags: DataFrame) -> DataFrame:
+    return scoring.corroborate(scoring.scorecard(flags))

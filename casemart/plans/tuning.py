@@ -1,10 +1,11 @@
 """Learning from investigators' verdicts: new rule weights, and fitted models.
 
-Tables: ``rule_config``, with every config so far; ``model_scores_<kind>`` of the closed cases; and
-``predictions_<kind>`` of the current ones. Models lie under ``models/``.
+Tables: ``rule_config`` and ``detector_limits``, with every config so far; ``model_scores_<kind>`` of the closed
+cases; and ``predictions_<kind>`` of the current ones. Models lie under ``models/``.
 """
 
 import uuid
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -12,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators import models
+from casemart.operators.bounded import local_frame
 from casemart.operators.calibration import reweight_rules, rule_precision
 from casemart.operators.detectors.base import active_cases
-from casemart.operators.rules import ACTIVE_CONFIG, read_settings
-from casemart.schemas import RULE_CONFIG
+from casemart.operators.rules import ACTIVE_CONFIG, DetectorLimits, read_settings
+from casemart.schemas import RULE_CONFIG, TEXT, schema
 from casemart.sources.scratch import materialize
-from casemart.sources.store import Snapshot, TableStore
+from casemart.sources.store import Change, Snapshot, TableStore
+
+DETECTOR_LIMITS = schema(config_name=TEXT, setting=TEXT, value=TEXT)
 
 
 def calibrate_weights(
@@ -28,7 +32,7 @@ def calibrate_weights(
     new_name: str = "calibrated",
     base_name: str = ACTIVE_CONFIG,
 ) -> DataFrame:
-    """Store a config ``new_name`` with the thresholds of ``base_name`` and points that favour precise rules.
+    """Store a config ``new_name`` with the limits of ``base_name`` and points that favour precise rules.
 
     The configs in ``config``, and others stored earlier, are kept beside it. Returns the back-test by rule.
     """
@@ -43,9 +47,22 @@ def calibrate_weights(
     )
     with store.change() as change:
         change.replace("rule_config", known_configs(change, config).where(name != new_name).union(proposed))
+        _write_limits(change, new_name, _stored_limits(change, base_name))
     return weights
 
 
+def set_limits(store: TableStore, config_name: str, values: Mapping[str, str]) -> None:
+    """Store some of a config's ``DetectorLimits``, each as JSON text. Its others stay as they are."""
+    DetectorLimits.from_text(values)
+    with store.change() as change:
+        _write_limits(change, config_name, {**_stored_limits(change, config_name), **values})
+
+
+def read_limits(snapshot: Snapshot, config_name: str) -> DetectorLimits:
+    """A config's stored limits, and the defaults of those that it leaves unset."""
+    return DetectorLimits.from_text(_stored_limits(snapshot, config_name))
+
+
 def known_configs(snapshot: Snapshot, config: DataFrame) -> DataFrame:
     """The configs in ``config``, and the stored ones that have other names."""
     stored = snapshot.read("rule_config", RULE_CONFIG).join(config, "config_name", "left_anti")
@@ -85,3 +102,14 @@ def predict_risk(store: TableStore, cases: DataFrame, kind: str) -> DataFrame:
     with store.change() as change:
         scores = models.score_cases(active_cases(cases), change.read("case_flags"), model)
         return change.replace(f"predictions_{kind}", scores)
+
+
+def _stored_limits(snapshot: Snapshot, config_name: str) -> dict[str, str]:
+    return dict(snapshot.read("detector_limits", DETECTOR_LIMITS, [(config_name,)]).drop("config_name").collect())
+
+
+def _write_limits(change: Change, config_name: str, values: Mapping[str, str]) -> None:
+    change.drop_parts("detector_limits", [(config_name,)])
+    if values:
+        rows = local_frame(change.spark, [(config_name, *limit) for limit in values.items()], DETECTOR_LIMITS)
+        change.replace_part("detector_limits", rows.coalesce(1), (config_name,))

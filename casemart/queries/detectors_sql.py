@@ -1,5 +1,7 @@
 """The results of ``detectors`` in DuckDB SQL. These compare all pairs, so they suit small tables only."""
 
+from casemart.functions.normalize import PLACEHOLDER_ADDRESSES
+
 
 def _upper(column: str) -> str:
     return f"upper(replace({column}, 'ß', 'SS'))"
@@ -22,7 +24,7 @@ def _soundex(name: str) -> str:
 
 
 def _form(text: str) -> str:
-    return rf"lower(array_to_string(regexp_extract_all({text}, '[\p{{L}}\p{{N}}]+'), ' '))"
+    return rf"lower(array_to_string(regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}]+'), ' '))"
 
 
 _TRIGRAMS = """list_distinct(flatten([
@@ -75,9 +77,9 @@ def _groups(keys: str, counts: str, present: str, condition: str) -> str:
 
 
 def tunable(**limits: str) -> dict[str, str]:
-    """The detectors that have a main limit, with any of those ``limits`` replaced by SQL expressions."""
+    """The detectors that have a limit, with any of those ``limits`` replaced by SQL expressions."""
 
-    def limit(rule: str, default: int) -> str:
+    def limit(rule: str, default: object) -> str:
         return f"ifnull({limits[rule]}, {default})" if rule in limits else str(default)
 
     def contact_ring(kind: str) -> str:
@@ -89,6 +91,18 @@ def tunable(**limits: str) -> dict[str, str]:
     return {
         "address_clusters": _groups("addr_norm, addr_zip", _CASES, "addr_norm <> ''", f"cases > {limit('B001', 5)}"),
         "phone_clusters": _groups("phone_norm", _CASES, "phone_norm <> ''", f"cases > {limit('B002', 5)}"),
+        "facility_keyword_match": _rows(
+            f"""case_id, patient_id, addr1,
+            [word FOR word IN {limit("keywords", ["CORRECTIONAL", "JAIL", "PRISON"])} IF contains(upper(addr1), word)]
+                AS keywords""",
+            "len(keywords) > 0",
+        ),
+        "shared_emails": _groups(
+            "email_norm", _PATIENTS, "email_norm <> ''", f"distinct_patients >= {limit('email', 3)}"
+        ),
+        "shared_phones": _groups(
+            "phone_norm", _SURNAMES, "phone_norm <> ''", f"distinct_surnames >= {limit('phone', 2)}"
+        ),
         "lookalike_rows": f"""
             WITH named AS MATERIALIZED (SELECT *, {_soundex("lname_norm")} AS sound FROM {ACTIVE})
             SELECT x.case_id, y.case_id AS matched_case_id, dob, x.lname_norm AS lname,
@@ -98,10 +112,10 @@ def tunable(**limits: str) -> dict[str, str]:
                     FOR code IN [array_to_string([chr(i::INT) FOR i IN range(1, 128)], '')]][1]::INT AS lname_dist,
                 x.phone_norm = y.phone_norm AS phone_match, x.email_norm = y.email_norm AS email_match,
                 x.patient_id AS a, y.patient_id AS b,
-                [if(email_match AND x.email_norm <> '', 'email', NULL),
-                    if(phone_match AND x.phone_norm <> '', 'phone', NULL),
-                    if(x.addr_norm = nullif(y.addr_norm, '') AND x.addr_zip IS NOT DISTINCT FROM y.addr_zip,
-                        'home_address', NULL)] AS kinds
+                [if(email_match AND contains(x.email_norm[2:-2], '@'), 'email', NULL),
+                    if(phone_match AND x.phone_norm NOT IN ('', repeat(x.phone_norm[1], 10)), 'phone', NULL),
+                    if(x.addr_norm = y.addr_norm AND x.addr_norm NOT IN {PLACEHOLDER_ADDRESSES}
+                        AND x.addr_zip IS NOT DISTINCT FROM y.addr_zip, 'home_address', NULL)] AS kinds
             FROM named x JOIN named y USING (dob, sound),
                 LATERAL (SELECT array_to_string(list_distinct(split(x.lname_norm || y.lname_norm, '')), '') AS seen)
             WHERE a < b AND lname_dist <= {limit("R100", 2)}""",
@@ -113,7 +127,7 @@ def tunable(**limits: str) -> dict[str, str]:
             f"case_id, patient_id, {', '.join(figures)}",
             f"""CASE patient_fpl_validated > patient_fpl_reported + {limit("R120", 50)} WHEN true THEN true
                 WHEN false THEN patient_household_size_validated < patient_household_size_reported
-                    OR 4 * patient_income_validated > 5 * patient_income_reported END""",
+                    OR patient_income_validated > {limit("ratio", 1.25)} * patient_income_reported END""",
         ),
         "fpl_bunching_cases": f"""
             SELECT case_id, patient_id, patient_fpl_reported,
@@ -123,7 +137,8 @@ def tunable(**limits: str) -> dict[str, str]:
             QUALIFY {over_cutoff} <= 0 AND just_below >= 2 * just_above""",
         "net_worth_conflict": _rows(
             "case_id, patient_id, patient_income_reported, patient_net_worth_reported, overnetworth, lis_received",
-            f"patient_fpl_reported <= 400 AND (overnetworth OR patient_net_worth_reported > {limit('R122', 250000)})",
+            f"""patient_fpl_reported <= {limit("cutoff", 400)}
+                AND (overnetworth OR patient_net_worth_reported > {limit("R122", 250000)})""",
         ),
         "prescriber_outliers": f"""
             SELECT *, percent_rank() OVER (ORDER BY cases) AS pctl
@@ -165,6 +180,9 @@ OFFICE_CONTACT_REUSE = _DEFAULT["office_contact_reuse"]
 PRESCRIBER_STATE_SPREAD = _DEFAULT["prescriber_state_spread"]
 SHIP_TO_CLUSTERS = _DEFAULT["ship_to_clusters"]
 RAPID_SHIP = _DEFAULT["rapid_ship"]
+FACILITY_KEYWORD_MATCH = _DEFAULT["facility_keyword_match"]
+SHARED_EMAILS = _DEFAULT["shared_emails"]
+SHARED_PHONES = _DEFAULT["shared_phones"]
 
 PRESCRIBER_VELOCITY = f"""
     WITH received AS (
@@ -181,16 +199,6 @@ NORMALIZE_IDENTIFIERS = _rows(
     "case_id, patient_id, addr_norm AS addr1_norm, phone_norm, email_norm, fname_norm, lname_norm", "true"
 )
 
-FACILITY_KEYWORD_MATCH = _rows(
-    """case_id, patient_id, addr1,
-    [word FOR word IN ['CORRECTIONAL', 'JAIL', 'PRISON'] IF contains(upper(addr1), word)] AS keywords""",
-    "len(keywords) > 0",
-)
-
-SHARED_EMAILS = _groups("email_norm", _PATIENTS, "email_norm <> ''", "distinct_patients >= 3")
-
-SHARED_PHONES = _groups("phone_norm", _SURNAMES, "phone_norm <> ''", "distinct_surnames >= 2")
-
 DEGENERATE_PHONES = _rows(
     "case_id, phone_preferred, phone_alternate",
     "phone_norm = alternate_norm OR (phone_norm <> '' AND phone_norm = repeat(phone_norm[1], 10))",
@@ -209,6 +217,31 @@ CORROBORATED_IDENTITIES = f"""
         FROM ({_DEFAULT["lookalike_rows"]}))
     WHERE case_id IS NOT NULL GROUP BY ALL HAVING shared <> []"""
 
+IDENTITY_MATCH_EVIDENCE = f"""
+    WITH pairs AS MATERIALIZED ({_DEFAULT["lookalike_rows"]}),
+    directed AS (
+        SELECT case_id, a AS patient_id, dob, lname, b AS matched_patient_id, matched_case_id, matched_lname, lname_dist
+        FROM pairs
+        UNION ALL SELECT matched_case_id, b, dob, matched_lname, a, case_id, lname, lname_dist FROM pairs)
+    SELECT *, count(DISTINCT matched_patient_id) OVER (PARTITION BY case_id) AS matched_patients
+    FROM directed WHERE case_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY case_id
+        ORDER BY lname_dist, matched_patient_id, matched_case_id NULLS LAST, matched_lname, patient_id, lname, dob)"""
+
+STANDARDIZE_ADDRESSES = f"""
+    WITH folded AS (
+        SELECT *, count(DISTINCT lname_norm) OVER (PARTITION BY addr_standard, addr_zip, addr_norm) AS alone
+        FROM (
+            SELECT *, array_to_string([
+                CASE word WHEN 'STREET' THEN 'ST' WHEN 'ROAD' THEN 'RD' WHEN 'AVENUE' THEN 'AVE' WHEN 'LANE' THEN 'LN'
+                    WHEN 'DRIVE' THEN 'DR' WHEN 'COURT' THEN 'CT' WHEN 'APARTMENT' THEN 'APT' WHEN 'SUITE' THEN 'STE'
+                    ELSE word END
+                FOR word IN regexp_extract_all({_upper("addr1")}, '[A-Z0-9]+')], '') AS addr_standard
+            FROM {ACTIVE}))
+    SELECT addr_standard, addr_zip, count(DISTINCT addr_norm) AS spellings, {_SURNAMES},
+        distinct_surnames >= 4 AS is_ring, is_ring AND max(alone) < 4 AS hidden_ring
+    FROM folded WHERE addr_standard <> '' GROUP BY addr_standard, addr_zip"""
+
 IDENTITY_CLUSTERS = f"""
     SELECT patient_id, root AS cluster_id, count(*) OVER (PARTITION BY root) AS cluster_size
     FROM {_components(f"SELECT unnest([a, b]) AS a, unnest([b, a]) AS b FROM ({_DEFAULT['lookalike_rows']})")}"""
@@ -274,7 +307,8 @@ FPL_BUNCHING = f"""
 PRESCRIBER_ADDRESS_COLLISION = _rows("case_id, md_npi, md_zip, addr_zip", "office_norm = addr_norm")
 
 PRESCRIBER_SHIP_TO_COLLISION = _rows(
-    "case_id, md_npi, md_address_1, rx_facility_to_address", "nullif(office_norm, '') = ship_norm"
+    "case_id, md_npi, md_address_1, rx_facility_to_address",
+    f"office_norm = ship_norm AND ship_norm NOT IN {PLACEHOLDER_ADDRESSES}",
 )
 
 STATE_MISMATCH = _rows("case_id, md_state, addr_state, rx_facility_to_address", "md_state <> addr_state")

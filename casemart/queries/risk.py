@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.operators import calibration, flags, models, scoring
 from casemart.operators.detectors.base import active_cases
 from casemart.operators.detectors.income import fpl_gap
-from casemart.operators.rules import DEFAULT_POINTS, DEFAULT_SETTINGS, Settings, read_configs, read_settings
+from casemart.operators.rules import (
+    ACTIVE_CONFIG,
+    DEFAULT_POINTS,
+    DEFAULT_SETTINGS,
+    Settings,
+    read_configs,
+    read_settings,
+)
 from casemart.plans import risk_cycle, tuning
 from casemart.session import run_together
 from casemart.sources.scratch import scratch_folder
@@ -17,6 +24,16 @@ from casemart.sources.tables import read_table, read_tables
 # Models are tested on the cases decided from this day on.
 TEST_FROM = date(2026, 7, 1)
 
+# The proposed config, and the limits that are proposed with it.
+TRIAL_CONFIG = "trial"
+TRIAL_LIMITS = {
+    "net_worth_fpl_cutoff": "500",
+    "income_ratio": "1.5",
+    "shared_email_patients": "4",
+    "shared_phone_surnames": "3",
+    "facility_keywords": '["JAIL", "PRISON", "CORRECTIONAL CENTER"]',
+}
+
 
 def refresh_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every detector with its configured points and threshold, and return the new flag table."""
@@ -30,6 +47,40 @@ def score_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def recalibration_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a cycle, calibrate the points on the flag history that it extends, and run the next cycle with them.
+
+    Returns each flagged case's score and tier in both cycles, and its number of flags in the history.
+    """
+    store, (cases, zip_states, settings) = TableStore.temporary(spark), _cycle_inputs(spark, data_dir)
+    past_flags, outcomes, config = read_tables(spark, data_dir, "past_flags", "outcomes", "rule_config")
+    risk_cycle.open_flag_history(store, past_flags)
+    old = risk_cycle.run_risk_cycle(store, cases, zip_states, settings, cycle="first")
+    tuning.calibrate_weights(store, store.read("flag_history"), outcomes, config, "calibrated")
+    calibrated = read_settings(store.read("rule_config"), "calibrated")
+    new = risk_cycle.run_risk_cycle(store, cases, zip_states, calibrated, cycle="second")
+    kept = store.read("flag_history").groupBy("case_id").count().toDF("case_id", "history_flags")
+    return (
+        old.selectExpr("case_id", "adjusted_score AS old_score", "adjusted_tier AS old_tier")
+        .join(new.selectExpr("case_id", "adjusted_score AS new_score", "adjusted_tier AS new_tier"), "case_id")
+        .join(kept, "case_id")
+    )
+
+
+def trial_risk_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live cycle and a trial of the proposed settings; return how each case's rules, score and tier change."""
+    store, (cases, zip_states, live) = TableStore.temporary(spark), _cycle_inputs(spark, data_dir)
+    tuning.set_limits(store, TRIAL_CONFIG, TRIAL_LIMITS)
+    risk_cycle.run_risk_cycle(store, cases, zip_states, live)
+    proposed = _settings(spark, data_dir, TRIAL_CONFIG), tuning.read_limits(store.snapshot(), TRIAL_CONFIG)
+    return risk_cycle.run_trial(store, cases, zip_states, *proposed)
+
+
+def identity_match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag each case that has a look-alike, and return the closest one and how many patients it matches."""
+    return risk_cycle.append_identity_flags(TableStore.temporary(spark), read_table(spark, data_dir, "case_extract"))
+
+
 def emit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the hits of one detector, the FPL gap, to a flag table, and return them."""
     cases = read_table(spark, data_dir, "case_extract")
@@ -133,8 +184,8 @@ def _active(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_cases(read_table(spark, data_dir, "case_extract"))
 
 
-def _settings(spark: SparkSession, data_dir: str) -> Settings:
-    return read_settings(read_table(spark, data_dir, "rule_config"))
+def _settings(spark: SparkSession, data_dir: str, name: str = ACTIVE_CONFIG) -> Settings:
+    return read_settings(read_table(spark, data_dir, "rule_config"), name)
 
 
 def _cycle_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Settings]:

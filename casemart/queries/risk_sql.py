@@ -1,5 +1,6 @@
 """The results of ``risk`` in DuckDB SQL."""
 
+from casemart.operators.rules import DEFAULT_POINTS
 from casemart.queries import detectors_sql as detectors
 
 _TUNABLE_RULES = "B-001 B-002 R-100 R-110 R-120 R-121 R-122 R-200 R-210 R-300 R-310 R-402".split()
@@ -19,59 +20,65 @@ def _contact_ring_members(rings: str, kind: str) -> str:
     return _members(f"SELECT identifier AS {kind}_norm FROM ({rings}) WHERE kind = '{kind}'", f"{kind}_norm")
 
 
-_TUNED = detectors.tunable(
-    **{
-        rule.replace("-", ""): f"(SELECT threshold FROM rule_config WHERE config_name = 'v1' AND rule_id = '{rule}')"
-        for rule in _TUNABLE_RULES
+def _hits(tuned: dict[str, str]) -> dict[str, list[str]]:
+    """Each rule's queries of the cases that it hits."""
+    return {
+        "B-001": [_members(tuned["address_clusters"], "addr_norm", "addr_zip")],
+        "B-002": [_members(tuned["phone_clusters"], "phone_norm")],
+        "B-003": [tuned["facility_keyword_match"]],
+        "R-100": [
+            f"SELECT unnest([case_id, matched_case_id]) AS case_id FROM ({tuned['lookalike_rows']})",
+            _members(tuned["shared_emails"], "email_norm"),
+            _members(tuned["shared_phones"], "phone_norm"),
+        ],
+        "R-110": [
+            _members(tuned["address_rings"], "addr_norm", "addr_zip"),
+            _contact_ring_members(tuned["contact_rings"], "phone"),
+            _contact_ring_members(tuned["contact_rings"], "email"),
+        ],
+        "R-120": [tuned["income_divergence"]],
+        "R-121": [tuned["fpl_bunching_cases"]],
+        "R-122": [tuned["net_worth_conflict"]],
+        "R-200": [_members(tuned["prescriber_outliers"], "md_npi")],
+        "R-210": [_members(tuned["office_contact_reuse"], "oc_first", "oc_last")],
+        "R-220": [detectors.PRESCRIBER_ADDRESS_COLLISION],
+        "R-300": [
+            detectors.STATE_MISMATCH,
+            detectors.ZIP_STATE_MISMATCH,
+            _members(tuned["prescriber_state_spread"], "md_npi"),
+        ],
+        "R-310": [detectors.SHIP_TO_MISMATCH, _members(tuned["ship_to_clusters"], "rx_facility_to_address")],
+        "R-401": [detectors.DETERMINED_BEFORE_RECEIPT],
+        "R-402": [tuned["rapid_ship"]],
+        "R-403": [detectors.SHIP_AFTER_ELIGIBILITY],
+        "R-404": [detectors.INVERTED_ELIGIBILITY],
+        "R-410": [detectors.ELIGIBILITY_OVERLAPS],
+        "R-500": [detectors.INSURANCE_OVERLAP, detectors.PAYER_FLAG_CONFLICT],
+        "R-510": [detectors.DEGENERATE_PHONES, detectors.SEQUENTIAL_PHONES],
     }
-)
-
-_HITS = {
-    "B-001": [_members(_TUNED["address_clusters"], "addr_norm", "addr_zip")],
-    "B-002": [_members(_TUNED["phone_clusters"], "phone_norm")],
-    "B-003": [detectors.FACILITY_KEYWORD_MATCH],
-    "R-100": [
-        f"SELECT unnest([case_id, matched_case_id]) AS case_id FROM ({_TUNED['lookalike_rows']})",
-        _members(detectors.SHARED_EMAILS, "email_norm"),
-        _members(detectors.SHARED_PHONES, "phone_norm"),
-    ],
-    "R-110": [
-        _members(_TUNED["address_rings"], "addr_norm", "addr_zip"),
-        _contact_ring_members(_TUNED["contact_rings"], "phone"),
-        _contact_ring_members(_TUNED["contact_rings"], "email"),
-    ],
-    "R-120": [_TUNED["income_divergence"]],
-    "R-121": [_TUNED["fpl_bunching_cases"]],
-    "R-122": [_TUNED["net_worth_conflict"]],
-    "R-200": [_members(_TUNED["prescriber_outliers"], "md_npi")],
-    "R-210": [_members(_TUNED["office_contact_reuse"], "oc_first", "oc_last")],
-    "R-220": [detectors.PRESCRIBER_ADDRESS_COLLISION],
-    "R-300": [
-        detectors.STATE_MISMATCH,
-        detectors.ZIP_STATE_MISMATCH,
-        _members(_TUNED["prescriber_state_spread"], "md_npi"),
-    ],
-    "R-310": [detectors.SHIP_TO_MISMATCH, _members(_TUNED["ship_to_clusters"], "rx_facility_to_address")],
-    "R-401": [detectors.DETERMINED_BEFORE_RECEIPT],
-    "R-402": [_TUNED["rapid_ship"]],
-    "R-403": [detectors.SHIP_AFTER_ELIGIBILITY],
-    "R-404": [detectors.INVERTED_ELIGIBILITY],
-    "R-410": [detectors.ELIGIBILITY_OVERLAPS],
-    "R-500": [detectors.INSURANCE_OVERLAP, detectors.PAYER_FLAG_CONFLICT],
-    "R-510": [detectors.DEGENERATE_PHONES, detectors.SEQUENTIAL_PHONES],
-}
 
-_FIRED = " UNION ".join(
-    f"SELECT case_id, '{rule}' AS rule_id FROM ({hits})" for rule, queries in _HITS.items() for hits in queries
-)
 
-# The refreshed flags without their evidence and run time.
-FLAGGED_RULES = f"""
-    SELECT case_id, rule_id, ifnull(points, 0) AS points
-    FROM ({_FIRED}) LEFT JOIN (FROM rule_config WHERE config_name = 'v1') USING (rule_id)
+def _flags(config_name: str, **limits: str) -> str:
+    """The flags under a config and any further ``limits``, without their evidence and run time."""
+    config = f"FROM rule_config WHERE config_name = '{config_name}'"
+    thresholds = {
+        rule.replace("-", ""): f"(SELECT threshold {config} AND rule_id = '{rule}')" for rule in _TUNABLE_RULES
+    }
+    fired = " UNION ".join(
+        f"SELECT case_id, '{rule}' AS rule_id FROM ({hits})"
+        for rule, queries in _hits(detectors.tunable(**thresholds, **limits)).items()
+        for hits in queries
+    )
+    return f"""
+    SELECT case_id, rule_id, ifnull(points, 0) AS points FROM ({fired}) LEFT JOIN ({config}) USING (rule_id)
     WHERE case_id IS NOT NULL"""
 
 
+FLAGGED_RULES = _flags("v1")
+
+IDENTITY_MATCH_EVIDENCE = detectors.IDENTITY_MATCH_EVIDENCE
+
+
 def _scores(flags: str) -> str:
     return f"""(
         SELECT *, (risk_score * if(families >= 3, 1.3, 1))::DECIMAL(20,1) AS adjusted_score,
@@ -147,16 +154,44 @@ EVIDENCE_THRESHOLD_BACKTEST = f"""
         LEFT JOIN {_LABELS} USING (case_id)
     GROUP BY min_gap"""
 
-CALIBRATE_WEIGHTS = f"""
+
+def _weights(flags: str) -> str:
+    return f"""
     WITH tested AS (
         SELECT *, confirmed_cases * sum(labelled_cases) OVER () AS gain,
             nullif(labelled_cases * sum(confirmed_cases) OVER (), 0) AS base
-        FROM ({RULE_PRECISION}))
+        FROM (SELECT rule_id, {_PRECISION} FROM {flags} LEFT JOIN {_LABELS} USING (case_id) GROUP BY rule_id))
     SELECT rule_id, ifnull(labelled_cases, 0) AS labelled_cases, ifnull(confirmed_cases, 0) AS confirmed_cases,
         rule_precision, ifnull(points, 0) AS old_points,
         ifnull(sign(old_points) * ((2 * abs(old_points) * gain + base) // (2 * base)), old_points)::INT AS new_points
     FROM rule_config LEFT JOIN tested USING (rule_id) WHERE config_name = 'v1'"""
 
+
+CALIBRATE_WEIGHTS = _weights("past_flags")
+
+RECALIBRATION_CYCLE = f"""
+    WITH first AS MATERIALIZED ({FLAGGED_RULES}),
+    history AS (SELECT case_id, rule_id FROM past_flags UNION ALL SELECT case_id, rule_id FROM first),
+    second AS (
+        SELECT case_id, rule_id, ifnull(new_points, 0) AS points
+        FROM first LEFT JOIN ({_weights("history")}) USING (rule_id))
+    SELECT case_id, a.adjusted_score AS old_score, a.adjusted_tier AS old_tier, b.adjusted_score AS new_score,
+        b.adjusted_tier AS new_tier, b.rules_fired + kept AS history_flags
+    FROM {_scores("first")} a JOIN {_scores("second")} b USING (case_id)
+        JOIN (SELECT case_id, count(*) AS kept FROM history GROUP BY case_id) USING (case_id)"""
+
+_TRIAL_FLAGS = _flags(
+    "trial", cutoff="500", ratio="1.5", email="4", phone="3", keywords="['JAIL', 'PRISON', 'CORRECTIONAL CENTER']"
+)
+
+TRIAL_RISK_CYCLE = f"""
+    WITH live AS ({FLAGGED_RULES}), trial AS ({_TRIAL_FLAGS})
+    SELECT case_id, a.adjusted_score AS live_score, a.adjusted_tier AS live_tier,
+        b.adjusted_score AS trial_score, b.adjusted_tier AS trial_tier,
+        [id FOR id IN ifnull(b.rules, []) IF list_contains(a.rules, id) IS NOT TRUE] AS rules_gained,
+        [id FOR id IN ifnull(a.rules, []) IF list_contains(b.rules, id) IS NOT TRUE] AS rules_lost
+    FROM {_scores("live")} a FULL JOIN {_scores("trial")} b USING (case_id)"""
+
 TIER_SHIFT = f"""
     WITH rescored AS (
         SELECT case_id, sum(points) AS before, sum(ifnull(new_points, points)) AS after
@@ -166,7 +201,7 @@ TIER_SHIFT = f"""
     FROM rescored LEFT JOIN {_LABELS} USING (case_id) GROUP BY ALL"""
 
 _FEATURES = ", ".join(
-    f"(count(*) FILTER (rule_id = '{rule}') > 0)::INT AS {rule.lower().replace('-', '_')}" for rule in _HITS
+    f"(count(*) FILTER (rule_id = '{rule}') > 0)::INT AS {rule.lower().replace('-', '_')}" for rule in DEFAULT_POINTS
 )
 
 FLAG_FEATURES = f"""

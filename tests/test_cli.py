@@ -25,6 +25,10 @@ def test_a_cycle_can_run_under_a_calibrated_config_but_not_an_unknown_one(store,
     main(["score", *folders, "--config", "v2"])
     assert not store.read("audit_queue").isEmpty()
 
+    main(["set-limit", "shared_phone_surnames", "1", "--store", store.folder.root, "--config", "v2"])
+    main(["trial", *folders, "--config", "v2"])
+    assert not store.read("trial_changes").where("rules_gained = array('R-100')").isEmpty()
+
 
 def test_a_saved_model_scores_every_active_case_of_a_later_cycle(store, messy_dir):
     folders = ["--store", store.folder.root, "--data", messy_dir]

@@ -10,7 +10,7 @@ import pytest
 from casemart.operators import calibration, scoring
 from casemart.operators.bounded import local_frame
 from casemart.operators.detectors import geography, income
-from casemart.operators.rules import DEFAULT_SETTINGS, RuleSetting, read_settings
+from casemart.operators.rules import DEFAULT_SETTINGS, DetectorLimits, RuleSetting, read_settings
 from casemart.plans import risk_cycle, tuning
 from casemart.schemas import FLAGS, OUTCOMES, RULE_CONFIG, ZIP_STATES
 from tests.support import assert_same_rows, cases, column, frame
@@ -75,6 +75,56 @@ def test_a_cycle_replaces_the_one_before_and_follows_its_settings(spark, store):
     assert store.read("audit_queue").isEmpty()
 
 
+def test_two_cycles_feed_the_history_once_each_and_the_second_uses_what_the_first_taught(spark, store):
+    no_zips, rows = local_frame(spark, [], ZIP_STATES), cases(spark, GAP, TWO_STATES)
+    config = local_frame(spark, [("R-120", "v1", 25, None), ("R-300", "v1", 10, None)], RULE_CONFIG)
+    outcomes = local_frame(spark, [("C0", True, None), ("C1", False, None)], OUTCOMES)
+    tuning.set_limits(store, "v1", {"income_ratio": "2"})
+    for _ in range(2):
+        risk_cycle.run_risk_cycle(store, rows, no_zips, read_settings(config), cycle="week 1")
+        history = risk_cycle.open_flag_history(store, flags(spark, ("old", "R-120", 25)))
+    assert store.latest_version() == 3
+
+    tuning.calibrate_weights(store, history, outcomes, config, "v2")
+    scores = risk_cycle.run_risk_cycle(store, rows, no_zips, read_settings(store.read("rule_config"), "v2"))
+    assert_same_rows(scores["case_id", "risk_score"], [("C0", 50), ("C1", 0)])
+    kept = [("old", 25), ("C0", 25), ("C1", 10), ("C0", 50), ("C1", 0)]
+    assert_same_rows(store.read("flag_history")["case_id", "points"], kept)
+    assert tuning.read_limits(store.snapshot(), "v2") == DetectorLimits(income_ratio=Decimal(2))
+    assert set(store.unused_folders()).isdisjoint(store.snapshot().folders("flag_history"))
+
+
+def test_a_trial_follows_stored_limits_and_leaves_the_live_tables_alone(spark, store):
+    no_zips, rows = local_frame(spark, [], ZIP_STATES), cases(spark, {"addr1": "jail"} | EARLY, {"addr1": "Lockup"})
+    risk_cycle.run_risk_cycle(store, rows, no_zips, DEFAULT_SETTINGS)
+    live = store.snapshot().tables
+    tuning.set_limits(store, "trial", {"facility_keywords": '["lockup"]'})
+    changes = risk_cycle.run_trial(store, rows, no_zips, {}, tuning.read_limits(store.snapshot(), "trial"))
+    expected = [("C0", 40, "HIGH", 0, "LOW", [], ["B-003"]), ("C1", None, None, 0, "LOW", ["B-003"], [])]
+    assert_same_rows(changes, expected)
+    assert live.items() <= store.snapshot().tables.items()
+
+
+@pytest.mark.parametrize("values", [{"ratio": "2"}, {"income_ratio": "high"}, {"facility_keywords": '"jail"'}])
+def test_a_mistyped_limit_is_refused(store, values):
+    with pytest.raises(ValueError):
+        tuning.set_limits(store, "v1", values)
+
+
+def test_the_audit_queue_names_the_other_patient_of_a_duplicate_identity(spark, store):
+    born = {"dob": date(1980, 1, 1)}
+    rows = cases(spark, born | EARLY | {"lname": "Smith"}, born | {"lname": "Smyth"}, born | {"lname": " smith"})
+    matches = risk_cycle.append_identity_flags(store, rows)
+    closest = [("C0", "P2", 0, 2), ("C1", "P0", 1, 2), ("C2", "P0", 0, 2)]
+    assert_same_rows(matches["case_id", "matched_patient_id", "lname_dist", "matched_patients"], closest)
+    alone = column(store.read("case_flags").where("case_id = 'C0'"), "evidence")
+
+    risk_cycle.run_risk_cycle(store, rows, local_frame(spark, [], ZIP_STATES), DEFAULT_SETTINGS)
+    assert column(store.read("audit_queue").where("rule_id = 'R-100'"), "evidence") == alone
+    named = {"matched_patient_id": "P2", "matched_case_id": "C2", "matched_lname": "SMITH"}
+    assert named.items() <= json.loads(alone[0]).items()
+
+
 def test_calibration_scales_exactly_and_keeps_earlier_configs(spark, store):
     past = flags(spark, ("1", "A", 0), ("1", "A", 0), ("2", "A", 0), ("1", "B", 0), ("3", "B", 0), ("open", "C", 0))
     verdicts = [("1", False), ("1", True), ("2", True), ("3", False), ("open", None)]
