@@ -5,6 +5,8 @@ is a distinct case in the month it was received; an enrollment is a row in the m
 With ``clean_drug=False`` drug labels stay as delivered, and a null drug then matches nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +130,38 @@ def latest_forecast_variance(report: DataFrame) -> DataFrame:
     )
 
 
+def forecast_accuracy(forecasts: DataFrame, cases: DataFrame, last_month: date) -> DataFrame:
+    """The error and bias of all forecasts up to ``last_month``, by drug, vendor, measure and ``lead_quarters``.
+
+    The lead runs from the quarter of publication to that of the month. Forecasts without a real month, a real
+    quarter or a value are left out, and a month without cases has actuals of 0. Both rates are relative to the
+    actuals, so they are null where those are 0.
+    """
+    dated = normalize_forecast(forecasts).where(
+        (F.col("month_start") <= last_month) & F.col("published_quarter").rlike(r"\A[0-9]{4}Q[1-4]\z")
+    )
+    published = "4 * int(left(published_quarter, 4)) + int(right(published_quarter, 1))"
+    measured = dated.join(monthly_actuals(cases), KEY, "left").selectExpr(
+        "drug",
+        "vendor",
+        f"4 * year(month_start) + quarter(month_start) - ({published}) AS lead_quarters",
+        """stack(2, 'application', forecasted_application, coalesce(actual_application, 0),
+            'enrollment', forecasted_enrollment, coalesce(actual_enrollment, 0)) AS (measure, forecast, actual)""",
+    )
+    return (
+        measured.where("forecast IS NOT NULL")
+        .groupBy("drug", "vendor", "measure", "lead_quarters")
+        .agg(
+            F.count("*").alias("forecast_count"),
+            F.sum("forecast").alias("forecast_total"),
+            F.sum("actual").alias("actual_total"),
+            F.expr("sum(abs(forecast - actual)) AS absolute_error"),
+        )
+        .withColumn("error_rate", F.expr("try_divide(absolute_error, actual_total)"))
+        .withColumn("bias", F.expr("try_divide(forecast_total - actual_total, actual_total)"))
+    )
+
+
 def restated_actuals(before: DataFrame, after: DataFrame) -> DataFrame:
     """The keys whose actuals differ between two states of the case table, with both states' counts."""
     old = monthly_actuals(before).toDF(*KEY, "applications_before", "enrollments_before")

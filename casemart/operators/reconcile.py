@@ -7,7 +7,8 @@ actuals for every forecast published for it. And the report cleans drug labels,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.operators.forecast import KEY, month_of, monthly_applications, reportable_cases
+from casemart.operators.forecast import KEY, case_events, month_of, monthly_applications, reportable_cases
+from casemart.sources.scratch import materialize
 
 
 def applications_of_year(cases: DataFrame, year: int) -> DataFrame:
@@ -27,6 +28,23 @@ def counted_in(cases: DataFrame, year: int) -> DataFrame:
     return cases.where(received | _in_year("eligibility_start_date", year, "DATE"))
 
 
+def applications_only(cases: DataFrame, year: int) -> DataFrame:
+    """A few narrow case rows, from one scan, in which any count of the year's applications comes out as in ``cases``.
+
+    There is one per case and key. Enrollments are no longer counted right, but each of their keys is still there,
+    because it decides whether the report has any row to sum.
+    """
+    events = case_events(counted_in(cases, year), clean_drug=False).where(_in_year("month_start", year, "DATE"))
+    return materialize(events.distinct()).selectExpr(
+        "case_id",
+        "drug",
+        "vendor AS external_source",
+        "string(NULL) AS case_sub_status",
+        "if(is_enrollment, NULL, cast(month_start AS timestamp_ntz)) AS file_receipt_date_time",
+        "if(is_enrollment, month_start, NULL) AS eligibility_start_date",
+    )
+
+
 def distinct_applications(cases: DataFrame, year: int) -> DataFrame:
     """One row: the year's distinct cases, and how many of them have a row whose drug is null."""
     per_case = (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators import sketches
 from casemart.operators.detectors import (
+    addresses,
     base,
     contacts,
     geography,
@@ -109,6 +110,11 @@ def similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.similar_addresses(_active(spark, data_dir))
 
 
+def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home under one standard address, and the rings that its different spellings had hidden."""
+    return addresses.standardize_addresses(_active(spark, data_dir))
+
+
 def similar_ship_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical ship-to addresses across the whole program."""
     return identity.similar_ship_to_addresses(_active(spark, data_dir))

@@ -1,5 +1,7 @@
 """The forecast report, and the checks that explain its totals."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators import forecast, reconcile, sketches
@@ -41,14 +43,19 @@ def latest_forecast_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.latest_forecast_variance(_report(spark, data_dir))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str, last_month: date = date(REPORT_YEAR, 12, 1)) -> DataFrame:
+    """The error and bias of every published forecast of a complete month, by how many quarters ahead it was made."""
+    return forecast.forecast_accuracy(*read_tables(spark, data_dir, "forecasts", "case_extract"), last_month)
+
+
 def application_totals_check(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The year's applications counted three ways, and those without a drug."""
-    return reconcile.application_totals(_cases(spark, data_dir), _report(spark, data_dir, year), year)
+    return reconcile.application_totals(*_applications_and_report(spark, data_dir, year), year)
 
 
 def application_diff(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The year's keys on which a recount of applications disagrees with the report."""
-    return reconcile.application_diff(_cases(spark, data_dir), _report(spark, data_dir, year), year)
+    return reconcile.application_diff(*_applications_and_report(spark, data_dir, year), year)
 
 
 def collapse_fanout(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -73,6 +80,11 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "case_extract")
 
 
+def _applications_and_report(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, DataFrame]:
+    cases = reconcile.applications_only(_cases(spark, data_dir), year)
+    return cases, forecast.forecast_vs_actual(read_table(spark, data_dir, "forecasts"), cases)
+
+
 def _report(spark: SparkSession, data_dir: str, year: int | None = None, clean_drug: bool = True) -> DataFrame:
     """The report; with a ``year``, from only the cases that matter to it, as no filter passes a full join."""
     forecasts, cases = read_tables(spark, data_dir, "forecasts", "case_extract")

@@ -91,3 +91,21 @@ MULTI_COUNTED_CASES = f"""
     SELECT case_id, count(DISTINCT (month, drug, vendor)) AS key_count, count(DISTINCT month) AS month_count,
         count(DISTINCT [drug]) AS drug_count, count(DISTINCT vendor) AS vendor_count
     FROM {_RECEIVED} WHERE case_id IS NOT NULL GROUP BY case_id HAVING key_count > 1"""
+
+FORECAST_ACCURACY = f"""
+    WITH planned AS (
+        SELECT try_cast(month || '-01' AS DATE) AS month_start, {label("drug")} AS drug, {label("vendor")} AS vendor,
+            try_cast(published_quarter[:4] AS INT) * 4 + try_cast(published_quarter[6] AS INT) AS published,
+            unnest(['application', 'enrollment']) AS measure,
+            unnest([forecasted_application, forecasted_enrollment]) AS forecast
+        FROM forecasts
+        WHERE regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])') AND month BETWEEN '0001-01' AND '2026-12'
+            AND regexp_full_match(published_quarter, '[0-9]{{4}}Q[1-4]')),
+    compared AS (
+        SELECT *, ifnull(if(measure = 'application', actual_application, actual_enrollment), 0) AS actual
+        FROM planned LEFT JOIN ({MONTHLY_ACTUALS}) USING (month_start, drug, vendor) WHERE forecast IS NOT NULL)
+    SELECT drug, vendor, measure, (year(month_start) * 4 + quarter(month_start) - published)::INT AS lead_quarters,
+        count(*) AS forecast_count, sum(forecast)::BIGINT AS forecast_total, sum(actual)::BIGINT AS actual_total,
+        sum(abs(forecast - actual))::BIGINT AS absolute_error, absolute_error / nullif(actual_total, 0) AS error_rate,
+        (forecast_total - actual_total) / nullif(actual_total, 0) AS bias
+    FROM compared GROUP BY 1, 2, 3, 4"""

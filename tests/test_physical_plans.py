@@ -11,7 +11,7 @@ from casemart.session import session_settings
 from casemart.sources import extracts
 from casemart.sources.deliveries import Inbox
 from casemart.sources.tables import read_table, read_tables
-from tests.support import executed_plan
+from tests.support import executed_plan, work_done
 from tests.vendor_files import deliver, record
 
 
@@ -40,6 +40,15 @@ def test_all_row_rules_share_one_scan_without_a_shuffle(spark, data_dir):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("score_extract", 2), ("application_totals_check", 1), ("application_diff", 1)]
+)
+def test_a_whole_job_scans_the_extract_only_so_often(spark, messy_dir, name, scans):
+    with work_done(spark) as work:
+        QUERIES[name](spark, messy_dir).collect()
+    assert sum("FileScan" in node and "case_extract" in node for node in work.nodes) == scans
+
+
 def test_records_are_parsed_once_and_where_they_lie(spark, data_dir):
     deliveries, records = read_tables(spark, data_dir, "deliveries", "delivery_records")
     plan = executed_plan(extracts.malformed_records(extracts.parse_records(extracts.read_headers(deliveries), records)))
@@ -50,7 +59,7 @@ def test_records_are_parsed_once_and_where_they_lie(spark, data_dir):
 def test_a_quoted_line_feed_does_not_shuffle_the_other_records(spark, tmp_path):
     deliver(tmp_path, "batch", [record({"addr1": "one line"}), record({"addr1": "two\nlines"})])
     inbox = Inbox(spark, tmp_path)
-    plan = executed_plan(inbox.read(inbox.manifests()).records)
+    plan = executed_plan(inbox.read(inbox.announced().waiting).records)
     whole_lines = plan[: plan.index("Scan ExistingRDD")]
     assert "Union" in whole_lines
     assert "Exchange" not in whole_lines
