@@ -21,7 +21,7 @@ from casemart.operators.bounded import broadcast_if_small
 from casemart.operators.skew import lookup_join
 from casemart.sources.scratch import materialize_as_table
 
-_MENTIONS = "array<struct<kind: string, start: long, end: long, instance: long, patterns: array<string>>>"
+_MENTION = "struct<kind: string, start: long, end: long, is_base: boolean, instance: long, patterns: array<string>>"
 _ROW = ["doc_id", "text_hash"]
 _ROWS_AT_ONCE = 512
 
@@ -58,9 +58,9 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     graph = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     identifiers = bootstrap(materialize_as_table(graph), materialize_as_table(known), settings)
 
-    marked = lookup_join(mentions.where("kind IS NULL").drop("kind"), broadcast_if_small(identifiers), ["instance"])
+    marked = lookup_join(mentions.where("NOT is_base").drop("kind"), broadcast_if_small(identifiers), ["instance"])
     learnt = marked.groupBy(*_ROW).agg(F.collect_set(F.struct("kind", "start", "end")).alias("learnt"))
-    base = F.expr("transform(filter(mentions, m -> m.kind IS NOT NULL), m -> struct(m.kind, m.start, m.end))")
+    base = F.expr("transform(filter(mentions, m -> m.is_base), m -> struct(m.kind, m.start, m.end))")
     spans = F.concat(base, F.coalesce("learnt", F.array()))
     joined = lookup_join(scanned, learnt, _ROW, "left")
     return joined.select(*_ROW, _ordered(base).alias("base"), _ordered(spans).alias("spans"))
@@ -111,7 +111,7 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    arrow_type = to_arrow_type(DataType.fromDDL(_MENTIONS))
+    arrow_type = pa.list_(to_arrow_type(DataType.fromDDL(_MENTION)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +121,7 @@ def _scan(docs: DataFrame) -> DataFrame:
                 yield rows.select(_ROW).append_column("mentions", mentions)
 
     hashed = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    return hashed.mapInArrow(scan, f"doc_id long, text_hash long, mentions {_MENTIONS}")
+    return hashed.mapInArrow(scan, f"doc_id long, text_hash long, mentions array<{_MENTION}>")
 
 
 def _trusted_patterns(graph: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -1,8 +1,6 @@
 """Scanning a text for personal data of a fixed format, and for other strings that could be identifiers."""
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import regex
@@ -31,25 +29,31 @@ _HASH_SEED = 42
 
 
 class Mention(NamedTuple):
-    """A span in code points. ``kind`` is None for a mere candidate, and ``instance`` is a hash of its text."""
+    """A span in code points. ``kind`` is None if it has no standard format, and ``instance`` is a hash of its text."""
 
     kind: str | None
     start: int
     end: int
+    is_base: bool
     instance: int
     patterns: list[str]
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """All spans of a fixed format, then all candidates that overlap none of them."""
+    """The base spans, which a search of the whole text for each format finds, and the candidates between them.
+
+    A candidate may have a standard format too, if a neighbour hid it: a card number right after an IP address.
+    """
     if not _CLUE.search(text):
         return []
-    formatted = sorted(_formatted_spans(text))
-    starts, reach = [span[0] for span in formatted], [0, *accumulate((span[1] for span in formatted), max)]
-    candidates = [(start, end, None) for start, end in _candidates(text) if reach[bisect_left(starts, end)] <= start]
+    base, candidates, reached = sorted(_formatted_spans(text)), [], 0
+    for start, end, _ in [*base, (len(text), len(text), None)]:
+        candidates += _candidates(text, reached, start) if reached < start else []
+        reached = max(reached, end)
     return [
-        Mention(kind, start, end, _instance(text[start:end]), _patterns(text, start, end))
-        for start, end, kind in formatted + candidates
+        Mention(kind, start, end, spans is base, _instance(text[start:end]), _patterns(text, start, end))
+        for spans in (base, candidates)
+        for start, end, kind in spans
     ]
 
 
@@ -76,17 +80,18 @@ def _passes_luhn(digits: list[str]) -> bool:
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
+def _candidates(text: str, gap_start: int, gap_end: int) -> Iterator[tuple[int, int, str | None]]:
     """Long numbers other than dates, and words with a digit or an at sign, each grown from the first of those."""
-    end = 0
-    while clue := _CLUE.search(text, end):
+    end = gap_start
+    while clue := _CLUE.search(text, end, gap_end):
         start = _CANDIDATE_HEAD.match(text, end, clue.start()).start()
-        end = _CANDIDATE_TAIL.match(text, clue.start()).end()
+        end = _CANDIDATE_TAIL.match(text, clue.start(), gap_end).end()
         value = text[start:end]
         if len(value) < _MIN_LENGTH or _DATE.fullmatch(value):
             continue
         if not _NUMBER.fullmatch(value) or len(_DIGIT.findall(value)) >= _MIN_DIGITS:
-            yield start, end
+            formats = (kind for kind, pattern in _FORMATS.items() if pattern.fullmatch(value))
+            yield start, end, next((kind for kind in formats if _is_valid(kind, value)), None)
 
 
 def _instance(value: str) -> int:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,7 +44,10 @@ def learnt(spark, texts, **options):
 @settings(deadline=None, max_examples=1000, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_formats_equal_plain_regular_expressions(text):
-    assert sorted(mention[:3] for mention in find_mentions(text) if mention.kind) == sorted(plain_spans(text))
+    mentions = find_mentions(text)
+    assert sorted(mention[:3] for mention in mentions if mention.is_base) == sorted(plain_spans(text))
+    for one, other in combinations(mentions, 2):
+        assert (one.is_base and other.is_base) or one.end <= other.start or other.end <= one.start
 
 
 def test_long_runs_take_linear_time():
@@ -72,6 +76,10 @@ def test_mixed_or_copied_contexts_are_not_trusted(spark):
     assert learnt(spark, [*mixed, "the 7654321", *["ring +1 202 555 0100"] * 30, "ring 1234567"]) == set()
 
 
+def test_a_card_that_its_neighbour_hides_is_still_found(spark):
+    assert learnt(spark, ["192.0.2.1 4111111111111111"]) == {("card", "4111111111111111")}
+
+
 def test_given_seeds_add_a_kind(spark):
     seeds = table(spark, "kind string, value string", [("member", f"mx-{n:04}") for n in range(8)] + [("member", None)])
     texts = [f"member id MX-{n:04}." for n in range(9)]
