@@ -1,13 +1,17 @@
 """From raw documents to token ids: language filter, deduplication, decontamination, redaction and encoding.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given.
+Run it as ``python corpus_pipeline.py --data TABLES --save FOLDER``, or likewise through ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.llm import bpe, decontamination, language, pii, simhash
 from casemart.llm.corpus import read_corpus_table
 from casemart.llm.queries import with_token_digests, word_vocabulary
+from casemart.session import start_session
 from casemart.sources.scratch import materialize_as_table
 
 
@@ -51,3 +55,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--save", required=True, help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
