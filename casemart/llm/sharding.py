@@ -21,6 +21,7 @@ ROW_OVERHEAD_BYTES = 16
 
 _GROUPS_PER_PAGE = 256
 _MAX_HELD_GROUPS = 1 << 20
+_PUSHED_RANGES = 64
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
@@ -66,9 +67,10 @@ class _Groups:
     """Finds the group that covers a position in the running total of sizes, fetching pages of groups on demand."""
 
     def __init__(self, ranked: DataFrame, total: int):
-        bounds = ranked.groupBy("group").agg(F.min("offset"), F.max(F.col("offset") + F.col("size")), F.min("rank"))
+        extents = ranked.groupBy("group").agg(F.min("offset"), F.max(F.col("offset") + F.col("size")), F.min("rank"))
+        bounds = extents.drop("group").toDF("start", "end", "rank")
         self.total = total
-        self._table = materialize_as_table(bounds.drop("group").toDF("start", "end", "rank"))
+        self._table = materialize_as_table(bounds.sortWithinPartitions("start"))
         self.count, self.largest = self._table.agg(F.count("*"), F.max(F.col("end") - F.col("start"))).first()
         (typical,) = self._table.agg(F.percentile_approx(F.col("end") - F.col("start"), 0.5)).first()
         self._page_size = typical * _GROUPS_PER_PAGE
@@ -100,12 +102,16 @@ class _Groups:
             result = walk()
             if not self._missing:
                 return result
-            self._fetch(",".join(f"{page}L" for page in self._missing))
+            self._fetch(sorted(self._missing))
             self._missing.clear()
 
-    def _fetch(self, pages: str) -> None:
-        first, last = f"start DIV {self._page_size}", f"(end - 1) DIV {self._page_size}"
-        nearby = self._table.where(f"{first} < {last} OR {first} IN ({pages})")
+    def _fetch(self, numbers: list[int]) -> None:
+        """The files are sorted, so a few ranges around the pages let Parquet skip nearly all of them."""
+        size, pages = self._page_size, ",".join(f"{number}L" for number in numbers)
+        runs = np.array_split(numbers, min(len(numbers), _PUSHED_RANGES))
+        ranges = " OR ".join(f"end > {run[0] * size} AND start < {(run[-1] + 1) * size}" for run in runs)
+        first, last = f"start DIV {size}", f"(end - 1) DIV {size}"
+        nearby = self._table.where(ranges).where(f"{first} < {last} OR {first} IN ({pages})")
         covered = F.expr(f"explode(filter(array({pages}), page -> page BETWEEN {first} AND {last}))")
         for page, *group in sorted(nearby.select(covered, "start", "end", "rank").collect()):
             self._pages.setdefault(page, []).append(tuple(group))
