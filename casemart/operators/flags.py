@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from casemart.operators.findings import (
 )
 from casemart.operators.rules import DetectorLimits, RuleSetting, Settings
 from casemart.session import COMPILABLE_STAGES, run_together, session_settings
+from casemart.sources.scratch import materialize
 
 TUNABLE_ROW_RULES = {
     "R-120": income.income_divergence,
@@ -31,15 +31,20 @@ TUNABLE_ROW_RULES = {
     "R-402": timelines.rapid_ship,
 }
 
-# What the detectors that compare rows with each other read, beside the identifiers of the group rules.
+RULE_SETS = ("rows", "groups", "context")
+
+# What the rules that compare rows with each other read, beside the identifiers of the group rules.
 _COMPARED_COLUMNS = (
     "case_id",
     "patient_id",
     "dob",
     "lname",
+    "addr1",
     "addr_zip",
     "addr_state",
     "md_npi",
+    "md_state",
+    geography.SHIP_TO,
     "patient_fpl_reported",
     "eligibility_start_date",
     "eligibility_end_date",
@@ -57,14 +62,12 @@ def timeline_rules(settings: Settings) -> RowRules:
 
 
 def row_rules(settings: Settings, limits: DetectorLimits = DetectorLimits()) -> RowRules:
-    """Every detector that judges a row alone, under its rule id."""
+    """The detectors of the rules that judge each row alone, under their rule ids."""
     return [
         ("B-003", contacts.facility_keyword_match(limits.facility_keywords)),
         _tuned("R-120", income.income_divergence, settings, ratio=limits.income_ratio),
         _tuned("R-122", income.net_worth_conflict, settings, cutoff=limits.net_worth_fpl_cutoff),
         ("R-220", prescribers.prescriber_address_collision()),
-        ("R-300", geography.state_mismatch()),
-        ("R-310", geography.ship_to_mismatch()),
         *timeline_rules(settings),
         ("R-500", insurance.insurance_overlap()),
         ("R-500", insurance.payer_flag_conflict()),
@@ -97,34 +100,48 @@ def group_rules(settings: Settings, limits: DetectorLimits = DetectorLimits()) -
 
 
 def detect_all(
-    active: DataFrame, zip_states: DataFrame, settings: Settings, limits: DetectorLimits, scored_at: datetime
-) -> DataFrame:
+    active: DataFrame,
+    zip_states: DataFrame,
+    settings: Settings,
+    limits: DetectorLimits,
+    scored_at: datetime,
+    write: Callable[[str, DataFrame], object],
+) -> None:
     """One flag per case and rule that fires. Of a rule's findings on a case, one is kept as the evidence.
 
-    The extract is read twice: by the row rules, and into the narrow table that all other detectors share.
+    No rule is in two of the ``RULE_SETS``, so each set's flags go to ``write``, with its name, as soon as they are
+    ready. The extract is read twice: by the row rules, and into the narrow table that all other rules share.
     """
 
-    def by_row() -> list[DataFrame]:
-        return [row_findings(active, row_rules(settings, limits))]
+    def finish(rule_set: str, *findings: DataFrame) -> None:
+        named = reduce(DataFrame.unionByName, findings).where("case_id IS NOT NULL")
+        fired = named.groupBy("case_id", "rule_id").agg(F.min("evidence").alias("evidence"))
+        write(rule_set, as_flags(fired, settings, F.lit(scored_at)))
 
-    def by_comparison() -> list[DataFrame]:
-        base, counted = normalized_base(active, group_rules(settings, limits), _COMPARED_COLUMNS)
-        return run_together(
-            active.sparkSession,
-            lambda: case_findings("R-100", "identity_pairs", matches.closest_matches(base, *_limit("R-100", settings))),
+    def by_row() -> None:
+        finish("rows", row_findings(active, row_rules(settings, limits)))
+
+    def by_context(base: DataFrame) -> None:
+        bunched = income.fpl_bunching_cases(base, *_limit("R-121", settings))
+        overlapping = case_findings("R-410", "eligibility_overlaps", timelines.counted_overlaps(base).drop("copies"))
+        finish("context", case_findings("R-121", "fpl_bunching_cases", bunched), overlapping)
+
+    def by_group(base: DataFrame, counted: GroupRules) -> None:
+        lookalikes, shared, misplaced = run_together(
+            spark,
+            lambda: materialize(matches.closest_matches(base, *_limit("R-100", settings))),
             lambda: group_findings(base, counted, [_prescriber_volume(settings)]).drop("group_size"),
-            lambda: _context_findings(base, zip_states, settings),
+            lambda: _place_findings(base, zip_states),
         )
+        finish("groups", case_findings("R-100", "identity_pairs", lookalikes), shared, misplaced)
 
-    with session_settings(active.sparkSession, COMPILABLE_STAGES):
-        findings = chain(*run_together(active.sparkSession, by_row, by_comparison))
-    fired = (
-        reduce(DataFrame.unionByName, findings)
-        .where("case_id IS NOT NULL")
-        .groupBy("case_id", "rule_id")
-        .agg(F.min("evidence").alias("evidence"))
-    )
-    return as_flags(fired, settings, F.lit(scored_at))
+    def by_comparison() -> None:
+        base, counted = normalized_base(active, group_rules(settings, limits), _COMPARED_COLUMNS)
+        run_together(spark, lambda: by_group(base, counted), lambda: by_context(base))
+
+    spark = active.sparkSession
+    with session_settings(spark, COMPILABLE_STAGES):
+        run_together(spark, by_comparison, by_row)
 
 
 def as_flags(findings: DataFrame, settings: Settings, scored_at: Column) -> DataFrame:
@@ -174,13 +191,11 @@ def _prescriber_volume(settings: Settings) -> GroupSearch:
     return GroupSearch("R-200", "prescriber_outliers", prescribers.prescriber(), "cases", find)
 
 
-def _context_findings(active: DataFrame, zip_states: DataFrame, settings: Settings) -> DataFrame:
-    hits = [
-        ("R-121", "fpl_bunching_cases", income.fpl_bunching_cases(active, *_limit("R-121", settings))),
-        ("R-300", "zip_state_mismatch", geography.zip_state_mismatch(active, zip_states)),
-        ("R-410", "eligibility_overlaps", timelines.counted_overlaps(active).drop("copies")),
-    ]
-    return reduce(DataFrame.union, [case_findings(*each) for each in hits])
+def _place_findings(active: DataFrame, zip_states: DataFrame) -> DataFrame:
+    """The findings on single rows that share their rule with a group detector."""
+    mismatches = row_findings(active, [("R-300", geography.state_mismatch()), ("R-310", geography.ship_to_mismatch())])
+    wrong_zips = geography.zip_state_mismatch(active, zip_states)
+    return mismatches.union(case_findings("R-300", "zip_state_mismatch", wrong_zips))
 
 
 def _limit(rule_id: str, settings: Settings) -> tuple:

@@ -14,10 +14,10 @@ from casemart.operators import scoring
 from casemart.operators.detectors.base import RowDetector, active_cases
 from casemart.operators.detectors.matches import identity_match_evidence
 from casemart.operators.findings import case_findings
-from casemart.operators.flags import as_flags, detect_all, emit_flags
+from casemart.operators.flags import RULE_SETS, as_flags, detect_all, emit_flags
 from casemart.operators.rules import DEFAULT_SETTINGS, DetectorLimits, Settings
 from casemart.schemas import FLAGS
-from casemart.sources.store import TableStore
+from casemart.sources.store import Change, TableStore
 
 
 def refresh_flags(
@@ -29,7 +29,7 @@ def refresh_flags(
 ) -> DataFrame:
     """Run every detector over the extract and replace the flag table, which is returned."""
     with store.change() as change:
-        return change.replace("case_flags", _detect(cases, zip_states, settings, limits))
+        return _replace_flags(change, "case_flags", cases, zip_states, settings, limits)
 
 
 def run_risk_cycle(
@@ -44,12 +44,12 @@ def run_risk_cycle(
 
     A ``cycle`` with a name runs once, so a scheduler may retry it: if it has finished, nothing changes.
     """
-    key = ("cycle", cycle or uuid.uuid4())
+    cycle = cycle or uuid.uuid4().hex
     with store.change() as change:
-        if not change.folders("flag_history", [key]):
-            flags = change.replace_part("flag_history", _detect(cases, zip_states, settings, limits), key)
-            change.drop("case_flags")
-            change.share_part("flag_history", key, "case_flags", key)
+        if not change.folders("flag_history", [(cycle, rule_set) for rule_set in RULE_SETS]):
+            flags = _replace_flags(change, "case_flags", cases, zip_states, settings, limits)
+            for rule_set in RULE_SETS:
+                change.share_part("case_flags", (rule_set,), "flag_history", (cycle, rule_set))
             scores = change.replace("case_scores", _scores(flags))
             change.replace("audit_queue", scoring.with_evidence(scoring.audit_queue(scores, "adjusted_tier"), flags))
         return change.read("case_scores")
@@ -73,7 +73,7 @@ def run_trial(
     """Flag the extract under proposed settings; store and return how each case differs from the last live cycle."""
     with store.change() as change:
         live = change.read("case_scores")
-        flags = change.replace("trial_flags", _detect(cases, zip_states, settings, limits))
+        flags = _replace_flags(change, "trial_flags", cases, zip_states, settings, limits)
         return change.replace("trial_changes", scoring.compare_scores(live, _scores(flags)))
 
 
@@ -101,8 +101,15 @@ def route_to_audit(store: TableStore, flags: DataFrame) -> DataFrame:
     return queued
 
 
-def _detect(cases: DataFrame, zip_states: DataFrame, settings: Settings, limits: DetectorLimits) -> DataFrame:
-    return detect_all(active_cases(cases), zip_states, settings, limits, datetime.now(timezone.utc))
+def _replace_flags(
+    change: Change, table: str, cases: DataFrame, zip_states: DataFrame, settings: Settings, limits: DetectorLimits
+) -> DataFrame:
+    def write(rule_set: str, flags: DataFrame) -> None:
+        change.replace_part(table, flags, (rule_set,))
+
+    change.drop(table)
+    detect_all(active_cases(cases), zip_states, settings, limits, datetime.now(timezone.utc), write)
+    return change.read(table)
 
 
 def _scores(flags: DataFrame) -> DataFrame:

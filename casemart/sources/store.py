@@ -130,7 +130,7 @@ class Snapshot:
 class Change(Snapshot):
     """A snapshot being turned into the next one. It reads its own writes; nobody else does until the commit.
 
-    Different tables may be written from different threads.
+    Different tables, or different parts of one, may be written from different threads.
     """
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
