@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from types import SimpleNamespace
 
 import duckdb
@@ -78,24 +80,35 @@ def executed_plan(rows):
 
 @contextmanager
 def work_done(spark):
-    """After the block: the plan ``nodes`` of all the actions that it ran, and the records that they ``shuffled``."""
-    status = spark._jsparkSession.sharedState().statusStore()
-    items = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-
-    def next_execution():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return status.executionsList().last().executionId() + 1 if status.executionsCount() else 0
-
-    work, first = SimpleNamespace(nodes=[], shuffled=0), next_execution()
-    yield work
-    for execution in range(first, next_execution()):
-        values = status.executionMetrics(execution).toList().mkString("|")
-        values = dict(entry.split(",", 1) for entry in values[1:-1].split(")|(") if entry)
-        for node in items(status.planGraph(execution).allNodes()):
-            work.nodes.append(node.desc())
-            for metric in items(node.metrics()) if node.name() == "Exchange" else []:
-                if metric.name() == "shuffle records written":
-                    work.shuffled += int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+    """After the block, from its event log: the ``files`` that each scan read, and the records ``shuffled``."""
+    context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
+    with TemporaryDirectory() as folder:
+        settings = context.getConf()
+        settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
+
+    final_plans = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
+    work.files = [files for plan in final_plans.values() for files in _scanned(plan)]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _scanned(plan):
+    if "Location" in plan["metadata"]:
+        yield plan["metadata"]["Location"]
+    for child in plan["children"]:
+        yield from _scanned(child)
 
 
 def rows_per_task(rows):

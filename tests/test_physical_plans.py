@@ -46,7 +46,7 @@ def test_all_row_rules_share_one_scan_without_a_shuffle(spark, data_dir):
 def test_a_whole_job_scans_the_extract_only_so_often(spark, messy_dir, name, scans):
     with work_done(spark) as work:
         QUERIES[name](spark, messy_dir).collect()
-    assert sum("FileScan" in node and "case_extract" in node for node in work.nodes) == scans
+    assert sum("case_extract" in files for files in work.files) == scans
 
 
 def test_records_are_parsed_once_and_where_they_lie(spark, data_dir):
