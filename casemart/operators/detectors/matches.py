@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.detectors.base import Threshold
 from casemart.operators.detectors.identity import NAME, close_surnames, named_rows
-from casemart.operators.skew import lookup_join
+from casemart.operators.skew import lookup_join, salted_join
 from casemart.sources.scratch import materialize
 
 # The order in which matches are closer. A null case id comes last.
@@ -77,21 +77,33 @@ def _matched_patients(matched: DataFrame, links: DataFrame) -> DataFrame:
 
     cases, case_names = _name_sets(own, "case_id", "asking")
     patients, patient_names = _name_sets(borne, "patient_id", "bearing")
-    met = lookup_join(reached(case_names), patient_names, NAME).select("asking", "bearing").distinct()
+    met = salted_join(reached(case_names), patient_names, NAME).select("asking", "bearing").distinct()
     in_reach = lookup_join(met, patients.groupBy("bearing").count(), ["bearing"]).groupBy("asking").sum("count")
 
     own_patients = own.select("case_id", "patient_id").distinct()
     mixed = own.join(own_patients.groupBy("case_id").count().where("count > 1"), "case_id", "left_semi")
-    extremes = F.min("patient_id").alias("low"), F.max("patient_id").alias("high")
-    askers = reached(mixed).groupBy("case_id", *NAME).agg(*extremes)
-    their_names = lookup_join(mixed.select("case_id", "patient_id").distinct(), borne, ["patient_id"])
-    seen = their_names.join(askers, ["case_id", *NAME]).where("low <> patient_id OR high <> patient_id")
-    unseen = own_patients.join(seen, own_patients.columns, "left_anti")
+    unseen = own_patients.join(_seen_within_case(mixed, reached(mixed), borne), own_patients.columns, "left_anti")
 
     terms = lookup_join(cases, in_reach, ["asking"]).drop("asking").union(unseen.select("case_id", F.lit(-1)))
     return terms.toDF("case_id", "patients").groupBy("case_id").agg(F.sum("patients").alias("matched_patients"))
 
 
+def _seen_within_case(own: DataFrame, reached: DataFrame, borne: DataFrame) -> DataFrame:
+    """The patients of a case who bear a name that the row of another of its patients has ``reached``.
+
+    One id may have very many names, so each case and patient look through those of whichever has fewer.
+    """
+    extremes = F.min("patient_id").alias("low"), F.max("patient_id").alias("high")
+    asked = materialize(reached.groupBy("case_id", *NAME).agg(*extremes))
+    pairs = own.select("case_id", "patient_id").distinct()
+    for names, owner in ((asked, "case_id"), (borne, "patient_id")):
+        pairs = lookup_join(pairs, names.groupBy(owner).agg(F.count("*").alias(f"{owner}_names")), [owner])
+    pairs, fewer_borne = materialize(pairs), F.col("patient_id_names") <= F.col("case_id_names")
+    by_patient = pairs.where(fewer_borne).join(borne, "patient_id").join(asked, ["case_id", *NAME])
+    by_case = pairs.where(~fewer_borne).join(asked, "case_id").join(borne, ["patient_id", *NAME])
+    return by_patient.unionByName(by_case).where("low <> patient_id OR high <> patient_id")
+
+
 def _name_sets(rows: DataFrame, owner: str, name_set: str) -> tuple[DataFrame, DataFrame]:
     """Each ``owner`` with a 128-bit digest of its set of names, and each such digest with the names in its set."""
     held = rows.select(owner, *NAME).distinct()
