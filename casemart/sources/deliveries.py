@@ -102,7 +102,8 @@ class Inbox:
 
     def announced(self, finished: Collection[str] = ()) -> Announced:
         """A batch id belongs to the oldest complete manifest that has it, and repeating that one does no harm."""
-        if not any(name.endswith(".json") for name in self.folder.children("manifests")):
+        sizes = {name: size for name, size in self.folder.sizes("manifests").items() if name.endswith(".json")}
+        if not sizes:
             return Announced([])
         files = self._manifest_files(self.spark.read).select(
             F.col("_metadata.file_name").alias("manifest_file"),
@@ -122,7 +123,10 @@ class Inbox:
         sound_ids = judged.withColumn("batch_id", F.expr("if(problem IS NULL, batch_id, NULL)"))
         rows = collect_small(without_rows(sound_ids, zip(finished), _BATCH), "waiting deliveries")
         waiting = _in_arrival_order({Manifest(*row.manifest) for row in rows if not row.problem})
-        return Announced(waiting, [RejectedManifest(row.manifest_file, row.problem) for row in rows if row.problem])
+        rejected = [RejectedManifest(row.manifest_file, row.problem) for row in rows if row.problem]
+        # Spark does not read empty files.
+        rejected += [RejectedManifest(name, "unreadable") for name, size in sizes.items() if not size]
+        return Announced(waiting, rejected)
 
     def manifest_stream(self) -> DataFrame:
         """A stream with a row for each new manifest file, whatever it holds."""

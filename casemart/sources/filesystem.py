@@ -27,10 +27,11 @@ class Folder:
 
     def children(self, name: str) -> list[str]:
         """The sorted names inside a subfolder, without the hidden ones that Spark skips too."""
-        if not self.exists(name):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
-        return sorted(child for child in names if not child.startswith(("_", ".")))
+        return sorted(self._listing(name))
+
+    def sizes(self, name: str) -> dict[str, int]:
+        """The length in bytes of each of a subfolder's ``children``."""
+        return {child: status.getLen() for child, status in self._listing(name).items()}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -51,5 +52,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.path(name))
 
+    def _listing(self, name: str) -> dict:
+        found = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
+        named = {status.getPath().getName(): status for status in found}
+        return {child: status for child, status in named.items() if not child.startswith(("_", "."))}
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -131,6 +131,7 @@ def test_bad_manifests_are_recorded_once_and_hold_up_no_other_file(spark, store,
     send(tmp_path, "1229")
     # These manifests are broken on purpose.
     (manifests / "cut.json").write_text('{"batch_id": "x", "vend')
+    (manifests / "empty.json").touch()
     deliver(tmp_path, "undated", [case("9")], received_at="yesterday")
     watch_inbox(store, inbox).awaitTermination()
 
@@ -140,4 +141,4 @@ def test_bad_manifests_are_recorded_once_and_hold_up_no_other_file(spark, store,
     watch_inbox(store, inbox).awaitTermination()
     assert column(store.read("process_log"), "batch_id") == ["0112", "1229"]
     problems = [("cut.json", "unreadable"), ("undated.json", "incomplete"), ("clash.json", "duplicate_batch_id")]
-    assert_same_rows(store.read("rejected_manifests"), problems)
+    assert_same_rows(store.read("rejected_manifests"), [*problems, ("empty.json", "unreadable")])
