@@ -26,13 +26,18 @@ SLICE_VALUES = 1 << 19
 _CELL = ["label", "dims", "cell"]
 
 
-def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.98, slice_values: int = SLICE_VALUES) -> DataFrame:
+def near_duplicate_vectors(
+    rows: DataFrame, min_cosine: float = 0.98, margin: float = 1.0, slice_values: int = SLICE_VALUES
+) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept`` as its group's lowest id.
 
     Two rows are linked if their ``label`` is equal and not null, and their ``embedding``s have one length and a
     cosine of at least ``min_cosine``. An embedding that is null, empty or zero, or has a null or non-finite
     component, links with nothing. Repeated rows are copies like any others, and are compared only once.
 
+    A ``margin`` of 1 finds every link. In many dimensions two close vectors seldom differ straight across a border,
+    so a smaller one saves most visits to other cells, and their shuffle, at the price of a few links.
+
     A cell of more than ``slice_values`` components is cut into slices, and each pair of them has its own task.
     """
     vectors = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
@@ -40,7 +45,7 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.98, slice_valu
     distinct = vectors.dropna(subset="point").groupBy("point", "label", "vector").agg(F.count("*").alias("copies"))
     points = materialize_as_table(distinct.withColumn("dims", F.size("vector")))
 
-    placed = _placed(points, _centroids(points, min_cosine), reach=math.sqrt(2 - 2 * min_cosine) / 2)
+    placed = _placed(points, _centroids(points, min_cosine), reach=margin * math.sqrt(2 - 2 * min_cosine) / 2)
     found = materialize_as_table(_compared(placed, min_cosine, slice_values))
 
     among_copies = points.where("copies > 1").selectExpr("point", "copies - 1 AS links")

@@ -31,6 +31,15 @@ def test_no_link_is_lost_or_counted_twice(spark, dims, slice_values):
     assert_same_rows(near_duplicate_vectors(rows, slice_values=slice_values), expected)
 
 
+def test_a_narrow_margin_keeps_nearly_all_links(spark):
+    rng = np.random.default_rng(0)
+    originals = unit(rng.normal(size=(1000, 64)))
+    vectors = np.vstack([originals, originals + 0.19 * unit(rng.normal(size=originals.shape))])
+    rows = table(spark, SCHEMA, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    (found,) = near_duplicate_vectors(rows, margin=0.25).groupBy().sum("n_links").first()
+    assert 0.99 < found / ((unit(vectors) @ unit(vectors).T >= 0.98).sum() - len(vectors)) <= 1
+
+
 def test_vectors_visit_few_of_the_cells():
     rng = np.random.default_rng(0)
     _, near = cells_in_reach(unit(rng.normal(size=(500, 64))), unit(rng.normal(size=(200, 64))), reach=0.1)
