@@ -19,7 +19,9 @@ def pieces(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_pieces(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """A batch in parts with at most ``max_bytes`` in their ``text`` column. No text is cut."""
-    return (batch[piece] for piece in pieces(byte_lengths(batch["text"]), max_bytes))
+    yield from (batch[piece] for piece in pieces(byte_lengths(batch["text"]), max_bytes))
+    # Workers outlive their tasks, and Arrow would keep the most that any of those has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -17,8 +17,8 @@ from casemart.llm import arrays
 from casemart.llm.corpus import texts_of
 from casemart.llm.vocabulary import Vocabulary
 
-_PIECE_BYTES = 6 << 20
-_PIECE_TOKENS = 1 << 20
+_PIECE_BYTES = 4 << 20
+_PIECE_TOKENS = 1 << 18
 _GAP = -1
 
 
@@ -33,7 +33,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
         for batch in batches:
             for piece in arrays.text_pieces(batch, _PIECE_BYTES):
                 encoded = piece.set_column(1, "ids", encode_texts(piece["text"], vocabulary))
-                yield encoded.append_column("decoded", vocabulary.decode(encoded["ids"])) if with_decoded else encoded
+                yield from _with_decoded(encoded, vocabulary) if with_decoded else [encoded]
 
     return texts_of(docs).mapInArrow(encode_batches, "doc_id long, ids array<int>" + ", decoded string" * with_decoded)
 
@@ -43,8 +43,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in arrays.pieces(batch["ids"].value_lengths().to_numpy(), _PIECE_TOKENS):
-                yield batch[piece].set_column(1, "decoded", vocabulary.decode(batch["ids"][piece]))
+            yield from (piece.drop_columns("ids") for piece in _with_decoded(batch, vocabulary))
 
     known = F.filter(F.coalesce("ids", F.array()), lambda token: token.between(0, vocabulary.size - 1))
     rows = encoded.select(F.col("doc_id").cast("long"), known.alias("ids"))
@@ -70,6 +69,11 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return arrays.lists(in_turn.offsets.to_numpy()[np.searchsorted(cuts, bounds)], in_turn.values)
 
 
+def _with_decoded(encoded: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for piece in arrays.pieces(encoded["ids"].value_lengths().to_numpy(), _PIECE_TOKENS):
+        yield encoded[piece].append_column("decoded", vocabulary.decode(encoded["ids"][piece]))
+
+
 def _symbols(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words' single bytes with a gap on either side of each word, and the words' offsets in them."""
     data, bounds = arrays.flat_bytes(words)

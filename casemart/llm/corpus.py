@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from casemart.operators.bounded import broadcast_if_small
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``embeddings``, ``labels`` and ``benchmark``."""
@@ -21,8 +23,18 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless the user has chosen their size.
+
+    Tasks work on a few megabytes at a time. A larger batch would only wait in several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and the readable ``text``, so that no other column can clash with an operator's own."""
+    bound_text_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import arrays
-from casemart.llm.corpus import character_table, readable
+from casemart.llm.corpus import bound_text_batches, character_table, readable
 from casemart.llm.totals import sum_over_partitions
 from casemart.operators.bounded import collect_small
 
@@ -53,6 +53,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a non-null ``lang``. Without such rows, no language is known."""
+    bound_text_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", readable("text").alias("text"))
     frequencies = collect_small(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES)
     languages = tuple(lang for lang, _ in sorted(frequencies, key=lambda row: (-row[1], row[0])))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from casemart.llm.corpus import readable
+from casemart.llm.corpus import bound_text_batches, readable
 from casemart.llm.totals import with_running_total
 from casemart.llm.warc_records import Capture, Record, info_record, page_record, parse_records
 from casemart.operators.bounded import broadcast_if_small
@@ -123,6 +123,7 @@ def read_pages(spark: SparkSession, folder: str, payloads: bool = True) -> DataF
 
 def _sorted_members(pages: DataFrame, layout: ArchiveLayout, date: str) -> DataFrame:
     """Each page's ``shard`` and finished gzip ``member``, in order. Compressing first makes the shuffle smaller."""
+    bound_text_batches(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), readable("url"), F.coalesce("html", F.lit("")).cast("binary"))
     rows = rows.toDF("page_id", "url", "payload").withColumns(
         {
