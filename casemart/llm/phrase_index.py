@@ -1,13 +1,15 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is partitioned by document: each segment of a few megabytes of text has its own posting lists. A list is
-thus bounded however frequent its term is, building needs no shuffle, and segments are searched independently.
+thus bounded however frequent its term is. A segment is stored as one row, so it reaches one task however the files
+are split, and neither building nor searching shuffles any postings.
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,21 @@ from casemart.sources.scratch import materialize_as_table
 SEGMENT_BYTES = 8 << 20
 QUERY_BLOCK_BYTES = 4 << 20
 
-# A row is a term's positions among all words of its segment or, without a term, the segment's documents in order.
-_SCHEMA = "segment long, term string, positions array<int>, documents array<struct<doc_id: long, n_words: long>>"
+# A segment's documents in order, and each term's positions among all their words.
+_SCHEMA = (
+    "segment long, documents array<struct<doc_id: long, n_words: long>>, "
+    "postings array<struct<term: string, positions: array<int>>>"
+)
 _PASSAGES = "segment long, ordinal int, doc_id long, query_id string, start long, end long"
-# Version 2 of Parquet stores rising integers as bit-packed gaps.
-_STORAGE = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# Version 2 of Parquet stores rising integers as bit-packed gaps. A reader decodes a row group at a time, so the
+# writer checks the group's size after every segment.
+_STORAGE = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 _FOLDED = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b"\0", bytes(range(256)).lower()), np.uint8)
 _CANDIDATES_AT_ONCE = 1 << 20
 _NOWHERE = 1 << 31
@@ -45,7 +57,7 @@ class PhraseIndex:
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             segments = (piece for batch in batches for piece in arrays.text_pieces(batch, segment_bytes))
             for number, segment in enumerate(segments, TaskContext.get().partitionId() << 32):
-                yield from _invert(segment, number)
+                yield _invert(segment, number)
 
         texts_of(docs).mapInArrow(index, _SCHEMA).write.options(**_STORAGE).parquet(folder)
         return cls(docs.sparkSession, folder)
@@ -92,9 +104,27 @@ class PhraseIndex:
                 }
             )
 
+        def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _by_segment(batches):
+                yield from search_segment(rows).to_batches()
+
+        # A segment unfolds into a row for each posting list, and only the first row has its documents.
+        entries = "inline(arrays_zip(postings, array(documents))) AS (posting, documents)"
+        unfolded = self._rows.selectExpr("segment", entries).select("segment", "documents", "posting.*")
         numbered = self._rows.sparkSession.createDataFrame(pa.table({"term": terms, "number": np.arange(term_count)}))
-        wanted = self._rows.join(F.broadcast(numbered), "term", "left").where("number IS NOT NULL OR term IS NULL")
-        return wanted.drop("term").groupBy("segment").applyInArrow(search_segment, _PASSAGES)
+        wanted = unfolded.join(F.broadcast(numbered), "term", "left").dropna("all", subset=["number", "documents"])
+        return wanted.drop("term").mapInArrow(search_segments, _PASSAGES)
+
+
+def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one segment after the other. They are consecutive, as they unfold from one stored row."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        edges = np.flatnonzero(np.diff(batch["segment"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:end] for start, end in pairwise(edges))
+
+    for _, own in groupby(chain.from_iterable(map(parts, batches)), key=lambda part: part["segment"][0].as_py()):
+        yield pa.Table.from_batches(own)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -107,14 +137,13 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return terms.cast(pa.string()), words, np.diff(np.searchsorted(starts, bounds))
 
 
-def _invert(docs: pa.RecordBatch, segment: int) -> Iterator[pa.RecordBatch]:
+def _invert(docs: pa.RecordBatch, segment: int) -> pa.RecordBatch:
     terms, words, lengths = _tokenize(docs["text"])
     by_term = np.sort(words.astype(np.int64) << 32 | np.arange(len(words)))
     positions = arrays.lists(arrays.offsets_of(np.bincount(words)), by_term.astype(np.int32))
     documents = arrays.lists(np.array([0, len(docs)]), arrays.structs(doc_id=docs["doc_id"], n_words=lengths))
-    names = ["segment", "term", "positions", "documents"]
-    yield pa.record_batch([[segment], pa.nulls(1, terms.type), pa.nulls(1, positions.type), documents], names)
-    yield pa.record_batch([np.full(len(terms), segment), terms, positions, pa.nulls(len(terms), documents.type)], names)
+    postings = arrays.lists(np.array([0, len(terms)]), arrays.structs(term=terms, positions=positions))
+    return pa.record_batch({"segment": [segment], "documents": documents, "postings": postings})
 
 
 def _phrases(words: np.ndarray, lengths: np.ndarray, window: int | None) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -8,8 +8,9 @@ from casemart.llm import queries
 from casemart.llm.corpus import read_corpus_table
 from casemart.llm.decontamination import contamination
 from casemart.llm.phrase_index import PhraseIndex
+from casemart.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, prose, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, work_done
 
 
 def words_of(text):
@@ -75,6 +76,16 @@ def test_proximity_search_matches_a_scan(spark, tmp_path, slop):
     assert_same_rows(found.select("doc_id", "query_id", "start", "end"), expected)
 
 
+def test_a_search_shuffles_no_postings_however_files_and_batches_are_cut(spark, tmp_path):
+    texts = [prose(seed, 300) for seed in range(40)]
+    index = PhraseIndex.build(documents(spark, texts).coalesce(1), str(tmp_path / "index"), 4000)
+    cuts = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, cuts), work_done(spark) as work:
+        found = index.search(table(spark, "query_id long, text string", [(n, texts[n]) for n in (0, 17, 39)]))
+    assert_same_rows(found.select("doc_id", "query_id", "start", "end"), [(n, str(n), 0, 300) for n in (0, 17, 39)])
+    assert work.shuffled < 20
+
+
 def test_no_documents(spark, tmp_path):
     index = PhraseIndex.build(documents(spark, []), str(tmp_path / "index"))
     assert contamination(index, table(spark, "item_id long, text string", [(1, "a")])).collect() == []
