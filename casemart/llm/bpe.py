@@ -2,7 +2,8 @@
 
 A task lays the distinct words of its texts end to end and maps each mergeable pair to all its positions. Ranks are
 then applied in ascending order, each to all its positions at once, and the pairs that a merge creates join the
-lists of their own ranks. The ids are those of the ``tokenizers`` library for the same file.
+lists of their own ranks. Consecutive ranks that cannot affect each other take one step together, as a wave. The ids
+are those of the ``tokenizers`` library for the same file.
 """
 
 import heapq
@@ -58,15 +59,22 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     chunks, numbers = arrays.distinct_slices(data, cuts)
+    in_turn = _encode_chunks(chunks.cast(pa.string()), vocabulary).take(numbers)
+    return arrays.lists(in_turn.offsets.to_numpy()[np.searchsorted(cuts, bounds)], in_turn.values)
+
 
-    words, chunk_bounds, special = vocabulary.split(chunks.cast(pa.string()).to_pylist())
-    symbols, word_starts = _symbols(words, vocabulary)
+def _encode_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of each chunk. Those that have to be split into words are laid out first, then the single words."""
+    is_single, singles = vocabulary.single_words(chunks)
+    words, chunk_bounds, special = vocabulary.split(chunks.filter(~is_single).to_pylist())
+    symbols, word_starts = _symbols(pa.concat_arrays([words, singles]), vocabulary)
     symbols[word_starts[list(special)]] = list(special.values())
     _PairIndex(symbols, vocabulary).merge_all()
 
     survivors = np.flatnonzero(symbols != _GAP)
-    in_turn = arrays.lists(np.searchsorted(survivors, word_starts[chunk_bounds]), symbols[survivors]).take(numbers)
-    return arrays.lists(in_turn.offsets.to_numpy()[np.searchsorted(cuts, bounds)], in_turn.values)
+    chunk_starts = np.append(word_starts[chunk_bounds], word_starts[len(words) + 1 :])
+    places = np.where(is_single, len(chunk_bounds) - 1 + is_single.cumsum(), (~is_single).cumsum()) - 1
+    return arrays.lists(np.searchsorted(survivors, chunk_starts), symbols[survivors]).take(places)
 
 
 def _with_decoded(encoded: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -83,7 +91,7 @@ def _symbols(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nd
 
 
 class _PairIndex:
-    """Symbols as a linked list, and for each active rank the positions at which its pair starts.
+    """Symbols as a linked list, and for each active wave its entries: a pair's rank and a position where it starts.
 
     A merge writes the new symbol over the left one and a gap over the right one. Entries that it makes stale stay
     in their lists, and are dropped when their rank's turn comes.
@@ -100,21 +108,22 @@ class _PairIndex:
 
     def merge_all(self) -> None:
         while self._active:
-            rank = heapq.heappop(self._active)
-            left, right, merged = self._vocabulary.merges[rank]
-            positions = np.concatenate(self._occurrences.pop(rank))
-            intact = (self._symbols[positions] == left) & (self._symbols[self._following[positions]] == right)
-            if intact.any():
-                self._merge(self._disjoint(positions[intact]) if left == right else positions[intact], merged)
+            entries = np.sort(np.concatenate(self._occurrences.pop(heapq.heappop(self._active))))
+            positions, (left, right, merged) = entries.astype(np.int32), self._vocabulary.merges[entries >> 32].T
+            due = (self._symbols[positions] == left) & (self._symbols[self._following[positions]] == right)
+            due[1:] &= entries[1:] != entries[:-1]
+            if (doubled := due & (left == right)).any():
+                due[doubled] = self._disjoint(positions[doubled])
+            if due.any():
+                self._merge(positions[due], merged[due])
 
     def _disjoint(self, positions: np.ndarray) -> np.ndarray:
-        """In a run of equal symbols, pairs overlap, and every second one from the left is merged."""
-        positions = np.unique(positions)
+        """In a run of equal symbols, pairs overlap. This marks every second one from the left."""
         index = np.arange(len(positions))
         opens_run = np.append(True, self._following[positions[:-1]] != positions[1:])
-        return positions[(index - np.maximum.accumulate(index * opens_run)) % 2 == 0]
+        return (index - np.maximum.accumulate(index * opens_run)) % 2 == 0
 
-    def _merge(self, positions: np.ndarray, merged: int) -> None:
+    def _merge(self, positions: np.ndarray, merged: np.ndarray) -> None:
         absorbed = self._following[positions]
         after = self._following[absorbed]
         self._symbols[positions], self._symbols[absorbed] = merged, _GAP
@@ -124,9 +133,9 @@ class _PairIndex:
     def _add(self, positions: np.ndarray) -> None:
         ranks = self._vocabulary.ranks(self._symbols[positions], self._symbols[self._following[positions]])
         entries = np.sort((ranks << 32 | positions)[ranks >= 0])
-        ranks, positions = entries >> 32, entries.astype(np.int32)
-        starts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
-        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(entries)], strict=False):
-            if rank not in self._occurrences:
-                heapq.heappush(self._active, rank)
-            self._occurrences.setdefault(rank, []).append(positions[start:end])
+        waves = self._vocabulary.waves[entries >> 32]
+        starts = np.flatnonzero(np.diff(waves, prepend=-1)).tolist()
+        for wave, start, end in zip(waves[starts].tolist(), starts, [*starts[1:], len(entries)], strict=False):
+            if wave not in self._occurrences:
+                heapq.heappush(self._active, wave)
+            self._occurrences.setdefault(wave, []).append(entries[start:end])

@@ -19,6 +19,8 @@ _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Latin letters and common punctuation are classed and normalised alike by every Unicode version in use.
 _UNSETTLED = r"[^\x00-ɏ‐-‧]"
+# Most chunks are one word, in which only A to Z may need folding.
+_ONE_WORD = r"^ ?[A-Za-zß-öø-ÿ]+$"
 _PROBE = "We'll  add 1234\tapples,\n\n   ÉTÉ?! I'M done. "
 
 
@@ -37,6 +39,7 @@ class Vocabulary:
         for token in definition["added_tokens"]:
             loose = any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized")))
             _require(not loose and len(token["content"].split()) == 1, "special tokens that match literally")
+            _require(not token["content"].isalpha(), "special tokens that are not plain words")
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -48,9 +51,15 @@ class Vocabulary:
         self._unusual = regex.compile(f"{_UNSETTLED}|{any_special}")
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._word = regex.compile(_BARE_WORDS if suffix else _SPACED_WORDS)
-        self._fold = str.lower if suffix else str
+        self._fold, self._is_bare = str.lower if suffix else str, bool(suffix)
         _require(self._word.findall(self._fold(_PROBE)) == self._library_words(_PROBE), "a known way to split words")
 
+    def single_words(self, chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which chunks are plainly one word, and so need no ``split``, and those words."""
+        single = pc.match_substring_regex(chunks, _ONE_WORD)
+        words = chunks.filter(single)
+        return single.to_numpy(False), pc.ascii_lower(pc.ascii_ltrim(words, " ")) if self._is_bare else words
+
     def split(self, chunks: list[str]) -> tuple[pa.Array, list[int], dict[int, int]]:
         """The words of all chunks, each chunk's offset among them, and the id at each place of a special token.
 
@@ -93,6 +102,7 @@ class Vocabulary:
         made_at = np.full(max(ids.values()) + 1, -1)
         np.maximum.at(made_at, merged, ranks)
         _require((np.maximum(made_at[left], made_at[right]) < ranks).all(), "merges that follow those of their parts")
+        self.waves = _waves(self.merges)
 
         pairs = np.append(left.astype(np.int64) << 32 | right, np.iinfo(np.int64).max)
         self._pair_ranks = np.argsort(pairs)
@@ -111,6 +121,19 @@ class Vocabulary:
         return [_bytes_of(word).decode() for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
 
+def _waves(merges: np.ndarray) -> np.ndarray:
+    """The wave of each rank. A wave is consecutive ranks whose pairs can neither overlap nor arise from each other,
+    so applying them together gives what applying them in turn does."""
+    waves, wave, barred_left, barred_right = [], 0, set(), set()
+    for left, right, merged in merges.tolist():
+        if left in barred_left or right in barred_right:
+            wave, barred_left, barred_right = wave + 1, set(), set()
+        barred_left |= {right, merged}
+        barred_right |= {left, merged}
+        waves.append(wave)
+    return np.array(waves, np.int32)
+
+
 def _bytes_of(spelling: str) -> bytes:
     return spelling.translate(_BYTE_OF).encode("latin-1")
 

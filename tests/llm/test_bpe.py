@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,6 +52,14 @@ def test_every_latin_character_and_punctuation_mark(both):
     assert_equals_library(both, [f"a{one}b {one}{one} !{one}1{one} x" for one in characters])
 
 
+def test_words_glued_from_all_tokens_set_every_rank_against_others(both):
+    vocabulary, _ = both
+    spellings = vocabulary.decode(pa.array([[token] for token in range(vocabulary.size)])).to_pylist()
+    parts = [spelling.removesuffix("</w>").strip() for spelling in spellings]
+    glued = list(map("".join, zip(parts, random.Random(0).sample(parts, len(parts)), parts, strict=True)))
+    assert_equals_library(both, [" ".join(glued[start::100]) for start in range(100)])
+
+
 def test_odd_documents_round_trip(spark, both):
     vocabulary, library = both
     ids, texts = by_library(library, ODD_TEXTS * 2)
