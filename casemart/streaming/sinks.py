@@ -61,10 +61,12 @@ def start_batches(
 def sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The ``keys`` seen in each micro-batch, with running ``aggregates``; ``is_new`` marks a key's first batch.
 
-    ``dropDuplicates`` would send every copy of a key to one task. An aggregation merges the copies first.
+    ``dropDuplicates`` would send every copy of a key to one task. An aggregation merges the copies first. Batches
+    are told apart by a random stamp, which a subquery draws once for each; a clock could show the same time twice.
     """
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *aggregates)
+    drawn = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    stamped = rows.withColumn("batch_stamp", rows.sparkSession.range(1, numPartitions=1).select(drawn).scalar())
+    return stamped.groupBy(*keys).agg(F.expr("min(batch_stamp) = max(batch_stamp) AS is_new"), *aggregates)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,10 @@
 """Streams give the batch result however their rows are cut into micro-batches, and across crashes."""
 
 import random
+import re
 from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,6 +91,29 @@ def test_stream_equals_batch_despite_order_boundaries_and_a_crash(spark, store,
     assert_matches_sql(result(store.snapshot(), messy_dir), expected, messy_dir)
 
 
+def test_a_member_counts_once_even_if_two_batches_have_the_same_time(spark, store, tmp_path):
+    def run(target, file):
+        write_table(tmp_path / f"case_extract.parquet/{file}.parquet", "case_extract", TABLES["case_extract"])
+        risk.track_ship_to_counts(target, stream_table(spark, str(tmp_path), "case_extract")).awaitTermination()
+        return risk.SHIP_TO_COUNTS.read(store.snapshot())
+
+    class UnreachableStore(TableStore):
+        def change(self):
+            raise OSError("no connection")
+
+    once = run(store, 0)
+    with pytest.raises(StreamingQueryException, match="no connection"):
+        run(UnreachableStore(spark, store.folder.root), 1)
+
+    # The second batch is planned but has not run. It is given the time of the first, as by a clock that was set back.
+    offsets = Path(tmp_path, "store/streams", risk.SHIP_TO_COUNTS.name, "offsets")
+    batch_time = re.compile(r'"batchTimestampMs":\d+')
+    first, second = ((offsets / name).read_text() for name in "01")
+    (offsets / "1").write_text(batch_time.sub(batch_time.search(first)[0], second))
+    (offsets / ".1.crc").unlink()
+    assert_same_rows(run(store, 2), once)
+
+
 def test_piled_up_increments_are_merged_without_changing_the_totals(spark, store):
     table = replace(risk.SHIP_TO_COUNTS, fan_in=2)
     for count in range(1, 8):
