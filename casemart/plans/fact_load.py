@@ -3,6 +3,7 @@
 Tables: ``patients``; ``case_fact``, in one part per vendor so that a load rewrites only its own vendor's rows;
 and ``case_history``, which only grows. Fact rows are written with their ``patient_key``, so load the dimension
 first; in a store without one the key is null. Once ``case_fact_versions`` is opened, every load keeps it up.
+``archived_cases`` lists the distinct cases of all but the newest history, so that loads need not read the rest.
 """
 
 from collections.abc import Sequence
@@ -17,13 +18,16 @@ from casemart.operators.fact import MAX_BACKLOG, Backlog, archive_history, carry
 from casemart.operators.loads import Load, list_loads, rows_of
 from casemart.operators.quality import STANDARD_RULES, Rules, apply_qc_rules
 from casemart.operators.versions import fact_after, first_versions, next_versions
-from casemart.schemas import CASE_FACT, CASE_HISTORY
+from casemart.schemas import CASE_FACT, CASE_HISTORY, TEXT, schema
 from casemart.session import run_together
 from casemart.sources.store import Change, Snapshot, TableStore
 
+HISTORY_PARTS_PER_LISTING = 16
+
 _BY_VENDOR = ["external_source"]
 _VERSIONS = "case_fact_versions"
 _OPEN = "open"
+_CASE_ID = schema(case_id=TEXT)
 
 
 class TableSizes(NamedTuple):
@@ -87,7 +91,7 @@ def write_fact(change: Change, checked: DataFrame, loads: Sequence[Load]) -> lis
         raise RuntimeError("another run has applied these loads in the meantime")
     vendors = [(vendor,) for vendor in sorted({load.vendor for load in loads})]
     fact = change.read("case_fact", CASE_FACT, vendors)
-    history = change.read("case_history", CASE_HISTORY)
+    history = _archived_cases(change)
     if len(loads) == 1 and _VERSIONS not in change.tables:
         growth = [_write_one_load(change, fact, history, checked, loads[0])]
     else:
@@ -129,6 +133,19 @@ def _applied(snapshot: Snapshot) -> list[Load]:
     return [Load.from_text(noted) for noted in snapshot.notes.get("fact_loads", [])]
 
 
+def _archived_cases(change: Change) -> DataFrame:
+    """Every ``case_id`` in history. Once enough parts have piled up, their cases join the stored list."""
+    parts = change.folders("case_history")
+    unlisted = parts[change.notes.get("history_parts_listed", 0) :]
+    cases = change.read("archived_cases", _CASE_ID)
+    if unlisted:
+        cases = cases.union(change.spark.read.schema(_CASE_ID).parquet(*unlisted))
+    if len(unlisted) < HISTORY_PARTS_PER_LISTING:
+        return cases
+    change.notes["history_parts_listed"] = len(parts)
+    return change.replace("archived_cases", cases.dropna().distinct())
+
+
 def _write_versions(change: Change, backlog: Backlog, loads: Sequence[Load]) -> None:
     """Rewrite the open versions of the loads' vendors. Those that end go to new parts, which never change."""
     if _VERSIONS not in change.tables:

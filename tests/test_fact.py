@@ -11,8 +11,9 @@ from casemart.operators.fact import MAX_BACKLOG, completeness_audit
 from casemart.operators.loads import Load
 from casemart.plans import fact_load
 from casemart.schemas import CASE_FACT, CASE_HISTORY, STAGED_CASES
+from casemart.session import session_settings
 from casemart.sources.store import Change
-from tests.support import assert_same_rows, bag, frame
+from tests.support import assert_same_rows, bag, frame, work_done
 
 SHOWN = ["case_id", "drug", "external_source"]
 
@@ -79,6 +80,19 @@ def test_weekly_runs_apply_only_what_is_new(spark, store):
     assert_holds(store, *row_by_row(fact, history, loads))
 
 
+def test_old_history_is_not_read_again_once_its_cases_are_listed(spark, store, monkeypatch):
+    monkeypatch.setattr(fact_load, "HISTORY_PARTS_PER_LISTING", 2)
+    fact, history, loads = scenario(8, 4)
+    opened(spark, store, fact, history)
+    for count in (1, 2):
+        fact_load.rebuild_fact(store, staged(spark, dict(list(loads.items())[:count])))
+    *listed, newest = (folder.rpartition("/")[2] for folder in store.snapshot().folders("case_history"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), work_done(spark) as work:
+        fact_load.rebuild_fact(store, staged(spark, loads))
+    assert [part for part in (*listed, newest) if part in " ".join(work.files)] == [newest]
+    assert_holds(store, *row_by_row(fact, history, loads))
+
+
 def test_versions_are_the_runs_of_equal_counts_and_give_the_fact_as_of_any_load(spark, store):
     fact, history, loads = scenario(7, 7)
     first_loads = [dict(list(loads.items())[:count]) for count in range(8)]
