@@ -79,11 +79,20 @@ def group_findings(active: DataFrame, rules: GroupRules, searches: Sequence[Grou
 
     Groups are found first and the rows then look theirs up, so no group is ever gathered in one place.
     """
+    identifiers = [detector.identifier for _, detector in rules] + [search.identifier for search in searches]
+    return member_findings(active, group_hits(active, rules, searches), identifiers)
+
+
+def group_hits(active: DataFrame, rules: GroupRules, searches: Sequence[GroupSearch] = ()) -> DataFrame:
+    """The groups that ``rules`` or ``searches`` hit, with their ``rule_id``, ``evidence`` and ``group_size``."""
     finders = [partial(_counted_hits, active, rules), *[partial(_searched_hits, active, each) for each in searches]]
     found = reduce(DataFrame.union, run_together(active.sparkSession, *finders))
     evidence = "to_json(struct(detector, key, nullif(subkey, '') AS subkey, measure, size)) AS evidence"
-    hits = broadcast_if_small(found.selectExpr(*Identifier.VALUE_FIELDS, "rule_id", evidence, "size AS group_size"))
-    identifiers = [detector.identifier for _, detector in rules] + [search.identifier for search in searches]
+    return broadcast_if_small(found.selectExpr(*Identifier.VALUE_FIELDS, "rule_id", evidence, "size AS group_size"))
+
+
+def member_findings(active: DataFrame, hits: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """One finding for every row and each of the ``group_hits`` that one of its ``identifiers`` belongs to."""
     values = identifier_values(active.where("case_id IS NOT NULL"), identifiers, "case_id")
     return lookup_join(values, hits, Identifier.VALUE_FIELDS).drop(*Identifier.VALUE_FIELDS)
 

@@ -18,12 +18,13 @@ from casemart.operators.findings import (
     as_json,
     case_findings,
     group_findings,
+    group_hits,
+    member_findings,
     normalized_base,
     row_findings,
 )
 from casemart.operators.rules import DetectorLimits, RuleSetting, Settings
 from casemart.session import COMPILABLE_STAGES, run_together, session_settings
-from casemart.sources.scratch import materialize
 
 TUNABLE_ROW_RULES = {
     "R-120": income.income_divergence,
@@ -31,7 +32,7 @@ TUNABLE_ROW_RULES = {
     "R-402": timelines.rapid_ship,
 }
 
-RULE_SETS = ("rows", "groups", "context")
+RULE_SETS = ("rows", "groups", "identity", "context")
 
 # What the rules that compare rows with each other read, beside the identifiers of the group rules.
 _COMPARED_COLUMNS = (
@@ -126,20 +127,31 @@ def detect_all(
         overlapping = case_findings("R-410", "eligibility_overlaps", timelines.counted_overlaps(base).drop("copies"))
         finish("context", case_findings("R-121", "fpl_bunching_cases", bunched), overlapping)
 
+    def by_identity(base: DataFrame, counted: GroupRules, hits: DataFrame, lookalikes: DataFrame) -> None:
+        contact_details = [detector.identifier for rule_id, detector in counted if rule_id == "R-100"]
+        shared = member_findings(base, hits.where("rule_id = 'R-100'"), contact_details)
+        finish("identity", case_findings("R-100", "identity_pairs", lookalikes), shared)
+
+    def by_membership(base: DataFrame, counted: GroupRules, hits: DataFrame) -> None:
+        identifiers = [*(detector.identifier for _, detector in counted), volume.identifier]
+        members = member_findings(base, hits.where("rule_id <> 'R-100'"), identifiers)
+        finish("groups", members, _place_findings(base, zip_states))
+
     def by_group(base: DataFrame, counted: GroupRules) -> None:
-        lookalikes, shared, misplaced = run_together(
+        lookalikes, hits = run_together(
             spark,
-            lambda: materialize(matches.closest_matches(base, *_limit("R-100", settings))),
-            lambda: group_findings(base, counted, [_prescriber_volume(settings)]).drop("group_size"),
-            lambda: _place_findings(base, zip_states),
+            lambda: matches.closest_matches(base, *_limit("R-100", settings)),
+            lambda: group_hits(base, counted, [volume]).drop("group_size"),
+        )
+        run_together(
+            spark, lambda: by_identity(base, counted, hits, lookalikes), lambda: by_membership(base, counted, hits)
         )
-        finish("groups", case_findings("R-100", "identity_pairs", lookalikes), shared, misplaced)
 
     def by_comparison() -> None:
         base, counted = normalized_base(active, group_rules(settings, limits), _COMPARED_COLUMNS)
         run_together(spark, lambda: by_group(base, counted), lambda: by_context(base))
 
-    spark = active.sparkSession
+    spark, volume = active.sparkSession, _prescriber_volume(settings)
     with session_settings(spark, COMPILABLE_STAGES):
         run_together(spark, by_comparison, by_row)
 
