@@ -24,6 +24,7 @@ from casemart.sources.scratch import materialize_as_table
 SLICE_VALUES = 1 << 19
 
 _CELL = ["label", "dims", "cell"]
+_TILE = [*_CELL, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -38,7 +39,7 @@ def near_duplicate_vectors(
     A ``margin`` of 1 finds every link. In many dimensions two close vectors seldom differ straight across a border,
     so a smaller one saves most visits to other cells, and their shuffle, at the price of a few links.
 
-    A cell of more than ``slice_values`` components is cut into slices, and each pair of them has its own task.
+    A cell of more than ``slice_values`` components is cut into slices, and a task compares at most two of them.
     """
     vectors = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
     vectors = vectors.withColumn("point", F.when(_is_comparable(), _point_key()))
@@ -46,7 +47,7 @@ def near_duplicate_vectors(
     points = materialize_as_table(distinct.withColumn("dims", F.size("vector")))
 
     placed = _placed(points, _centroids(points, min_cosine), reach=margin * math.sqrt(2 - 2 * min_cosine) / 2)
-    found = materialize_as_table(_compared(placed, min_cosine, slice_values))
+    found = materialize_as_table(_compared(tiled(placed, slice_values), min_cosine))
 
     among_copies = points.where("copies > 1").selectExpr("point", "copies - 1 AS links")
     links = found.select("point", "links").union(among_copies).groupBy("point").agg(F.sum("links").alias("n_links"))
@@ -78,7 +79,7 @@ def _centroids(points: DataFrame, min_cosine: float) -> np.ndarray:
 
 
 def _placed(points: DataFrame, centroids: np.ndarray, reach: float) -> DataFrame:
-    """Each point once for every ``cell`` that it is in, with its ``home`` cell and all its ``cells``."""
+    """Each point once for every ``cell`` that it is in, with its ``home`` cell, and there with all its ``cells``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,16 +89,37 @@ def _placed(points: DataFrame, centroids: np.ndarray, reach: float) -> DataFrame
                 yield batch[block].append_column("home", pa.array(home, pa.int32())).append_column("cells", cells)
 
     schema = StructType([*points.schema, *StructType.fromDDL("home int, cells array<int>")])
-    return materialize_as_table(points.mapInArrow(place, schema)).withColumn("cell", F.explode("cells"))
+    placed = materialize_as_table(points.mapInArrow(place, schema)).withColumn("cell", F.explode("cells"))
+    return placed.withColumn("cells", F.expr("IF(home = cell, cells, array())"))
 
 
-def _compared(placed: DataFrame, min_cosine: float, slice_values: int) -> DataFrame:
+def tiled(placed: DataFrame, slice_values: int) -> DataFrame:
+    """Each placed point with its ``slice`` of the cell, once for every tile (``low``, ``high``) that has the slice.
+
+    A large cell slices its residents and its visitors apart. Visitors are never compared with each other, so they
+    are copied only as often as the residents have slices, though they may outnumber them many times.
+    """
+
+    def slices(condition: str) -> Column:
+        return F.ceil(F.sum(F.expr(f"IF({condition}, dims, 0)")) / slice_values)
+
+    sizes = placed.groupBy(*_CELL).agg(
+        F.greatest(slices("home = cell"), F.lit(1)).alias("resident"),
+        slices("home <> cell").alias("visiting"),
+        (F.sum("dims") > slice_values).alias("large"),
+    )
+    large = broadcast_if_small(sizes.where("large").drop("large"))
+    sliced = lookup_join(placed, large, _CELL, "left").fillna({"resident": 1, "visiting": 0})
+    draw, stays = F.xxhash64("point"), F.expr("home = cell OR visiting = 0")
+    own = F.when(stays, F.pmod(draw, "resident")).otherwise(F.col("resident") + F.pmod(draw, "visiting"))
+    others = F.expr("explode(sequence(0, IF(slice < resident, resident + visiting, resident) - 1))")
+    paired = sliced.withColumn("slice", own).withColumn("other", others)
+    low, high = F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")
+    return paired.select(*placed.columns, "slice", low, high)
+
+
+def _compared(tiles: DataFrame, min_cosine: float) -> DataFrame:
     """For each tile, its linked ``point``s with their ``links`` there and the ``root`` that these connect them to."""
-    sizes = placed.groupBy(*_CELL).agg(F.ceil(F.sum("dims") / slice_values).alias("slices"))
-    sliced = lookup_join(placed, broadcast_if_small(sizes.where("slices > 1")), _CELL, "left").fillna(1, "slices")
-    dealt = sliced.withColumn("slice", F.pmod(F.xxhash64("point"), "slices"))
-    paired = dealt.withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
-    tiled = paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
 
     def compare(tile: pa.Table) -> pa.Table:
         copies, links, forest = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), arrays.Forest(len(tile))
@@ -108,8 +130,7 @@ def _compared(placed: DataFrame, min_cosine: float, slice_values: int) -> DataFr
         found = pa.table({"point": tile["point"], "links": links, "root": tile["point"].take(forest.roots)})
         return found.filter(links > 0)
 
-    tiles = spread(tiled.drop("slices", "other"), *_CELL, "low", "high").groupBy(*_CELL, "low", "high")
-    return tiles.applyInArrow(compare, "point binary, links long, root binary")
+    return spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(compare, "point binary, links long, root binary")
 
 
 def _close_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

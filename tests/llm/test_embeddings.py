@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from casemart.llm.embeddings import near_duplicate_vectors
+from casemart.llm.embeddings import near_duplicate_vectors, tiled
 from casemart.llm.kmeans import cells_in_reach
 from tests.llm.support import lowest_reachable, table
 from tests.support import assert_same_rows
@@ -46,6 +46,13 @@ def test_vectors_visit_few_of_the_cells():
     assert 1 <= near.sum(1).min() and near.mean() < 0.1
 
 
+def test_a_cell_full_of_visitors_is_split_without_copying_them(spark):
+    columns = "id AS point", "0 AS label", "1 AS dims", "0 AS cell", "int(id >= 100) AS home"
+    tiles = tiled(spark.range(3000).selectExpr(*columns), slice_values=100)
+    assert_same_rows(tiles.groupBy("home").count(), [(0, 100 * 30), (1, 2900)])
+    assert tiles.groupBy("low", "high").count().where("count > 250").isEmpty()
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(alone)]
