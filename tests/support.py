@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from casemart.operators.bounded import local_frame
-from casemart.schemas import CASE_EXTRACT, INPUT_TABLES
+from casemart.schemas import CASE_EXTRACT
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -56,10 +56,8 @@ def assert_same_rows(actual, expected):
 def run_sql(sql, data_dir):
     """The columns, as Spark would describe them, and the rows of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         kinds = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, kinds, strict=True)), result.fetchall()
