@@ -37,7 +37,9 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         F.crc32(data).alias("text_crc32"),
         F.unhex(F.sha2(data, 256)).alias("digest"),
     )
-    return assign_shards(measured, shards, F.col("digest"), F.col("size"), F.col("doc_id")).drop("digest")
+    # Sorting by ranges reads its input twice, the first time for a sample, so it gets the measures, not the texts.
+    stored = materialize_as_table(measured)
+    return assign_shards(stored, shards, F.col("digest"), F.col("size"), F.col("doc_id")).drop("digest")
 
 
 def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, order: Column) -> DataFrame:

@@ -77,5 +77,16 @@ def test_repeated_rows_and_no_rows(spark):
     assert shard_documents(docs.limit(0), 2).collect() == []
 
 
+def test_texts_are_read_once(spark):
+    docs, read = documents(spark, map(str, range(50))), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert len(shard_documents(docs.mapInArrow(counted, docs.schema), 4).collect()) == read.value == 50
+
+
 def test_sample_documents_fill_all_shards(spark, data_dir):
     assert sorted(loads(queries.document_shards(spark, data_dir).collect())) == list(range(queries.SHARDS))
