@@ -2,6 +2,7 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given.
 Run it as ``python corpus_pipeline.py --data TABLES --save FOLDER``, or likewise through ``spark-submit``.
+With ``--stages STORE`` every stage's result is kept there, and a run that was stopped goes on where it left off.
 """
 
 import argparse
@@ -12,7 +13,7 @@ from casemart.llm import bpe, decontamination, language, pii, simhash
 from casemart.llm.corpus import read_corpus_table
 from casemart.llm.queries import with_token_digests, word_vocabulary
 from casemart.session import start_session
-from casemart.sources.scratch import materialize_as_table
+from casemart.sources.store import TableStore
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` of a folder. Each result is written to the shared scratch space."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    return run_stages(TableStore.temporary(spark), sf_dir)
+
+
+def run_stages(store: TableStore, data_dir: str) -> DataFrame:
+    """Commit each stage's result to ``store`` as a Parquet table of the stage's name, and return the last.
+
+    Stages that the store already holds are not run again. Raises ``ValueError`` if it holds another corpus.
+    """
+    docs = read_corpus_table(store.spark, data_dir, "documents")
+    for name, stage in STAGES:
+        with store.change() as change:
+            if (corpus := change.notes.setdefault("corpus", data_dir)) != data_dir:
+                raise ValueError(f"the store holds the stages of {corpus}, not of {data_dir}")
+            if name not in change.tables:
+                change.replace(name, stage(store.spark, docs, data_dir))
+            docs = change.read(name)
     return docs
 
 
@@ -61,8 +75,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
     parser.add_argument("--save", required=True, help="new folder for the token ids, as Parquet")
-    options = parser.parse_args()
-    run(start_session(), options.data).write.parquet(options.save)
+    parser.add_argument("--stages", help="store for each stage's result, from which a stopped run resumes")
+    options, spark = parser.parse_args(), start_session()
+    store = TableStore(spark, options.stages) if options.stages else TableStore.temporary(spark)
+    run_stages(store, options.data).write.parquet(options.save)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count():,} documents")
 
 
 if __name__ == "__main__":

@@ -37,3 +37,29 @@ def test_each_stage_acts_on_what_the_last_kept(spark, folder):
 def test_no_documents(spark, folder):
     table(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_stopped_run_repeats_no_finished_stage(spark, folder, store, monkeypatch):
+    table(spark, DOCUMENTS, [(n, "word", "en", None, 4) for n in range(4)]).write.parquet(f"{folder}/documents.parquet")
+    inputs = []
+
+    def drop_lowest(spark, docs, data_dir):
+        inputs.append(column(docs, "doc_id"))
+        if len(inputs) == 2:
+            raise InterruptedError
+        return docs.where(f"doc_id > {inputs[-1][0]}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_lowest), ("second", drop_lowest)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_stages(store, folder)
+    for _ in range(2):
+        assert column(corpus_pipeline.run_stages(store, folder), "doc_id") == [2, 3]
+    assert inputs == [[0, 1, 2, 3], [1, 2, 3], [1, 2, 3]]
+
+
+def test_the_stages_of_another_corpus_are_refused(spark, folder, store, data_dir, monkeypatch):
+    table(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    corpus_pipeline.run_stages(store, folder)
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_stages(store, data_dir)
