@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemart.llm import arrays
+from casemart.llm.cosine_tiles import TILE_LINKS, link_tile
 from casemart.llm.groups import with_component
 from casemart.llm.kmeans import cells_in_reach, fit_centroids, row_blocks, unit_rows
 from casemart.operators.bounded import broadcast_if_small
@@ -47,7 +48,8 @@ def near_duplicate_vectors(
     points = materialize_as_table(distinct.withColumn("dims", F.size("vector")))
 
     placed = _placed(points, _centroids(points, min_cosine), reach=margin * math.sqrt(2 - 2 * min_cosine) / 2)
-    found = materialize_as_table(_compared(tiled(placed, slice_values), min_cosine))
+    tiles = spread(tiled(placed, slice_values), *_TILE).groupBy(*_TILE)
+    found = materialize_as_table(tiles.applyInArrow(lambda tile: link_tile(tile, min_cosine), TILE_LINKS))
 
     among_copies = points.where("copies > 1").selectExpr("point", "copies - 1 AS links")
     links = found.select("point", "links").union(among_copies).groupBy("point").agg(F.sum("links").alias("n_links"))
@@ -116,39 +118,3 @@ def tiled(placed: DataFrame, slice_values: int) -> DataFrame:
     paired = sliced.withColumn("slice", own).withColumn("other", others)
     low, high = F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")
     return paired.select(*placed.columns, "slice", low, high)
-
-
-def _compared(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile, its linked ``point``s with their ``links`` there and the ``root`` that these connect them to."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        copies, links, forest = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), arrays.Forest(len(tile))
-        for left, right in _close_pairs(tile, min_cosine):
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            forest.link(left, right)
-        found = pa.table({"point": tile["point"], "links": links, "root": tile["point"].take(forest.roots)})
-        return found.filter(links > 0)
-
-    return spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(compare, "point binary, links long, root binary")
-
-
-def _close_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The close pairs that are this tile's to report, a block of products at a time.
-
-    A pair belongs to the home cell of one of its points: the lower one, if each visits the other's.
-    """
-    cell, dims, low, high = (tile[name][0].as_py() for name in ("cell", "dims", "low", "high"))
-    vectors = unit_rows(tile["vector"].combine_chunks(), dims)
-    home, side, cells = tile["home"].to_numpy(), tile["slice"].to_numpy(), tile["cells"].combine_chunks()
-    visits = arrays.owners(cells.value_lengths().to_numpy()) << 32 | cells.flatten().to_numpy()
-
-    for own, other in {(low, high), (high, low)}:
-        residents, partners = np.flatnonzero((home == cell) & (side == own)), np.flatnonzero(side == other)
-        columns = vectors[partners].T
-        for block in row_blocks(len(residents), len(tile)):
-            row, column = np.nonzero(vectors[residents[block]] @ columns >= min_cosine)
-            left, right = residents[block][row], partners[column]
-            ours, from_lower = (home[right] > cell) | (left < right), home[right] < cell
-            ours[from_lower] = ~np.isin((left << 32 | home[right])[from_lower], visits)
-            yield left[ours], right[ours]

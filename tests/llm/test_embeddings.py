@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from casemart.llm.cosine_tiles import close_blocks
 from casemart.llm.embeddings import near_duplicate_vectors, tiled
 from casemart.llm.kmeans import cells_in_reach
 from tests.llm.support import lowest_reachable, table
@@ -40,6 +41,17 @@ def test_a_narrow_margin_keeps_nearly_all_links(spark):
     assert 0.99 < found / ((unit(vectors) @ unit(vectors).T >= 0.98).sum() - len(vectors)) <= 1
 
 
+@pytest.mark.parametrize("dims", [2, 8, 64, 768])
+def test_the_bounds_lose_no_pair_at_the_threshold(dims):
+    rng = np.random.default_rng(dims)
+    angles = rng.uniform(0, 2 * math.pi, 300)
+    turned = angles + np.arccos(0.98 + rng.choice([-1e-12, 1e-12], 300))
+    left, right = (np.pad(np.column_stack([np.cos(a), np.sin(a)]), [(0, 0), (0, dims - 2)]) for a in (angles, turned))
+    for one, other in zip(left[:, None], right[:, None], strict=True):
+        ((_, _, close),) = close_blocks(one, other, 0.98)
+        assert close.sum() == (one @ other.T >= 0.98).sum()
+
+
 def test_vectors_visit_few_of_the_cells():
     rng = np.random.default_rng(0)
     _, near = cells_in_reach(unit(rng.normal(size=(500, 64))), unit(rng.normal(size=(200, 64))), reach=0.1)
