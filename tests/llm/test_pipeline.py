@@ -17,6 +17,7 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_each_stage_acts_on_what_the_last_kept(spark, folder):
     long = prose(1, 20_000)
     # The address is made up.

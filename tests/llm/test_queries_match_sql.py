@@ -5,6 +5,8 @@ import pytest
 from casemart.llm import queries, queries_sql
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("either_join")
+
 
 @pytest.mark.parametrize(
     ("query", "sql"),
