@@ -24,6 +24,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregation zeroes a whole page, up to 64 MB by default. A task may hold 8,192 pages, so
+    # executors with a heap of over 100 GB need larger ones than these.
+    "spark.buffer.pageSize": "8m",
     **COMPILABLE_STAGES,
 }
 
