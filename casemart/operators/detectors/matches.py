@@ -37,7 +37,8 @@ def _links(rows: DataFrame, max_distance: Threshold) -> DataFrame:
     bearers = rows.groupBy(*NAME, "patient_id").agg(F.min("case_id").alias("case_id"))
     place = F.row_number().over(Window.partitionBy(*NAME).orderBy("patient_id"))
     lowest = bearers.withColumn("place", place).where("place <= 2").groupBy(*NAME)
-    names = materialize(lowest.agg(F.collect_list(F.struct("patient_id", "case_id")).alias("leaders")))
+    leader = F.struct("patient_id", "case_id")
+    names = materialize(lowest.agg(F.array_distinct(F.array(F.min(leader), F.max(leader))).alias("leaders")))
     same = names.where("size(leaders) > 1").selectExpr(*NAME, "lname AS matched_lname", "0 AS lname_dist", "leaders")
     different = close_surnames(names, ["dob"], max_distance)
     links = same.union(different.select(*NAME, "matched_lname", "lname_dist", "matched_leaders"))
