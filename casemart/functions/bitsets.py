@@ -1,8 +1,12 @@
 """Sets of the numbers 0 to 62 as the bits of a bigint. Unlike arrays, they are aggregated without a sort."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CAPACITY = 63
+
 
 def only(number: Column) -> Column:
     """The set of just one number."""
@@ -22,3 +26,15 @@ def lowest(numbers: Column) -> Column:
 def above_lowest(numbers: Column) -> Column:
     """All numbers above the lowest of a set; none if it is empty."""
     return numbers.bitwiseXOR(-numbers)
+
+
+def collect_known(column: str, known: Collection[str]) -> Column:
+    """The sorted ``collect_set`` of a column whose values are all ``known`` or null. Any other fails the job."""
+    values = sorted(known)
+    if len(values) > _CAPACITY:
+        raise ValueError(f"a set holds at most {_CAPACITY} values")
+    member = F.when(F.isnull(column), 0)
+    for number, value in enumerate(values):
+        member = member.when(F.col(column) == value, only(F.lit(number)))
+    found = F.bit_or(member.otherwise(F.raise_error(F.concat(F.lit(f"unknown {column}: "), column))))
+    return F.filter(F.lit(values), lambda _, number: has(found, number))

@@ -1,10 +1,12 @@
 """From flags to risk scores, tiers and review lists."""
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions import bitsets
 from casemart.operators.skew import lookup_join
 
 # The lowest score of each tier above LOW.
@@ -18,12 +20,14 @@ def tier_of(score: str) -> Column:
     return F.expr(f"CASE {floors} ELSE 'LOW' END")
 
 
-def scorecard(flags: DataFrame) -> DataFrame:
-    """Per flagged case: the sum of its points, its number of flags, its distinct rules and its tier."""
+def scorecard(flags: DataFrame, known_rules: Collection[str] = ()) -> DataFrame:
+    """Per flagged case: the sum of its points, its number of flags, its distinct rules and its tier.
+
+    Naming the ``known_rules``, 63 at most, spares sorting the flags. A flag of any other rule then fails the job.
+    """
+    rules = bitsets.collect_known("rule_id", known_rules) if known_rules else F.sort_array(F.collect_set("rule_id"))
     totals = flags.groupBy("case_id").agg(
-        F.sum("points").alias("risk_score"),
-        F.count("*").alias("rules_fired"),
-        F.sort_array(F.collect_set("rule_id")).alias("rules"),
+        F.sum("points").alias("risk_score"), F.count("*").alias("rules_fired"), rules.alias("rules")
     )
     return totals.withColumn("tier", tier_of("risk_score"))
 

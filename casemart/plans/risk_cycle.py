@@ -113,4 +113,4 @@ def _replace_flags(
 
 
 def _scores(flags: DataFrame) -> DataFrame:
-    return scoring.corroborate(scoring.scorecard(flags))
+    return scoring.corroborate(scoring.scorecard(flags, known_rules=DEFAULT_SETTINGS))

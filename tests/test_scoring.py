@@ -2,10 +2,12 @@
 
 import json
 import math
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from casemart.operators import calibration, scoring
 from casemart.operators.bounded import local_frame
@@ -13,7 +15,7 @@ from casemart.operators.detectors import geography, income
 from casemart.operators.rules import DEFAULT_SETTINGS, DetectorLimits, RuleSetting, read_settings
 from casemart.plans import risk_cycle, tuning
 from casemart.schemas import FLAGS, OUTCOMES, RULE_CONFIG, ZIP_STATES
-from tests.support import assert_same_rows, cases, column, frame
+from tests.support import assert_same_rows, cases, column, executed_plan, frame
 
 GAP = {"patient_fpl_reported": Decimal("100.25"), "patient_fpl_validated": Decimal(160)}
 TWO_STATES = {"md_state": "AA", "addr_state": "BB"}
@@ -30,6 +32,22 @@ def test_tiers_start_at_their_floors(spark):
     assert tiers == ["LOW", "MEDIUM", "MEDIUM", "HIGH", "HIGH", "CRITICAL"]
 
 
+def test_naming_the_rules_gives_the_same_scorecard_without_a_sort(spark):
+    known = [f"R-{number}" for number in range(63)]
+    fired = [("all", rule, 1) for rule in known] + [("twice", "R-9", 5)] * 2 + [("none", None, None), (None, "R-0", 2)]
+    scores = scoring.scorecard(flags(spark, *fired), known)
+    assert_same_rows(scores, scoring.scorecard(flags(spark, *fired)))
+    assert not re.search("ObjectHashAggregate|SortAggregate", executed_plan(scores))
+
+
+def test_a_scorecard_never_loses_a_rule_that_it_was_not_told_of(spark):
+    fired = flags(spark, ("case", "R-999", 5))
+    with pytest.raises(SparkRuntimeException, match="unknown rule_id: R-999"):
+        scoring.scorecard(fired, DEFAULT_SETTINGS).collect()
+    with pytest.raises(ValueError, match="at most 63"):
+        scoring.scorecard(fired, [f"R-{number}" for number in range(64)])
+
+
 def test_the_bonus_needs_three_families_not_three_rules(spark):
     spread = [("spread", "R-120", 25), ("spread", "R-200", 22), ("spread", "B-003", 0)]
     narrow = [("narrow", rule, 10) for rule in ("R-100", "R-120", "R-120", "R-200")]
