@@ -3,7 +3,8 @@
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,19 @@ _COMPARED_COLUMNS = (
 )
 
 
+class KnownFindings(NamedTuple):
+    """What fired on an extract under some settings and limits: per rule set, one finding per case and rule."""
+
+    settings: Settings
+    limits: DetectorLimits
+    by_rule_set: Mapping[str, DataFrame]
+
+    def hold_under(self, settings: Settings, limits: DetectorLimits) -> bool:
+        """Whether the detectors would find just the same again. Points have no say in that."""
+        rule_ids = {*settings, *self.settings}
+        return limits == self.limits and all(_limit(each, settings) == _limit(each, self.settings) for each in rule_ids)
+
+
 def timeline_rules(settings: Settings) -> RowRules:
     """The four date checks under their rule ids."""
     return [
@@ -107,17 +121,21 @@ def detect_all(
     limits: DetectorLimits,
     scored_at: datetime,
     write: Callable[[str, DataFrame], object],
+    known: KnownFindings | None = None,
 ) -> None:
     """One flag per case and rule that fires. Of a rule's findings on a case, one is kept as the evidence.
 
     No rule is in two of the ``RULE_SETS``, so each set's flags go to ``write``, with its name, as soon as they are
     ready. The extract is read twice: by the row rules, and into the narrow table that all other rules share.
+    It is not read at all if its ``known`` findings hold under these settings; they only get their points and time.
     """
 
+    def flag(rule_set: str, fired: DataFrame) -> None:
+        write(rule_set, as_flags(fired, settings, F.lit(scored_at)))
+
     def finish(rule_set: str, *findings: DataFrame) -> None:
         named = reduce(DataFrame.unionByName, findings).where("case_id IS NOT NULL")
-        fired = named.groupBy("case_id", "rule_id").agg(F.min("evidence").alias("evidence"))
-        write(rule_set, as_flags(fired, settings, F.lit(scored_at)))
+        flag(rule_set, named.groupBy("case_id", "rule_id").agg(F.min("evidence").alias("evidence")))
 
     def by_row() -> None:
         finish("rows", row_findings(active, row_rules(settings, limits)))
@@ -153,7 +171,10 @@ def detect_all(
 
     spark, volume = active.sparkSession, _prescriber_volume(settings)
     with session_settings(spark, COMPILABLE_STAGES):
-        run_together(spark, by_comparison, by_row)
+        if known is not None and known.hold_under(settings, limits):
+            run_together(spark, *[partial(flag, rule_set, known.by_rule_set[rule_set]) for rule_set in RULE_SETS])
+        else:
+            run_together(spark, by_comparison, by_row)
 
 
 def as_flags(findings: DataFrame, settings: Settings, scored_at: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from casemart.operators import scoring
 from casemart.operators.detectors.base import RowDetector, active_cases
 from casemart.operators.detectors.matches import identity_match_evidence
 from casemart.operators.findings import case_findings
-from casemart.operators.flags import RULE_SETS, as_flags, detect_all, emit_flags
+from casemart.operators.flags import RULE_SETS, KnownFindings, as_flags, detect_all, emit_flags
 from casemart.operators.rules import DEFAULT_SETTINGS, DetectorLimits, Settings
 from casemart.schemas import FLAGS
 from casemart.sources.store import Change, TableStore
@@ -39,15 +39,18 @@ def run_risk_cycle(
     settings: Settings,
     limits: DetectorLimits = DetectorLimits(),
     cycle: str | None = None,
+    known: KnownFindings | None = None,
 ) -> DataFrame:
     """Replace flags, corroborated scores and audit queue, and extend the history, in one commit; return the scores.
 
     A ``cycle`` with a name runs once, so a scheduler may retry it: if it has finished, nothing changes.
+    The ``known`` findings of these same ``cases`` and ``zip_states`` spare running the detectors again, unless a
+    threshold or limit has changed.
     """
     cycle = cycle or uuid.uuid4().hex
     with store.change() as change:
         if not change.folders("flag_history", [(cycle, rule_set) for rule_set in RULE_SETS]):
-            flags = _replace_flags(change, "case_flags", cases, zip_states, settings, limits)
+            flags = _replace_flags(change, "case_flags", cases, zip_states, settings, limits, known)
             for rule_set in RULE_SETS:
                 change.share_part("case_flags", (rule_set,), "flag_history", (cycle, rule_set))
             scores = change.replace("case_scores", _scores(flags))
@@ -55,6 +58,17 @@ def run_risk_cycle(
         return change.read("case_scores")
 
 
+def cycle_findings(
+    store: TableStore, cycle: str, settings: Settings, limits: DetectorLimits = DetectorLimits()
+) -> KnownFindings:
+    """What a finished ``cycle``, which ran under these settings and limits, found: its flags in the history."""
+    snapshot, keys = store.snapshot(), {rule_set: (cycle, rule_set) for rule_set in RULE_SETS}
+    if not snapshot.folders("flag_history", keys.values()):
+        raise KeyError(f"no cycle {cycle!r} has finished in {store.folder.root}")
+    flags = {rule_set: snapshot.read("flag_history", keys=[key]) for rule_set, key in keys.items()}
+    return KnownFindings(settings, limits, flags)
+
+
 def open_flag_history(store: TableStore, past_flags: DataFrame) -> DataFrame:
     """Add the flags from before the store's own cycles to its history, unless that is done; return the history."""
     with store.change() as change:
@@ -102,13 +116,19 @@ def route_to_audit(store: TableStore, flags: DataFrame) -> DataFrame:
 
 
 def _replace_flags(
-    change: Change, table: str, cases: DataFrame, zip_states: DataFrame, settings: Settings, limits: DetectorLimits
+    change: Change,
+    table: str,
+    cases: DataFrame,
+    zip_states: DataFrame,
+    settings: Settings,
+    limits: DetectorLimits,
+    known: KnownFindings | None = None,
 ) -> DataFrame:
     def write(rule_set: str, flags: DataFrame) -> None:
         change.replace_part(table, flags, (rule_set,))
 
     change.drop(table)
-    detect_all(active_cases(cases), zip_states, settings, limits, datetime.now(timezone.utc), write)
+    detect_all(active_cases(cases), zip_states, settings, limits, datetime.now(timezone.utc), write, known)
     return change.read(table)
 
 

@@ -58,7 +58,8 @@ def recalibration_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     old = risk_cycle.run_risk_cycle(store, cases, zip_states, settings, cycle="first")
     tuning.calibrate_weights(store, store.read("flag_history"), outcomes, config, "calibrated")
     calibrated = read_settings(store.read("rule_config"), "calibrated")
-    new = risk_cycle.run_risk_cycle(store, cases, zip_states, calibrated, cycle="second")
+    found = risk_cycle.cycle_findings(store, "first", settings)
+    new = risk_cycle.run_risk_cycle(store, cases, zip_states, calibrated, cycle="second", known=found)
     kept = store.read("flag_history").groupBy("case_id").count().toDF("case_id", "history_flags")
     return (
         old.selectExpr("case_id", "adjusted_score AS old_score", "adjusted_tier AS old_tier")

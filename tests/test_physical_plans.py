@@ -41,7 +41,13 @@ def test_all_row_rules_share_one_scan_without_a_shuffle(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("score_extract", 2), ("application_totals_check", 1), ("application_diff", 1)]
+    ("name", "scans"),
+    [
+        ("score_extract", 2),
+        ("recalibration_cycle", 2),
+        ("application_totals_check", 1),
+        ("application_diff", 1),
+    ],
 )
 def test_a_whole_job_scans_the_extract_only_so_often(spark, messy_dir, name, scans):
     with work_done(spark) as work:

@@ -112,6 +112,29 @@ def test_two_cycles_feed_the_history_once_each_and_the_second_uses_what_the_firs
     assert set(store.unused_folders()).isdisjoint(store.snapshot().folders("flag_history"))
 
 
+def test_a_cycle_gives_known_findings_its_own_points_and_time_unless_a_threshold_changed(spark, store):
+    twice, nameless = GAP | EARLY | {"case_id": "twice"}, GAP | {"case_id": None}
+    no_zips, rows = local_frame(spark, [], ZIP_STATES), cases(spark, TWO_STATES, twice, twice, nameless, {})
+    risk_cycle.run_risk_cycle(store, rows, no_zips, DEFAULT_SETTINGS, cycle="first")
+    first, found = store.read("case_flags"), risk_cycle.cycle_findings(store, "first", DEFAULT_SETTINGS)
+
+    risk_cycle.run_risk_cycle(store, rows, no_zips, {"R-120": RuleSetting(1), "R-300": RuleSetting(70)}, known=found)
+    second = store.read("case_flags")
+    expected = [("C0", "R-300", 70), ("twice", "R-120", 1), ("twice", "R-401", 0)]
+    assert_same_rows(second["case_id", "rule_id", "points"], expected)
+    assert_same_rows(second["case_id", "evidence"], first["case_id", "evidence"])
+    (scored_at,) = set(column(second, "scored_at"))
+    assert scored_at > first.first().scored_at
+    assert column(store.read("audit_queue")) == ["C0"]
+    assert_same_rows(store.read("flag_history"), first.union(second))
+
+    risk_cycle.run_risk_cycle(store, rows, no_zips, {"R-120": RuleSetting(25, Decimal(60))}, known=found)
+    assert column(store.read("case_flags"), "rule_id") == ["R-300", "R-401"]
+    assert not found.hold_under(DEFAULT_SETTINGS, DetectorLimits(income_ratio=Decimal(2)))
+    with pytest.raises(KeyError):
+        risk_cycle.cycle_findings(store, "never run", DEFAULT_SETTINGS)
+
+
 def test_a_trial_follows_stored_limits_and_leaves_the_live_tables_alone(spark, store):
     no_zips, rows = local_frame(spark, [], ZIP_STATES), cases(spark, {"addr1": "jail"} | EARLY, {"addr1": "Lockup"})
     risk_cycle.run_risk_cycle(store, rows, no_zips, DEFAULT_SETTINGS)
