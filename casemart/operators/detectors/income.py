@@ -1,7 +1,9 @@
 """Detectors over income, household and assets. FPL is income as a percentage of the poverty level."""
 
+import operator
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ def fpl_bunching_cases(
     active: DataFrame, cutoff: Threshold = FPL_CUTOFF, band: int = 10, min_ratio: Threshold = 2
 ) -> DataFrame:
     """The rows just below ``cutoff``, if they are at least ``min_ratio`` times as many as those just above."""
-    near = active.where(F.col("patient_fpl_reported").between(F.lit(cutoff - band), F.lit(cutoff + band)))
+    near = near_cutoffs(active, [cutoff], band)
     bands = near.agg(F.struct(*_band_counts(cutoff, band))).scalar()
     return (
         near.where(F.col("patient_fpl_reported") <= F.lit(cutoff))
@@ -94,6 +96,12 @@ def fpl_bunching_cases(
     )
 
 
+def near_cutoffs(active: DataFrame, cutoffs: Sequence[Threshold], band: int = 10) -> DataFrame:
+    """The ids and reported FPL of the rows within ``band`` points of a cutoff: all that bunching is judged on."""
+    near = [F.col("patient_fpl_reported").between(F.lit(cutoff - band), F.lit(cutoff + band)) for cutoff in cutoffs]
+    return active.where(reduce(operator.or_, near)).select("case_id", "patient_id", "patient_fpl_reported")
+
+
 def _wealthy(limit: Threshold) -> Column:
     return F.col("overnetworth") | (F.col("patient_net_worth_reported") > F.lit(limit))
 

@@ -8,13 +8,16 @@ from casemart.operators.detectors.identity import NAME, close_surnames, named_ro
 from casemart.operators.skew import lookup_join, salted_join
 from casemart.sources.scratch import materialize
 
+# The edits by which the surnames of look-alikes may differ.
+MAX_DISTANCE = 2
+
 # The order in which matches are closer. A null case id comes last.
 _CLOSENESS = """struct(lname_dist, leader.patient_id AS matched_patient_id, leader.case_id IS NULL AS unnamed,
     leader.case_id AS matched_case_id, matched_lname)"""
 _MATCH = ["patient_id", "dob", "lname", "matched_patient_id", "matched_case_id", "matched_lname", "lname_dist"]
 
 
-def closest_matches(active: DataFrame, max_distance: Threshold = 2) -> DataFrame:
+def closest_matches(active: DataFrame, max_distance: Threshold = MAX_DISTANCE) -> DataFrame:
     """For each case with a look-alike, its closest pair: its own patient, birth date and surname, and the other's.
 
     Closest is the least edit distance, then the lowest matched patient, case and surname. Whoever asks, the answer

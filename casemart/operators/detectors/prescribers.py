@@ -9,6 +9,10 @@ from casemart.functions.normalize import is_placeholder_address, normalize_addre
 from casemart.operators.detectors.base import GroupDetector, Identifier, RowDetector, Threshold
 from casemart.sources.scratch import materialize
 
+# The number of cases, and the percent rank, from which a prescriber stands out.
+OUTLIER_CASES = 50
+OUTLIER_RANK = 0.99
+
 
 def prescriber() -> Identifier:
     """The prescriber's NPI as given."""
@@ -23,7 +27,10 @@ def office_contact() -> Identifier:
 
 
 def prescriber_outliers(
-    active: DataFrame, min_cases: Threshold = 50, min_rank: float = 0.99, also_count: Sequence[str] = ("patients",)
+    active: DataFrame,
+    min_cases: Threshold = OUTLIER_CASES,
+    min_rank: float = OUTLIER_RANK,
+    also_count: Sequence[str] = ("patients",),
 ) -> DataFrame:
     """Prescribers with at least ``min_cases``, or a percent rank ``pctl`` of at least ``min_rank``."""
     volumes = materialize(prescriber().count(active, ["cases", *also_count]))

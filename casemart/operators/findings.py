@@ -29,7 +29,7 @@ from casemart.session import run_together
 from casemart.sources.scratch import materialize, materialize_as_table
 
 # Detectors, each under the id of the rule that it fires.
-RowRules = Sequence[tuple[str, RowDetector]]
+RowRules = Sequence[tuple[str, RowDetector, *tuple[Column, ...]]]
 GroupRules = Sequence[tuple[str, GroupDetector]]
 
 _HIT_COLUMNS = [*Identifier.VALUE_FIELDS, "rule_id", "detector", "measure", "size"]
@@ -50,11 +50,14 @@ class GroupSearch(NamedTuple):
 
 
 def row_findings(active: DataFrame, rules: RowRules) -> DataFrame:
-    """One finding per row and detector that hits it, from one scan without a shuffle. Works on streams."""
+    """One finding per row and detector that hits it, from one scan without a shuffle. Works on streams.
 
-    def finding(rule_id: str, detector: RowDetector) -> Column:
-        evidence = as_json({"detector": F.lit(detector.name), **detector.evidence})
-        return F.when(detector.condition, F.struct(F.lit(rule_id).alias("rule_id"), evidence.alias("evidence")))
+    Any named columns that follow the detectors in ``rules`` are added to their findings.
+    """
+
+    def finding(rule_id: str, detector: RowDetector, *labels: Column) -> Column:
+        evidence = as_json({"detector": F.lit(detector.name), **detector.evidence}).alias("evidence")
+        return F.when(detector.condition, F.struct(F.lit(rule_id).alias("rule_id"), evidence, *labels))
 
     return fan_out(active, [finding(*rule) for rule in rules], "case_id").where("rule_id IS NOT NULL")
 

@@ -1,6 +1,6 @@
 """Which detectors make up each rule, and their flags: ``(case_id, rule_id, points, evidence, scored_at)``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from functools import partial, reduce
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.literals import constant
 from casemart.operators.detectors import contacts, geography, income, insurance, matches, prescribers, timelines
-from casemart.operators.detectors.base import RowDetector, fan_out
+from casemart.operators.detectors.base import RowDetector, Threshold, fan_out
 from casemart.operators.findings import (
     GroupRules,
     GroupSearch,
@@ -26,6 +26,9 @@ from casemart.operators.findings import (
 )
 from casemart.operators.rules import DetectorLimits, RuleSetting, Settings
 from casemart.session import COMPILABLE_STAGES, run_together, session_settings
+from casemart.sources.scratch import materialize
+
+Config = tuple[Settings, DetectorLimits]
 
 TUNABLE_ROW_RULES = {
     "R-120": income.income_divergence,
@@ -133,48 +136,24 @@ def detect_all(
     def flag(rule_set: str, fired: DataFrame) -> None:
         write(rule_set, as_flags(fired, settings, F.lit(scored_at)))
 
-    def finish(rule_set: str, *findings: DataFrame) -> None:
-        named = reduce(DataFrame.unionByName, findings).where("case_id IS NOT NULL")
-        flag(rule_set, named.groupBy("case_id", "rule_id").agg(F.min("evidence").alias("evidence")))
-
-    def by_row() -> None:
-        finish("rows", row_findings(active, row_rules(settings, limits)))
-
-    def by_context(base: DataFrame) -> None:
-        bunched = income.fpl_bunching_cases(base, *_limit("R-121", settings))
-        overlapping = case_findings("R-410", "eligibility_overlaps", timelines.counted_overlaps(base).drop("copies"))
-        finish("context", case_findings("R-121", "fpl_bunching_cases", bunched), overlapping)
-
-    def by_identity(base: DataFrame, counted: GroupRules, hits: DataFrame, lookalikes: DataFrame) -> None:
-        contact_details = [detector.identifier for rule_id, detector in counted if rule_id == "R-100"]
-        shared = member_findings(base, hits.where("rule_id = 'R-100'"), contact_details)
-        finish("identity", case_findings("R-100", "identity_pairs", lookalikes), shared)
-
-    def by_membership(base: DataFrame, counted: GroupRules, hits: DataFrame) -> None:
-        identifiers = [*(detector.identifier for _, detector in counted), volume.identifier]
-        members = member_findings(base, hits.where("rule_id <> 'R-100'"), identifiers)
-        finish("groups", members, _place_findings(base, zip_states))
-
-    def by_group(base: DataFrame, counted: GroupRules) -> None:
-        lookalikes, hits = run_together(
-            spark,
-            lambda: matches.closest_matches(base, *_limit("R-100", settings)),
-            lambda: group_hits(base, counted, [volume]).drop("group_size"),
-        )
-        run_together(
-            spark, lambda: by_identity(base, counted, hits, lookalikes), lambda: by_membership(base, counted, hits)
-        )
-
-    def by_comparison() -> None:
-        base, counted = normalized_base(active, group_rules(settings, limits), _COMPARED_COLUMNS)
-        run_together(spark, lambda: by_group(base, counted), lambda: by_context(base))
-
-    spark, volume = active.sparkSession, _prescriber_volume(settings)
+    spark = active.sparkSession
     with session_settings(spark, COMPILABLE_STAGES):
         if known is not None and known.hold_under(settings, limits):
             run_together(spark, *[partial(flag, rule_set, known.by_rule_set[rule_set]) for rule_set in RULE_SETS])
         else:
-            run_together(spark, by_comparison, by_row)
+            _run_detectors(active, zip_states, [(settings, limits)], flag)
+
+
+def detect_together(active: DataFrame, zip_states: DataFrame, *configs: Config) -> list[KnownFindings]:
+    """What ``detect_all`` would find under each of several configs, from one run of the detectors."""
+    fired: dict[str, Sequence[DataFrame]] = {}
+
+    def keep(rule_set: str, *by_config: DataFrame) -> None:
+        fired[rule_set] = by_config
+
+    with session_settings(active.sparkSession, COMPILABLE_STAGES):
+        _run_detectors(active, zip_states, configs, keep)
+    return [KnownFindings(*config, {name: fired[name][n] for name in RULE_SETS}) for n, config in enumerate(configs)]
 
 
 def as_flags(findings: DataFrame, settings: Settings, scored_at: Column) -> DataFrame:
@@ -217,6 +196,89 @@ def compare_configs(active: DataFrame, configs: Mapping[str, Settings]) -> DataF
     return hits.where("rule_id IS NOT NULL").select("config_name", "rule_id", "case_id", "points").distinct()
 
 
+def _run_detectors(
+    active: DataFrame, zip_states: DataFrame, configs: Sequence[Config], deliver: Callable[..., object]
+) -> None:
+    """Call ``deliver`` with each rule set's name, followed by what fired under each of the ``configs``.
+
+    Rows are compared once, under the loosest of the limits, and each config then keeps what meets its own.
+    """
+
+    def once(rows: DataFrame) -> DataFrame:
+        return materialize(rows) if len(configs) > 1 else rows
+
+    def fired(*findings: DataFrame) -> DataFrame:
+        found = reduce(DataFrame.union, [each.select("case_id", "rule_id", "evidence") for each in findings])
+        return found.where("case_id IS NOT NULL").groupBy("case_id", "rule_id").agg(F.min("evidence").alias("evidence"))
+
+    def by_row() -> None:
+        rules = [(*rule, F.lit(n).alias("config")) for n in numbers for rule in row_rules(*configs[n])]
+        found = once(row_findings(active, rules))
+        deliver("rows", *[fired(found.where(F.col("config") == n)) for n in numbers])
+
+    def by_context(base: DataFrame) -> None:
+        cutoffs = _thresholds("R-121", configs, income.FPL_CUTOFF)
+        near = once(income.near_cutoffs(base, cutoffs))
+        bunched = [income.fpl_bunching_cases(near, cutoff) for cutoff in cutoffs]
+        overlaps = case_findings("R-410", "eligibility_overlaps", once(timelines.counted_overlaps(base).drop("copies")))
+        deliver("context", *[fired(case_findings("R-121", "fpl_bunching_cases", rows), overlaps) for rows in bunched])
+
+    def by_identity(base: DataFrame, counted: GroupRules, hits: DataFrame, lookalikes: DataFrame) -> None:
+        contact_details = [detector.identifier for rule_id, detector in counted if rule_id == "R-100"]
+        shared = once(member_findings(base, hits.where("rule_id = 'R-100'"), contact_details))
+        # The closest match has the least distance, so a stricter limit leaves a case that match or none.
+        closest = once(lookalikes)
+        close = [closest.where(F.col("lname_dist") <= F.lit(distance)) for distance in distances]
+        paired = [case_findings("R-100", "identity_pairs", rows) for rows in close]
+        deliver("identity", *[fired(paired[n], shared.where(f"hit_{n}")) for n in numbers])
+
+    def by_membership(base: DataFrame, counted: GroupRules, hits: DataFrame) -> None:
+        identifiers = [*(detector.identifier for _, detector in counted), prescribers.prescriber()]
+        members = once(member_findings(base, hits.where("rule_id <> 'R-100'"), identifiers))
+        places = once(_place_findings(base, zip_states))
+        deliver("groups", *[fired(members.where(f"hit_{n}"), places) for n in numbers])
+
+    def by_group(base: DataFrame, counted: GroupRules) -> None:
+        lookalikes, hits = run_together(
+            spark,
+            lambda: matches.closest_matches(base, max(distances)),
+            lambda: _hits_by_config(base, counted, configs).drop("group_size"),
+        )
+        run_together(
+            spark, lambda: by_identity(base, counted, hits, lookalikes), lambda: by_membership(base, counted, hits)
+        )
+
+    def by_comparison() -> None:
+        variants = zip(*[group_rules(*config) for config in configs], strict=True)
+        loosest = [min(rules, key=lambda rule: rule[1].at_least) for rules in variants]
+        base, counted = normalized_base(active, loosest, _COMPARED_COLUMNS)
+        run_together(spark, lambda: by_group(base, counted), lambda: by_context(base))
+
+    spark, numbers = active.sparkSession, range(len(configs))
+    distances = _thresholds("R-100", configs, matches.MAX_DISTANCE)
+    run_together(spark, by_comparison, by_row)
+
+
+def _hits_by_config(base: DataFrame, loosest: GroupRules, configs: Sequence[Config]) -> DataFrame:
+    """The ``group_hits`` under the loosest limits. A column ``hit_<n>`` says whether config n hits the group too."""
+    min_cases = _thresholds("R-200", configs, prescribers.OUTLIER_CASES)
+    volume = _prescriber_volume({"R-200": RuleSetting(threshold=min(min_cases))})
+    if len(configs) == 1:
+        return group_hits(base, loosest, [volume]).withColumn("hit_0", F.lit(True))
+    outliers = materialize(volume.find(base))
+    # Rank rises with the number of cases, so the top ranks too begin at some size.
+    (top_from,) = outliers.where(F.col("pctl") >= prescribers.OUTLIER_RANK).agg(F.min("cases")).first()
+
+    def is_hit(n: int) -> Column:
+        at_least = {detector.name: float(detector.at_least) for _, detector in group_rules(*configs[n])}
+        at_least[volume.name] = float(min_cases[n] if top_from is None else min(min_cases[n], top_from))
+        name = F.get_json_object("evidence", "$.detector")
+        return F.col("group_size") >= F.try_element_at(constant(at_least, "map<string,double>"), name)
+
+    hits = group_hits(base, loosest, [volume._replace(find=lambda _: outliers)])
+    return hits.withColumns({f"hit_{n}": is_hit(n) for n in range(len(configs))})
+
+
 def _prescriber_volume(settings: Settings) -> GroupSearch:
     def find(active: DataFrame) -> DataFrame:
         return prescribers.prescriber_outliers(active, *_limit("R-200", settings), also_count=[])
@@ -237,5 +299,11 @@ def _limit(rule_id: str, settings: Settings) -> tuple:
     return () if threshold is None else (threshold,)
 
 
+def _thresholds(rule_id: str, configs: Sequence[Config], default: Threshold) -> list[Threshold]:
+    """A rule's main limit under each config; its detector's ``default`` where that is not configured."""
+    configured = [settings.get(rule_id, RuleSetting()).threshold for settings, _ in configs]
+    return [default if threshold is None else threshold for threshold in configured]
+
+
 def _tuned(rule_id: str, make: Callable, settings: Settings, **other_limits: Decimal) -> tuple:
     return rule_id, make(*_limit(rule_id, settings), **other_limits)

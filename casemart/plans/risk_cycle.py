@@ -83,11 +83,15 @@ def run_trial(
     zip_states: DataFrame,
     settings: Settings,
     limits: DetectorLimits = DetectorLimits(),
+    known: KnownFindings | None = None,
 ) -> DataFrame:
-    """Flag the extract under proposed settings; store and return how each case differs from the last live cycle."""
+    """Flag the extract under proposed settings; store and return how each case differs from the last live cycle.
+
+    ``known`` findings are used as in ``run_risk_cycle``.
+    """
     with store.change() as change:
         live = change.read("case_scores")
-        flags = _replace_flags(change, "trial_flags", cases, zip_states, settings, limits)
+        flags = _replace_flags(change, "trial_flags", cases, zip_states, settings, limits, known)
         return change.replace("trial_changes", scoring.compare_scores(live, _scores(flags)))
 
 

@@ -11,6 +11,7 @@ from casemart.operators.rules import (
     ACTIVE_CONFIG,
     DEFAULT_POINTS,
     DEFAULT_SETTINGS,
+    DetectorLimits,
     Settings,
     read_configs,
     read_settings,
@@ -72,9 +73,10 @@ def trial_risk_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live cycle and a trial of the proposed settings; return how each case's rules, score and tier change."""
     store, (cases, zip_states, live) = TableStore.temporary(spark), _cycle_inputs(spark, data_dir)
     tuning.set_limits(store, TRIAL_CONFIG, TRIAL_LIMITS)
-    risk_cycle.run_risk_cycle(store, cases, zip_states, live)
     proposed = _settings(spark, data_dir, TRIAL_CONFIG), tuning.read_limits(store.snapshot(), TRIAL_CONFIG)
-    return risk_cycle.run_trial(store, cases, zip_states, *proposed)
+    found_live, found_trial = flags.detect_together(active_cases(cases), zip_states, (live, DetectorLimits()), proposed)
+    risk_cycle.run_risk_cycle(store, cases, zip_states, live, known=found_live)
+    return risk_cycle.run_trial(store, cases, zip_states, *proposed, known=found_trial)
 
 
 def identity_match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ def test_all_row_rules_share_one_scan_without_a_shuffle(spark, data_dir):
     [
         ("score_extract", 2),
         ("recalibration_cycle", 2),
+        ("trial_risk_cycle", 2),
         ("application_totals_check", 1),
         ("application_diff", 1),
     ],

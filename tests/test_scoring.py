@@ -12,10 +12,13 @@ from pyspark.errors import SparkRuntimeException
 from casemart.operators import calibration, scoring
 from casemart.operators.bounded import local_frame
 from casemart.operators.detectors import geography, income
+from casemart.operators.detectors.base import active_cases
+from casemart.operators.flags import detect_together
 from casemart.operators.rules import DEFAULT_SETTINGS, DetectorLimits, RuleSetting, read_settings
 from casemart.plans import risk_cycle, tuning
 from casemart.schemas import FLAGS, OUTCOMES, RULE_CONFIG, ZIP_STATES
-from tests.support import assert_same_rows, cases, column, executed_plan, frame
+from casemart.sources.tables import read_tables
+from tests.support import assert_same_rows, bag, cases, column, executed_plan, frame
 
 GAP = {"patient_fpl_reported": Decimal("100.25"), "patient_fpl_validated": Decimal(160)}
 TWO_STATES = {"md_state": "AA", "addr_state": "BB"}
@@ -146,6 +149,30 @@ def test_a_trial_follows_stored_limits_and_leaves_the_live_tables_alone(spark, s
     assert live.items() <= store.snapshot().tables.items()
 
 
+def known_rows(known):
+    return [row for fired in known.by_rule_set.values() for row in fired.collect()]
+
+
+def test_configs_detected_together_find_what_each_finds_alone(spark, store, tables):
+    extract, zip_states = read_tables(spark, tables, "case_extract", "zip_states")
+    looser = {"B-001": "2.5", "R-110": "2", "R-120": "10", "R-200": "3", "R-300": "2"}
+    stricter = {"B-002": "8", "R-100": "0.5", "R-121": "250", "R-210": "7", "R-310": "10", "R-402": "0"}
+    mixed = {rule_id: RuleSetting(1, Decimal(limit)) for rule_id, limit in (looser | stricter).items()}
+    limits = DetectorLimits(shared_email_patients=Decimal(2), shared_phone_surnames=Decimal(3), facility_keywords=[])
+    configs = [(DEFAULT_SETTINGS, DetectorLimits()), (mixed, limits)]
+    together = [known_rows(known) for known in detect_together(active_cases(extract), zip_states, *configs)]
+    assert bag(together[0]) - bag(together[1]) and bag(together[1]) - bag(together[0])
+    for config, found in zip(configs, together, strict=True):
+        alone = risk_cycle.refresh_flags(store, extract, zip_states, *config)
+        assert_same_rows(found, alone["case_id", "rule_id", "evidence"])
+
+
+def test_configs_detected_together_find_nothing_in_an_empty_extract(spark):
+    configs = [(DEFAULT_SETTINGS, DetectorLimits()), ({"R-200": RuleSetting(1, Decimal(0))}, DetectorLimits())]
+    together = detect_together(cases(spark), local_frame(spark, [], ZIP_STATES), *configs)
+    assert [known_rows(known) for known in together] == [[], []]
+
+
 @pytest.mark.parametrize("values", [{"ratio": "2"}, {"income_ratio": "high"}, {"facility_keywords": '"jail"'}])
 def test_a_mistyped_limit_is_refused(store, values):
     with pytest.raises(ValueError):
