@@ -5,8 +5,11 @@ candidates, and each candidate is verified on the whole texts.
 
 Similar texts must share one of their rarest trigrams, and two of a few more (Bayardo et al., WWW 2007; Wang et
 al., SIGMOD 2012). So single trigrams serve as signatures, except that the short texts of a crowded block use
-pairs of trigrams, which split its buckets much further. A small block needs no splitting, and is one bucket.
-A bucket that is still large is joined as a grid of slices, in many tasks.
+pairs of trigrams, which split its buckets much further. A bucket that is still large is joined as a grid of
+slices, in many tasks.
+
+Signatures shuffle a dozen rows or more per text. A small block needs no splitting, so its texts are instead
+shuffled once, and compared where they meet.
 """
 
 import math
@@ -18,11 +21,13 @@ from pyspark.sql import functions as F
 
 from casemart.functions.literals import constant
 from casemart.functions.similarity import trigrams
-from casemart.operators.skew import salted_join, spread, with_block_size
+from casemart.operators.bounded import broadcast_if_small
+from casemart.operators.skew import lookup_join, salted_join, spread, with_block_size
 from casemart.sources.scratch import materialize
 
-# These sizes choose between equally exact signatures; they never change a result.
-_SMALL = 256
+# These sizes choose between equally exact joins; they never change a result. Above the first, comparing all
+# pairs of a block begins to cost more CPU than its signatures.
+_SMALL = 1_500
 _CROWDED = 2_000
 _SHORT = 64
 _COUNTERS = 1 << 16
@@ -43,23 +48,75 @@ def trigram_similar_pairs(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     distinct = texts.where("text <> ''").select(*block, "text").distinct()
-    hashes = F.transform(trigrams("text"), lambda trigram: F.xxhash64(trigram))
+    if not block:
+        return _joined_by_signature(distinct, block, threshold, crowded)
+    distinct = materialize(distinct)
+    large = broadcast_if_small(distinct.groupBy(*block).count().where(F.col("count") > min(small, crowded)))
+    few, many = (lookup_join(distinct, large, block, how) for how in ("left_anti", "left_semi"))
+    return _joined_by_block(few, block, threshold).union(_joined_by_signature(many, block, threshold, crowded))
+
+
+def _joined_by_block(texts: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """The similar pairs of small blocks. Both sides of the join read one shuffle, which has one row per text."""
+    # Within a struct, null is a block value like any other.
+    described = texts.withColumn("hashes", _hashes()).select(
+        F.struct(*block).alias("block"), "text", _hashes_if_long().alias("hashes"), *_summary()
+    )
+    items = spread(described, "block")
+    matched = items.withColumnsRenamed({name: f"matched_{name}" for name in items.columns if name != "block"})
+    possible = _possible(Fraction(threshold).limit_denominator(), "size")
+    pairs = items.join(matched.hint("merge"), "block").where(f"{possible} AND text < matched_text")
+    return _verified(pairs.select("block.*", "text", "hashes", "matched_text", "matched_hashes"), block, threshold)
+
+
+def _joined_by_signature(texts: DataFrame, block: Sequence[str], threshold: float, crowded: int) -> DataFrame:
+    """The similar pairs of blocks of any size. Candidates are found by id, and then fetch their texts."""
     items = materialize(
-        spread(with_block_size(distinct, block), "text").withColumns(
-            {"id": F.monotonically_increasing_id(), "hashes": hashes}
+        spread(with_block_size(texts, block), "text").withColumns(
+            {"id": F.monotonically_increasing_id(), "hashes": _hashes()}
         )
     )
-    ranked = _ranked(items, block, min(small, crowded), crowded)
-    candidates = _candidates(ranked, Fraction(threshold).limit_denominator())
-    return _verified(candidates, items.drop("block_size"), block, threshold)
+    candidates = _candidates(_ranked(items, block, crowded), Fraction(threshold).limit_denominator())
+    items = items.drop("block_size").withColumn("hashes", _hashes_if_long())
+    matched = items.toDF(*[f"matched_{name}" for name in items.columns])
+    pairs = candidates.join(items, "id").join(matched, "matched_id")
+    for name in block:
+        pairs = pairs.where(f"{name} <=> matched_{name}")
+    return _verified(pairs, block, threshold)
+
+
+def _hashes() -> Column:
+    return F.transform(trigrams("text"), lambda trigram: F.xxhash64(trigram))
+
+
+def _hashes_if_long() -> Column:
+    return F.when(F.length("text") > _SHORT, F.col("hashes"))
+
 
+def _summary() -> list[Column]:
+    """The ``size`` of a text's ``hashes``, and the ``low`` and ``high`` half of a 128-bit parity map of them.
 
-def _ranked(items: DataFrame, block: Sequence[str], small: int, crowded: int) -> DataFrame:
+    None can be null, or a join on them would compute them once more in a filter for nulls.
+    """
+    parity = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({} & 1, int(shiftright(h, 1) & 63)))"
+    values = {"size": "size(hashes)", "low": parity.format("h"), "high": parity.format("~h")}
+    return [F.zeroifnull(F.expr(value)).alias(name) for name, value in values.items()]
+
+
+def _possible(threshold: Fraction, reach: str) -> str:
+    """SQL for whether two texts can overlap enough, given their parity maps and the lesser of their ``reach``."""
+    p, q = threshold.as_integer_ratio()
+    differing = "bit_count(low ^ matched_low) + bit_count(high ^ matched_high)"
+    return f"""
+        {p + q}L * ({differing}) <= {q - p}L * (size + matched_size)
+        AND {p + q}L * least({reach}, matched_{reach}) >= {p}L * (size + matched_size)"""
+
+
+def _ranked(items: DataFrame, block: Sequence[str], crowded: int) -> DataFrame:
     """Per text, its ``size`` trigrams as ``tokens`` from rarest to commonest, and a 128-bit parity map of them.
 
     Any order that all texts share is correct. So trigrams are tallied in a fixed number of counters, which fit
     in the plan however large the alphabet is, and each text sorts its own without a join or a shuffle.
-    The texts of a ``small`` block get no tokens.
     """
 
     def counter(hashed: Column) -> Column:
@@ -68,20 +125,16 @@ def _ranked(items: DataFrame, block: Sequence[str], small: int, crowded: int) ->
     def token(hashed: Column) -> Column:
         return F.shiftleft(F.get(commonness, counter(hashed)), 40).bitwiseOR(F.shiftrightunsigned(hashed, 24))
 
-    is_split = F.col("block_size") > small
-    occurrences = items.where(is_split).select(F.explode("hashes").alias("hashed"))
+    occurrences = items.select(F.explode("hashes").alias("hashed"))
     tallies = dict(occurrences.groupBy(counter(F.col("hashed"))).count().collect())
     commonness = constant([int(100 * math.log(tallies.get(n, 1))) for n in range(_COUNTERS)], "array<bigint>")
-    parity = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({} & 1, int(shiftright(h, 1) & 63)))"
     return materialize(
         items.select(
             "id",
             F.xxhash64(*block, F.lit(0)).alias("block"),
             (F.col("block_size") > crowded).alias("crowded"),
-            F.when(is_split, F.sort_array(F.transform("hashes", token))).alias("tokens"),
-            F.size("hashes").alias("size"),
-            F.expr(parity.format("h")).alias("low"),
-            F.expr(parity.format("~h")).alias("high"),
+            F.sort_array(F.transform("hashes", token)).alias("tokens"),
+            *_summary(),
         )
     )
 
@@ -99,13 +152,9 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     b = _signatures(ranked, threshold, pairs_up_to=_SHORT * q // p)
     carried = ["id", "size", "low", "high", "reach"]
     matched = b.select("signature", *[F.col(name).alias(f"matched_{name}") for name in carried])
-    needed, differing = f"{p}L * (size + matched_size)", "bit_count(low ^ matched_low) + bit_count(high ^ matched_high)"
-    possible = f"""
-        {p + q}L * (size + matched_size - ({differing})) >= 2 * {needed}
-        AND {p + q}L * least(reach, matched_reach) >= {needed}
-        AND (size < matched_size OR size = matched_size AND id < matched_id)"""
+    ordered = "size < matched_size OR size = matched_size AND id < matched_id"
     pairs = salted_join(matched, a.select("signature", *carried), ["signature"])
-    return pairs.where(possible).select("id", "matched_id").distinct()
+    return pairs.where(_possible(threshold, "reach")).where(ordered).select("id", "matched_id").distinct()
 
 
 def _signatures(ranked: DataFrame, share: Fraction, pairs_up_to: int) -> DataFrame:
@@ -121,7 +170,7 @@ def _signatures(ranked: DataFrame, share: Fraction, pairs_up_to: int) -> DataFra
     # All texts end in the same extra token, so that even one shared trigram makes a shared pair.
     rarest = f"slice(array_append(tokens, -1L), 1, {spare} + 2)"
     return (
-        ranked.selectExpr("*", f"if(tokens IS NULL, array(-1L, -1L), {rarest}) AS rare")
+        ranked.selectExpr("*", f"{rarest} AS rare")
         .selectExpr("*", "posexplode(slice(rare, 1, size(rare) - 1)) AS (i, first)")
         .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS j")
         .selectExpr("*", "xxhash64(block, first, rare[j]) AS signature", "j > i AS is_pair")
@@ -129,18 +178,11 @@ def _signatures(ranked: DataFrame, share: Fraction, pairs_up_to: int) -> DataFra
     )
 
 
-def _verified(candidates: DataFrame, items: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Long texts fill the parity maps, so their stored hashes rule most of their candidates out instead."""
-    items = items.withColumn("hashes", F.when(F.length("text") > _SHORT, F.col("hashes")))
-    matched = items.toDF(*[f"matched_{name}" for name in items.columns])
-    plausible = [
-        *[f"{name} <=> matched_{name}" for name in block],
-        f"(array_size(array_except(hashes, matched_hashes)) > 1 + {1 - threshold} * array_size(hashes)) IS NOT TRUE",
-    ]
+    too_different = f"array_size(array_except(hashes, matched_hashes)) > 1 + {1 - threshold} * array_size(hashes)"
     return (
-        candidates.join(items, "id")
-        .join(matched, "matched_id")
-        .where(" AND ".join(plausible))
+        pairs.where(f"({too_different}) IS NOT TRUE")
         .withColumns({"x": trigrams("text"), "y": trigrams("matched_text")})
         # Through the generator the overlap becomes a plain column, which the filter does not compute again.
         .withColumn("shared", F.expr("explode(array(size(array_intersect(x, y))))"))

@@ -11,10 +11,10 @@ from casemart.operators.bounded import local_frame
 from casemart.operators.skew import salted_join
 from casemart.operators.spelling_join import close_spelling_pairs
 from casemart.operators.trigram_join import trigram_similar_pairs
-from casemart.queries.detectors import similar_ship_to_addresses
+from casemart.queries.detectors import similar_addresses, similar_ship_to_addresses
 from casemart.schemas import TEXT, schema
 from tests.messy_tables import write_tables
-from tests.support import assert_same_rows, rows_per_task
+from tests.support import assert_same_rows, rows_per_task, work_done
 
 TEXTS = schema(block=TEXT, text=TEXT)
 
@@ -76,6 +76,30 @@ def test_trigram_join_misses_no_pair_under_any_signature_scheme(spark, threshold
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("small", [1, 2, 10_000])
+def test_null_and_blank_blocks_stay_apart_whether_small_or_large(spark, small):
+    rows, pairs = forms_and_similar_pairs([5, 20, 70], 0.6)
+    renamed = {"x": None, "y": ""}
+    rows = [(renamed[block], text) for block, text in rows] + [("two", "a b"), ("two", "b a"), ("alone", "a b")]
+    expected = [(renamed[block], *pair) for block, *pair in pairs] + [("two", "a b", "b a", 1.0)]
+    assert_same_rows(trigram_similar_pairs(local_frame(spark, rows, TEXTS), ["block"], 0.6, small=small), expected)
+
+
+def test_no_texts_make_no_pairs(spark):
+    for block in ([], ["block"]):
+        assert not trigram_similar_pairs(local_frame(spark, [], TEXTS), block, 0.6).collect()
+
+
+def test_an_address_in_a_small_zip_is_shuffled_once_to_drop_repeats_and_once_to_be_compared(spark, tmp_path):
+    rows, expected = forms_and_similar_pairs([*range(15, 45)] * 4, 0.6)
+    extract = [{"addr_zip": block, "addr1": text} for block, text in rows]
+    folder = write_tables(tmp_path / "tables", {"case_extract": extract})
+    with work_done(spark) as work:
+        found = similar_addresses(spark, folder).collect()
+    assert_same_rows(found, expected)
+    assert work.shuffled < 2.1 * len(set(rows))
+
+
 def test_ship_to_pairs_are_all_found_however_many_unrelated_addresses_there_are(spark, tmp_path):
     rows, pairs = forms_and_similar_pairs(range(20, 300), 0.8)
     related, expected = [text for block, text in rows if block == "x"], [pair[1:] for pair in pairs if pair[0] == "x"]
